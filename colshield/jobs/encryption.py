@@ -14,6 +14,7 @@ from colshield.jobs.shop import CUSTOMERS, NEXT_SAMPLE_KEY, ORDER_ITEMS, ORDERS,
 from colshield.operators import protect, recipher
 from colshield.operators.layout import spread
 from colshield.plans.table import Protection, migrate
+from colshield.sources.storage import small_table
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
@@ -76,6 +77,23 @@ def encrypt_columns_custom(
     return protect.encrypt(orders, ORDERS.targets, cipher).drop("cells_encrypted")
 
 
+def encrypt_through_service(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher
+) -> DataFrame:
+    """Publish customers and orders encrypted by an external service, whose client is the plug-in ``cipher``.
+
+    A table is published only after the service has decrypted the written files back to the input, so
+    the applications that use that service can read them. Returns each table's counts.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    counts = [
+        {"table_name": spec.name, **migrate(warehouse, spec, Protection(cipher, verify=True), check_key=False).counts}
+        for spec in (CUSTOMERS, ORDERS)
+    ]
+    schema = "table_name string, read_count bigint, write_count bigint, filter_count bigint, cells_encrypted bigint"
+    return small_table(spark, counts, schema)
+
+
 def decrypt_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take one placeholder prefix off the orders' recipients."""
     orders = _keys_and_targets(Warehouse(spark, data_dir, work_dir), ORDERS)

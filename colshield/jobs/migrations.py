@@ -5,15 +5,28 @@ from pyspark.sql import functions as F
 
 from colshield.functions.ciphers import AesEcb, MarkerCipher
 from colshield.jobs import sql
-from colshield.jobs.shop import CUSTOMERS, ORDER_FEED, ORDER_ITEMS, ORDERS, SAMPLE_KEY, TABLE_NAMES, TABLES
+from colshield.jobs.shop import (
+    CUSTOMERS,
+    ORDER_FEED,
+    ORDER_FEED_SCHEMA,
+    ORDER_ITEMS,
+    ORDERS,
+    SAMPLE_KEY,
+    TABLE_NAMES,
+    TABLES,
+)
 from colshield.operators import catalog, profiling, protect
 from colshield.operators.layout import per_table
+from colshield.plans.csv_import import import_dump
 from colshield.plans.nightly import NightlyRuns
 from colshield.plans.run import run_migration
 from colshield.plans.sites import FileSite
 from colshield.plans.table import Protection, migrate, migrate_what_fits
 from colshield.sources.ledger import Ledger
 from colshield.sources.warehouse import Warehouse
+from colshield.spec import TableSpec
+
+DUMPED_ORDERS = TableSpec(ORDER_FEED.name, ORDER_FEED.keys, (*ORDER_FEED.targets, "delivery_address"))
 
 _COUNTS = ("read_count", "write_count", "filter_count", "cells_encrypted")
 
@@ -109,6 +122,14 @@ def migrate_with_quarantine(
     return migrated.select(*CUSTOMERS.keys, *CUSTOMERS.targets, "outcome", "overflow_columns")
 
 
+def import_order_dump(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the CSV files of order changes in ``data_dir`` as a protected, typed table.
+
+    Rows without an order id, and records that do not parse, go to a quarantine.
+    """
+    return import_dump(Warehouse(spark, None, work_dir), data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, MarkerCipher()).rows
+
+
 def migrate_nightly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Protect the order changes of every night since the last 02:00 run, and report each night's counts."""
     runs = NightlyRuns(Warehouse(spark, data_dir, work_dir), ORDER_FEED.name, ORDER_FEED.targets, MarkerCipher())
@@ -137,7 +158,7 @@ FROM ({sql.TABLE_COUNTS}) LEFT JOIN {sql.target_cells()} USING (table_name) GROU
 def migration_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Encrypt each table without storing it, and give the step counts that the ledger would get."""
 
-    def measure(rows, spec):
+    def measure(rows: DataFrame, spec: TableSpec) -> DataFrame:
         encrypted = protect.encrypt(rows, spec.targets, MarkerCipher())
         return encrypted.agg(*[value.alias(name) for name, value in protect.step_counts().items()])
 

@@ -8,7 +8,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.functions.cells import STATES, CellTest, cell_state, is_blank, is_pending, is_shaped, looks_protected
+from colshield.functions.cells import (
+    STATES,
+    CellTest,
+    cell_state,
+    is_blank,
+    is_marked,
+    is_pending,
+    is_shaped,
+    looks_protected,
+)
 from colshield.functions.ciphers import Cipher
 from colshield.functions.columns import any_of, column, count_true, row_key
 from colshield.operators.layout import per_column, summarise_columns
@@ -47,6 +56,20 @@ def dry_run(rows: DataFrame, spec: TableSpec, protected: CellTest = looks_protec
     return totals.select(*totals.columns[:-1], rest.alias("cells_protected"), "cells_blank")
 
 
+def target_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per target, figures that show whether a table was migrated wholly and only once."""
+
+    def measures(cell: Column) -> dict[str, Column]:
+        return {
+            "row_count": F.count("*"),
+            "marked_cells": F.count_if(is_marked(cell)),
+            "pending_cells": F.count_if(is_pending(cell)),
+            "total_chars": F.coalesce(F.sum(F.length(cell)), F.lit(0)),
+        }
+
+    return summarise_columns(rows, spec.targets, measures)
+
+
 def width_needs(
     rows: DataFrame,
     spec: TableSpec,

@@ -33,6 +33,14 @@ def latest_step_per_table(steps: DataFrame) -> DataFrame:
     return tables.agg(F.max(step).alias("step_execution_id"), F.max_by("exit_code", step).alias("exit_code"))
 
 
+def finishing_runs(executions: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each table that was migrated, the run that last did it, counting ``executions`` from 1."""
+    runs = with_position(executions.select("job_execution_id"), "run_no", ["job_execution_id"])
+    successes = encryption_steps(steps).where(_has_status("COMPLETED"))
+    last = successes.groupBy("table_name").agg(F.max("job_execution_id").alias("job_execution_id"))
+    return last.join(runs, "job_execution_id").select("table_name", F.col("run_no").cast("int").alias("finished_in_run"))
+
+
 def implausible_successes(steps: DataFrame) -> DataFrame:
     """One row per completed step and ``problem`` with its counts or times.
 

@@ -6,7 +6,7 @@ is killed, the next one therefore skips the complete tables and safely rescans t
 
 import logging
 import time
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.errors import MigrationError, NothingToMigrateError
-from colshield.operators.control import ACTIVE, COMPLETE, SetStatus, active_rows, target_names
-from colshield.operators.steps import STEP_PREFIX
+from colshield.operators.control import ACTIVE, COMPLETE, CONTROL_TABLE, SetStatus, active_rows, target_names
+from colshield.operators.layout import per_table
+from colshield.operators.profiling import target_totals
+from colshield.operators.steps import STEP_PREFIX, finishing_runs
 from colshield.plans.sites import Site
-from colshield.sources.ledger import Execution, Ledger
+from colshield.sources.ledger import EXECUTIONS, STEPS, Execution, Ledger
 from colshield.sources.storage import small_table
+from colshield.sources.warehouse import Warehouse
+from colshield.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +52,7 @@ class RunReport:
     """What a run did. ``failure`` is the error that stopped it, if one did."""
 
     steps: list[Step]
+    parameters: dict[str, str]
     execution: Execution | None = None
     failure: MigrationError | None = None
 
@@ -70,24 +75,13 @@ def run_migration(
     completed before is refused. ``tables`` limits the run to some rows of the control table. A table
     that fails ends the run but is not raised, so that the report can show the finished work too.
     """
-    report = RunReport(_planned_steps(site.control(), tables))
-    if not report.steps:
-        report.failure = NothingToMigrateError("the control table has no active row")
-        log.error("%s", report.failure)
-        return report
+    return _run(site, ledger, _planned_steps(site.control(), tables), parameters, after_step=_mark_complete)
 
-    report.execution = ledger.start(JOB_NAME, {"timestamp": str(time.time_ns() // 1_000_000), **(parameters or {})})
-    status = "STOPPED"
-    try:
-        for step in report.steps:
-            _run_step(site, ledger, report.execution, step)
-        status = "COMPLETED"
-    except MigrationError as failure:
-        status, report.failure = "FAILED", failure
-        log.error("the run failed: %s", failure)
-    finally:
-        ledger.finish(report.execution, status, report.failure and f"{report.failure.code}: {report.failure}")
-    return report
+
+def run_one_table(site: Site, ledger: Ledger, table: str, targets: Iterable[str]) -> dict[str, int]:
+    """Migrate a table without a control row, as a run of its own. Returns its counts or raises its failure."""
+    (step,) = _run(site, ledger, [Step(table, 1, list(targets), None)], None).raise_for_failure().steps
+    return step.counts
 
 
 def rerun_tables(
@@ -99,6 +93,16 @@ def rerun_tables(
     return run_migration(site, ledger, {**(parameters or {}), "rerun": "true"}, tables)
 
 
+def describe_outcome(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
+    """Measure each target of the stored tables, beside its saved status and the run that finished it."""
+    ledger = Ledger(warehouse)
+    finished = finishing_runs(ledger.read_recent(EXECUTIONS), ledger.read_recent(STEPS))
+    statuses = warehouse.read(CONTROL_TABLE).select(F.col("target_table_name").alias("table_name"), "status")
+    measured = per_table(warehouse.read_each(specs), target_totals)
+    described = measured.join(finished, "table_name", "left").join(statuses, "table_name", "left")
+    return described.select(*measured.columns[:2], "finished_in_run", "status", *measured.columns[2:])
+
+
 def _planned_steps(control: DataFrame, tables: Collection[str] | None) -> list[Step]:
     if tables is not None:
         control = control.where(F.col("target_table_name").isin(list(tables)))
@@ -106,6 +110,36 @@ def _planned_steps(control: DataFrame, tables: Collection[str] | None) -> list[S
     return sorted((Step(*row) for row in work.collect()), key=lambda step: step.run_order)
 
 
+def _run(
+    site: Site,
+    ledger: Ledger,
+    steps: list[Step],
+    parameters: Mapping[str, str] | None,
+    after_step: Callable[[Site, Step], None] | None = None,
+) -> RunReport:
+    parameters = {"timestamp": str(time.time_ns() // 1_000_000), **(parameters or {})}
+    report = RunReport(steps, parameters)
+    if not steps:
+        report.failure = NothingToMigrateError("the control table has no active row")
+        log.error("%s", report.failure)
+        return report
+
+    report.execution = ledger.start(JOB_NAME, parameters)
+    status = "STOPPED"
+    try:
+        for step in steps:
+            _run_step(site, ledger, report.execution, step)
+            if after_step:
+                after_step(site, step)
+        status = "COMPLETED"
+    except MigrationError as failure:
+        status, report.failure = "FAILED", failure
+        log.error("the run failed: %s", failure)
+    finally:
+        ledger.finish(report.execution, status, report.failure and f"{report.failure.code}: {report.failure}")
+    return report
+
+
 def _run_step(site: Site, ledger: Ledger, execution: Execution, step: Step) -> None:
     started, step.outcome = datetime.now(), "STOPPED"
     try:
@@ -120,7 +154,6 @@ def _run_step(site: Site, ledger: Ledger, execution: Execution, step: Step) -> N
         raise MigrationError(f"{step.table_name} failed with {type(error).__name__}") from error
     finally:
         ledger.record_step(execution, STEP_PREFIX + step.table_name, step.outcome, started, step.counts)
-    _mark_complete(site, step)
 
 
 def _mark_complete(site: Site, step: Step) -> None:

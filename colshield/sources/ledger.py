@@ -61,14 +61,21 @@ class Ledger:
     def read(self, name: str) -> DataFrame:
         """One of the four ledger tables."""
         table = self._warehouse.table(name)
-        earlier = table.read() if table.exists() else small_table(table.spark, [], SCHEMAS[name])
-        appended = table.appended()
-        if appended is None:
-            return earlier
+        if not table.exists():
+            return self.read_recent(name)
+        if table.appended() is None:
+            return table.read()
+        earlier, recent = table.read(), self.read_recent(name)
         if name == EXECUTIONS:
-            earlier = earlier.join(appended, "job_execution_id", "left_anti")
-            appended = latest_per_key(appended, ["job_execution_id"], "end_time")
-        return earlier.unionByName(appended)
+            earlier = earlier.join(recent, "job_execution_id", "left_anti")
+        return earlier.unionByName(recent)
+
+    def read_recent(self, name: str) -> DataFrame:
+        """The part of a ledger table that runs in this warehouse have added since the last purge."""
+        appended = self._warehouse.table(name).appended()
+        if appended is None:
+            return small_table(self._warehouse.spark, [], SCHEMAS[name])
+        return latest_per_key(appended, ["job_execution_id"], "end_time") if name == EXECUTIONS else appended
 
     def start(self, job_name: str, parameters: Mapping[str, str]) -> Execution:
         """Enter a new execution. An instance that has completed is refused; any other may be retried."""

@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def resolve(names: Iterable[str], available: Sequence[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(resolved))
 
 
+def lower_case(names: Column) -> Column:
+    """Like ``lower``, but ASCII text spares each JVM the seconds that loading Unicode's case tables takes."""
+    is_ascii = F.octet_length(names) == F.length(names)
+    return F.when(is_ascii, F.translate(names, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(names))
+
+
 def split_names(listing: Column) -> Column:
     """Turn a comma-separated list into an array of trimmed names, without empties or repeats."""
     names = F.transform(F.split(listing, ","), lambda name: F.regexp_replace(name, _OUTER_WHITE_SPACE, ""))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colshield.functions.cells import looks_protected
 from colshield.functions.ciphers import AesEcb, MarkerCipher
 from colshield.jobs import sql
 from colshield.jobs.shop import (
@@ -118,7 +119,7 @@ def migrate_with_quarantine(
     """Migrate the customers with AES, setting aside the rows whose ciphertext would not fit its column."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     widths = catalog.target_widths(catalog.in_schema(warehouse.read(catalog.COLUMN_CATALOG)), CUSTOMERS)
-    migrated = migrate_what_fits(warehouse, CUSTOMERS, Protection(AesEcb(key)), widths).rows
+    migrated = migrate_what_fits(warehouse, CUSTOMERS, Protection(AesEcb(key), looks_protected), widths).rows
     return migrated.select(*CUSTOMERS.keys, *CUSTOMERS.targets, "outcome", "overflow_columns")
 
 

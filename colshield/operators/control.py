@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colshield.functions.columns import count_true, split_names
+from colshield.functions.columns import count_true, lower_case, split_names
 
 CONTROL_TABLE = "migration_config"
 
@@ -46,7 +46,7 @@ def is_active() -> Column:
 
 def target_names() -> Column:
     """A control row's targets in lower case, as a database reads unquoted names."""
-    return split_names(F.lower("target_column_name"))
+    return split_names(lower_case(F.col("target_column_name")))
 
 
 def active_rows(control: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def match_by_token(probes: DataFrame, owners: DataFrame, cipher: AesEcb) -> Data
     def tokenised(rows: DataFrame) -> DataFrame:
         return rows.where(~is_blank(F.col("cell"))).withColumn("token", cipher.token(F.col("cell"))).drop("cell")
 
-    owners, probes = materialize(tokenised(owners)), materialize(tokenised(probes))
+    owners, probes = materialize(tokenised(owners)), tokenised(probes)
     holders = owners.groupBy("token").agg(F.count("*").alias("matches"), F.min("owner_id").alias("first_match"))
 
     matched = lookup(probes, owners.withColumnRenamed("token", "own_token"), ["owner_id"], spread_by=["probe_id"])

@@ -4,7 +4,8 @@ The classifiers are cross-fitted. Rows are dealt into folds by a hash of the gro
 each fold is scored by a logistic regression trained on the others.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations_with_replacement
@@ -13,12 +14,11 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.functions.ciphers import AesEcb
-from colshield.operators.layout import union_all
 from colshield.sources.storage import materialize
 
 FOLDS = 3
@@ -80,14 +80,11 @@ def score_columns(columns: DataFrame) -> DataFrame:
     described = materialize(hashing.transform(columns.withColumns({"tokens": tokens, "fold": _fold("table_name")})))
     examples = described.where(F.col("label").isNotNull()).withColumn("count", F.lit(1))
 
-    scored = []
-    for fold, model in enumerate(_cross_fit(examples, penalty=0.01)):
-        held_out = described.where(F.col("fold") == fold)
-        score = F.lit(UNDECIDED)
-        if model is not None:
-            held_out, score = model.transform(held_out), vector_to_array("probability")[1]
-        scored.append(held_out.select(*columns.columns, score.alias("score")))
-    return union_all(scored)
+    def margin(weights: list[float]) -> Column:
+        listed = F.from_json(F.lit(json.dumps(weights)), "array<double>")
+        return F.aggregate(F.unwrap_udt("features")["indices"], F.lit(0.0), lambda total, index: total + listed[index])
+
+    return described.select(*columns.columns, _cross_fitted_score(examples, margin, penalty=0.01).alias("score"))
 
 
 def score_cells(cells: DataFrame, group: str) -> DataFrame:
@@ -102,13 +99,10 @@ def score_cells(cells: DataFrame, group: str) -> DataFrame:
     patterns = described.groupBy("fold", "label", *traits).count()
     examples = materialize(patterns.withColumn("features", array_to_vector(F.array(*traits))))
 
-    score = F.lit(UNDECIDED)
-    for fold, model in enumerate(_cross_fit(examples, penalty=0.0001)):
-        if model is not None:
-            weights = zip(traits, model.coefficients.toArray().tolist(), strict=True)
-            margin = sum(F.col(trait) * weight for trait, weight in weights) + model.intercept
-            score = F.when(F.col("fold") == fold, 1 / (1 + F.exp(-margin))).otherwise(score)
-    return described.withColumn("score", score).drop("fold", *traits)
+    def margin(weights: list[float]) -> Column:
+        return sum(F.col(trait) * weight for trait, weight in zip(traits, weights, strict=True))
+
+    return described.withColumn("score", _cross_fitted_score(examples, margin, penalty=0.0001)).drop("fold", *traits)
 
 
 def _text_traits(cell: Column) -> list[Column]:
@@ -127,10 +121,11 @@ def _fold(group: str) -> Column:
     return F.pmod(F.xxhash64(group), F.lit(FOLDS))
 
 
-def _cross_fit(examples: DataFrame, penalty: float) -> list[LogisticRegressionModel | None]:
-    """For each fold, a model of the other folds' examples in which both labels weigh the same.
+def _cross_fitted_score(examples: DataFrame, margin: Callable[[list[float]], Column], penalty: float) -> Column:
+    """Score each ``fold`` by a model of the other folds' examples, in which both labels weigh the same.
 
-    An example stands for ``count`` rows. There is no model where the other folds lack a label.
+    An example stands for ``count`` rows. ``margin`` multiplies a row's features with a model's weights.
+    Where the other folds lack a label, nothing can be learnt and the score is ``UNDECIDED``.
     """
     sizes = examples.groupBy("fold", "label").agg(F.sum("count")).collect()
 
@@ -142,5 +137,10 @@ def _cross_fit(examples: DataFrame, penalty: float) -> list[LogisticRegressionMo
         training = examples.where(F.col("fold") != held_out).withColumn("weight", weight)
         return LogisticRegression(weightCol="weight", regParam=penalty, maxIter=25, tol=1e-4).fit(training)
 
+    score = F.lit(UNDECIDED)
     with ThreadPoolExecutor(FOLDS) as pool:
-        return list(pool.map(fit, range(FOLDS)))
+        for fold, model in enumerate(pool.map(fit, range(FOLDS))):
+            if model is not None:
+                log_odds = margin(model.coefficients.toArray().tolist()) + model.intercept
+                score = F.when(F.col("fold") == fold, 1 / (1 + F.exp(-log_odds))).otherwise(score)
+    return score

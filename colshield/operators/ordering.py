@@ -11,6 +11,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from colshield.functions.columns import column
 from colshield.session import shuffle_partitions
@@ -21,43 +22,51 @@ SAMPLED_ROWS_PER_SLICE = 20
 
 
 def with_running_total(
-    rows: DataFrame, name: str, amount: Column, order_by: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    total_as: str | None = None,
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row, in ascending order within its group.
 
+    ``total_as`` names a further column for the sum of the whole group. ``amount`` must not be null, and
     ``order_by`` should tell the rows of a group apart: rows that tie cannot be cut into slices.
     """
     groups = [column(group) for group in partition_by]
     sliced = _with_slice(rows.withColumn("_amount", amount), [*partition_by, *order_by])
+    part, amounts = F.struct("_slice", *groups), F.sum("_amount")
 
-    # Only the group that continues from the slice before has anything to carry in, so this has fewer
-    # than MOST_SLICES rows however many groups there are.
-    earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    part = F.struct("_slice", *groups)
-    carried = (
+    # A group needs amounts from elsewhere only if it crosses a cut, and one group at most crosses each.
+    # So this has fewer than 2 * MOST_SLICES rows, however many groups there are.
+    group = Window.partitionBy(*groups)
+    elsewhere = (
         sliced.groupBy("_slice", *groups)
-        .agg(F.sum("_amount").alias("_amount"))
-        .select(part.alias("_part"), F.sum("_amount").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(amounts.alias("_amount"))
+        .select(
+            part.alias("_part"),
+            (amounts.over(group.orderBy("_slice")) - F.col("_amount")).alias("_before"),
+            (amounts.over(group) - F.col("_amount")).alias("_outside"),
+            F.count("*").over(group).alias("_parts"),
+        )
+        .where(F.col("_parts") > 1)
     )
 
-    so_far = (
-        Window.partitionBy("_slice", *groups)
-        .orderBy(*map(column, order_by))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        sliced.withColumns({"_within": F.sum("_amount").over(so_far), "_part": part})
-        .join(F.broadcast(carried), "_part", "left")
-        .select(*map(column, rows.columns), (F.col("_within") + F.coalesce("_carried", F.lit(0))).alias(name))
-    )
+    own_part = Window.partitionBy("_slice", *groups)
+    so_far = own_part.orderBy(*map(column, order_by)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = sliced.withColumns({"_part": part, "_so_far": amounts.over(so_far), "_inside": amounts.over(own_part)})
+    results = [(F.col("_so_far") + F.coalesce("_before", F.lit(0))).alias(name)]
+    if total_as:
+        results.append((F.col("_inside") + F.coalesce("_outside", F.lit(0))).alias(total_as))
+    return summed.join(F.broadcast(elsewhere), "_part", "left").select(*map(column, rows.columns), *results)
 
 
 def with_position(
-    rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame, name: str, order_by: Sequence[str], partition_by: Sequence[str] = (), total_as: str | None = None
 ) -> DataFrame:
-    """Number the rows of each group from 1, without gaps."""
-    return with_running_total(rows, name, F.lit(1), order_by, partition_by)
+    """Number the rows of each group from 1, without gaps; ``total_as`` names a column for the group's size."""
+    return with_running_total(rows, name, F.lit(1), order_by, partition_by, total_as)
 
 
 def top(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
@@ -65,36 +74,37 @@ def top(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(limit).withColumn("list_position", F.row_number().over(Window.orderBy(*order)))
 
 
-def sample_cuts(keys: DataFrame, row_count: int, slices: int) -> pa.Table:
-    """The ``slices - 1`` ascending rows of ``keys`` that cut them into nearly equal slices.
-
-    They come from a sample whose size depends on ``slices`` only. Cuts may repeat, and there are none
-    for an empty table.
-    """
-    fraction = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(row_count, 1))
-    sample = keys.sample(fraction, seed=0).toArrow()
-    if slices == 1 or not sample.num_rows:
-        return sample.slice(0, 0)
-    ordered = sample.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
-    return ordered.take([cut * sample.num_rows // slices for cut in range(1, slices)])
-
-
 def _with_slice(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``_slice``, which never falls as the named columns rise, by a binary search over the cuts."""
     spark = rows.sparkSession
     depth = (min(MOST_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark)) - 1).bit_length()
     keys = [column(name).alias(f"key_{place}") for place, name in enumerate(names)]
-    cuts = sample_cuts(rows.select(*keys), rows.count(), 2**depth)
+    all_keys = rows.select(*keys)
+    cuts = _sample_cuts(all_keys, 2**depth)
 
     sliced = rows.withColumn("_slice", F.lit(0))
     if not cuts.num_rows:
         return sliced
     cuts = cuts.to_struct_array().combine_chunks()
+    schema = StructType().add("midpoints", ArrayType(all_keys.schema))
     key, found = F.struct(*keys), F.col("_slice")
     for level in range(depth):
         stride = 2 ** (depth - level)
         midpoints = cuts[stride // 2 - 1 :: stride]
         listed = pa.ListArray.from_arrays([0, len(midpoints)], midpoints)
-        midpoint = spark.createDataFrame(pa.table({"midpoints": listed})).scalar()[found]
+        midpoint = spark.createDataFrame(pa.table({"midpoints": listed}), schema).scalar()[found]
         sliced = sliced.withColumn("_slice", 2 * found + (key >= midpoint).cast("int"))
     return sliced
+
+
+def _sample_cuts(keys: DataFrame, slices: int) -> pa.Table:
+    """The ``slices - 1`` ascending rows of ``keys`` that cut them into nearly equal slices.
+
+    They come from a sample whose size depends on ``slices`` only. There are none for an empty table.
+    """
+    fraction = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(keys.count(), 1))
+    sample = keys.sample(fraction, seed=0).toArrow()
+    if not sample.num_rows:
+        return sample
+    ordered = sample.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
+    return ordered.take([cut * sample.num_rows // slices for cut in range(1, slices)])

@@ -103,7 +103,7 @@ def conflicts(patches: DataFrame, tables: Tables, edited_at: str = "updated_at")
     A patch is stale if its row's ``edited_at`` column is later than the patch's ``issued_at``.
     """
     unknown = patches.where(~F.col("table_name").isin([spec.name for spec in tables]))
-    judged = [unknown.select("patch_id", "table_name", F.lit("UNKNOWN_TABLE").alias("verdict"))]
+    judged = [unknown.select("patch_id", "table_name", F.lit("UNKNOWN_TABLE").alias("verdict")).distinct()]
 
     for spec, rows in tables.items():
         own = patches.where(F.col("table_name") == spec.name)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colshield.functions.columns import any_null
 from colshield.session import shuffle_partitions
@@ -68,4 +69,5 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
         return None
     sizes = commonest["_rows"].to_numpy()
     salts = pa.array(np.ceil(shares * sizes / sizes.sum()).astype("int64"))
-    return rows.sparkSession.createDataFrame(commonest.drop_columns("_rows").append_column("_salts", salts))
+    schema = StructType(list(rows.select(*on).schema)).add("_salts", "long")
+    return rows.sparkSession.createDataFrame(commonest.drop_columns("_rows").append_column("_salts", salts), schema)

@@ -72,12 +72,8 @@ def monthly_throughput(steps: DataFrame) -> DataFrame:
     group = ["table_name", "month_start"]
     timed = timed_successes(steps).where(F.col("read_count").isNotNull())
     timed = timed.withColumn("month_start", F.trunc(F.col("start_time").cast("date"), "month"))
-    totals = timed.groupBy(*group).agg(F.count("*").alias("step_count"))
-
     order = ["microseconds", "step_execution_id"]
-    counted = lookup(timed.select(*group, *order, "read_count"), totals, group, spread_by=order)
-    ranked = with_position(counted, "rank", order, group)
-
+    ranked = with_position(timed.select(*group, *order, "read_count"), "rank", order, group, total_as="step_count")
     seconds = F.col("microseconds") / 1e6
 
     def percentile(percent: int) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colshield.errors import NoDataError, NoKeyError
-from colshield.functions.ciphers import Cipher
 from colshield.operators import catalog
 from colshield.operators.control import CONTROL_TABLE, SetStatus, apply_commands, hit_name
 from colshield.plans import database as in_place
@@ -70,7 +69,7 @@ class DatabaseSite:
     """Tables in a database that also holds the control table. With ``live``, writers need not pause."""
 
     database: Database
-    cipher: Cipher
+    protection: Protection
     live: bool = False
 
     def control(self) -> DataFrame:
@@ -85,7 +84,7 @@ class DatabaseSite:
 
     def migrate(self, table: str, targets: Sequence[str]) -> dict[str, int]:
         spec = in_place.describe(self.database, table, targets)
-        return (in_place.migrate_live if self.live else in_place.migrate)(self.database, spec, self.cipher)
+        return (in_place.migrate_live if self.live else in_place.migrate)(self.database, spec, self.protection)
 
 
 def save_statuses(warehouse: Warehouse, commands: Sequence[SetStatus]) -> Version:

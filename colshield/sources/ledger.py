@@ -63,7 +63,7 @@ class Ledger:
         table = self._warehouse.table(name)
         if not table.exists():
             return self.read_recent(name)
-        if table.appended() is None:
+        if not table.has_appended():
             return table.read()
         earlier, recent = table.read(), self.read_recent(name)
         if name == EXECUTIONS:
@@ -72,7 +72,7 @@ class Ledger:
 
     def read_recent(self, name: str) -> DataFrame:
         """The part of a ledger table that runs in this warehouse have added since the last purge."""
-        appended = self._warehouse.table(name).appended()
+        appended = self._warehouse.table(name).appended(SCHEMAS[name])
         if appended is None:
             return small_table(self._warehouse.spark, [], SCHEMAS[name])
         return latest_per_key(appended, ["job_execution_id"], "end_time") if name == EXECUTIONS else appended
@@ -143,9 +143,9 @@ class Ledger:
         """The statuses in which earlier executions of an instance were recorded."""
         table = self._warehouse.table(EXECUTIONS)
         # Instance ids are made here, so the history that came with the input cannot hold this one.
-        parts = [table.read() if table.version() else None, table.appended()]
+        parts = [table.read() if table.version() else None, table.appended(SCHEMAS[EXECUTIONS])]
         own = [part.where(F.col("job_instance_id") == instance_id) for part in parts if part is not None]
-        return {row.status for part in own for row in part.select("status").distinct().collect()}
+        return {row.status for part in own for row in part.select("status").collect()}
 
     def _append(self, name: str, records: list[dict[str, Any]]) -> None:
         if records:

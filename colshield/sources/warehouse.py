@@ -5,7 +5,7 @@ job writes a fresh folder, and then a small receipt that makes readers switch to
 
     <data_dir>/tb_order.parquet           version 0: the input, never written to
     <work_dir>/tb_order/v000001/          a version's files
-    <work_dir>/tb_order/v000001.json      its receipt, with the counts taken during the write
+    <work_dir>/tb_order/v000001.json      its receipt: the schema, and counts taken during the write
     <work_dir>/tb_order/v000001.appended/ rows added since
 
 A write that is interrupted leaves no receipt, and readers stay on the version before. Nothing is
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from colshield.errors import NoDataError
@@ -54,7 +54,6 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self._origin = origin
-        self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[int]:
         """The published version numbers, oldest first."""
@@ -81,13 +80,13 @@ class Table:
 
     def read(self, notes: bool = False) -> DataFrame:
         """The current version; with ``notes``, also what its writer noted about each row."""
-        stored = self._scan(self.location())
+        stored = self._scan()
         return _reveal_notes(stored) if notes else _hide_notes(stored)
 
     def counts(self) -> dict[str, int]:
         """The counts recorded with the current version."""
         number = self.version()
-        return json.loads(self._entry(number, ".json").read_text()) if number else {}
+        return self._receipt(number)["counts"] if number else {}
 
     def publish(
         self,
@@ -114,29 +113,32 @@ class Table:
         number = next(n for n in count(self.version() + 1) if self._entry(n, ".claim").claim())
         files = self._entry(number)
         stored.write.parquet(files.path, partitionBy=list(partition_by) or None)
-        self._schemas[files.path] = stored.schema
+        read_back = self.spark.read.schema(stored.schema).parquet(files.path)
 
-        version = Version(number, _reveal_notes(self._scan(files)), observation.get if counts else {})
+        version = Version(number, _reveal_notes(read_back), observation.get if counts else {})
         if check:
             check(version)
-        self._entry(number, ".json").write_text(json.dumps(version.counts))
+        receipt = {"counts": version.counts, "schema": stored.schema.jsonValue()}
+        self._entry(number, ".json").write_text(json.dumps(receipt))
         log.info("published %s %s", files.path, version.counts)
         return version
 
     def append(self, rows: DataFrame) -> None:
         """Set rows beside the current version. Whoever publishes the next one must fold them in."""
-        path = self.appendix().path
-        rows.write.parquet(path, mode="append")
-        self._schemas[path] = rows.schema
+        rows.write.parquet(self.appendix().path, mode="append")
 
     def appendix(self) -> Location:
         """Where the rows appended to the current version are."""
         return self._entry(self.version(), ".appended")
 
-    def appended(self) -> DataFrame | None:
-        """The rows appended since the current version was published, if any."""
-        appendix = self.appendix()
-        return self._scan(appendix) if any(name.endswith(".parquet") for name in appendix.names()) else None
+    def has_appended(self) -> bool:
+        return any(name.endswith(".parquet") for name in self.appendix().names())
+
+    def appended(self, schema: str | None = None) -> DataFrame | None:
+        """The rows appended since the current version was published, if any. ``schema`` saves inferring it."""
+        if not self.has_appended():
+            return None
+        return self.spark.read.load(self.appendix().path, "parquet", schema)
 
     def superseded(self) -> list[str]:
         """The paths of older and abandoned versions. They may still hold plain values."""
@@ -150,26 +152,33 @@ class Table:
     def _entry(self, number: int, suffix: str = "") -> Location:
         return self.folder / f"v{number:06d}{suffix}"
 
-    def _scan(self, files: Location) -> DataFrame:
-        schema = self._schemas.get(files.path)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(files.path)
+    def _receipt(self, number: int) -> dict:
+        return json.loads(self._entry(number, ".json").read_text())
+
+    def _reader(self, number: int) -> DataFrameReader:
+        return self.spark.read.schema(StructType.fromJson(self._receipt(number)["schema"]))
+
+    def _scan(self) -> DataFrame:
+        number = self.require().version()
+        if not number:
+            return self.spark.read.parquet(self._origin.path)
+        return self._reader(number).parquet(self._entry(number).path)
 
 
 class PartitionedTable(Table):
     """A table in which a version replaces only the partitions that it holds."""
 
-    def read(self, notes: bool = False) -> DataFrame:
-        schema = self._scan(self.location()).schema
+    def superseded(self) -> list[str]:
+        return sorted(path for _, _, replaced in self._partitions() for path in replaced)
+
+    def _scan(self) -> DataFrame:
+        newest = self.version()
         parts = [
-            self.spark.read.schema(schema).option("basePath", files.path).parquet(*current)
+            self._reader(newest).option("basePath", files.path).parquet(*current)
             for files, current, _ in self._partitions()
             if current
         ]
-        stored = reduce(DataFrame.unionByName, parts) if parts else self._scan(self.location())
-        return _reveal_notes(stored) if notes else _hide_notes(stored)
-
-    def superseded(self) -> list[str]:
-        return sorted(path for _, _, replaced in self._partitions() for path in replaced)
+        return reduce(DataFrame.unionByName, parts) if parts else super()._scan()
 
     def _partitions(self) -> Iterator[tuple[Location, list[str], list[str]]]:
         """Each version, newest first, with the paths of its current and of its replaced partitions."""

@@ -40,7 +40,7 @@ class CurrentState:
 
     def settle(self) -> None:
         """Fold the waiting changes into a new version, so that plain Parquet readers see them too."""
-        if self.table.appended() is not None:
+        if self.table.has_appended():
             self.table.publish(self.read(), notes=self.notes)
 
 

@@ -12,6 +12,7 @@ comparison first and reaches its regular expression only for the cells that pass
 """
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +25,15 @@ STATES = ("blank", "marked", "shaped", "pending")
 MARKER = "[ENCRYPTED]"
 SHORTEST_CIPHERTEXT = 24
 
+# Alphabets are spelled out because Java matches a listed character by table, and a range far slower.
+BASE64_ALPHABET = f"{ascii_uppercase}{ascii_lowercase}{digits}+/"
+
 _ONLY_WHITE_SPACE = r"\A[\x00-\x20]*+\z"
-_BASE64_WITH_CAPITAL_AND_DIGIT = r"\A(?=[A-Za-z0-9+/=]++\z)(?=[^A-Z]*+[A-Z])[^0-9]*+[0-9]"
+_BASE64_WITH_CAPITAL_AND_DIGIT = (
+    rf"\A(?=[{BASE64_ALPHABET}=]++\z)"
+    rf"(?=[{ascii_lowercase}{digits}+/=]*+[{ascii_uppercase}])"
+    rf"[{ascii_uppercase}{ascii_lowercase}+/=]*+[{digits}]"
+)
 
 
 def is_blank(cell: Column) -> Column:

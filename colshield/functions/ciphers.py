@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from colshield.functions.cells import MARKER, SHORTEST_CIPHERTEXT, is_blank, is_marked, looks_protected
+from colshield.functions.cells import BASE64_ALPHABET, MARKER, SHORTEST_CIPHERTEXT, is_blank, is_marked, looks_protected
 
 GCM_PREFIX = "enc:v1:"
 
@@ -17,8 +17,8 @@ _NONCE_AND_TAG_BYTES = 28
 # Canonical Base64 of whole 16-byte blocks. Three blocks make 64 characters; one or two more make 24
 # or 44, and the unused bits of their last character are zero.
 _WHOLE_BLOCKS = (
-    r"\A(?:[A-Za-z0-9+/]{64})*+"
-    r"(?:[A-Za-z0-9+/]{21}[AQgw]==|[A-Za-z0-9+/]{42}[AEIMQUYcgkosw048]=)?\z"
+    rf"\A(?:[{BASE64_ALPHABET}]{{64}})*+"
+    rf"(?:[{BASE64_ALPHABET}]{{21}}(?:[AQgw]==|[{BASE64_ALPHABET}]{{21}}[AEIMQUYcgkosw048]=))?\z"
 )
 
 

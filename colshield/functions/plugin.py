@@ -4,7 +4,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched, cycle
+from itertools import batched
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -129,4 +129,5 @@ class XorClient:
         return [self._xor(bytes.fromhex(value.removeprefix(self.PREFIX))).decode() for value in values]
 
     def _xor(self, data: bytes) -> bytes:
-        return bytes(map(int.__xor__, data, cycle(self._pad)))
+        pad = (self._pad * (len(data) // len(self._pad) + 1))[: len(data)]
+        return (int.from_bytes(data) ^ int.from_bytes(pad)).to_bytes(len(data))

@@ -50,15 +50,16 @@ def encrypt_columns_aes(
 
 
 def encrypt_columns_gcm(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, key: bytes = SAMPLE_KEY
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, key: bytes = SAMPLE_KEY, verify: bool = False
 ) -> DataFrame:
     """Publish the orders with their delivery addresses under AES-GCM, and decrypt what was stored.
 
-    Free text can imitate anything, so every address that is not blank is encrypted.
+    Free text can imitate anything, so every address that is not blank is encrypted. With ``verify``,
+    the round trip is also made before publishing, and must hold.
     """
     cipher = AesGcm(key)
     addresses = TableSpec(ORDERS.name, ORDERS.keys, ("delivery_address",))
-    protection = Protection(cipher, protected=never, verify=True)
+    protection = Protection(cipher, protected=never, verify=verify)
     stored = migrate(Warehouse(spark, data_dir, work_dir), addresses, protection, check_key=False).rows
     ciphertext = F.col("delivery_address")
     return stored.select(

@@ -43,11 +43,10 @@ def keyed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def equal_ranges(rows: DataFrame, keys: Sequence[str], range_size: int) -> DataFrame:
     """Cut the key order into ranges of exactly ``range_size`` rows; the last may be shorter."""
-    total = rows.count()
     position = F.col("_position")
     offset = (position - 1) % range_size
-    numbered = with_position(rows.select(*keys), "_position", keys)
-    ends = numbered.where((offset == 0) | (offset == range_size - 1) | (position == total))
+    numbered = with_position(rows.select(*keys), "_position", keys, total_as="_total")
+    ends = numbered.where((offset == 0) | (offset == range_size - 1) | (position == F.col("_total")))
     range_no = ((position - 1 - offset) / range_size).cast("bigint") + 1
     return ends.groupBy(range_no.alias("range_no")).agg(
         *[F.min_by(key, position).alias(f"first_{key}") for key in keys],
@@ -63,9 +62,10 @@ def pending_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
     stretch are those with the same number of protected rows before them.
     """
     targets = [column(target) for target in spec.targets]
-    filled = rows.where(any_of(~is_blank(cell) for cell in targets))
-    flagged = filled.select(*spec.keys, any_of(map(is_pending, targets)).alias("_open"))
-    numbered = with_running_total(flagged, "_stretch", (~F.col("_open")).cast("int"), spec.keys)
+    # Blank rows get a null instead of being filtered out, so that the sampling reads the keys alone.
+    is_open = F.when(any_of(map(is_pending, targets)), True).when(any_of(~is_blank(cell) for cell in targets), False)
+    flagged = rows.select(*spec.keys, is_open.alias("_open"))
+    numbered = with_running_total(flagged, "_stretch", F.col("_open").eqNullSafe(False).cast("int"), spec.keys)
 
     key = F.struct(*spec.keys) if len(spec.keys) > 1 else column(spec.keys[0])
     stretches = numbered.where("_open").groupBy("_stretch")

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations_with_replacement
 from math import sqrt
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -18,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colshield.functions.cells import BASE64_ALPHABET, SHORTEST_CIPHERTEXT
 from colshield.functions.ciphers import AesEcb
 from colshield.sources.storage import materialize
 
@@ -108,12 +110,15 @@ def score_cells(cells: DataFrame, group: str) -> DataFrame:
 def _text_traits(cell: Column) -> list[Column]:
     """Traits of a text's alphabet and length. None involves a key or a decryption."""
     size = F.octet_length(cell)
-    classes = ("[A-Z]", "[a-z]", "[0-9]", "[+/]", "[^A-Za-z0-9+/=]", "[a-z][A-Z]", "[0-9]{6}", "[a-z]{10}")
+    is_long = size >= SHORTEST_CIPHERTEXT
+    patterns = (f"[{ascii_uppercase}]", f"[{ascii_lowercase}]", f"[{digits}]", f"[^{BASE64_ALPHABET}=]")
     return [
-        AesEcb.could_be_sealed(cell),
+        is_long,
         size % 4 == 0,
         cell.endswith("="),
-        *[cell.rlike(pattern) for pattern in classes],
+        cell.contains("+") | cell.contains("/"),
+        AesEcb.could_be_sealed(cell),
+        *[is_long & cell.rlike(pattern) for pattern in patterns],
     ]
 
 

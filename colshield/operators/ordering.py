@@ -55,11 +55,12 @@ def with_running_total(
 
     own_part = Window.partitionBy("_slice", *groups)
     so_far = own_part.orderBy(*map(column, order_by)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliced.withColumns({"_part": part, "_so_far": amounts.over(so_far), "_inside": amounts.over(own_part)})
+    summed = sliced.withColumns({"_so_far": amounts.over(so_far), "_inside": amounts.over(own_part)})
     results = [(F.col("_so_far") + F.coalesce("_before", F.lit(0))).alias(name)]
     if total_as:
         results.append((F.col("_inside") + F.coalesce("_outside", F.lit(0))).alias(total_as))
-    return summed.join(F.broadcast(elsewhere), "_part", "left").select(*map(column, rows.columns), *results)
+    joined = summed.join(F.broadcast(elsewhere), part == F.col("_part"), "left")
+    return joined.select(*map(column, rows.columns), *results)
 
 
 def with_position(
@@ -81,20 +82,20 @@ def _with_slice(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     keys = [column(name).alias(f"key_{place}") for place, name in enumerate(names)]
     all_keys = rows.select(*keys)
     cuts = _sample_cuts(all_keys, 2**depth)
-
-    sliced = rows.withColumn("_slice", F.lit(0))
     if not cuts.num_rows:
-        return sliced
+        return rows.withColumn("_slice", F.lit(0))
+
     cuts = cuts.to_struct_array().combine_chunks()
     schema = StructType().add("midpoints", ArrayType(all_keys.schema))
-    key, found = F.struct(*keys), F.col("_slice")
+    sliced = rows.withColumns({"_key": F.struct(*keys), "_slice": F.lit(0)})
+    key, found = F.col("_key"), F.col("_slice")
     for level in range(depth):
         stride = 2 ** (depth - level)
         midpoints = cuts[stride // 2 - 1 :: stride]
         listed = pa.ListArray.from_arrays([0, len(midpoints)], midpoints)
         midpoint = spark.createDataFrame(pa.table({"midpoints": listed}), schema).scalar()[found]
         sliced = sliced.withColumn("_slice", 2 * found + (key >= midpoint).cast("int"))
-    return sliced
+    return sliced.drop("_key")
 
 
 def _sample_cuts(keys: DataFrame, slices: int) -> pa.Table:

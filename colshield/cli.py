@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from colshield.errors import MigrationError
 from colshield.functions.cells import looks_protected
@@ -18,8 +18,8 @@ from colshield.functions.plugin import PluginCipher
 from colshield.jobs.registry import all_jobs
 from colshield.operators.catalog import DEFAULT_SCHEMA
 from colshield.operators.control import ACTIVE, COMPLETE, INACTIVE, SetStatus
-from colshield.plans.run import rerun_tables, run_migration
-from colshield.plans.sites import DatabaseSite, FileSite, Site
+from colshield.plans.run import preview_migration, rerun_tables, run_migration
+from colshield.plans.sites import DatabaseSite, FileSite, save_statuses, update_status
 from colshield.plans.table import Protection
 from colshield.session import build_session
 from colshield.sources.database import Database
@@ -29,6 +29,7 @@ from colshield.sources.warehouse import Warehouse
 log = logging.getLogger("colshield")
 
 _KEYED_CIPHERS = {"aes-gcm": AesGcm, "aes-ecb": AesEcb}
+_MOST_TABLES_SHOWN = 100_000
 
 
 class UsageError(Exception):
@@ -56,22 +57,35 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.rerun and not args.table:
-        raise UsageError("--rerun needs --table")
+    if args.rerun and (args.dry_run or not args.table):
+        raise UsageError("--rerun needs --table, and cannot be a --dry-run")
     if args.live and not args.database:
         raise UsageError("--live needs --database")
     warehouse = Warehouse(spark, args.data, args.work)
-    protection = Protection(_cipher(args), backup=args.backup, verify=args.verify)
-    site = _site(warehouse, args, protection, live=args.live, check_keys=args.check_keys)
+    cipher = _cipher(args)
+    protected = (lambda cell: looks_protected(cell) | cipher.protects(cell)) if args.trust_shape else None
+    protection = Protection(cipher, protected, args.backup, args.verify)
+    if args.database:
+        site = DatabaseSite(_database(spark, args), protection, args.live)
+    else:
+        site = FileSite(warehouse, protection, args.schema, None, args.check_keys, args.bytes_per_part)
+
+    if args.dry_run:
+        _show_all(preview_migration(site, args.table))
+        return
     launch = rerun_tables if args.rerun else run_migration
     report = launch(site, Ledger(warehouse), parameters=dict(args.parameter), tables=args.table)
-    report.to_frame(spark).show(len(report.steps), truncate=False)
+    _show_all(report.to_frame(spark))
     report.raise_for_failure()
 
 
 def _set_status(spark: SparkSession, args: argparse.Namespace) -> None:
-    site = _site(Warehouse(spark, args.data, args.work), args, Protection(MarkerCipher()))
-    print(f"{site.set_status(SetStatus(args.status, args.table, args.only_if))} control rows hit")
+    command = SetStatus(args.status, args.table, args.only_if)
+    if args.database:
+        hits = update_status(_database(spark, args), command)
+    else:
+        (hits,) = save_statuses(Warehouse(spark, args.data, args.work), [command]).counts.values()
+    print(f"{hits} control rows hit")
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,13 +113,13 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=60)
 
 
-def _site(
-    warehouse: Warehouse, args: argparse.Namespace, protection: Protection, live: bool = False, check_keys: bool = False
-) -> Site:
-    if not args.database:
-        return FileSite(warehouse, protection, args.schema, check_keys=check_keys)
-    settings = {"schema": args.schema, **json.loads(args.database.read_text())}
-    return DatabaseSite(Database(warehouse.spark, **settings), protection, live)
+def _show_all(report: DataFrame) -> None:
+    """Print a report that has one row per table."""
+    report.show(_MOST_TABLES_SHOWN, truncate=False)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(spark, **{"schema": args.schema, **json.loads(args.database.read_text())})
 
 
 def _cipher(args: argparse.Namespace) -> Cipher:
@@ -166,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--table", action="append", help="only this table; may be repeated")
     migrate.add_argument("--rerun", action="store_true", help="first reactivate the tables if they are complete")
     migrate.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
+    migrate.add_argument("--dry-run", action="store_true", help="only count what would be encrypted")
+    migrate.add_argument("--trust-shape", action="store_true", help="also skip cells that merely look encrypted")
+    migrate.add_argument("--bytes-per-part", type=int, help="write files in parts that a restart need not repeat")
     migrate.add_argument("--backup", action="store_true", help="keep each original in a backup column")
     migrate.add_argument("--verify", action="store_true", help="prove that the ciphertext decrypts before it counts")
     migrate.add_argument("--check-keys", action="store_true", help="prove that the keys of files are unique")

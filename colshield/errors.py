@@ -59,6 +59,12 @@ class StillPendingError(MigrationError):
     code = "STILL_PENDING"
 
 
+class ConcurrentWriteError(MigrationError):
+    """Another writer published the table after this one had read it."""
+
+    code = "CONCURRENT_WRITE"
+
+
 class NothingToMigrateError(MigrationError):
     """The control table has no active row."""
 

@@ -42,6 +42,13 @@ def resolve(names: Iterable[str], available: Sequence[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(resolved))
 
 
+def require_free(rows: DataFrame, *names: str) -> tuple[str, ...]:
+    """The names of columns about to be added, provided that none would replace a column of the table."""
+    if taken := {name.lower() for name in names} & {name.lower() for name in rows.columns}:
+        raise ValueError(f"the table already has a column named {', '.join(sorted(taken))}")
+    return names
+
+
 def lower_case(names: Column) -> Column:
     """Like ``lower``, but ASCII text spares each JVM the seconds that loading Unicode's case tables takes."""
     is_ascii = F.octet_length(names) == F.length(names)

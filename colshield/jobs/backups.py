@@ -34,11 +34,11 @@ FROM tb_order"""
 
 
 def verification_sample(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, limit: int = 10
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, limit: int = 10, backed_up: bool = True
 ) -> DataFrame:
     """Show the first backed-up phones with their stored value and its length, for a check by eye."""
     customers = Warehouse(spark, data_dir, work_dir).read(CUSTOMERS.name)
-    return backups.sample_for_review(customers, CUSTOMERS.keys, "phone", limit)
+    return backups.first_rows(customers, CUSTOMERS.keys, "phone", limit, backed_up)
 
 
 VERIFICATION_SAMPLE_SQL = """

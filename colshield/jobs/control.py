@@ -104,7 +104,7 @@ SELECT *, false AS inserted FROM migration_config
 UNION ALL
 SELECT table_name, string_agg(column_name, ',' ORDER BY ordinal_position, column_name), 'ACTIVE', 0, true
 FROM {sql.PUBLIC_COLUMNS}
-WHERE data_type IN ('text', 'character varying') AND (ends_with(column_name, 'phone') OR ends_with(column_name, 'email'))
+WHERE data_type IN ('text', 'character varying') AND right(column_name, 5) IN ('phone', 'email')
   AND table_name NOT IN (SELECT target_table_name FROM migration_config)
 GROUP BY table_name"""
 

@@ -15,6 +15,7 @@ from colshield.operators import protect, recipher
 from colshield.operators.layout import spread
 from colshield.plans.table import Protection, migrate
 from colshield.sources.storage import small_table
+from colshield.sources.table import Table
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
@@ -34,7 +35,7 @@ def encrypt_columns(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 ENCRYPT_COLUMNS_SQL = f"""
 SELECT customer_id,
-       {", ".join(f"if({sql.blank(t)} OR {sql.shaped(t)}, {t}, '[ENCRYPTED]' || {t}) AS {t}" for t in CUSTOMERS.targets)},
+       {sql.with_markers(CUSTOMERS.targets, lambda cell: f"NOT ({sql.blank(cell)} OR {sql.shaped(cell)})")},
        3 - blanks - cells_skipped AS cells_encrypted, cells_skipped
 FROM (SELECT *, {sql.number_of(sql.blank, CUSTOMERS.targets)} AS blanks,
              {sql.number_of(sql.shaped, CUSTOMERS.targets)} AS cells_skipped
@@ -125,9 +126,23 @@ def rotate_encryption_key(
 ) -> DataFrame:
     """Publish the customers with their ciphertext moved from ``key`` to ``new_key``."""
     table = Warehouse(spark, data_dir, work_dir).table(CUSTOMERS.name)
-    rotated = recipher.rotate(spread(table.read()), CUSTOMERS.targets, AesEcb(key), AesEcb(new_key))
-    version = table.publish(rotated, counts={"cells_rotated": F.sum("cells_rotated")}, notes=["cells_rotated"])
-    return version.rows.select(*CUSTOMERS.keys, *CUSTOMERS.targets, "cells_rotated")
+    return _publish_rotated(table, CUSTOMERS.targets, AesEcb(key), AesEcb(new_key))
+
+
+def upgrade_aes_to_gcm(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    key: bytes = SAMPLE_KEY,
+    new_key: bytes = NEXT_SAMPLE_KEY,
+) -> DataFrame:
+    """Publish the customers with the columns that nobody searches by moved from deterministic AES to AES-GCM.
+
+    Equal addresses then no longer show as equal ciphertext. Phones stay deterministic, for lookups.
+    """
+    table = Warehouse(spark, data_dir, work_dir).table(CUSTOMERS.name)
+    return _publish_rotated(table, ["email", "address"], AesEcb(key), AesGcm(new_key))
 
 
 def upgrade_marker_to_aes(
@@ -170,5 +185,11 @@ SELECT order_id, CAST(customer_id AS VARCHAR) AS customer_id, strftime(order_dat
 FROM tb_order"""
 
 
+def _publish_rotated(customers: Table, targets: Sequence[str], old: Cipher, new: Cipher) -> DataFrame:
+    rotated = recipher.rotate(spread(customers.read()), targets, old, new)
+    version = customers.publish(rotated, counts={"cells_rotated": F.sum("cells_rotated")}, notes=["cells_rotated"])
+    return version.rows.select(*CUSTOMERS.keys, *targets, "cells_rotated")
+
+
 def _keys_and_targets(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.read(spec.name).select(*spec.keys, *spec.targets)

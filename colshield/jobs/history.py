@@ -107,12 +107,12 @@ def nightly_run_calendar(
 NIGHTLY_RUN_CALENDAR_SQL = """
 WITH runs AS (
     SELECT CAST(create_time AS DATE) AS run_date, status, strftime(create_time, '%H:%M') = '02:00' AS nightly,
-           if(status = 'FAILED', regexp_replace(string_split(exit_message, chr(10))[1], '[0-9]+', '#', 'g'), NULL) AS cause
+           regexp_replace(string_split(exit_message, chr(10))[1], '[0-9]+', '#', 'g') AS cause
     FROM batch_job_execution JOIN batch_job_instance USING (job_instance_id) WHERE job_name = 'migrationJob'),
 days AS (
     SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY)) AS DATE) AS run_date FROM runs),
 causes AS (
-    SELECT run_date, cause AS top_cause FROM runs WHERE cause IS NOT NULL GROUP BY run_date, cause
+    SELECT run_date, cause AS top_cause FROM runs WHERE status = 'FAILED' AND cause IS NOT NULL GROUP BY run_date, cause
     QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY count(*) DESC, cause) = 1)
 SELECT run_date, count(nightly) AS executions, count(*) FILTER (status = 'COMPLETED') AS completed,
        count(*) FILTER (status = 'FAILED') AS failed, count(*) FILTER (nightly) = 0 AS nightly_missed, top_cause
@@ -120,9 +120,12 @@ FROM days LEFT JOIN runs USING (run_date) LEFT JOIN causes USING (run_date) GROU
 
 
 def purge_run_history(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, job_name: str = JOB_NAME
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, job_name: str | None = JOB_NAME
 ) -> DataFrame:
-    """Publish the four ledger tables without one job's history, and count what is left of each id."""
+    """Publish the four ledger tables without one job's history, and count what is left of each id.
+
+    A ``job_name`` of None purges every job.
+    """
     purged = Ledger(Warehouse(spark, data_dir, work_dir)).purge(job_name)
     ids = union_all(
         version.rows.select(F.lit(name).alias("table_name"), version.rows[0].alias("row_id"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.jobs import sql
-from colshield.jobs.shop import ORDER_FEED, ORDER_ITEMS, ORDERS, PATCHES, TABLES
+from colshield.jobs.shop import FOREIGN_KEYS, ORDER_FEED, ORDER_ITEMS, ORDERS, PATCHES, TABLES
 from colshield.operators import keys
-from colshield.operators.layout import per_table
+from colshield.operators.layout import per_table, union_all
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
@@ -32,6 +32,27 @@ VALIDATE_KEYS_SQL = sql.union_all(
 )
 
 
+def orphaned_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Find foreign key values without a parent row, which the database refused but files and feeds do not."""
+    tables = Warehouse(spark, data_dir, work_dir).read_each([*TABLES, ORDER_FEED])
+    return union_all(
+        keys.orphans(tables[child], tables[parent], parent.keys).select(
+            F.lit(child.name).alias("table_name"), F.lit(parent.name).alias("parent_table"), "*"
+        )
+        for child, parent in FOREIGN_KEYS
+    )
+
+
+ORPHANED_ROWS_SQL = sql.union_all(
+    f"""
+    SELECT '{child.name}' AS table_name, '{parent.name}' AS parent_table, {sql.row_key([key])} AS row_key,
+           count(*) AS row_count
+    FROM {child.name} ANTI JOIN {parent.name} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}"""
+    for child, parent in FOREIGN_KEYS
+    for key in parent.keys
+)
+
+
 def scan_keyed_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Extract just the keys and the price of the order items, numbered in key order."""
     return keys.keyed_scan(Warehouse(spark, data_dir, work_dir).read(ORDER_ITEMS.name), ORDER_ITEMS)
@@ -67,7 +88,8 @@ WITH filled AS (
     SELECT order_id, {sql.number_of(sql.pending, ORDERS.targets)} > 0 AS is_open
     FROM tb_order WHERE {sql.number_of(sql.blank, ORDERS.targets)} < 2),
 stretches AS (
-    SELECT *, row_number() OVER (ORDER BY order_id) - row_number() OVER (PARTITION BY is_open ORDER BY order_id) AS stretch
+    SELECT *, row_number() OVER (ORDER BY order_id)
+              - row_number() OVER (PARTITION BY is_open ORDER BY order_id) AS stretch
     FROM filled)
 SELECT min(order_id) AS first_order_id, max(order_id) AS last_order_id, count(*) AS row_count
 FROM stretches WHERE is_open GROUP BY stretch"""

@@ -20,6 +20,7 @@ from colshield.operators import catalog, profiling, protect
 from colshield.operators.layout import per_table
 from colshield.plans.csv_import import import_dump
 from colshield.plans.nightly import NightlyRuns
+from colshield.plans.parts import BYTES_PER_PART, migrate_in_parts
 from colshield.plans.run import run_migration
 from colshield.plans.sites import FileSite
 from colshield.plans.table import Protection, migrate, migrate_what_fits
@@ -90,6 +91,17 @@ def migrate_table(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 MIGRATE_TABLE_SQL = f"SELECT * REPLACE ({sql.with_markers(ORDERS.targets)}) FROM tb_order"
 
 
+def migrate_table_in_parts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, bytes_per_part: int = BYTES_PER_PART
+) -> DataFrame:
+    """Migrate the order items part by part, so that a killed run loses only the part it was writing."""
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    return migrate_in_parts(warehouse, ORDER_ITEMS, Protection(MarkerCipher()), False, bytes_per_part).rows
+
+
+MIGRATE_TABLE_IN_PARTS_SQL = f"SELECT * REPLACE ({sql.with_markers(ORDER_ITEMS.targets)}) FROM tb_order_item"
+
+
 def migrate_composite_key_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Migrate the order items, whose key has two columns, saving each original price beside it."""
     return migrate(Warehouse(spark, data_dir, work_dir), ORDER_ITEMS, Protection(MarkerCipher(), backup=True)).rows
@@ -128,7 +140,8 @@ def import_order_dump(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     Rows without an order id, and records that do not parse, go to a quarantine.
     """
-    return import_dump(Warehouse(spark, None, work_dir), data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, MarkerCipher()).rows
+    warehouse = Warehouse(spark, None, work_dir)
+    return import_dump(warehouse, data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, MarkerCipher()).rows
 
 
 def migrate_nightly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.ciphers import AesEcb
-from colshield.jobs.shop import ORDERS, SAMPLE_KEY
+from colshield.jobs.shop import ORDERS, SAMPLE_KEY, TABLES
 from colshield.operators import catalog, learning
 from colshield.operators.control import CONTROL_TABLE, with_configured
-from colshield.operators.layout import cells, spread
+from colshield.operators.layout import cells, per_table, spread
+from colshield.operators.profiling import dry_run
 from colshield.operators.steps import timed_successes
 from colshield.sources.ledger import STEPS, Ledger
 from colshield.sources.storage import small_table
@@ -29,6 +30,20 @@ def fit_step_duration(spark: SparkSession, data_dir: str, work_dir: str | None =
     return small_table(spark, [model], "step_count bigint, " + ", ".join(f"{t} double" for t in _DURATION_TERMS))
 
 
+def forecast_migration(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, rows_per_commit: int = 1000
+) -> DataFrame:
+    """Forecast how long each table's pending work would take, at the costs that past steps have shown."""
+    model = fit_step_duration(spark, data_dir, work_dir).first()
+    base, per_read, per_write, per_commit, _ = (F.lit(model[term]).cast("double") for term in _DURATION_TERMS)
+    work = per_table(Warehouse(spark, data_dir, work_dir).read_each(TABLES), dry_run)
+    commits = F.ceil(F.col("read_count") / rows_per_commit)
+    seconds = base + per_read * F.col("read_count") + per_write * F.col("write_count") + per_commit * commits
+    return work.select(
+        "table_name", "read_count", "write_count", commits.alias("commit_count"), seconds.alias("forecast_seconds")
+    )
+
+
 def learn_sensitive_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from the columns already configured which other text columns are likely to need encryption."""
     warehouse = Warehouse(spark, data_dir, work_dir)

@@ -29,6 +29,19 @@ TABLE_ROW_COUNTS_SQL = sql.union_all(
 )
 
 
+def content_checksums(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, key: bytes = SAMPLE_KEY
+) -> DataFrame:
+    """Checksum the real content of every column, looking through all layers of encryption.
+
+    Equal results before and after a migration, repair or upgrade show that it lost and changed nothing,
+    without joining the two copies or even keeping the old one.
+    """
+    cipher = AesEcb(key)
+    tables = Warehouse(spark, data_dir, work_dir).read_each(TABLES)
+    return per_table(tables, lambda rows, spec: profiling.content_checksums(rows, spec, cipher))
+
+
 def flag_blank_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Flag the customers' target cells that hold nothing, which a migration leaves as they are."""
     return profiling.flag_cells(Warehouse(spark, data_dir, work_dir).read(CUSTOMERS.name), CUSTOMERS, is_blank, "blank")

@@ -14,7 +14,8 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of this package that takes a session and a ``data_dir``."""
-    modules = [importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__)]
+    found = pkgutil.iter_modules(jobs.__path__, prefix=f"{jobs.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

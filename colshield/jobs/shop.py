@@ -16,6 +16,9 @@ ORDER_FEED_SCHEMA = (
     "status string, created_at timestamp_ntz, updated_at timestamp_ntz"
 )
 
+# The foreign keys, as (child, parent). A child's columns are named like its parent's key.
+FOREIGN_KEYS = ((ORDERS, CUSTOMERS), (ORDER_ITEMS, ORDERS), (ORDER_FEED, CUSTOMERS))
+
 # Keyed corrections for any of the three tables.
 PATCHES = "row_patch"
 PATCH_KEYS = ("customer_id", "order_id", "product_id")

@@ -43,9 +43,9 @@ def number_of(test: Callable[[str], str], cells: Iterable[str]) -> str:
     return "(" + " + ".join(f"CAST({test(cell)} AS INTEGER)" for cell in cells) + ")"
 
 
-def with_markers(targets: Iterable[str]) -> str:
-    """A select list of the targets after the placeholder cipher."""
-    return ", ".join(f"CASE WHEN {pending(t)} THEN '[ENCRYPTED]' || {t} ELSE {t} END AS {t}" for t in targets)
+def with_markers(targets: Iterable[str], test: Callable[[str], str] = pending) -> str:
+    """A select list of the targets, with the placeholder prefix on the cells that pass ``test``."""
+    return ", ".join(f"CASE WHEN {test(t)} THEN '[ENCRYPTED]' || {t} ELSE {t} END AS {t}" for t in targets)
 
 
 def step_counts(targets: Iterable[str]) -> str:

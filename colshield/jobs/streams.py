@@ -12,7 +12,8 @@ from colshield.jobs.shop import ORDER_FEED, ORDER_FEED_SCHEMA, PATCH_SCHEMA, PAT
 from colshield.operators.layout import per_table
 from colshield.operators.patches import patched_cells
 from colshield.sources.ledger import SCHEMAS, STEPS
-from colshield.sources.warehouse import Table, Warehouse
+from colshield.sources.table import Table
+from colshield.sources.warehouse import Warehouse
 from colshield.streaming import feeds
 from colshield.streaming.arrivals import read_arrivals
 from colshield.streaming.step_board import keep_board

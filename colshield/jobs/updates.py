@@ -60,7 +60,7 @@ def apply_bulk_update(spark: SparkSession, data_dir: str, work_dir: str | None =
     warehouse = Warehouse(spark, data_dir, work_dir)
     table = warehouse.table(ORDERS.name)
     updated = patches.overwrite_targets(table.read(), warehouse.read(PATCHES), ORDERS)
-    return table.publish(updated, counts={"rows_hit": F.count_if("matched")}, notes=["matched"]).rows
+    return table.publish(updated, counts={"rows_hit": F.count_if("matched")}, notes=["matched"], shuffled=True).rows
 
 
 APPLY_BULK_UPDATE_SQL = """
@@ -108,7 +108,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str, work_dir: str | None
         "rows_keyless": F.lit(feed.where(any_null(ORDERS.keys)).count()),
     }
     protected = protect.encrypt(merged, ORDERS.targets, MarkerCipher())
-    return table.publish(protected, counts=counts, notes=["action"], omit=["cells_encrypted"]).rows
+    return table.publish(protected, counts=counts, notes=["action"], omit=["cells_encrypted"], shuffled=True).rows
 
 
 MERGE_ORDER_CHANGES_SQL = f"""
@@ -136,4 +136,5 @@ def _publish_patched(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     table = warehouse.table(spec.name)
     patched = patches.set_cells(table.read(), patches.supplied_cells(warehouse.read(PATCHES), spec), spec)
     sources = [patches.source_name(target) for target in spec.targets]
-    return table.publish(patched, counts={"rows_hit": F.count_if(patches.was_patched(spec))}, notes=sources).rows
+    counts = {"rows_hit": F.count_if(patches.was_patched(spec))}
+    return table.publish(patched, counts=counts, notes=sources, shuffled=True).rows

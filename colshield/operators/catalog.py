@@ -99,6 +99,24 @@ def missing_backups(control: DataFrame, columns: DataFrame) -> DataFrame:
     return missing.select(*_COLUMN, "backup_column", "data_type", "character_maximum_length")
 
 
+def schema_changes(backups: DataFrame, needs: DataFrame) -> DataFrame:
+    """PostgreSQL statements that add the ``missing_backups`` and widen the columns that ``needs`` finds too narrow."""
+
+    def quoted(name: str) -> Column:
+        return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    def statements(rows: DataFrame, change: str, template: str, *values: Column | str) -> DataFrame:
+        statement = F.format_string(f"ALTER TABLE %s {template}", quoted("table_name"), *values)
+        return rows.select(*_COLUMN, F.lit(change).alias("change"), statement.alias("statement"))
+
+    width = F.concat(F.lit("("), F.col("character_maximum_length").cast("string"), F.lit(")"))
+    kind = F.concat_ws("", "data_type", width)
+    narrow = needs.where(F.col("too_long") > 0)
+    added = statements(backups, "ADD_BACKUP", "ADD COLUMN IF NOT EXISTS %s %s", quoted("backup_column"), kind)
+    widened = statements(narrow, "WIDEN", "ALTER COLUMN %s TYPE varchar(%d)", quoted("column_name"), "max_new_length")
+    return added.unionByName(widened)
+
+
 def foreign_key_groups(constraints: DataFrame, control: DataFrame) -> DataFrame:
     """Group the columns that chains of foreign keys tie together.
 

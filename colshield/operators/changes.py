@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.functions.ciphers import Cipher, open_any
-from colshield.functions.columns import any_null, column, names_where
+from colshield.functions.columns import any_null, column, names_where, require_free
 from colshield.spec import TableSpec
 
 
@@ -26,6 +26,7 @@ def merge(table: DataFrame, feed: DataFrame, keys: Sequence[str], edited_at: str
     The row with the latest ``edited_at`` wins whole, null being oldest. On a tie the feed beats the
     table, and within the feed the highest ``sequence`` wins.
     """
+    require_free(table, "action")
     others = [name for name in table.columns if name not in keys]
     changes = latest_per_key(feed, keys, edited_at, sequence)
     pairs = _packed(table, keys, others, "_stored").join(_packed(changes, keys, others, "_fed"), list(keys), "full")

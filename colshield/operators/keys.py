@@ -33,6 +33,12 @@ def require_sound_key(rows: DataFrame, spec: TableSpec) -> None:
         raise BadKeyError(f"{violations} key values of {spec.name} are null or repeated")
 
 
+def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The foreign key values that no parent has, with their rows. Counting comes first, so hot keys are harmless."""
+    counted = children.where(~any_null(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return counted.join(parents, list(keys), "left_anti").select(row_key(keys).alias("row_key"), "row_count")
+
+
 def keyed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys, as ``pk_<name>``, and the targets, numbered in key order in ``scan_position``."""
     keys = {f"pk_{key.lower()}": column(key) for key in resolve(spec.keys, rows.columns)}

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.functions.columns import any_null, any_of, column, row_key
+from colshield.functions.columns import any_null, any_of, column, require_free, row_key
 from colshield.operators.layout import Tables, per_column, union_all
 from colshield.operators.skew import lookup
 from colshield.spec import TableSpec
@@ -88,6 +88,7 @@ def overwrite_targets(rows: DataFrame, patches: DataFrame, spec: TableSpec) -> D
 
     Unlike in ``set_cells``, every value counts, and a target that the patch omits becomes null.
     """
+    require_free(rows, "matched")
     values = F.struct(*[_last_entry(target, values_only=False).alias(target) for target in spec.targets])
     offers = _addressed_to(patches, spec).groupBy(*spec.keys).agg(F.max_by(values, "patch_id").alias("_offer"))
 

@@ -3,7 +3,7 @@
 Each function describes one table in one scan, and shuffles only totals.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,11 @@ from colshield.functions.cells import (
     is_shaped,
     looks_protected,
 )
-from colshield.functions.ciphers import Cipher
+from colshield.functions.ciphers import AesEcb, Cipher
 from colshield.functions.columns import any_of, column, count_true, row_key
 from colshield.operators.layout import per_column, summarise_columns
 from colshield.operators.protect import step_counts
+from colshield.operators.recipher import without_layers
 from colshield.spec import TableSpec
 
 # 2**14 registers estimate a distinct count with a standard error below 1%.
@@ -70,6 +71,20 @@ def target_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return summarise_columns(rows, spec.targets, measures)
 
 
+def checksum(keys: Sequence[str], value: Column) -> Column:
+    """An aggregate that changes if any row's ``value`` does, and does not depend on the order of the rows."""
+    return F.coalesce(F.bit_xor(F.xxhash64(*map(column, keys), value)), F.lit(0))
+
+
+def content_checksums(rows: DataFrame, spec: TableSpec, cipher: AesEcb) -> DataFrame:
+    """Per column, counts and a checksum of its real content: targets are taken without all their layers."""
+
+    def measures(cell: Column) -> dict[str, Column]:
+        return {"row_count": F.count("*"), "filled_cells": F.count(cell), "checksum": checksum(spec.keys, cell)}
+
+    return summarise_columns(without_layers(rows, spec.targets, cipher), rows.columns, measures)
+
+
 def width_needs(
     rows: DataFrame,
     spec: TableSpec,

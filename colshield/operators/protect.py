@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType
 from colshield.errors import BadTargetsError, NoKeyError, UnknownColumnError
 from colshield.functions.cells import CellTest, is_pending, is_shaped
 from colshield.functions.ciphers import Cipher
-from colshield.functions.columns import any_of, backup_name, column, count_true, resolve, text_columns
+from colshield.functions.columns import any_of, backup_name, column, count_true, require_free, resolve, text_columns
 from colshield.spec import TableSpec
 
 
@@ -54,6 +54,7 @@ def rewrite(
     projection of their own, so that each is computed once.
     """
     targets = resolve_targets(rows, targets)
+    require_free(rows, count_as)
     new = {target: f"_new_{place}" for place, target in enumerate(targets)}
     replaced = {target: F.col(new[target]).isNotNull() for target in targets}
 

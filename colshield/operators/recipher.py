@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from colshield.functions.cells import MARKER, SHORTEST_CIPHERTEXT, is_marked, never
 from colshield.functions.ciphers import AesEcb, Cipher
-from colshield.functions.columns import column
+from colshield.functions.columns import column, require_free
 from colshield.operators.layout import per_column
 from colshield.operators.protect import new_value, resolve_targets, rewrite
 
@@ -50,10 +50,7 @@ def repair_layers(rows: DataFrame, targets: Sequence[str], cipher: AesEcb) -> Da
     cell stayed. Any depth is handled in one pass over the table.
     """
     targets = resolve_targets(rows, targets)
-    # The loop over layers is a lambda, which may refer to a column but not to the key's subquery.
-    keyed = AesEcb(F.col("_key"))
-    peeled = rows.withColumn("_key", cipher.key)
-    peeled = peeled.withColumns({layers_name(t): _peel(column(t), keyed) for t in targets}).drop("_key")
+    peeled = _with_layers(rows, targets, cipher)
 
     changes = {}
     for target in targets:
@@ -73,6 +70,20 @@ def repaired_cells(repaired: DataFrame, keys: Sequence[str], targets: Sequence[s
     return listed.where(F.col("layers").isNotNull()).select(*keys, "column_name", "layers.*", "repaired_value")
 
 
+def without_layers(rows: DataFrame, targets: Sequence[str], cipher: AesEcb) -> DataFrame:
+    """Take every placeholder and AES layer off the targets, which leaves them plain."""
+    cores = {target: F.coalesce(column(layers_name(target))["core"], column(target)) for target in targets}
+    return _with_layers(rows, targets, cipher).withColumns(cores).drop(*map(layers_name, targets))
+
+
+def _with_layers(rows: DataFrame, targets: Sequence[str], cipher: AesEcb) -> DataFrame:
+    # The loop over layers is a lambda, which may refer to a column but not to the key's subquery.
+    keyed = AesEcb(F.col("_key"))
+    require_free(rows, "_key", *map(layers_name, targets))
+    peeled = {layers_name(target): _peel(column(target), keyed) for target in targets}
+    return rows.withColumn("_key", cipher.key).withColumns(peeled).drop("_key")
+
+
 def _peel(cell: Column, cipher: AesEcb) -> Column:
     """The cell's ``core`` and the layers around it; null for a cell that plainly has none.
 

@@ -38,7 +38,8 @@ def finishing_runs(executions: DataFrame, steps: DataFrame) -> DataFrame:
     runs = with_position(executions.select("job_execution_id"), "run_no", ["job_execution_id"])
     successes = encryption_steps(steps).where(_has_status("COMPLETED"))
     last = successes.groupBy("table_name").agg(F.max("job_execution_id").alias("job_execution_id"))
-    return last.join(runs, "job_execution_id").select("table_name", F.col("run_no").cast("int").alias("finished_in_run"))
+    run_no = F.col("run_no").cast("int").alias("finished_in_run")
+    return last.join(runs, "job_execution_id").select("table_name", run_no)
 
 
 def implausible_successes(steps: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def overlaps(steps: DataFrame) -> DataFrame:
     events = encryption_steps(steps).select(
         "step_name", "step_execution_id", lasts.cast("int").alias("own"), F.inline(listed.otherwise(F.array(reading)))
     )
-    swept = with_running_total(events, "busy", F.col("change"), ["at", "is_reading", "step_execution_id"], ["step_name"])
+    order = ["at", "is_reading", "step_execution_id"]
+    swept = with_running_total(events, "busy", F.col("change"), order, ["step_name"])
 
     others = F.col("busy") - F.col("own")
     return swept.where(F.col("is_reading") & (others > 0)).select(

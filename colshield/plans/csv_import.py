@@ -4,12 +4,13 @@ from pyspark.sql import functions as F
 
 from colshield.functions.cells import never
 from colshield.functions.ciphers import Cipher
-from colshield.functions.columns import any_null, column
+from colshield.functions.columns import any_null, column, require_free
 from colshield.operators.protect import encrypt, new_value, resolve_spec
 from colshield.plans.table import quarantine_name
 from colshield.sources.csv_dump import MALFORMED_RECORD, read_dump
 from colshield.sources.storage import materialize
-from colshield.sources.warehouse import Version, Warehouse
+from colshield.sources.table import Version
+from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
 
@@ -23,6 +24,7 @@ def import_dump(warehouse: Warehouse, path: str, schema: str, spec: TableSpec, c
     """
     rows = read_dump(warehouse.spark, path, schema)
     spec = resolve_spec(rows, spec)
+    require_free(rows, "reason")
     record = F.col(MALFORMED_RECORD)
     fields = {name: F.when(record.isNull(), column(name)) for name in rows.columns}
     fields[MALFORMED_RECORD] = new_value(record, cipher, never)

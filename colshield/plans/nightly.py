@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from colshield.functions.ciphers import Cipher
 from colshield.operators.history import NIGHTLY_HOUR
 from colshield.operators.protect import encrypt, step_counts
-from colshield.sources.warehouse import PartitionedTable, Table, Warehouse
+from colshield.sources.table import PartitionedTable, Table
+from colshield.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,10 @@ class NightlyRuns:
         run_date = (logged_at + timedelta(hours=24 - NIGHTLY_HOUR)).cast("date")
         protected = encrypt(changes.dropDuplicates([self.change_id]), self.targets, self.cipher)
         written = self.output.publish(
-            protected.withColumn("run_date", run_date), notes=["cells_encrypted"], partition_by=["run_date"]
+            protected.withColumn("run_date", run_date),
+            notes=["cells_encrypted"],
+            partition_by=["run_date"],
+            shuffled=True,
         )
 
         counts = written.rows.groupBy("run_date").agg(*[value.alias(name) for name, value in step_counts().items()])

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from colshield.errors import MigrationError, NothingToMigrateError
 from colshield.operators.control import ACTIVE, COMPLETE, CONTROL_TABLE, SetStatus, active_rows, target_names
 from colshield.operators.layout import per_table
-from colshield.operators.profiling import target_totals
+from colshield.operators.profiling import dry_run, target_totals
+from colshield.operators.protect import resolve_targets
 from colshield.operators.steps import STEP_PREFIX, finishing_runs
 from colshield.plans.sites import Site
 from colshield.sources.ledger import EXECUTIONS, STEPS, Execution, Ledger
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "migrationJob"
 
+_NOTHING_ACTIVE = "the control table has no active row"
 _REPORT_SCHEMA = (
     "table_name string, run_order int, outcome string, error string, read_count bigint, write_count bigint, "
     "filter_count bigint, cells_encrypted bigint, status_after string"
@@ -93,6 +95,18 @@ def rerun_tables(
     return run_migration(site, ledger, {**(parameters or {}), "rerun": "true"}, tables)
 
 
+def preview_migration(site: Site, tables: Collection[str] | None = None) -> DataFrame:
+    """The counts that a run would report for each active table. Nothing is encrypted, written or recorded."""
+    steps = _planned_steps(site.control(), tables)
+    if not steps:
+        raise NothingToMigrateError(_NOTHING_ACTIVE)
+    inputs = {}
+    for step in steps:
+        rows = site.rows(step.table_name)
+        inputs[TableSpec(step.table_name, (), resolve_targets(rows, step.targets))] = rows
+    return per_table(inputs, lambda rows, spec: dry_run(rows, spec, site.protection.protects))
+
+
 def describe_outcome(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
     """Measure each target of the stored tables, beside its saved status and the run that finished it."""
     ledger = Ledger(warehouse)
@@ -120,7 +134,7 @@ def _run(
     parameters = {"timestamp": str(time.time_ns() // 1_000_000), **(parameters or {})}
     report = RunReport(steps, parameters)
     if not steps:
-        report.failure = NothingToMigrateError("the control table has no active row")
+        report.failure = NothingToMigrateError(_NOTHING_ACTIVE)
         log.error("%s", report.failure)
         return report
 

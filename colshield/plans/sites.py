@@ -12,18 +12,25 @@ from colshield.errors import NoDataError, NoKeyError
 from colshield.operators import catalog
 from colshield.operators.control import CONTROL_TABLE, SetStatus, apply_commands, hit_name
 from colshield.plans import database as in_place
+from colshield.plans.parts import migrate_in_parts
 from colshield.plans.table import Protection, migrate
-from colshield.sources.database import Database, quote
-from colshield.sources.warehouse import Version, Warehouse
+from colshield.sources.database import EVERY_ROW, Database, quote
+from colshield.sources.table import Version
+from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
 
 class Site(Protocol):
     """What a run needs from the place where its tables are."""
 
+    protection: Protection
+
     def control(self) -> DataFrame:
         """The control table as it is now."""
 
+    def rows(self, table: str) -> DataFrame:
+        """One table as it is now."""
+
     def set_status(self, command: SetStatus) -> int:
         """Apply a command to the stored control table, and return the number of rows it hit."""
 
@@ -36,7 +43,8 @@ class FileSite:
     """Parquet tables, with the control table and the key catalog among them.
 
     ``stored_tables`` limits the tables that may be migrated. Keys are taken on the catalog's word,
-    since the exporting database enforced them, unless ``check_keys`` is set.
+    since the exporting database enforced them, unless ``check_keys`` is set. With ``bytes_per_part``,
+    tables are written in parts that a later run need not repeat.
     """
 
     warehouse: Warehouse
@@ -44,10 +52,14 @@ class FileSite:
     schema: str = catalog.DEFAULT_SCHEMA
     stored_tables: Collection[str] | None = None
     check_keys: bool = False
+    bytes_per_part: int | None = None
 
     def control(self) -> DataFrame:
         return self.warehouse.read(CONTROL_TABLE)
 
+    def rows(self, table: str) -> DataFrame:
+        return self.warehouse.read(table)
+
     def set_status(self, command: SetStatus) -> int:
         return save_statuses(self.warehouse, [command]).counts[hit_name(1)]
 
@@ -57,7 +69,8 @@ class FileSite:
             raise NoKeyError(f"{table} has no primary key")
         if self.stored_tables is not None and table not in self.stored_tables:
             raise NoDataError(f"there is no data for {table}")
-        return migrate(self.warehouse, TableSpec(table, keys, tuple(targets)), self.protection, self.check_keys).counts
+        work = self.warehouse, TableSpec(table, keys, tuple(targets)), self.protection, self.check_keys
+        return (migrate_in_parts(*work, self.bytes_per_part) if self.bytes_per_part else migrate(*work)).counts
 
     @cached_property
     def _constraints(self) -> DataFrame:
@@ -75,18 +88,26 @@ class DatabaseSite:
     def control(self) -> DataFrame:
         return self.database.read(CONTROL_TABLE)
 
+    def rows(self, table: str) -> DataFrame:
+        return self.database.scan(table)
+
     def set_status(self, command: SetStatus) -> int:
-        wanted = {"target_table_name": command.table, "status": command.only_if}
-        wanted = {name: value for name, value in wanted.items() if value is not None}
-        where = "".join(f" AND {quote(name)} = ?" for name in wanted)
-        statement = f'UPDATE {self.database.qualified(CONTROL_TABLE)} SET "status" = ? WHERE 1 = 1{where}'
-        return self.database.execute(statement, command.status, *wanted.values())
+        return update_status(self.database, command)
 
     def migrate(self, table: str, targets: Sequence[str]) -> dict[str, int]:
         spec = in_place.describe(self.database, table, targets)
         return (in_place.migrate_live if self.live else in_place.migrate)(self.database, spec, self.protection)
 
 
+def update_status(database: Database, command: SetStatus) -> int:
+    """Apply a command to a database's control table, and return the number of rows it hit."""
+    wanted = {"target_table_name": command.table, "status": command.only_if}
+    wanted = {name: value for name, value in wanted.items() if value is not None}
+    where = " AND ".join(f"{quote(name)} = ?" for name in wanted) or EVERY_ROW
+    statement = f'UPDATE {database.qualified(CONTROL_TABLE)} SET "status" = ? WHERE {where}'
+    return database.execute(statement, command.status, *wanted.values())
+
+
 def save_statuses(warehouse: Warehouse, commands: Sequence[SetStatus]) -> Version:
     """Publish the control table after ``commands``, counting the rows that each hit and noting ``hits``."""
     hits = [hit_name(number) for number in range(1, len(commands) + 1)]

@@ -1,19 +1,21 @@
 """Migrating one stored table: check it, encrypt what is pending, publish, count."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.errors import VerificationError
 from colshield.functions.cells import CellTest, is_pending
 from colshield.functions.ciphers import Cipher
-from colshield.functions.columns import column, names_where
+from colshield.functions.columns import column, names_where, require_free
 from colshield.operators import protect
 from colshield.operators.keys import require_sound_key
 from colshield.operators.layout import per_column
-from colshield.sources.warehouse import Version, Warehouse
+from colshield.operators.profiling import checksum
+from colshield.sources.table import Table, Version
+from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
 
@@ -23,7 +25,7 @@ class Protection:
 
     ``protected`` replaces the cipher's own test for cells that are encrypted already. ``backup`` saves
     each original in a column beside it, which leaves plain values in the table until they are cleared.
-    ``verify`` decrypts the written files and compares them with the input before they are published.
+    ``verify`` decrypts the new ciphertext and compares it with the input before anyone can see it.
     """
 
     cipher: Cipher
@@ -31,8 +33,11 @@ class Protection:
     backup: bool = False
     verify: bool = False
 
+    def protects(self, cell: Column) -> Column:
+        return (self.protected or self.cipher.protects)(cell)
+
     def is_pending(self, cell: Column) -> Column:
-        return is_pending(cell, self.protected or self.cipher.protects)
+        return is_pending(cell, self.protects)
 
 
 def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check_key: bool = True) -> Version:
@@ -42,29 +47,48 @@ def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check
     them unique and filled; a key that a database has enforced needs no such proof.
     """
     table = warehouse.table(spec.name)
+    rows, spec = checked_rows(table, spec, check_key)
+    return publish_encrypted(table, rows, spec, protection, kept_partitions(table, spec))
+
+
+def checked_rows(table: Table, spec: TableSpec, check_key: bool) -> tuple[DataFrame, TableSpec]:
+    """A table's rows and its names as it spells them, provided that it can be migrated."""
     rows = table.read()
     spec = protect.resolve_spec(rows, spec)
     if check_key:
         require_sound_key(rows, spec)
+    return rows, spec
+
+
+def kept_partitions(table: Table, spec: TableSpec) -> list[str]:
+    """A table's partition columns without its targets, whose ciphertext could differ in every row."""
+    return [name for name in table.partition_columns() if name not in spec.targets]
 
-    cipher, counts = protection.cipher, protect.step_counts()
-    if protection.verify:
-        originals = [
-            F.coalesce(cipher.open(F.when(~protection.is_pending(cell), cell)), cell)
-            for cell in map(column, spec.targets)
-        ]
-        rows = rows.withColumn("_digest", _digest(spec, originals))
-        counts["content_digest"] = _combined(F.col("_digest"))
+
+def publish_encrypted(
+    table: Table, rows: DataFrame, spec: TableSpec, protection: Protection, partition_by: Sequence[str]
+) -> Version:
+    """Encrypt checked rows and publish them as the next version of ``table``."""
+    cipher = protection.cipher
+
+    def original(cell: Column) -> Column:
+        return F.coalesce(cipher.open(F.when(~protection.is_pending(cell), cell)), cell)
 
     def verify(written: Version) -> None:
-        opened = [cipher.decrypt(column(target)) for target in spec.targets]
-        found = written.rows.agg(F.count("*"), _combined(_digest(spec, opened))).first()
-        if tuple(found) != (written.counts["read_count"], written.counts.pop("content_digest")):
+        expected, found = (
+            side.agg(F.count("*"), *[checksum(spec.keys, content(column(t))) for t in spec.targets]).first()
+            for side, content in ((rows, original), (written.rows, cipher.decrypt))
+        )
+        if tuple(found) != tuple(expected):
             raise VerificationError(f"the encrypted {spec.name} does not decrypt to its input")
 
-    encrypted = protect.encrypt(rows, spec.targets, cipher, protection.protected, protection.backup)
-    check = verify if protection.verify else None
-    return table.publish(encrypted, counts=counts, omit=["cells_encrypted", "_digest"], check=check)
+    return table.publish(
+        protect.encrypt(rows, spec.targets, cipher, protection.protected, protection.backup),
+        counts=protect.step_counts(),
+        omit=["cells_encrypted"],
+        partition_by=partition_by,
+        check=verify if protection.verify else None,
+    )
 
 
 def quarantine_name(table: str) -> str:
@@ -78,12 +102,11 @@ def migrate_what_fits(
     """Like ``migrate``, but leave a row whole and plain if a ciphertext would not fit its column.
 
     Rows are noted with their ``outcome`` and ``overflow_columns``. The quarantine table gets the key,
-    column and needed width of each cell that overflows, and no value.
+    column and needed width of each cell that overflows, and no value. It is published first.
     """
-    table = warehouse.table(spec.name)
-    rows = table.read()
-    spec = protect.resolve_spec(rows, spec)
-    cipher = protection.cipher
+    table, cipher = warehouse.table(spec.name), protection.cipher
+    rows, spec = checked_rows(table, spec, check_key=False)
+    notes = require_free(rows, "outcome", "overflow_columns")
 
     def need(target: str) -> dict[str, Column]:
         cell = column(target)
@@ -93,10 +116,11 @@ def migrate_what_fits(
         }
 
     def list_overflows(written: Version) -> None:
-        needs = per_column(written.rows.where(F.col("outcome") == "QUARANTINED"), spec.targets, need, spec.keys)
-        warehouse.table(quarantine_name(spec.name)).publish(needs.where("needed_width > declared_width"))
+        cells = per_column(written.rows.where(F.col("outcome") == "QUARANTINED"), spec.targets, needs.get, spec.keys)
+        warehouse.table(quarantine_name(spec.name)).publish(cells.where("needed_width > declared_width"))
 
-    overflows = {t: need(t)["needed_width"] > need(t)["declared_width"] for t in spec.targets}
+    needs = {target: need(target) for target in spec.targets}
+    overflows = {target: need["needed_width"] > need["declared_width"] for target, need in needs.items()}
     fits = F.size("overflow_columns") == 0
     encrypted = protect.rewrite(
         rows.withColumn("overflow_columns", names_where(overflows)),
@@ -109,17 +133,8 @@ def migrate_what_fits(
     return table.publish(
         encrypted.withColumn("outcome", outcome),
         counts={o.lower(): F.count_if(F.col("outcome") == o) for o in ("WRITTEN", "FILTERED", "QUARANTINED")},
-        notes=["outcome", "overflow_columns"],
+        notes=notes,
         omit=["cells_encrypted"],
+        partition_by=kept_partitions(table, spec),
         check=list_overflows,
     )
-
-
-def _digest(spec: TableSpec, contents: list[Column]) -> Column:
-    """A hash of a row's key and contents. Each cell is hashed alone so that nulls keep their places."""
-    return F.xxhash64(*map(column, spec.keys), *map(F.xxhash64, contents))
-
-
-def _combined(digest: Column) -> Column:
-    """A digest of a table that does not depend on the order of its rows."""
-    return F.coalesce(F.bit_xor(digest), F.lit(0))

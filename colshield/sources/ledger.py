@@ -21,7 +21,8 @@ from colshield.errors import AlreadyCompletedError
 from colshield.operators.changes import latest_per_key
 from colshield.operators.history import executions_of
 from colshield.sources.storage import small_table
-from colshield.sources.warehouse import Version, Warehouse
+from colshield.sources.table import Version
+from colshield.sources.warehouse import Warehouse
 
 INSTANCES = "batch_job_instance"
 EXECUTIONS = "batch_job_execution"
@@ -61,7 +62,7 @@ class Ledger:
     def read(self, name: str) -> DataFrame:
         """One of the four ledger tables."""
         table = self._warehouse.table(name)
-        if not table.exists():
+        if not table.exists() and self._has_own_runs():
             return self.read_recent(name)
         if not table.has_appended():
             return table.read()
@@ -117,8 +118,8 @@ class Ledger:
         ending = {"status": status, "exit_code": status, "exit_message": message, "end_time": datetime.now()}
         self._append(EXECUTIONS, [_execution_record(execution, **ending)])
 
-    def purge(self, job_name: str) -> dict[str, Version]:
-        """Publish the four tables without one job's history, and count the ``rows_deleted`` from each.
+    def purge(self, job_name: str | None) -> dict[str, Version]:
+        """Publish the four tables without one job's history, or any job's, and count the ``rows_deleted``.
 
         Children go before their parents, so a purge that is interrupted orphans nothing and can be
         repeated. Both sides of each anti-join are plain shuffles, which adaptive execution can split.
@@ -132,6 +133,8 @@ class Ledger:
             EXECUTIONS: rows[EXECUTIONS].join(rows[INSTANCES].where(own), "job_instance_id", "left_anti"),
             INSTANCES: rows[INSTANCES].where(~own),
         }
+        if job_name is None:
+            kept = {name: rows[name].where(F.lit(False)) for name in kept}
         return {
             name: self._warehouse.table(name).publish(
                 rest.select(*rows[name].columns), counts={"rows_deleted": F.lit(rows[name].count()) - F.count("*")}
@@ -139,6 +142,9 @@ class Ledger:
             for name, rest in kept.items()
         }
 
+    def _has_own_runs(self) -> bool:
+        return self._warehouse.table(EXECUTIONS).has_appended()
+
     def _statuses(self, instance_id: int) -> set[str]:
         """The statuses in which earlier executions of an instance were recorded."""
         table = self._warehouse.table(EXECUTIONS)

@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -37,6 +41,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
+    def modified(self) -> int:
+        """When this file, or this folder's list of entries, last changed, in milliseconds."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         file_system, path = self._resolve()

@@ -1,197 +1,20 @@
-"""Parquet tables that change by publishing new versions.
+"""Finding tables by name: inputs at ``<data_dir>/<name>.parquet``, later versions in ``<work_dir>/<name>``."""
 
-Parquet cannot be updated in place, and overwriting a folder that is being read destroys it. So a
-job writes a fresh folder, and then a small receipt that makes readers switch to it::
-
-    <data_dir>/tb_order.parquet           version 0: the input, never written to
-    <work_dir>/tb_order/v000001/          a version's files
-    <work_dir>/tb_order/v000001.json      its receipt: the schema, and counts taken during the write
-    <work_dir>/tb_order/v000001.appended/ rows added since
-
-A write that is interrupted leaves no receipt, and readers stay on the version before. Nothing is
-ever deleted here; ``Table.superseded`` lists what an operator may remove.
-"""
-
-import json
-import logging
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import count
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from colshield.errors import NoDataError
 from colshield.sources.storage import Location, new_scratch
+from colshield.sources.table import Table
 from colshield.spec import TableSpec
 
-log = logging.getLogger(__name__)
-
-_NOTE_PREFIX = "_note_"
-_RECEIPT = re.compile(r"v(\d+)\.json")
-_VERSION_FOLDER = re.compile(r"v(\d+)(\.appended)?")
 _TABLE_NAME = re.compile(r"\w[\w$. -]*")
 
 
-@dataclass(frozen=True)
-class Version:
-    """A written version: its rows as read back from storage, and the counts taken while writing."""
-
-    number: int
-    rows: DataFrame
-    counts: dict[str, int]
-
-
-class Table:
-    """One table's versions. ``origin`` is the Parquet file or folder that serves as version 0.
-
-    Two writers never share a folder, but the later version wins whole: run one writer per table.
-    """
-
-    def __init__(self, folder: Location, origin: Location | None = None):
-        self.spark = folder.spark
-        self.folder = folder
-        self._origin = origin
-
-    def versions(self) -> list[int]:
-        """The published version numbers, oldest first."""
-        receipts = map(_RECEIPT.fullmatch, self.folder.names())
-        return sorted(int(receipt[1]) for receipt in receipts if receipt)
-
-    def version(self) -> int:
-        """The current version number; 0 until something is published."""
-        return max(self.versions(), default=0)
-
-    def exists(self) -> bool:
-        return self.version() > 0 or (self._origin is not None and self._origin.exists())
-
-    def require(self) -> "Table":
-        """This table, provided that it has data."""
-        if not self.exists():
-            raise NoDataError(f"there is no data for {self.folder.path.rpartition('/')[2]}")
-        return self
-
-    def location(self) -> Location:
-        """Where the files of the current version are."""
-        number = self.require().version()
-        return self._entry(number) if number else self._origin
-
-    def read(self, notes: bool = False) -> DataFrame:
-        """The current version; with ``notes``, also what its writer noted about each row."""
-        stored = self._scan()
-        return _reveal_notes(stored) if notes else _hide_notes(stored)
-
-    def counts(self) -> dict[str, int]:
-        """The counts recorded with the current version."""
-        number = self.version()
-        return self._receipt(number)["counts"] if number else {}
-
-    def publish(
-        self,
-        rows: DataFrame,
-        *,
-        counts: Mapping[str, Column] | None = None,
-        notes: Sequence[str] = (),
-        omit: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        check: Callable[[Version], None] | None = None,
-    ) -> Version:
-        """Make ``rows`` the next version, all or nothing.
-
-        ``counts`` are aggregates over ``rows``; they ride on the write and cost no second scan.
-        ``notes`` are columns that say what happened to a row: stored, but hidden from plain reads, so
-        that the table keeps its schema. ``omit`` are columns needed only for the counts. ``check``
-        sees the written files before anyone else does, and can refuse them by raising.
-        """
-        observation = Observation()
-        if counts:
-            rows = rows.observe(observation, *[value.alias(name) for name, value in counts.items()])
-        stored = rows.drop(*omit).withColumnsRenamed({name: _NOTE_PREFIX + name for name in notes})
-
-        number = next(n for n in count(self.version() + 1) if self._entry(n, ".claim").claim())
-        files = self._entry(number)
-        stored.write.parquet(files.path, partitionBy=list(partition_by) or None)
-        read_back = self.spark.read.schema(stored.schema).parquet(files.path)
-
-        version = Version(number, _reveal_notes(read_back), observation.get if counts else {})
-        if check:
-            check(version)
-        receipt = {"counts": version.counts, "schema": stored.schema.jsonValue()}
-        self._entry(number, ".json").write_text(json.dumps(receipt))
-        log.info("published %s %s", files.path, version.counts)
-        return version
-
-    def append(self, rows: DataFrame) -> None:
-        """Set rows beside the current version. Whoever publishes the next one must fold them in."""
-        rows.write.parquet(self.appendix().path, mode="append")
-
-    def appendix(self) -> Location:
-        """Where the rows appended to the current version are."""
-        return self._entry(self.version(), ".appended")
-
-    def has_appended(self) -> bool:
-        return any(name.endswith(".parquet") for name in self.appendix().names())
-
-    def appended(self, schema: str | None = None) -> DataFrame | None:
-        """The rows appended since the current version was published, if any. ``schema`` saves inferring it."""
-        if not self.has_appended():
-            return None
-        return self.spark.read.load(self.appendix().path, "parquet", schema)
-
-    def superseded(self) -> list[str]:
-        """The paths of older and abandoned versions. They may still hold plain values."""
-        current = self.version()
-        folders = filter(None, map(_VERSION_FOLDER.fullmatch, sorted(self.folder.names())))
-        older = [self.folder / folder[0] for folder in folders if int(folder[1]) < current]
-        if current and self._origin is not None and self._origin.exists():
-            older.insert(0, self._origin)
-        return [location.path for location in older]
-
-    def _entry(self, number: int, suffix: str = "") -> Location:
-        return self.folder / f"v{number:06d}{suffix}"
-
-    def _receipt(self, number: int) -> dict:
-        return json.loads(self._entry(number, ".json").read_text())
-
-    def _reader(self, number: int) -> DataFrameReader:
-        return self.spark.read.schema(StructType.fromJson(self._receipt(number)["schema"]))
-
-    def _scan(self) -> DataFrame:
-        number = self.require().version()
-        if not number:
-            return self.spark.read.parquet(self._origin.path)
-        return self._reader(number).parquet(self._entry(number).path)
-
-
-class PartitionedTable(Table):
-    """A table in which a version replaces only the partitions that it holds."""
-
-    def superseded(self) -> list[str]:
-        return sorted(path for _, _, replaced in self._partitions() for path in replaced)
-
-    def _scan(self) -> DataFrame:
-        newest = self.version()
-        parts = [
-            self._reader(newest).option("basePath", files.path).parquet(*current)
-            for files, current, _ in self._partitions()
-            if current
-        ]
-        return reduce(DataFrame.unionByName, parts) if parts else super()._scan()
-
-    def _partitions(self) -> Iterator[tuple[Location, list[str], list[str]]]:
-        """Each version, newest first, with the paths of its current and of its replaced partitions."""
-        seen: set[str] = set()
-        for number in reversed(self.versions()):
-            files = self._entry(number)
-            names = {name for name in files.names() if "=" in name}
-            yield files, [(files / name).path for name in names - seen], [(files / name).path for name in names & seen]
-            seen |= names
-
-
 class Warehouse:
-    """The input tables in ``data_dir``, overlaid with what jobs have published in ``work_dir``.
+    """The input tables, which are never written to, overlaid with what jobs have published.
 
     Jobs that share a ``work_dir`` build on each other's results. Without one, results go to a fresh
     folder under ``spark.checkpoint.dir``.
@@ -199,24 +22,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str | None, work_dir: str | None = None):
         self.spark = spark
-        self._data_dir = data_dir
-        self._work_dir = work_dir
-        self._tables: dict[str, Table] = {}
-
-    @cached_property
-    def work(self) -> Location:
-        return Location(self.spark, self._work_dir) if self._work_dir else new_scratch(self.spark)
+        self.work = Location(spark, work_dir) if work_dir else new_scratch(spark)
+        self._data = Location(spark, data_dir) if data_dir else None
 
     def origin(self, name: str) -> Location | None:
         """Where the input files of a table are, or arrive."""
-        return Location(self.spark, self._data_dir) / f"{name}.parquet" if self._data_dir else None
+        return self._data / f"{name}.parquet" if self._data else None
 
     def table(self, name: str) -> Table:
         if not _TABLE_NAME.fullmatch(name):
             raise NoDataError(f"{name!r} cannot be the name of a stored table")
-        if name not in self._tables:
-            self._tables[name] = Table(self.work / name, self.origin(name))
-        return self._tables[name]
+        return Table(self.work / name, self.origin(name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -227,11 +43,3 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         """The folder in which the named stream saves its progress."""
         return (self.work / "_checkpoints" / stream).path
-
-
-def _reveal_notes(stored: DataFrame) -> DataFrame:
-    return stored.toDF(*[name.removeprefix(_NOTE_PREFIX) for name in stored.columns])
-
-
-def _hide_notes(stored: DataFrame) -> DataFrame:
-    return stored.drop(*[name for name in stored.columns if name.startswith(_NOTE_PREFIX)])

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from colshield.operators.changes import latest_per_key
-from colshield.sources.warehouse import Table
+from colshield.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class CurrentState:
     def settle(self) -> None:
         """Fold the waiting changes into a new version, so that plain Parquet readers see them too."""
         if self.table.has_appended():
-            self.table.publish(self.read(), notes=self.notes)
+            self.table.publish(self.read(), notes=self.notes, shuffled=True)
 
 
 def latest_rows(table: Table, keys: Sequence[str], *order: str) -> CurrentState:

@@ -13,7 +13,7 @@ from colshield.operators.changes import latest_per_key
 from colshield.operators.protect import encrypt
 from colshield.session import default_setting
 from colshield.sources.storage import Location
-from colshield.sources.warehouse import Table
+from colshield.sources.table import Table
 from colshield.spec import TableSpec
 from colshield.streaming.arrivals import run_available, run_batches
 from colshield.streaming.current_state import CurrentState, latest_rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from colshield.operators.skew import lookup
 from colshield.operators.steps import encryption_steps
 from colshield.sources.storage import small_table
-from colshield.sources.warehouse import Table
+from colshield.sources.table import Table
 from colshield.streaming.arrivals import run_batches
 
 BOARD_SCHEMA = (

@@ -39,6 +39,10 @@ def with_marker(cell):
     return MARKER + cell if pending(cell) else cell
 
 
+def with_markers(rows, targets):
+    return [row | {target: with_marker(row[target]) for target in targets} for row in rows]
+
+
 def seal_bytes(data, key=KEY):
     padding = 16 - len(data) % 16
     padded = data + bytes([padding]) * padding
@@ -90,4 +94,5 @@ def current_orders(changes):
     """The encrypted latest row of each order in a feed."""
     ordered = sorted(changes, key=lambda row: (or_else(row["updated_at"], datetime.min), row["change_id"]))
     latest = {row["order_id"]: row for row in ordered if row["order_id"] is not None}
-    return [row | {name: with_aes(row[name]) for name in ("recipient_name", "recipient_phone")} for row in latest.values()]
+    targets = "recipient_name", "recipient_phone"
+    return [row | {name: with_aes(row[name]) for name in targets} for row in latest.values()]

@@ -266,22 +266,25 @@ def _ledger(rng: random.Random) -> dict[str, list[tuple]]:
     messages = [None, "", "row 17 failed\nat 3", "row 5 failed", "Timeout\r\nlater", "\nsecond line"]
     names = ["tb_order"] * 4 + ["tb_customer", "done", "lower", "unlisted", ""]
 
+    def execution(execution_id):
+        instance_id = pick([1, 1, 99, execution_id % 11, execution_id % 11])
+        outcome = pick(statuses), pick(statuses), pick(messages)
+        return execution_id, instance_id, *outcome, pick(_MOMENTS), pick([None, *_MOMENTS]), pick([None, *_MOMENTS])
+
     def step(step_id):
         start = pick(_MOMENTS) + timedelta(seconds=pick([0, 0, 1, 90, rng.randrange(9000)]))
         end = pick([None, *[start + timedelta(seconds=s) for s in (-5, 0, 0.000001, 1, 90, rng.random() * 7200)]])
         name = pick(["exportStep", "encryptionStepX", *[f"encryptionStep_{table}" for table in names]])
         counts = [pick([None, 0, 0, 5, 5, 10, 10, 2**33]) for _ in range(5)]
-        return step_id, pick([59, 59, 777, rng.randrange(60)]), name, pick(statuses), pick(statuses), *counts, start, end
+        execution_id = pick([59, 59, 777, rng.randrange(60)])
+        return step_id, execution_id, name, pick(statuses), pick(statuses), *counts, start, end
 
     parameters = [
         (pick([59, 777, rng.randrange(40, 60)]), pick(["rerun", "Note"]), pick([None, "", "true"])) for _ in range(25)
     ]
     return {
         "batch_job_instance": [(n, "migrationJob" if n % 3 else pick(["MigrationJob", "other"])) for n in range(14)],
-        "batch_job_execution": [
-            (n, pick([1, 1, 99, n % 11, n % 11]), pick(statuses), pick(statuses), pick(messages), pick(_MOMENTS), None, None)
-            for n in range(60)
-        ],
+        "batch_job_execution": [execution(execution_id) for execution_id in range(60)],
         "batch_step_execution": [step(step_id) for step_id in range(400)],
         "batch_job_execution_params": parameters + parameters[:3],
     }

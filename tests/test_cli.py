@@ -9,7 +9,7 @@ from colshield.functions.ciphers import AesGcm
 from colshield.jobs.shop import ORDERS
 from colshield.operators.protect import decrypt
 from tests.support.compare import assert_rows, stored
-from tests.support.model import OTHER_KEY
+from tests.support.model import OTHER_KEY, pending
 
 
 @pytest.fixture
@@ -29,10 +29,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 
 def test_migrating_with_a_real_key_then_rerunning(run, warehouse, odd_dir, key_file, capsys):
-    migrate = "migrate", "--table", "tb_order", "--cipher", "aes-gcm", "--key-file", key_file, "--verify", "--check-keys"
+    cipher = "--cipher", "aes-gcm", "--key-file", key_file
+    migrate = "migrate", "--table", "tb_order", *cipher, "--verify", "--check-keys"
     assert run(*migrate) == 0
     assert run(*migrate) == 1
-    assert run(*migrate, "--rerun") == 0
+    assert run(*migrate, "--rerun", "--bytes-per-part", 10**6) == 0
 
     opened = decrypt(warehouse.read("tb_order"), ORDERS.targets, AesGcm(OTHER_KEY))
     assert opened.where("cells_decrypted > 0").count() > 0
@@ -43,6 +44,15 @@ def test_migrating_with_a_real_key_then_rerunning(run, warehouse, odd_dir, key_f
     assert capsys.readouterr().out.splitlines() == warehouse.table("tb_order").superseded()
 
 
+def test_a_dry_run_counts_and_writes_nothing(run, warehouse, odd_dir, key_file, capsys):
+    cipher = "--cipher", "aes-gcm", "--key-file", key_file, "--trust-shape"
+    assert run("migrate", "--table", "tb_order_item", "--dry-run", *cipher) == 0
+    prices = [row["price"] for row in stored(odd_dir, "tb_order_item")]
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert f"|tb_order_item|{len(prices)}|{sum(map(pending, prices))}|" in shown
+    assert not warehouse.work.exists()
+
+
 def test_a_failed_run_shows_its_report_and_exits_with_one(run, capsys):
     assert run("migrate", "--table", "keyless", "--cipher", "marker") == 1
     assert "NO_KEY" in capsys.readouterr().out

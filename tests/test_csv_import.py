@@ -39,7 +39,7 @@ def test_keyless_orders_go_to_the_quarantine_protected(spark, warehouse, odd_dir
     write_dump(warehouse.read("order_feed"), str(tmp_path / "dump"))
     accepted = import_order_dump(spark, str(tmp_path / "dump"), work_dir)
 
-    rows = [row | {t: model.with_marker(row[t]) for t in DUMPED_ORDERS.targets} for row in stored(odd_dir, "order_feed")]
+    rows = model.with_markers(stored(odd_dir, "order_feed"), DUMPED_ORDERS.targets)
     keyless = [row | {MALFORMED_RECORD: None, "reason": "NULL_KEY"} for row in rows if row["order_id"] is None]
     assert_rows(accepted, [row for row in rows if row["order_id"] is not None])
     assert_rows(warehouse.read(quarantine_name("order_feed")), keyless)

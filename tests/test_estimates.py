@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, datetime, timedelta
+from math import ceil
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from colshield.operators.keys import approximate_boundaries
 from colshield.sources.samples import ORDER_STATUSES, sample_orders
 from colshield.sources.storage import small_table
 from tests.support import model
-from tests.support.compare import records, stored
+from tests.support.compare import assert_rows, records, stored
 
 
 def area_under_curve(rows):
@@ -28,7 +29,8 @@ def test_column_profile(spark, data_dir):
     profile = records(profiles.approx_column_profile(spark, data_dir))
     assert len(profile) == sum(len(spec.targets) for spec in TABLES)
     for row in profile:
-        cells = [r[row["column_name"]] for r in stored(data_dir, row["table_name"]) if r[row["column_name"]] is not None]
+        name = row["column_name"]
+        cells = [record[name] for record in stored(data_dir, row["table_name"]) if record[name] is not None]
         sizes = sorted(len(cell.encode()) for cell in cells)
         assert (row["filled_cells"], row["max_bytes"]) == (len(cells), max(sizes, default=None))
         assert row["distinct_values"] == pytest.approx(len(set(cells)), rel=0.05, abs=2)
@@ -116,6 +118,17 @@ def test_step_durations_are_fitted_like_numpy_does(spark, request, folder):
     assert list(models.fit_step_duration(spark, data_dir).first()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_forecast_prices_the_pending_work_with_the_fitted_costs(spark, sample_dir, empty_dir):
+    _, *costs, _ = models.fit_step_duration(spark, sample_dir).first()
+    expected = []
+    for spec in TABLES:
+        pending = [any(model.pending(row[t]) for t in spec.targets) for row in stored(sample_dir, spec.name)]
+        work = len(pending), sum(pending), ceil(len(pending) / 1000)
+        expected.append((spec.name, *work, float(np.dot(costs, [1, *work]))))
+    assert_rows(models.forecast_migration(spark, sample_dir), expected)
+    assert_rows(models.forecast_migration(spark, empty_dir), [(spec.name, 0, 0, 0, None) for spec in TABLES])
+
+
 def test_a_fit_is_exact_or_else_undefined(spark, empty_dir):
     x = F.col("id") + 10**12
     rows = spark.range(50).select(x.alias("x"), (3 * x + 1).alias("tied"), (x + F.col("id") % 2).alias("nearly"))

@@ -101,7 +101,8 @@ def test_repair_double_encryption(spark, data_dir):
                 core = model.open_layer(core)
             if len(were_markers) >= 2:
                 repaired = core if model.blank(core) else model.seal(core)
-                expected.append((row["order_id"], target, were_markers.count(True), were_markers.count(False), repaired))
+                layers = were_markers.count(True), were_markers.count(False)
+                expected.append((row["order_id"], target, *layers, repaired))
     assert_rows(encryption.repair_double_encryption(spark, data_dir), expected)
 
 
@@ -116,7 +117,8 @@ def test_migrate_with_quarantine(spark, data_dir):
         new = {target: model.seal(row[target]) for target in CUSTOMERS.targets if model.pending(row[target])}
         overflowing = [t for t, value in new.items() if widths.get(t) is not None and len(value) > widths[t]]
         outcome = "QUARANTINED" if overflowing else "WRITTEN" if new else "FILTERED"
-        expected.append((row["customer_id"], *targets(row if overflowing else row | new, CUSTOMERS), outcome, overflowing))
+        after = row if overflowing else row | new
+        expected.append((row["customer_id"], *targets(after, CUSTOMERS), outcome, overflowing))
     assert_rows(migrations.migrate_with_quarantine(spark, data_dir), expected)
 
 
@@ -172,8 +174,8 @@ def test_ciphertext_frequency(spark, data_dir):
     expected = []
     for table, target, cells in each_target(data_dir):
         tokens = Counter(model.token(cell) for cell in cells if not model.blank(cell))
-        ranked = sorted(tokens, key=lambda token, tokens=tokens: (-tokens[token], token))[:20]
-        expected += [(table, target, rank, t, tokens[t], tokens[t] / tokens.total()) for rank, t in enumerate(ranked, 1)]
+        ranked = sorted(tokens.items(), key=lambda item: (-item[1], item[0]))[:20]
+        expected += [(table, target, rank, token, n, n / tokens.total()) for rank, (token, n) in enumerate(ranked, 1)]
     assert_rows(exposure.ciphertext_frequency(spark, data_dir), expected)
 
 

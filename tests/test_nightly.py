@@ -21,7 +21,7 @@ def test_each_change_is_stored_once_and_protected_in_the_folder_of_its_night(run
     runs.catch_up()
     changes = {row["change_id"]: row for row in stored(odd_dir, "order_feed")}.values()
     output = runs.output.read()
-    assert_rows(output.drop("run_date"), [row | {t: model.with_marker(row[t]) for t in runs.targets} for row in changes])
+    assert_rows(output.drop("run_date"), model.with_markers(changes, runs.targets))
 
     nights = {row["captured_at"]: row["run_date"] for row in records(output)}
     assert nights[datetime(2024, 3, 10, 1, 59, 59, 999999)] == date(2024, 3, 10)

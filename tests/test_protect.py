@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from colshield.errors import BadKeyError, BadTargetsError, NoKeyError, UnknownColumnError
 from colshield.functions.ciphers import AesEcb, AesGcm, MarkerCipher
-from colshield.jobs import backups, control, encryption, migrations, updates
+from colshield.jobs import backups, control, encryption, migrations, profiles, updates
 from colshield.jobs.shop import CUSTOMERS, ORDERS
 from colshield.operators import keys, protect, recipher
 from colshield.operators.backups import restore
@@ -115,6 +115,38 @@ def test_column_names_may_hold_dots_spaces_and_backticks(spark, warehouse):
     assert_rows(version.rows, [(1, MARKER + "x", MARKER + "y", "x", "y")])
 
 
+def test_a_column_of_the_table_is_never_taken_for_a_count(spark):
+    with pytest.raises(ValueError, match="already has a column named cells_encrypted"):
+        protect.encrypt(spark.createDataFrame([("x", 9)], ["cell", "Cells_Encrypted"]), ["cell"], MarkerCipher())
+
+
+def test_checksums_survive_every_change_of_protection_but_not_of_content(spark, warehouse, odd_dir, work_dir):
+    def checksums():
+        return {row[:2]: row[2:] for row in profiles.content_checksums(spark, odd_dir, work_dir).collect()}
+
+    before = checksums()
+    orders = stored(odd_dir, "tb_order")
+    assert before["tb_order", "status"][:2] == (len(orders), sum(row["status"] is not None for row in orders))
+
+    migrate(warehouse, CUSTOMERS, Protection(AesEcb(KEY)))
+    for job in (migrations.migrate_table, encryption.repair_double_encryption, encryption.upgrade_marker_to_aes):
+        job(spark, odd_dir, work_dir)
+    assert checksums() == before
+
+    updates.apply_composite_key_update(spark, odd_dir, work_dir)
+    assert [name for name, found in checksums().items() if found != before[name]] == [("tb_order_item", "price")]
+
+
+def test_the_upgrade_to_gcm_keeps_the_content_and_hides_the_repeats(spark, odd_dir):
+    upgraded = encryption.upgrade_aes_to_gcm(spark, odd_dir)
+    opened = upgraded.select("customer_id", AesGcm(model.OTHER_KEY).decrypt(F.col("email")))
+    customers = stored(odd_dir, "tb_customer")
+    assert_rows(opened, [(c["customer_id"], model.or_else(model.unseal(c["email"]), c["email"])) for c in customers])
+
+    ciphertexts = {row["email"] for row in records(upgraded.where(F.col("email").startswith("enc:v1:")))}
+    assert len(ciphertexts) == sum(model.sealed(customer["email"]) for customer in customers)
+
+
 def test_nested_and_binary_columns_cannot_become_text(spark):
     rows = spark.range(1).select(F.array("id").alias("list"), F.lit(b"x").alias("bytes"))
     for name in rows.columns:

@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from colshield.errors import AlreadyCompletedError, MigrationError, NoKeyError, NothingToMigrateError
+from colshield.errors import AlreadyCompletedError, MigrationError, NoDataError, NoKeyError, NothingToMigrateError
 from colshield.functions.ciphers import MarkerCipher
 from colshield.jobs import control, history
 from colshield.jobs.shop import ORDERS, TABLE_NAMES, TABLES
@@ -107,8 +107,7 @@ def test_a_resumed_run_ends_like_an_unbroken_one(spark, ledger, warehouse, odd_d
     assert (report.steps[0].counts["write_count"] == 0) == data_was_published
     assert entries(ledger, EXECUTIONS, "status") == [("STOPPED",), ("COMPLETED",)]
     for spec in TABLES:
-        expected = [row | {t: model.with_marker(row[t]) for t in spec.targets} for row in stored(odd_dir, spec.name)]
-        assert_rows(restarted.read(spec.name), expected)
+        assert_rows(restarted.read(spec.name), model.with_markers(stored(odd_dir, spec.name), spec.targets))
     outcome = describe_outcome(restarted, TABLES).select("table_name", "finished_in_run", "status", "pending_cells")
     runs = {"tb_order": 1, "tb_customer": 2, "tb_order_item": 2}
     assert_rows(outcome.distinct(), [(name, run, "COMPLETE", 0) for name, run in runs.items()])
@@ -146,6 +145,15 @@ def test_a_purge_reports_what_it_deleted(ledger, odd_dir):
     for name, version in ledger.purge(JOB_NAME).items():
         assert version.counts["rows_deleted"] == len(stored(odd_dir, name)) - version.rows.count() > 0
     assert [version.counts["rows_deleted"] for version in ledger.purge(JOB_NAME).values()] == [0] * len(SCHEMAS)
+    assert [version.rows.count() for version in ledger.purge(None).values()] == [0] * len(SCHEMAS)
+
+
+def test_a_folder_without_a_ledger_is_not_mistaken_for_an_empty_one(spark, tmp_path, work_dir):
+    ledger = Ledger(Warehouse(spark, tmp_path, work_dir))
+    with pytest.raises(NoDataError):
+        ledger.read(STEPS)
+    ledger.start(JOB_NAME, {})
+    assert [ledger.read(name).count() for name in (EXECUTIONS, STEPS)] == [1, 0]
 
 
 def test_reports_show_new_runs_beside_the_earlier_history(spark, site, ledger, odd_dir, work_dir):

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from colshield.errors import NoDataError
+from colshield.errors import ConcurrentWriteError, NoDataError
 from colshield.sources.storage import materialize, new_scratch
-from colshield.sources.warehouse import PartitionedTable, Warehouse
+from colshield.sources.table import PartitionedTable
+from colshield.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows
 
 
@@ -45,6 +46,27 @@ def test_a_refused_version_is_never_visible(spark, warehouse):
     assert not warehouse.table("numbers").exists()
 
 
+def test_a_writer_that_read_an_outdated_version_is_refused(warehouse):
+    slow, quick = warehouse.table("tb_order"), warehouse.table("tb_order")
+    outdated = slow.read()
+    quick.publish(quick.read().limit(1))
+    with pytest.raises(ConcurrentWriteError):
+        slow.publish(outdated)
+    assert slow.read().count() == 1
+
+
+def test_versions_keep_the_folders_of_a_partitioned_input(spark, tmp_path, work_dir):
+    rows = spark.range(600).withColumns({"year": F.col("id") % 2, "shop": F.col("id") % 3})
+    rows.write.parquet(str(tmp_path / "sales.parquet"), partitionBy=["year", "shop"])
+    table = Warehouse(spark, tmp_path, work_dir).table("sales")
+
+    table.publish(table.read())
+    table.publish(table.read().repartition(8, "id"), shuffled=True)
+    folders = sorted("/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles())
+    assert folders == [f"year={year}/shop={shop}" for year in range(2) for shop in range(3)]
+    assert_rows(table.read(), rows.collect())
+
+
 def test_notes_are_hidden_from_plain_reads(spark, warehouse):
     table = warehouse.table("numbers")
     rows = spark.range(1).withColumns({"why": F.lit("because"), "helper": F.lit(7)})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from colshield.errors import MigrationError
 from colshield.functions.cells import looks_protected
-from colshield.functions.ciphers import AesEcb, AesGcm, Cipher, MarkerCipher
+from colshield.functions.ciphers import KEY_SIZES, AesEcb, AesGcm, Cipher, MarkerCipher
 from colshield.functions.plugin import PluginCipher
 from colshield.jobs.registry import all_jobs
 from colshield.operators.catalog import DEFAULT_SCHEMA
@@ -95,7 +95,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
-    accepted = inspect.signature(job).parameters
+    accepted = {name: p for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY}
     options: dict[str, Any] = {name: _parsed(value) for name, value in args.option}
     if unknown := sorted(options.keys() - accepted.keys()):
         raise UsageError(f"{args.name} has no option {', '.join(unknown)}")
@@ -138,7 +138,10 @@ def _key(args: argparse.Namespace, name: str) -> bytes:
     path = getattr(args, f"{name}_file")
     if path is None:
         raise UsageError(f"--{name.replace('_', '-')}-file is needed")
-    return path.read_bytes()
+    key = path.read_bytes()
+    if len(key) not in KEY_SIZES:
+        raise UsageError(f"{path} must hold exactly 16, 24 or 32 bytes, without a line break")
+    return key
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from colshield.functions.cells import BASE64_ALPHABET, MARKER, SHORTEST_CIPHERTEXT, is_blank, is_marked, looks_protected
 
 GCM_PREFIX = "enc:v1:"
+KEY_SIZES = (16, 24, 32)
 
-_KEY_SIZES = (16, 24, 32)
 _BLOCK_BYTES = 16
 _NONCE_AND_TAG_BYTES = 28
 
@@ -25,6 +25,9 @@ _WHOLE_BLOCKS = (
 class Cipher(ABC):
     """A way to protect text cells and to recognise its own output."""
 
+    # Whether a cell costs more to encrypt than to shuffle.
+    is_costly = True
+
     @abstractmethod
     def encrypt(self, cell: Column) -> Column:
         """Encrypt the cell, whatever it holds. Null stays null."""
@@ -49,6 +52,8 @@ class Cipher(ABC):
 class MarkerCipher(Cipher):
     """The placeholder for rehearsals: it puts a prefix before the value and hides nothing."""
 
+    is_costly = False
+
     def encrypt(self, cell: Column) -> Column:
         return F.concat(F.lit(MARKER), cell)
 
@@ -69,7 +74,7 @@ class _Aes(Cipher):
     def __init__(self, key: bytes | Column):
         if isinstance(key, Column):
             self.key = key
-        elif isinstance(key, bytes) and len(key) in _KEY_SIZES:
+        elif isinstance(key, bytes) and len(key) in KEY_SIZES:
             self.key = _secret(key)
         else:
             raise ValueError("an AES key must be 16, 24 or 32 bytes")

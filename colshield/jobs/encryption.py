@@ -76,7 +76,7 @@ def encrypt_columns_custom(
 ) -> DataFrame:
     """Encrypt the orders' pending recipients with a plug-in cipher. Any error of the cipher fails the job."""
     orders = _keys_and_targets(Warehouse(spark, data_dir, work_dir), ORDERS)
-    return protect.encrypt(orders, ORDERS.targets, cipher).drop("cells_encrypted")
+    return protect.encrypt(spread(orders), ORDERS.targets, cipher).drop("cells_encrypted")
 
 
 def encrypt_through_service(

@@ -32,22 +32,23 @@ MIGRATE_INCREMENTAL_SQL = f"SELECT * REPLACE ({sql.with_markers(ORDER_FEED.targe
 
 
 def stream_upsert_orders(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, key: bytes = SAMPLE_KEY
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, key: bytes = SAMPLE_KEY, settle: bool = True
 ) -> DataFrame:
     """Keep ``current_orders``, the encrypted latest state of every order, up to date from the feed."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     name, order = "current_orders", ["updated_at", "change_id"]
-    return feeds.upsert_protected(
-        _order_changes(warehouse), ORDER_FEED, order, AesEcb(key), warehouse.table(name), warehouse.checkpoint(name)
-    )
+    table, checkpoint = warehouse.table(name), warehouse.checkpoint(name)
+    return feeds.upsert_protected(_order_changes(warehouse), ORDER_FEED, order, AesEcb(key), table, checkpoint, settle)
 
 
-def stream_apply_patches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_apply_patches(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, settle: bool = True
+) -> DataFrame:
     """Apply arriving patches to copies of the three tables, named ``<table>_patched``, and list the cells set."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     copies = {spec: Table(warehouse.work / f"{spec.name}_patched", warehouse.origin(spec.name)) for spec in TABLES}
     patches = read_arrivals(warehouse.origin(PATCHES), PATCH_SCHEMA)
-    return per_table(feeds.apply_patches(patches, copies, warehouse.checkpoint(PATCHES)), patched_cells)
+    return per_table(feeds.apply_patches(patches, copies, warehouse.checkpoint(PATCHES), settle), patched_cells)
 
 
 STREAM_APPLY_PATCHES_SQL = sql.union_all(

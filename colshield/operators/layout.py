@@ -11,6 +11,8 @@ from colshield.spec import TableSpec
 
 Tables = Mapping[TableSpec, DataFrame]
 
+_MOST_TASKS_PER_SPLIT = 8
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name."""
@@ -63,10 +65,10 @@ def summarise_columns(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has far fewer splits than the cluster has cores.
+    """Split a scan further if it would leave most of the cluster's cores idle.
 
-    AES costs about ten times as much per cell as a shuffle, so this pays for a table that comes as a
-    few files. A large table has enough splits and is returned as it is.
+    AES costs several times as much per cell as a shuffle, so this pays for a table that comes as a few
+    files. A large table has enough splits and is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, splits * _MOST_TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else scan

@@ -6,7 +6,6 @@ each fold is scored by a logistic regression trained on the others.
 
 import json
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations_with_replacement
 from math import sqrt
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from colshield.functions.cells import BASE64_ALPHABET, SHORTEST_CIPHERTEXT
 from colshield.functions.ciphers import AesEcb
+from colshield.session import in_parallel
 from colshield.sources.storage import materialize
 
 FOLDS = 3
@@ -143,9 +143,8 @@ def _cross_fitted_score(examples: DataFrame, margin: Callable[[list[float]], Col
         return LogisticRegression(weightCol="weight", regParam=penalty, maxIter=25, tol=1e-4).fit(training)
 
     score = F.lit(UNDECIDED)
-    with ThreadPoolExecutor(FOLDS) as pool:
-        for fold, model in enumerate(pool.map(fit, range(FOLDS))):
-            if model is not None:
-                log_odds = margin(model.coefficients.toArray().tolist()) + model.intercept
-                score = F.when(F.col("fold") == fold, 1 / (1 + F.exp(-log_odds))).otherwise(score)
+    for fold, model in enumerate(in_parallel(examples.sparkSession, fit, range(FOLDS))):
+        if model is not None:
+            log_odds = margin(model.coefficients.toArray().tolist()) + model.intercept
+            score = F.when(F.col("fold") == fold, 1 / (1 + F.exp(-log_odds))).otherwise(score)
     return score

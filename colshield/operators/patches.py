@@ -108,7 +108,7 @@ def conflicts(patches: DataFrame, tables: Tables, edited_at: str = "updated_at")
 
     for spec, rows in tables.items():
         own = patches.where(F.col("table_name") == spec.name)
-        own = own.select("patch_id", "table_name", "issued_at", *spec.keys).distinct()
+        own = own.select("patch_id", "table_name", "issued_at", *spec.keys)
         edited = column(edited_at) if edited_at in rows.columns else F.lit(None)
         stored = rows.select(*spec.keys, edited.alias("_edited_at"), F.lit(True).alias("_found"))
         verdict = (
@@ -117,7 +117,7 @@ def conflicts(patches: DataFrame, tables: Tables, edited_at: str = "updated_at")
             .when(F.col("_edited_at") > F.col("issued_at"), "STALE")
             .otherwise("OK")
         )
-        matched = lookup(own, stored, spec.keys, spread_by=["patch_id"])
+        matched = lookup(own.distinct(), stored, spec.keys, spread_by=["patch_id"], sample_of=own)
         judged.append(matched.select("patch_id", "table_name", verdict.alias("verdict")))
     return union_all(judged)
 

@@ -2,17 +2,15 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from colshield.functions.columns import any_null
 from colshield.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 FEWEST_SAMPLED_ROWS = 20
+PIECES_PER_PARTITION = 8
 
 
 def lookup(
@@ -49,25 +47,15 @@ def lookup(
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The commonest keys of a sample, each with the number of ``_salts`` to split it into.
+    """The keys that are too large for one piece, judging by a sample, each with its number of ``_salts``.
 
-    There are at most two keys per shuffle partition, whatever the size of the data. Any key that is
-    left out therefore has less than half a partition's fair share of the rows.
+    A piece is a fixed fraction of a shuffle partition's fair share of the rows. So there are fewer such
+    keys than pieces, whatever the size of the data. They are fetched so that all tasks see the same list.
     """
-    shares = 2 * shuffle_partitions(rows.sparkSession)
-    commonest = (
-        rows.select(*on)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") >= FEWEST_SAMPLED_ROWS)
-        .orderBy(F.desc("_rows"))
-        .limit(shares)
-        .toArrow()
-    )
-    if not commonest.num_rows:
-        return None
-    sizes = commonest["_rows"].to_numpy()
-    salts = pa.array(np.ceil(shares * sizes / sizes.sum()).astype("int64"))
-    schema = StructType(list(rows.select(*on).schema)).add("_salts", "long")
-    return rows.sparkSession.createDataFrame(commonest.drop_columns("_rows").append_column("_salts", salts), schema)
+    spark, size = rows.sparkSession, F.col("_rows")
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    sizes = rows.select(*on).sample(SAMPLE_FRACTION, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
+    salts = F.ceil(pieces * size / sizes.agg(F.sum(size)).scalar())
+    hot = sizes.where((size >= FEWEST_SAMPLED_ROWS) & (salts > 1)).select(*on, salts.alias("_salts"))
+    fetched = hot.toArrow()
+    return spark.createDataFrame(fetched, hot.schema) if fetched.num_rows else None

@@ -12,7 +12,7 @@ from colshield.functions.ciphers import Cipher
 from colshield.functions.columns import column, names_where, require_free
 from colshield.operators import protect
 from colshield.operators.keys import require_sound_key
-from colshield.operators.layout import per_column
+from colshield.operators.layout import per_column, spread
 from colshield.operators.profiling import checksum
 from colshield.sources.table import Table, Version
 from colshield.sources.warehouse import Warehouse
@@ -43,8 +43,8 @@ class Protection:
 def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check_key: bool = True) -> Version:
     """Publish a table with its pending target cells encrypted, and with the counts of the step.
 
-    The rewrite is one scan without a shuffle. ``check_key`` first shuffles the key columns, to prove
-    them unique and filled; a key that a database has enforced needs no such proof.
+    The rewrite of a large table is one scan without a shuffle. ``check_key`` first shuffles the key
+    columns, to prove them unique and filled; a key that a database has enforced needs no such proof.
     """
     table = warehouse.table(spec.name)
     rows, spec = checked_rows(table, spec, check_key)
@@ -83,7 +83,7 @@ def publish_encrypted(
             raise VerificationError(f"the encrypted {spec.name} does not decrypt to its input")
 
     return table.publish(
-        protect.encrypt(rows, spec.targets, cipher, protection.protected, protection.backup),
+        protect.encrypt(_spread_for(cipher, rows), spec.targets, cipher, protection.protected, protection.backup),
         counts=protect.step_counts(),
         omit=["cells_encrypted"],
         partition_by=partition_by,
@@ -123,7 +123,7 @@ def migrate_what_fits(
     overflows = {target: need["needed_width"] > need["declared_width"] for target, need in needs.items()}
     fits = F.size("overflow_columns") == 0
     encrypted = protect.rewrite(
-        rows.withColumn("overflow_columns", names_where(overflows)),
+        _spread_for(cipher, rows).withColumn("overflow_columns", names_where(overflows)),
         spec.targets,
         lambda cell: cipher.encrypt(F.when(fits & protection.is_pending(cell), cell)),
         "cells_encrypted",
@@ -138,3 +138,7 @@ def migrate_what_fits(
         partition_by=kept_partitions(table, spec),
         check=list_overflows,
     )
+
+
+def _spread_for(cipher: Cipher, rows: DataFrame) -> DataFrame:
+    return spread(rows) if cipher.is_costly else rows

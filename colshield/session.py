@@ -1,6 +1,7 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_JOB_PROPERTIES = (
+    "spark.jobGroup.id",
+    "spark.job.description",
+    "spark.job.interruptOnCancel",
+    "spark.job.tags",
+    "spark.scheduler.pool",
+)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the library's jobs. Without ``master``, ``spark-submit`` decides."""
@@ -27,6 +36,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
+    """Run a few Spark actions side by side, in the caller's job group so that cancelling reaches them."""
+    context = spark.sparkContext
+    inherited = {name: context.getLocalProperty(name) for name in _JOB_PROPERTIES}
+
+    def run(item: T) -> R:
+        for name, value in inherited.items():
+            context.setLocalProperty(name, value)
+        return action(item)
+
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        return list(pool.map(run, items))
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value inside the block, unless the user has chosen one."""

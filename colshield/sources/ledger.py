@@ -9,7 +9,6 @@ import hashlib
 import json
 import time
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from colshield.errors import AlreadyCompletedError
 from colshield.operators.changes import latest_per_key
 from colshield.operators.history import executions_of
+from colshield.session import in_parallel
 from colshield.sources.storage import small_table
 from colshield.sources.table import Version
 from colshield.sources.warehouse import Warehouse
@@ -91,8 +91,7 @@ class Ledger:
             EXECUTIONS: [_execution_record(execution, status="STARTED", exit_code="UNKNOWN")],
             PARAMETERS: [{**own, "parameter_name": n, "parameter_value": v} for n, v in parameters.items()],
         }
-        with ThreadPoolExecutor(len(entries)) as pool:
-            list(pool.map(self._append, entries, entries.values()))
+        in_parallel(self._warehouse.spark, lambda name: self._append(name, entries[name]), entries)
         return execution
 
     def record_step(

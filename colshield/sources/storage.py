@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from typing import Any
 
@@ -46,12 +46,14 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).getModificationTime()
 
-    def names(self) -> list[str]:
-        """The entries of this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries of this folder that match a glob, sorted; none if the folder does not exist."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def claim(self) -> bool:
         """Create an empty file here. False if there is one already."""
@@ -72,6 +74,10 @@ class Location:
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        file_system, path = (self / pattern)._resolve()
+        return file_system.globStatus(path) or []
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

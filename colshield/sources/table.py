@@ -13,7 +13,6 @@ ever deleted here; ``Table.superseded`` lists what an operator may remove.
 
 import json
 import logging
-import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import count
@@ -29,8 +28,9 @@ from colshield.sources.storage import Location
 log = logging.getLogger(__name__)
 
 _NOTE_PREFIX = "_colshield_"
-_RECEIPT = re.compile(r"v(\d+)\.json")
-_VERSION_FOLDER = re.compile(r"v(\d+)(\.appended)?")
+_RECEIPTS = "v*.json"
+_VERSION_FOLDERS = "v??????{,.appended}"
+_PARTITIONS = "*=*"
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,11 @@ class Table:
 
     def versions(self) -> list[int]:
         """The published version numbers, oldest first."""
-        receipts = map(_RECEIPT.fullmatch, self.folder.names())
-        return sorted(int(receipt[1]) for receipt in receipts if receipt)
+        return [_number_of(name) for name in self.folder.names(_RECEIPTS)]
 
     def version(self) -> int:
         """The current version number; 0 until something is published."""
-        return max(self.versions(), default=0)
+        return _number_of(self.folder.last_name(_RECEIPTS) or "v0")
 
     def exists(self) -> bool:
         return self.version() > 0 or (self._origin is not None and self._origin.exists())
@@ -92,7 +91,7 @@ class Table:
         if number := self.version():
             return self._receipt(number).partition_by
         names, folder = [], self._origin
-        while folder and (inner := next((name for name in folder.names() if "=" in name), None)):
+        while folder and (inner := folder.last_name(_PARTITIONS)):
             names.append(unquote(inner.partition("=")[0]))
             folder /= inner
         return names
@@ -169,7 +168,7 @@ class Table:
         return self._entry(self.version(), ".appended")
 
     def has_appended(self) -> bool:
-        return any(name.endswith(".parquet") for name in self.appendix().names())
+        return self.appendix().last_name("*.parquet") is not None
 
     def appended(self, schema: str | None = None) -> DataFrame | None:
         """The rows appended since the current version was published, if any. ``schema`` saves inferring it."""
@@ -200,8 +199,7 @@ class Table:
         return self.folder / f"v{number:06d}{suffix}"
 
     def _folders(self) -> list[tuple[int, Location]]:
-        matches = map(_VERSION_FOLDER.fullmatch, sorted(self.folder.names()))
-        return [(int(match[1]), self.folder / match[0]) for match in matches if match]
+        return [(_number_of(name), self.folder / name) for name in self.folder.names(_VERSION_FOLDERS)]
 
     def _receipt(self, number: int) -> _Receipt:
         return _Receipt(**json.loads(self._entry(number, ".json").read_text()))
@@ -236,11 +234,15 @@ class PartitionedTable(Table):
         seen: set[str] = set()
         for number in reversed(self.versions()):
             files = self._entry(number)
-            names = {name for name in files.names() if "=" in name}
+            names = set(files.names(_PARTITIONS))
             yield files, [(files / name).path for name in names - seen], [(files / name).path for name in names & seen]
             seen |= names
 
 
+def _number_of(entry: str) -> int:
+    return int(entry.removeprefix("v").partition(".")[0])
+
+
 def _reveal_notes(stored: DataFrame) -> DataFrame:
     return stored.toDF(*[name.removeprefix(_NOTE_PREFIX) for name in stored.columns])
 

@@ -1,4 +1,8 @@
-"""Streams of changed rows and of patches. None has a watermark, so no row is dropped for being late."""
+"""Streams of changed rows and of patches. None has a watermark, so no row is dropped for being late.
+
+A run ends by folding its changes into a new version of the table. Frequent runs over a large table
+should pass ``settle=False``: they then write only their changes, and the result is complete all the same.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,7 +15,7 @@ from colshield.functions.columns import column, count_true
 from colshield.operators import patches
 from colshield.operators.changes import latest_per_key
 from colshield.operators.protect import encrypt
-from colshield.session import default_setting
+from colshield.session import default_setting, in_parallel
 from colshield.sources.storage import Location
 from colshield.sources.table import Table
 from colshield.spec import TableSpec
@@ -32,7 +36,13 @@ def append_protected(
 
 
 def upsert_protected(
-    stream: DataFrame, spec: TableSpec, order: Sequence[str], cipher: Cipher, table: Table, checkpoint: str
+    stream: DataFrame,
+    spec: TableSpec,
+    order: Sequence[str],
+    cipher: Cipher,
+    table: Table,
+    checkpoint: str,
+    settle: bool = True,
 ) -> DataFrame:
     """Keep the last row of each key, by ``order``, in ``table``, and return that table.
 
@@ -45,10 +55,12 @@ def upsert_protected(
         state.apply(encrypt(winners, spec.targets, cipher).drop("cells_encrypted"))
 
     run_batches(stream, upsert, checkpoint)
-    return _settled(state, like=stream)
+    return _result(state, stream, settle)
 
 
-def apply_patches(stream: DataFrame, tables: Mapping[TableSpec, Table], checkpoint: str) -> dict[TableSpec, DataFrame]:
+def apply_patches(
+    stream: DataFrame, tables: Mapping[TableSpec, Table], checkpoint: str, settle: bool = True
+) -> dict[TableSpec, DataFrame]:
     """Route patches to their tables and apply them, and return the tables. No row is ever inserted.
 
     Each patched cell is noted with the id of its patch, so an older patch that comes later loses.
@@ -60,20 +72,18 @@ def apply_patches(stream: DataFrame, tables: Mapping[TableSpec, Table], checkpoi
 
         return CurrentState(tables[spec].require(), fold, [patches.source_name(target) for target in spec.targets])
 
-    states = {spec: state_of(spec) for spec in tables}
+    spark, states = stream.sparkSession, {spec: state_of(spec) for spec in tables}
 
     def route(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
-            for spec, state in states.items():
-                state.apply(patches.supplied_cells(batch, spec))
+            in_parallel(spark, lambda spec: states[spec].apply(patches.supplied_cells(batch, spec)), states)
         finally:
             batch.unpersist()
 
     run_batches(stream, route, checkpoint)
-    for state in states.values():
-        state.settle()
-    return {spec: state.read() for spec, state in states.items()}
+    results = in_parallel(spark, lambda state: _result(state, stream, settle), states.values())
+    return dict(zip(states, results, strict=True))
 
 
 def count_exposed_changes(
@@ -100,12 +110,13 @@ def count_exposed_changes(
     state = latest_rows(table, ["window_start"], "change_count")
     with default_setting(stream.sparkSession, _STATE_STORE, _ON_DISK):
         run_batches(hourly, lambda totals, _: state.apply(totals), checkpoint)
-    return _settled(state, like=hourly)
+    return _result(state, hourly, settle=True)
 
 
-def _settled(state: CurrentState, like: DataFrame) -> DataFrame:
-    """The table with all changes folded in; empty if nothing has ever arrived."""
+def _result(state: CurrentState, stream: DataFrame, settle: bool) -> DataFrame:
+    """The table with every change so far. One that the stream has never filled is empty."""
     if not state.table.exists():
-        return like.sparkSession.createDataFrame([], like.schema)
-    state.settle()
+        return stream.sparkSession.createDataFrame([], stream.schema)
+    if settle:
+        state.settle()
     return state.read()

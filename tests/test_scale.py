@@ -66,10 +66,11 @@ def test_a_lookup_equals_a_plain_join_but_splits_hot_and_null_keys(spark, as_if_
     assert largest_task_share(ours) < 0.3 < largest_task_share(plain)
 
 
-def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark):
-    rows = spark.range(2_000_000).select((F.col("id") % 100).alias("key"))
-    assert hot_keys(rows, ["key"]).count() == 16
-    assert hot_keys(spark.range(100_000), ["id"]) is None
+@pytest.mark.parametrize("size", [100_000, 3_000_000])
+def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark, size):
+    rows = spark.range(size).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500))
+    assert_rows(hot_keys(rows, ["key"]).select("key"), [(-1,)])
+    assert hot_keys(rows, ["id"]) is None
 
 
 @pytest.mark.parametrize("edges_for_one_task", [0, 150, 10_000])
@@ -91,7 +92,7 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, edges_for_one_task):
 def test_only_a_scan_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(99, numPartitions=cores)))
-    assert spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert spread(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == min(cores, 8)
 
 
 def test_scans_read_only_the_columns_they_need(spark, odd_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from colshield.jobs import streams
 from colshield.sources.storage import Location
+from colshield.sources.table import Table
 from colshield.streaming import arrivals, feeds, step_board
 from colshield.streaming.current_state import latest_rows
 from tests.support import model, odd_shop
@@ -64,6 +65,15 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, odd_dir, tmp_
     assert_rows(result, final_rows(job, odd_dir))
 
 
+def test_unsettled_runs_give_the_same_result_without_rewriting_a_large_table(spark, odd_dir, tmp_path, work_dir):
+    for data_dir in deliveries(tmp_path / "data", "row_patch", 2):
+        orders = [(n, *row[1:]) for n, row in enumerate(odd_shop.tables()["tb_order"] * 100, start=10**6)]
+        odd_shop.write(Path(data_dir), {"tb_order": odd_shop.tables()["tb_order"] + orders})
+        result = streams.stream_apply_patches(spark, data_dir, work_dir, settle=False)
+    assert_rows(result, final_rows(streams.stream_apply_patches, odd_dir))
+    assert Table(Location(spark, work_dir) / "tb_order_patched").version() == 0
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     spark.range(30, numPartitions=3).write.parquet(str(tmp_path / "backlog"))
     stream = arrivals.read_arrivals(Location(spark, tmp_path / "backlog"), "id bigint", bytes_per_batch=1)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from colshield.errors import MigrationError
 from colshield.functions.cells import looks_protected
@@ -29,7 +29,6 @@ from colshield.sources.warehouse import Warehouse
 log = logging.getLogger("colshield")
 
 _KEYED_CIPHERS = {"aes-gcm": AesGcm, "aes-ecb": AesEcb}
-_MOST_TABLES_SHOWN = 100_000
 
 
 class UsageError(Exception):
@@ -64,18 +63,18 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.data, args.work)
     cipher = _cipher(args)
     protected = (lambda cell: looks_protected(cell) | cipher.protects(cell)) if args.trust_shape else None
-    protection = Protection(cipher, protected, args.backup, args.verify)
+    protection = Protection(cipher, protected, args.backup, args.verify, guard=not args.any_key)
     if args.database:
         site = DatabaseSite(_database(spark, args), protection, args.live)
     else:
-        site = FileSite(warehouse, protection, args.schema, None, args.check_keys, args.bytes_per_part)
+        site = FileSite(warehouse, protection, args.schema, args.check_keys, args.bytes_per_part)
 
     if args.dry_run:
-        _show_all(preview_migration(site, args.table))
-        return
-    launch = rerun_tables if args.rerun else run_migration
-    report = launch(site, Ledger(warehouse), parameters=dict(args.parameter), tables=args.table)
-    _show_all(report.to_frame(spark))
+        report = preview_migration(site, args.table)
+    else:
+        launch = rerun_tables if args.rerun else run_migration
+        report = launch(site, Ledger(warehouse), parameters=dict(args.parameter), tables=args.table)
+    report.to_frame(spark).show(len(report.steps), truncate=False)
     report.raise_for_failure()
 
 
@@ -113,11 +112,6 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=60)
 
 
-def _show_all(report: DataFrame) -> None:
-    """Print a report that has one row per table."""
-    report.show(_MOST_TABLES_SHOWN, truncate=False)
-
-
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, **{"schema": args.schema, **json.loads(args.database.read_text())})
 
@@ -185,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
     migrate.add_argument("--dry-run", action="store_true", help="only count what would be encrypted")
     migrate.add_argument("--trust-shape", action="store_true", help="also skip cells that merely look encrypted")
+    migrate.add_argument("--any-key", action="store_true", help="go on even if the key opens no existing ciphertext")
     migrate.add_argument("--bytes-per-part", type=int, help="write files in parts that a restart need not repeat")
     migrate.add_argument("--backup", action="store_true", help="keep each original in a backup column")
     migrate.add_argument("--verify", action="store_true", help="prove that the ciphertext decrypts before it counts")

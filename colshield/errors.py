@@ -47,6 +47,12 @@ class TooNarrowError(MigrationError):
     code = "TOO_NARROW"
 
 
+class WrongKeyError(MigrationError):
+    """The table holds ciphertext of this cipher, but made with another key."""
+
+    code = "WRONG_KEY"
+
+
 class VerificationError(MigrationError):
     """What was written does not decrypt to what was read."""
 

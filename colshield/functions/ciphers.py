@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from colshield.functions.cells import BASE64_ALPHABET, MARKER, SHORTEST_CIPHERTEXT, is_blank, is_marked, looks_protected
 
-GCM_PREFIX = "enc:v1:"
 KEY_SIZES = (16, 24, 32)
 
 _BLOCK_BYTES = 16
@@ -27,6 +26,8 @@ class Cipher(ABC):
 
     # Whether a cell costs more to encrypt than to shuffle.
     is_costly = True
+    # The text that every ciphertext starts with, if that tells it from plain text whatever the key.
+    prefix: str | None = None
 
     @abstractmethod
     def encrypt(self, cell: Column) -> Column:
@@ -124,16 +125,18 @@ class AesGcm(_Aes):
     Each evaluation draws a new nonce, so write the result once and work from what was written.
     """
 
+    prefix = "enc:v1:"
+
     def encrypt(self, cell: Column) -> Column:
-        return F.concat(F.lit(GCM_PREFIX), self._seal(cell, "GCM"))
+        return F.concat(F.lit(self.prefix), self._seal(cell, "GCM"))
 
     def open(self, cell: Column) -> Column:
-        ciphertext = F.try_to_binary(_after(GCM_PREFIX, cell), F.lit("base64"))
-        return F.when(cell.startswith(GCM_PREFIX), self._unseal(ciphertext, "GCM"))
+        ciphertext = F.try_to_binary(_after(self.prefix, cell), F.lit("base64"))
+        return F.when(cell.startswith(self.prefix), self._unseal(ciphertext, "GCM"))
 
     @staticmethod
     def encrypted_length(cell: Column) -> Column:
-        return _base64_length(F.octet_length(cell) + _NONCE_AND_TAG_BYTES) + len(GCM_PREFIX)
+        return _base64_length(F.octet_length(cell) + _NONCE_AND_TAG_BYTES) + len(AesGcm.prefix)
 
 
 def open_any(cell: Column, *ciphers: Cipher) -> Column:

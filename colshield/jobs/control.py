@@ -61,9 +61,20 @@ SELECT DISTINCT table_name, target_table_name IS NOT NULL AS found, target_colum
 FROM {sql.PUBLIC_COLUMNS} LEFT JOIN migration_config ON target_table_name = table_name AND {sql.IS_ACTIVE}"""
 
 
-def migration_status_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List all control rows in priority order, showing which are waiting and which are complete."""
-    return control.status_report(Warehouse(spark, data_dir, work_dir).read(CONTROL_TABLE))
+def migration_status_report(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    table: str | None = None,
+    status: str | None = None,
+) -> DataFrame:
+    """List the control rows in priority order, showing which are waiting and which are complete.
+
+    ``table`` and ``status`` narrow the list.
+    """
+    rows = Warehouse(spark, data_dir, work_dir).read(CONTROL_TABLE)
+    return control.status_report(rows.where(control.matching(table, status)))
 
 
 MIGRATION_STATUS_REPORT_SQL = f"""

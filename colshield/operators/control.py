@@ -30,13 +30,15 @@ class SetStatus:
     table: str | None = None
     only_if: str | None = None
 
-    def matches(self) -> Column:
-        matches = F.lit(True)
-        if self.table is not None:
-            matches &= F.col("target_table_name").eqNullSafe(self.table)
-        if self.only_if is not None:
-            matches &= F.col("status").eqNullSafe(self.only_if)
-        return matches
+
+def matching(table: str | None, status: str | None) -> Column:
+    """Whether a control row has exactly this table name and status; None matches any."""
+    matches = F.lit(True)
+    if table is not None:
+        matches &= F.col("target_table_name").eqNullSafe(table)
+    if status is not None:
+        matches &= F.col("status").eqNullSafe(status)
+    return matches
 
 
 def is_active() -> Column:
@@ -100,8 +102,9 @@ def apply_commands(control: DataFrame, commands: Sequence[SetStatus]) -> DataFra
     """Apply status commands in order, adding a ``hit_name`` column for each and their sum, ``hits``."""
     hits = [hit_name(number) for number in range(1, len(commands) + 1)]
     for hit, command in zip(hits, commands, strict=True):
-        status = F.when(command.matches(), command.status).otherwise(F.col("status"))
-        control = control.withColumns({hit: command.matches(), "status": status})
+        matches = matching(command.table, command.only_if)
+        status = F.when(matches, command.status).otherwise(F.col("status"))
+        control = control.withColumns({hit: matches, "status": status})
     return control.withColumn("hits", count_true(map(F.col, hits)))
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
-from colshield.errors import BadTargetsError, NoKeyError, UnknownColumnError
+from colshield.errors import BadTargetsError, NoKeyError, UnknownColumnError, WrongKeyError
 from colshield.functions.cells import CellTest, is_pending, is_shaped
 from colshield.functions.ciphers import Cipher
 from colshield.functions.columns import any_of, backup_name, column, count_true, require_free, resolve, text_columns
 from colshield.spec import TableSpec
 
+_ROWS_TO_TRY_A_KEY_ON = 1000
+
 
 def resolve_targets(rows: DataFrame, targets: Sequence[str]) -> tuple[str, ...]:
     """Spell the targets as the table does. A name that matches no text column would leave data plain."""
@@ -34,6 +36,17 @@ def resolve_spec(rows: DataFrame, spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, keys, targets)
 
 
+def require_same_key(rows: DataFrame, spec: TableSpec, cipher: Cipher) -> None:
+    """Fail if cells have the cipher's prefix but none of the first few opens. They would be encrypted twice."""
+    if cipher.prefix is None:
+        return
+    cells = [column(target) for target in spec.targets]
+    prefixed = rows.select(*cells).where(any_of(cell.startswith(cipher.prefix) for cell in cells))
+    opens = prefixed.select(any_of(map(cipher.protects, cells))).take(_ROWS_TO_TRY_A_KEY_ON)
+    if opens and not any(opened for (opened,) in opens):
+        raise WrongKeyError(f"the key does not open the ciphertext that {spec.name} already holds")
+
+
 def add_backup_columns(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Add an empty backup column, of its target's type, for each target that has none."""
     present = {name.lower() for name in rows.columns}

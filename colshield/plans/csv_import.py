@@ -1,5 +1,6 @@
 """Turning a CSV dump into a protected, typed table."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import never
@@ -8,7 +9,6 @@ from colshield.functions.columns import any_null, column, require_free
 from colshield.operators.protect import encrypt, new_value, resolve_spec
 from colshield.plans.table import quarantine_name
 from colshield.sources.csv_dump import MALFORMED_RECORD, read_dump
-from colshield.sources.storage import materialize
 from colshield.sources.table import Version
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
@@ -19,23 +19,29 @@ def import_dump(warehouse: Warehouse, path: str, schema: str, spec: TableSpec, c
 
     Rows with a null key, and records that do not parse, go to the quarantine table with their
     ``reason``, just as protected. Since the fields of a malformed record may have slipped into the
-    wrong columns, only its whole text is kept, encrypted. The text is parsed once, into the shared
-    folder, and both tables are written from there.
+    wrong columns, only its whole text is kept, encrypted. The table is written in one pass over the
+    text; a second is made only if the first has counted rows to set aside.
     """
     rows = read_dump(warehouse.spark, path, schema)
     spec = resolve_spec(rows, spec)
     require_free(rows, "reason")
-    record = F.col(MALFORMED_RECORD)
+    record, rejected = F.col(MALFORMED_RECORD), F.col("reason").isNotNull()
     fields = {name: F.when(record.isNull(), column(name)) for name in rows.columns}
     fields[MALFORMED_RECORD] = new_value(record, cipher, never)
     fields["reason"] = F.when(record.isNotNull(), "MALFORMED").when(any_null(spec.keys), "NULL_KEY")
-    protected = materialize(encrypt(rows.withColumns(fields), spec.targets, cipher).drop("cells_encrypted"))
+    protected = encrypt(rows.withColumns(fields), spec.targets, cipher).drop("cells_encrypted")
+
+    parsed = Observation()
+    counted = protected.observe(parsed, F.count("*").alias("rows_read"), F.count_if(rejected).alias("rows_rejected"))
+
+    def set_aside(written: Version) -> None:
+        written.counts.update(parsed.get)
+        rejects = protected.where(rejected) if written.counts["rows_rejected"] else protected.limit(0)
+        warehouse.table(quarantine_name(spec.name)).publish(rejects)
 
-    quarantine = warehouse.table(quarantine_name(spec.name))
-    set_aside = quarantine.publish(protected.where(F.col("reason").isNotNull()), counts={"rows": F.count("*")})
-    accepted, rejected = F.count("*"), F.lit(set_aside.counts["rows"])
     return warehouse.table(spec.name).publish(
-        protected.where(F.col("reason").isNull()),
-        counts={"rows_read": accepted + rejected, "rows_accepted": accepted, "rows_rejected": rejected},
+        counted.where(~rejected),
+        counts={"rows_accepted": F.count("*")},
         omit=["reason", MALFORMED_RECORD],
+        before_commit=set_aside,
     )

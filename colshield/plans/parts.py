@@ -31,7 +31,7 @@ def migrate_in_parts(
 ) -> Version:
     """Like ``migrate``, but skip the parts that an interrupted attempt at the same work has finished."""
     table = warehouse.table(spec.name)
-    _, spec = checked_rows(table, spec, check_key)
+    _, spec = checked_rows(table, spec, protection, check_key)
     source, partition_by = table.location(), kept_partitions(table, spec)
     size = source.size()
     part_count = max(1, ceil(size / bytes_per_part))

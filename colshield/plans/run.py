@@ -17,7 +17,7 @@ from colshield.errors import MigrationError, NothingToMigrateError
 from colshield.operators.control import ACTIVE, COMPLETE, CONTROL_TABLE, SetStatus, active_rows, target_names
 from colshield.operators.layout import per_table
 from colshield.operators.profiling import dry_run, target_totals
-from colshield.operators.protect import resolve_targets
+from colshield.operators.protect import resolve_spec
 from colshield.operators.steps import STEP_PREFIX, finishing_runs
 from colshield.plans.sites import Site
 from colshield.sources.ledger import EXECUTIONS, STEPS, Execution, Ledger
@@ -29,7 +29,6 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "migrationJob"
 
-_NOTHING_ACTIVE = "the control table has no active row"
 _REPORT_SCHEMA = (
     "table_name string, run_order int, outcome string, error string, read_count bigint, write_count bigint, "
     "filter_count bigint, cells_encrypted bigint, status_after string"
@@ -95,16 +94,21 @@ def rerun_tables(
     return run_migration(site, ledger, {**(parameters or {}), "rerun": "true"}, tables)
 
 
-def preview_migration(site: Site, tables: Collection[str] | None = None) -> DataFrame:
-    """The counts that a run would report for each active table. Nothing is encrypted, written or recorded."""
-    steps = _planned_steps(site.control(), tables)
-    if not steps:
-        raise NothingToMigrateError(_NOTHING_ACTIVE)
-    inputs = {}
-    for step in steps:
-        rows = site.rows(step.table_name)
-        inputs[TableSpec(step.table_name, (), resolve_targets(rows, step.targets))] = rows
-    return per_table(inputs, lambda rows, spec: dry_run(rows, spec, site.protection.protects))
+def preview_migration(site: Site, tables: Collection[str] | None = None) -> RunReport:
+    """Find each active table ``READY``, with the counts it would have, or ``FAULTY``. Nothing is written.
+
+    Unlike a run, this goes on after a fault, so that all of them can be put right at once.
+    """
+    report = _new_report(_planned_steps(site.control(), tables), {})
+    for step in report.steps:
+        try:
+            spec = site.describe(step.table_name, step.targets)
+            rows = site.rows(spec.name)
+            counts = dry_run(rows, resolve_spec(rows, spec), site.protection.protects).first().asDict()
+            step.outcome, step.counts = "READY", counts | {"cells_encrypted": counts["cells_pending"]}
+        except MigrationError as fault:
+            step.outcome, step.error, report.failure = "FAULTY", fault.code, report.failure or fault
+    return report
 
 
 def describe_outcome(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
@@ -124,6 +128,11 @@ def _planned_steps(control: DataFrame, tables: Collection[str] | None) -> list[S
     return sorted((Step(*row) for row in work.collect()), key=lambda step: step.run_order)
 
 
+def _new_report(steps: list[Step], parameters: dict[str, str]) -> RunReport:
+    failure = None if steps else NothingToMigrateError("the control table has no active row")
+    return RunReport(steps, parameters, failure=failure)
+
+
 def _run(
     site: Site,
     ledger: Ledger,
@@ -132,9 +141,8 @@ def _run(
     after_step: Callable[[Site, Step], None] | None = None,
 ) -> RunReport:
     parameters = {"timestamp": str(time.time_ns() // 1_000_000), **(parameters or {})}
-    report = RunReport(steps, parameters)
-    if not steps:
-        report.failure = NothingToMigrateError(_NOTHING_ACTIVE)
+    report = _new_report(steps, parameters)
+    if report.failure:
         log.error("%s", report.failure)
         return report
 
@@ -157,7 +165,7 @@ def _run(
 def _run_step(site: Site, ledger: Ledger, execution: Execution, step: Step) -> None:
     started, step.outcome = datetime.now(), "STOPPED"
     try:
-        step.counts = site.migrate(step.table_name, step.targets)
+        step.counts = site.migrate(site.describe(step.table_name, step.targets))
         step.outcome = "COMPLETED"
     except MigrationError as failure:
         step.outcome, step.error = "FAILED", failure.code

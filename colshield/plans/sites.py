@@ -28,13 +28,16 @@ class Site(Protocol):
     def control(self) -> DataFrame:
         """The control table as it is now."""
 
-    def rows(self, table: str) -> DataFrame:
-        """One table as it is now."""
-
     def set_status(self, command: SetStatus) -> int:
         """Apply a command to the stored control table, and return the number of rows it hit."""
 
-    def migrate(self, table: str, targets: Sequence[str]) -> dict[str, int]:
+    def describe(self, table: str, targets: Sequence[str]) -> TableSpec:
+        """Look up a table's primary key. A table without one cannot be migrated."""
+
+    def rows(self, table: str) -> DataFrame:
+        """One table as it is now."""
+
+    def migrate(self, spec: TableSpec) -> dict[str, int]:
         """Encrypt one table's pending target cells, and return the step's counts."""
 
 
@@ -50,27 +53,31 @@ class FileSite:
     warehouse: Warehouse
     protection: Protection
     schema: str = catalog.DEFAULT_SCHEMA
-    stored_tables: Collection[str] | None = None
     check_keys: bool = False
     bytes_per_part: int | None = None
+    stored_tables: Collection[str] | None = None
 
     def control(self) -> DataFrame:
         return self.warehouse.read(CONTROL_TABLE)
 
-    def rows(self, table: str) -> DataFrame:
-        return self.warehouse.read(table)
-
     def set_status(self, command: SetStatus) -> int:
         return save_statuses(self.warehouse, [command]).counts[hit_name(1)]
 
-    def migrate(self, table: str, targets: Sequence[str]) -> dict[str, int]:
+    def describe(self, table: str, targets: Sequence[str]) -> TableSpec:
         keys = catalog.primary_key_of(self._constraints, table)
         if not keys:
             raise NoKeyError(f"{table} has no primary key")
         if self.stored_tables is not None and table not in self.stored_tables:
             raise NoDataError(f"there is no data for {table}")
-        work = self.warehouse, TableSpec(table, keys, tuple(targets)), self.protection, self.check_keys
-        return (migrate_in_parts(*work, self.bytes_per_part) if self.bytes_per_part else migrate(*work)).counts
+        return TableSpec(table, keys, tuple(targets))
+
+    def rows(self, table: str) -> DataFrame:
+        return self.warehouse.read(table)
+
+    def migrate(self, spec: TableSpec) -> dict[str, int]:
+        if self.bytes_per_part:
+            return migrate_in_parts(self.warehouse, spec, self.protection, self.check_keys, self.bytes_per_part).counts
+        return migrate(self.warehouse, spec, self.protection, self.check_keys).counts
 
     @cached_property
     def _constraints(self) -> DataFrame:
@@ -88,15 +95,19 @@ class DatabaseSite:
     def control(self) -> DataFrame:
         return self.database.read(CONTROL_TABLE)
 
-    def rows(self, table: str) -> DataFrame:
-        return self.database.scan(table)
-
     def set_status(self, command: SetStatus) -> int:
         return update_status(self.database, command)
 
-    def migrate(self, table: str, targets: Sequence[str]) -> dict[str, int]:
-        spec = in_place.describe(self.database, table, targets)
-        return (in_place.migrate_live if self.live else in_place.migrate)(self.database, spec, self.protection)
+    def describe(self, table: str, targets: Sequence[str]) -> TableSpec:
+        return in_place.describe(self.database, table, targets)
+
+    def rows(self, table: str) -> DataFrame:
+        return self.database.scan(table)
+
+    def migrate(self, spec: TableSpec) -> dict[str, int]:
+        if self.live:
+            return in_place.migrate_live(self.database, spec, self.protection)
+        return in_place.migrate(self.database, spec, self.protection)
 
 
 def update_status(database: Database, command: SetStatus) -> int:

@@ -26,12 +26,14 @@ class Protection:
     ``protected`` replaces the cipher's own test for cells that are encrypted already. ``backup`` saves
     each original in a column beside it, which leaves plain values in the table until they are cleared.
     ``verify`` decrypts the new ciphertext and compares it with the input before anyone can see it.
+    ``guard`` refuses a table whose ciphertext was evidently made with another key.
     """
 
     cipher: Cipher
     protected: CellTest | None = None
     backup: bool = False
     verify: bool = False
+    guard: bool = False
 
     def protects(self, cell: Column) -> Column:
         return (self.protected or self.cipher.protects)(cell)
@@ -47,14 +49,16 @@ def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check
     columns, to prove them unique and filled; a key that a database has enforced needs no such proof.
     """
     table = warehouse.table(spec.name)
-    rows, spec = checked_rows(table, spec, check_key)
+    rows, spec = checked_rows(table, spec, protection, check_key)
     return publish_encrypted(table, rows, spec, protection, kept_partitions(table, spec))
 
 
-def checked_rows(table: Table, spec: TableSpec, check_key: bool) -> tuple[DataFrame, TableSpec]:
+def checked_rows(table: Table, spec: TableSpec, protection: Protection, check_key: bool) -> tuple[DataFrame, TableSpec]:
     """A table's rows and its names as it spells them, provided that it can be migrated."""
     rows = table.read()
     spec = protect.resolve_spec(rows, spec)
+    if protection.guard:
+        protect.require_same_key(rows, spec, protection.cipher)
     if check_key:
         require_sound_key(rows, spec)
     return rows, spec
@@ -87,7 +91,7 @@ def publish_encrypted(
         counts=protect.step_counts(),
         omit=["cells_encrypted"],
         partition_by=partition_by,
-        check=verify if protection.verify else None,
+        before_commit=verify if protection.verify else None,
     )
 
 
@@ -105,7 +109,7 @@ def migrate_what_fits(
     column and needed width of each cell that overflows, and no value. It is published first.
     """
     table, cipher = warehouse.table(spec.name), protection.cipher
-    rows, spec = checked_rows(table, spec, check_key=False)
+    rows, spec = checked_rows(table, spec, protection, check_key=False)
     notes = require_free(rows, "outcome", "overflow_columns")
 
     def need(target: str) -> dict[str, Column]:
@@ -136,7 +140,7 @@ def migrate_what_fits(
         notes=notes,
         omit=["cells_encrypted"],
         partition_by=kept_partitions(table, spec),
-        check=list_overflows,
+        before_commit=list_overflows,
     )
 
 

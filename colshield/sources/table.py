@@ -115,7 +115,7 @@ class Table:
         omit: Sequence[str] = (),
         partition_by: Sequence[str] | None = None,
         shuffled: bool = False,
-        check: Callable[[Version], None] | None = None,
+        before_commit: Callable[[Version], None] | None = None,
     ) -> Version:
         """Make ``rows`` the next version, all or nothing. This fails if another writer got there first.
 
@@ -126,7 +126,7 @@ class Table:
         :param partition_by: the columns to split into folders by; by default those of the current version
         :param shuffled: the rows come from a shuffle, and must be regrouped before a partitioned write
             lest every task add a small file to every folder
-        :param check: sees the written files before anyone else does, and can refuse them by raising
+        :param before_commit: sees the version before anyone else does, and can add to its counts or refuse it
         """
         base = self.version() if self._version_read is None else self._version_read
         partition_by = self.partition_columns() if partition_by is None else list(partition_by)
@@ -141,7 +141,7 @@ class Table:
         files = self._entry(number)
         stored.write.parquet(files.path, partitionBy=partition_by or None)
         receipt = _Receipt([files.name], partition_by, observation.get if counts else {}, stored.schema.jsonValue())
-        return self._commit(number, base, receipt, check)
+        return self._commit(number, base, receipt, before_commit)
 
     def reserve(self) -> int:
         """Take a version number that no other writer has."""
@@ -183,11 +183,11 @@ class Table:
         return [location.path for location in older]
 
     def _commit(
-        self, number: int, base: int, receipt: _Receipt, check: Callable[[Version], None] | None = None
+        self, number: int, base: int, receipt: _Receipt, before_commit: Callable[[Version], None] | None = None
     ) -> Version:
         version = Version(number, _reveal_notes(union_all(self._scans_of(receipt))), receipt.counts)
-        if check:
-            check(version)
+        if before_commit:
+            before_commit(version)
         if self.version() != base:
             raise ConcurrentWriteError(f"{self.folder.name} was published by another writer meanwhile")
         self._entry(number, ".json").write_text(json.dumps(asdict(receipt)))

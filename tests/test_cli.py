@@ -9,7 +9,7 @@ from colshield.functions.ciphers import AesGcm
 from colshield.jobs.shop import ORDERS
 from colshield.operators.protect import decrypt
 from tests.support.compare import assert_rows, stored
-from tests.support.model import OTHER_KEY, pending
+from tests.support.model import KEY, OTHER_KEY, pending
 
 
 @pytest.fixture
@@ -44,12 +44,21 @@ def test_migrating_with_a_real_key_then_rerunning(run, warehouse, odd_dir, key_f
     assert capsys.readouterr().out.splitlines() == warehouse.table("tb_order").superseded()
 
 
+def test_a_rerun_with_another_key_is_refused_unless_forced(run, key_file, capsys):
+    migrate = "migrate", "--table", "tb_order", "--rerun", "--cipher", "aes-gcm", "--key-file", key_file
+    assert run(*migrate) == 0
+    key_file.write_bytes(KEY)
+    assert run(*migrate) == 1
+    assert "WRONG_KEY" in capsys.readouterr().out
+    assert run(*migrate, "--any-key") == 0
+
+
 def test_a_dry_run_counts_and_writes_nothing(run, warehouse, odd_dir, key_file, capsys):
     cipher = "--cipher", "aes-gcm", "--key-file", key_file, "--trust-shape"
     assert run("migrate", "--table", "tb_order_item", "--dry-run", *cipher) == 0
     prices = [row["price"] for row in stored(odd_dir, "tb_order_item")]
     shown = capsys.readouterr().out.replace(" ", "")
-    assert f"|tb_order_item|{len(prices)}|{sum(map(pending, prices))}|" in shown
+    assert f"|READY|NULL|{len(prices)}|{sum(map(pending, prices))}|" in shown
     assert not warehouse.work.exists()
 
 

@@ -10,7 +10,7 @@ from colshield.functions.ciphers import MarkerCipher
 from colshield.jobs import control, history
 from colshield.jobs.shop import ORDERS, TABLE_NAMES, TABLES
 from colshield.operators.control import CONTROL_TABLE, INACTIVE, SetStatus
-from colshield.plans.run import JOB_NAME, describe_outcome, rerun_tables, run_migration
+from colshield.plans.run import JOB_NAME, describe_outcome, preview_migration, rerun_tables, run_migration
 from colshield.plans.sites import FileSite
 from colshield.plans.table import Protection
 from colshield.sources.ledger import EXECUTIONS, INSTANCES, PARAMETERS, SCHEMAS, STEPS, Ledger
@@ -82,6 +82,21 @@ def test_each_fault_has_its_code(site, ledger, warehouse, table, targets, error)
     assert (step.outcome, step.error, step.status_after) == ("FAILED", error, "ACTIVE")
 
 
+def test_a_preview_lists_every_fault_and_foretells_the_counts(site, ledger, warehouse):
+    preview = {step.table_name: step for step in preview_migration(site).steps}
+    assert not warehouse.work.exists()
+    faults = {name: step.error for name, step in preview.items() if step.outcome == "FAULTY"}
+    assert faults == {"keyless": "NO_KEY", "nowhere": "NO_KEY", "Zed": "NO_DATA", "member": "NO_DATA"}
+    for step in run_migration(site, ledger, tables=TABLE_NAMES).steps:
+        assert step.counts.items() <= preview[step.table_name].counts.items()
+
+
+def test_the_status_report_can_be_narrowed(spark, odd_dir):
+    for narrowing in ({"table": "done"}, {"status": "COMPLETE"}):
+        report = control.migration_status_report(spark, odd_dir, **narrowing)
+        assert_rows(report.select("target_table_name"), [("done",)])
+
+
 def test_without_an_active_row_nothing_is_written(site, ledger, warehouse):
     with pytest.raises(NothingToMigrateError):
         run_migration(site, ledger, tables=["done", "lower", "padded"]).raise_for_failure()
@@ -91,9 +106,9 @@ def test_without_an_active_row_nothing_is_written(site, ledger, warehouse):
 @pytest.mark.parametrize("data_was_published", [False, True])
 def test_a_resumed_run_ends_like_an_unbroken_one(spark, ledger, warehouse, odd_dir, work_dir, data_was_published):
     class Interrupted(FileSite):
-        def migrate(self, table, targets):
-            counts = super().migrate(table, targets) if data_was_published or table != "tb_customer" else None
-            if table == "tb_customer":
+        def migrate(self, spec):
+            counts = super().migrate(spec) if data_was_published or spec.name != "tb_customer" else None
+            if spec.name == "tb_customer":
                 raise KeyboardInterrupt
             return counts
 

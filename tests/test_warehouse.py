@@ -42,7 +42,7 @@ def test_a_refused_version_is_never_visible(spark, warehouse):
         raise ValueError
 
     with pytest.raises(ValueError):
-        warehouse.table("numbers").publish(spark.range(3), check=refuse)
+        warehouse.table("numbers").publish(spark.range(3), before_commit=refuse)
     assert not warehouse.table("numbers").exists()
 
 

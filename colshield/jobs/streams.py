@@ -16,6 +16,7 @@ from colshield.sources.table import Table
 from colshield.sources.warehouse import Warehouse
 from colshield.streaming import feeds
 from colshield.streaming.arrivals import read_arrivals
+from colshield.streaming.monitor import count_exposed_changes
 from colshield.streaming.step_board import keep_board
 
 
@@ -65,7 +66,7 @@ def stream_plaintext_monitor(spark: SparkSession, data_dir: str, work_dir: str |
     """Count in ``exposed_changes``, hour by hour, how many arriving changes still carry unprotected values."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     name = "exposed_changes"
-    return feeds.count_exposed_changes(
+    return count_exposed_changes(
         _order_changes(warehouse),
         ORDER_FEED.targets,
         change_id="change_id",

@@ -87,10 +87,23 @@ def nightly_calendar(instances: DataFrame, executions: DataFrame, job_name: str)
     return calendar.select("run_date", "executions", "completed", "failed", missed, "top_cause")
 
 
-def executions_of(instances: DataFrame, executions: DataFrame, job_name: str) -> DataFrame:
-    """The ids of a job's executions."""
-    own = _instances_of(instances, job_name).select("job_instance_id")
-    return executions.join(own, "job_instance_id", "left_semi").select("job_execution_id")
+def without_job(
+    instances: DataFrame, executions: DataFrame, steps: DataFrame, parameters: DataFrame, job_name: str
+) -> list[DataFrame]:
+    """The four tables without a job's instances and all that hangs on them. Earlier orphans stay."""
+
+    def related(rows: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
+        return lookup(rows, parents.select(key), [key], spread_by=rows.columns, how=how).select(*rows.columns)
+
+    own_instances = _instances_of(instances, job_name)
+    links = executions.select("job_execution_id", "job_instance_id")
+    own_executions = related(links, own_instances, "job_instance_id", "left_semi")
+    return [
+        instances.where(~F.col("job_name").eqNullSafe(job_name)),
+        related(executions, own_instances, "job_instance_id", "left_anti"),
+        related(steps, own_executions, "job_execution_id", "left_anti"),
+        related(parameters, own_executions, "job_execution_id", "left_anti"),
+    ]
 
 
 def _instances_of(instances: DataFrame, job_name: str) -> DataFrame:

@@ -99,12 +99,12 @@ def overwrite_targets(rows: DataFrame, patches: DataFrame, spec: TableSpec) -> D
 
 
 def conflicts(patches: DataFrame, tables: Tables, edited_at: str = "updated_at") -> DataFrame:
-    """Judge each patch against the stored tables: ``UNKNOWN_TABLE``, ``NULL_KEY``, ``NO_ROW``, ``STALE`` or ``OK``.
+    """Check each patch against the stored tables: ``UNKNOWN_TABLE``, ``NULL_KEY``, ``NO_ROW``, ``STALE`` or ``OK``.
 
     A patch is stale if its row's ``edited_at`` column is later than the patch's ``issued_at``.
     """
     unknown = patches.where(~F.col("table_name").isin([spec.name for spec in tables]))
-    judged = [unknown.select("patch_id", "table_name", F.lit("UNKNOWN_TABLE").alias("verdict")).distinct()]
+    verdicts = [unknown.select("patch_id", "table_name", F.lit("UNKNOWN_TABLE").alias("verdict")).distinct()]
 
     for spec, rows in tables.items():
         own = patches.where(F.col("table_name") == spec.name)
@@ -118,8 +118,8 @@ def conflicts(patches: DataFrame, tables: Tables, edited_at: str = "updated_at")
             .otherwise("OK")
         )
         matched = lookup(own.distinct(), stored, spec.keys, spread_by=["patch_id"], sample_of=own)
-        judged.append(matched.select("patch_id", "table_name", verdict.alias("verdict")))
-    return union_all(judged)
+        verdicts.append(matched.select("patch_id", "table_name", verdict.alias("verdict")))
+    return union_all(verdicts)
 
 
 def _addressed_to(patches: DataFrame, spec: TableSpec) -> DataFrame:

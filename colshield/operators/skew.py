@@ -22,7 +22,7 @@ def lookup(
     how: str = "left",
     sample_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has few rows per key; ``how`` is left or inner.
+    """Join many ``rows`` to a ``table`` that has few rows per key; ``how`` is not right or full.
 
     The rows of a hot key, null included, are salted over several tasks and only that key's rows of
     ``table`` are copied. Adaptive execution cannot do this when ``table`` is an aggregate. The salt

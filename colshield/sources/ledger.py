@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from colshield.errors import AlreadyCompletedError
 from colshield.operators.changes import latest_per_key
-from colshield.operators.history import executions_of
+from colshield.operators.history import without_job
 from colshield.session import in_parallel
 from colshield.sources.storage import small_table
 from colshield.sources.table import Version
@@ -120,26 +120,19 @@ class Ledger:
     def purge(self, job_name: str | None) -> dict[str, Version]:
         """Publish the four tables without one job's history, or any job's, and count the ``rows_deleted``.
 
-        Children go before their parents, so a purge that is interrupted orphans nothing and can be
-        repeated. Both sides of each anti-join are plain shuffles, which adaptive execution can split.
+        Children go before their parents, so a purge that is interrupted orphans nothing and can be repeated.
         """
-        rows = {name: self.read(name) for name in SCHEMAS}
-        own = F.col("job_name").eqNullSafe(job_name)
-        doomed = executions_of(rows[INSTANCES], rows[EXECUTIONS], job_name)
-        kept = {
-            STEPS: rows[STEPS].join(doomed, "job_execution_id", "left_anti"),
-            PARAMETERS: rows[PARAMETERS].join(doomed, "job_execution_id", "left_anti"),
-            EXECUTIONS: rows[EXECUTIONS].join(rows[INSTANCES].where(own), "job_instance_id", "left_anti"),
-            INSTANCES: rows[INSTANCES].where(~own),
-        }
+        rows = {name: self.read(name) for name in (INSTANCES, EXECUTIONS, STEPS, PARAMETERS)}
         if job_name is None:
-            kept = {name: rows[name].where(F.lit(False)) for name in kept}
-        return {
-            name: self._warehouse.table(name).publish(
-                rest.select(*rows[name].columns), counts={"rows_deleted": F.lit(rows[name].count()) - F.count("*")}
-            )
-            for name, rest in kept.items()
-        }
+            kept = {name: table.limit(0) for name, table in rows.items()}
+        else:
+            kept = dict(zip(rows, without_job(*rows.values(), job_name), strict=True))
+
+        def publish(name: str) -> Version:
+            deleted = F.lit(rows[name].count()) - F.count("*")
+            return self._warehouse.table(name).publish(kept[name], counts={"rows_deleted": deleted})
+
+        return {name: publish(name) for name in reversed(rows)}
 
     def _has_own_runs(self) -> bool:
         return self._warehouse.table(EXECUTIONS).has_appended()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from colshield.jobs import streams
 from colshield.sources.storage import Location
 from colshield.sources.table import Table
-from colshield.streaming import arrivals, feeds, step_board
+from colshield.streaming import arrivals, feeds, monitor, step_board
 from colshield.streaming.current_state import latest_rows
 from tests.support import model, odd_shop
 from tests.support.compare import assert_rows, run_sql, stored
@@ -58,7 +58,7 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, odd_dir, tmp_
 
     for data_dir in deliveries(tmp_path / "data", STREAMS[job][0], 2):
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-            for module in (feeds, step_board):
+            for module in (feeds, monitor, step_board):
                 patched.setattr(module, "run_batches", crash_before_saving_progress)
             job(spark, data_dir, work_dir)
         result = job(spark, data_dir, work_dir)

@@ -94,13 +94,13 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
-    accepted = {name: p for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY}
+    accepted = {name for name, p in inspect.signature(job).parameters.items() if p.kind is p.KEYWORD_ONLY}
     options: dict[str, Any] = {name: _parsed(value) for name, value in args.option}
-    if unknown := sorted(options.keys() - accepted.keys()):
+    if unknown := sorted(options.keys() - accepted):
         raise UsageError(f"{args.name} has no option {', '.join(unknown)}")
-    for name in accepted.keys() & {"key", "new_key"}:
+    for name in accepted & {"key", "new_key"}:
         options[name] = _key(args, name)
-    if "cipher" in accepted and (args.cipher or accepted["cipher"].default is inspect.Parameter.empty):
+    if "cipher" in accepted:
         options["cipher"] = _cipher(args)
     elif args.cipher:
         raise UsageError(f"{args.name} takes no --cipher")

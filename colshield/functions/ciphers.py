@@ -69,6 +69,9 @@ class MarkerCipher(Cipher):
         return F.length(cell) + len(MARKER)
 
 
+PLACEHOLDER = MarkerCipher()
+
+
 class _Aes(Cipher):
     """AES under a key given as 16, 24 or 32 bytes, or as a binary column."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshield.functions.ciphers import AesEcb, MarkerCipher
+from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher
 from colshield.jobs import sql
 from colshield.jobs.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, SAMPLE_KEY
 from colshield.operators import backups, protect
@@ -20,10 +20,12 @@ def add_backup_columns(spark: SparkSession, data_dir: str, work_dir: str | None
 ADD_BACKUP_COLUMNS_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS address_bak FROM tb_customer"
 
 
-def encrypt_with_backup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def encrypt_with_backup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Preview the orders' recipients encrypted, with each original beside it. Nothing is stored."""
     orders = Warehouse(spark, data_dir, work_dir).read(ORDERS.name).select(*ORDERS.keys, *ORDERS.targets)
-    return protect.encrypt(orders, ORDERS.targets, MarkerCipher(), backup=True)
+    return protect.encrypt(orders, ORDERS.targets, cipher, backup=True)
 
 
 ENCRYPT_WITH_BACKUP_SQL = f"""
@@ -51,7 +53,7 @@ def verify_backups(
 ) -> DataFrame:
     """Check that each encrypted cell of the customers opens to its backup, so that a rollback would be safe."""
     customers = Warehouse(spark, data_dir, work_dir).read(CUSTOMERS.name)
-    return backups.verify(customers, CUSTOMERS, MarkerCipher(), AesEcb(key))
+    return backups.verify(customers, CUSTOMERS, PLACEHOLDER, AesEcb(key))
 
 
 def restore_from_backup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

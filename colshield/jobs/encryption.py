@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import is_shaped, never
-from colshield.functions.ciphers import AesEcb, AesGcm, Cipher, MarkerCipher
+from colshield.functions.ciphers import PLACEHOLDER, AesEcb, AesGcm, Cipher
 from colshield.functions.columns import count_true
 from colshield.functions.plugin import CallPolicy, PluginCipher, XorClient
 from colshield.jobs import sql
@@ -29,7 +29,7 @@ def encrypt_columns(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     customers = _keys_and_targets(Warehouse(spark, data_dir, work_dir), CUSTOMERS)
     counted = customers.withColumn("cells_skipped", count_true(is_shaped(F.col(t)) for t in CUSTOMERS.targets))
-    encrypted = protect.encrypt(counted, CUSTOMERS.targets, MarkerCipher(), protected=is_shaped)
+    encrypted = protect.encrypt(counted, CUSTOMERS.targets, PLACEHOLDER, protected=is_shaped)
     return encrypted.select(*customers.columns, "cells_encrypted", "cells_skipped")
 
 
@@ -99,7 +99,7 @@ def encrypt_through_service(
 def decrypt_columns(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take one placeholder prefix off the orders' recipients."""
     orders = _keys_and_targets(Warehouse(spark, data_dir, work_dir), ORDERS)
-    return protect.decrypt(orders, ORDERS.targets, MarkerCipher())
+    return protect.decrypt(orders, ORDERS.targets, PLACEHOLDER)
 
 
 DECRYPT_COLUMNS_SQL = f"""

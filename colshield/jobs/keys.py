@@ -32,22 +32,23 @@ VALIDATE_KEYS_SQL = sql.union_all(
 )
 
 
-def orphaned_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find foreign key values without a parent row, which the database refused but files and feeds do not."""
+def validate_foreign_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count, per foreign key, the rows without a parent, which a database refuses but files and feeds do not."""
     tables = Warehouse(spark, data_dir, work_dir).read_each([*TABLES, ORDER_FEED])
     return union_all(
-        keys.orphans(tables[child], tables[parent], parent.keys).select(
+        keys.orphan_counts(tables[child], tables[parent], parent.keys).select(
             F.lit(child.name).alias("table_name"), F.lit(parent.name).alias("parent_table"), "*"
         )
         for child, parent in FOREIGN_KEYS
     )
 
 
-ORPHANED_ROWS_SQL = sql.union_all(
+VALIDATE_FOREIGN_KEYS_SQL = sql.union_all(
     f"""
-    SELECT '{child.name}' AS table_name, '{parent.name}' AS parent_table, {sql.row_key([key])} AS row_key,
-           count(*) AS row_count
-    FROM {child.name} ANTI JOIN {parent.name} USING ({key}) WHERE {key} IS NOT NULL GROUP BY {key}"""
+    SELECT '{child.name}' AS table_name, '{parent.name}' AS parent_table, count(p.{key}) AS matched_rows,
+           count(*) - count(c.{key}) AS null_key_rows, count(c.{key}) - count(p.{key}) AS orphaned_rows,
+           count(DISTINCT c.{key}) - count(DISTINCT p.{key}) AS missing_parents
+    FROM {child.name} c LEFT JOIN {parent.name} p ON p.{key} = c.{key}"""
     for child, parent in FOREIGN_KEYS
     for key in parent.keys
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import looks_protected
-from colshield.functions.ciphers import AesEcb, MarkerCipher
+from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher
 from colshield.jobs import sql
 from colshield.jobs.shop import (
     CUSTOMERS,
@@ -55,26 +55,30 @@ SELECT j.table_name, run_order, outcome, CASE WHEN outcome = 'FAILED' THEN fault
 FROM judged j LEFT JOIN ({sql.TABLE_COUNTS}) c ON c.table_name = j.table_name AND outcome = 'COMPLETED')"""
 
 
-def migrate_all_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_all_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Encrypt the configured columns of the shop's active tables in priority order, and mark them complete.
 
     The run and its steps go to the ledger. Returns each table's outcome and counts.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
-    report = run_migration(FileSite(warehouse, Protection(MarkerCipher())), Ledger(warehouse), tables=TABLE_NAMES)
+    report = run_migration(FileSite(warehouse, Protection(cipher)), Ledger(warehouse), tables=TABLE_NAMES)
     return report.to_frame(spark).drop("error")
 
 
 MIGRATE_ALL_TABLES_SQL = f"SELECT * EXCLUDE (error) FROM {_run_sql(f'target_table_name IN {TABLE_NAMES}')}"
 
 
-def migrate_fail_fast(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_fail_fast(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Run the whole control table, stopping at the first table that cannot be migrated.
 
     Finished tables stay complete and the rest stay active. The failed table's row names its ``error``.
     """
     warehouse = Warehouse(spark, data_dir, work_dir)
-    site = FileSite(warehouse, Protection(MarkerCipher()), stored_tables=TABLE_NAMES)
+    site = FileSite(warehouse, Protection(cipher), stored_tables=TABLE_NAMES)
     report = run_migration(site, Ledger(warehouse)).to_frame(spark)
     return report.select("table_name", "run_order", "outcome", "error", "write_count", "status_after")
 
@@ -83,28 +87,38 @@ MIGRATE_FAIL_FAST_SQL = f"""
 SELECT table_name, run_order, outcome, error, write_count, status_after FROM {_run_sql("true")}"""
 
 
-def migrate_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Check the orders' key, encrypt the recipients that are still plain, and publish a new version."""
-    return migrate(Warehouse(spark, data_dir, work_dir), ORDERS, Protection(MarkerCipher())).rows
+    return migrate(Warehouse(spark, data_dir, work_dir), ORDERS, Protection(cipher)).rows
 
 
 MIGRATE_TABLE_SQL = f"SELECT * REPLACE ({sql.with_markers(ORDERS.targets)}) FROM tb_order"
 
 
 def migrate_table_in_parts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, bytes_per_part: int = BYTES_PER_PART
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cipher: Cipher = PLACEHOLDER,
+    bytes_per_part: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Migrate the order items part by part, so that a killed run loses only the part it was writing."""
     warehouse = Warehouse(spark, data_dir, work_dir)
-    return migrate_in_parts(warehouse, ORDER_ITEMS, Protection(MarkerCipher()), False, bytes_per_part).rows
+    protection = Protection(cipher)
+    return migrate_in_parts(warehouse, ORDER_ITEMS, protection, check_key=False, bytes_per_part=bytes_per_part).rows
 
 
 MIGRATE_TABLE_IN_PARTS_SQL = f"SELECT * REPLACE ({sql.with_markers(ORDER_ITEMS.targets)}) FROM tb_order_item"
 
 
-def migrate_composite_key_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_composite_key_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Migrate the order items, whose key has two columns, saving each original price beside it."""
-    return migrate(Warehouse(spark, data_dir, work_dir), ORDER_ITEMS, Protection(MarkerCipher(), backup=True)).rows
+    return migrate(Warehouse(spark, data_dir, work_dir), ORDER_ITEMS, Protection(cipher, backup=True)).rows
 
 
 MIGRATE_COMPOSITE_KEY_TABLE_SQL = f"""
@@ -112,9 +126,11 @@ SELECT * REPLACE ({sql.with_markers(["price"])}, if({sql.pending("price")}, pric
 FROM tb_order_item"""
 
 
-def migrate_with_backup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_with_backup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Migrate the customers, adding missing backup columns and saving each original in the same write."""
-    return migrate(Warehouse(spark, data_dir, work_dir), CUSTOMERS, Protection(MarkerCipher(), backup=True)).rows
+    return migrate(Warehouse(spark, data_dir, work_dir), CUSTOMERS, Protection(cipher, backup=True)).rows
 
 
 MIGRATE_WITH_BACKUP_SQL = f"""
@@ -135,18 +151,22 @@ def migrate_with_quarantine(
     return migrated.select(*CUSTOMERS.keys, *CUSTOMERS.targets, "outcome", "overflow_columns")
 
 
-def import_order_dump(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def import_order_dump(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Publish the CSV files of order changes in ``data_dir`` as a protected, typed table.
 
     Rows without an order id, and records that do not parse, go to a quarantine.
     """
     warehouse = Warehouse(spark, None, work_dir)
-    return import_dump(warehouse, data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, MarkerCipher()).rows
+    return import_dump(warehouse, data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, cipher).rows
 
 
-def migrate_nightly(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_nightly(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Protect the order changes of every night since the last 02:00 run, and report each night's counts."""
-    runs = NightlyRuns(Warehouse(spark, data_dir, work_dir), ORDER_FEED.name, ORDER_FEED.targets, MarkerCipher())
+    runs = NightlyRuns(Warehouse(spark, data_dir, work_dir), ORDER_FEED.name, ORDER_FEED.targets, cipher)
     return runs.catch_up().select("run_date", *_COUNTS)
 
 
@@ -169,11 +189,13 @@ SELECT table_name, read_count, write_count, filter_count, CAST(0 AS BIGINT) AS s
 FROM ({sql.TABLE_COUNTS}) LEFT JOIN {sql.target_cells()} USING (table_name) GROUP BY ALL"""
 
 
-def migration_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migration_metrics(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Encrypt each table without storing it, and give the step counts that the ledger would get."""
 
     def measure(rows: DataFrame, spec: TableSpec) -> DataFrame:
-        encrypted = protect.encrypt(rows, spec.targets, MarkerCipher())
+        encrypted = protect.encrypt(rows, spec.targets, cipher)
         return encrypted.agg(*[value.alias(name) for name, value in protect.step_counts().items()])
 
     return per_table(Warehouse(spark, data_dir, work_dir).read_each(TABLES), measure)

@@ -6,7 +6,7 @@ its saved progress and reads only the files that have arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colshield.functions.ciphers import AesEcb, MarkerCipher
+from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher
 from colshield.jobs import sql
 from colshield.jobs.shop import ORDER_FEED, ORDER_FEED_SCHEMA, PATCH_SCHEMA, PATCHES, SAMPLE_KEY, TABLES
 from colshield.operators.layout import per_table
@@ -20,12 +20,14 @@ from colshield.streaming.monitor import count_exposed_changes
 from colshield.streaming.step_board import keep_board
 
 
-def migrate_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def migrate_incremental(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Protect order changes as they arrive and append them to ``order_feed_protected``, each exactly once."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     name = "order_feed_protected"
     return feeds.append_protected(
-        _order_changes(warehouse), ORDER_FEED.targets, MarkerCipher(), warehouse.work / name, warehouse.checkpoint(name)
+        _order_changes(warehouse), ORDER_FEED.targets, cipher, warehouse.work / name, warehouse.checkpoint(name)
     )
 
 

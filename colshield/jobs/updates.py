@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshield.functions.ciphers import AesEcb, MarkerCipher
+from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher
 from colshield.functions.columns import any_null
 from colshield.jobs import sql
 from colshield.jobs.shop import CUSTOMERS, ORDER_FEED, ORDER_ITEMS, ORDERS, PATCH_KEYS, PATCHES, SAMPLE_KEY, TABLES
@@ -12,9 +12,11 @@ from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
 
-def filter_changed_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def filter_changed_rows(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Build the patch that would migrate the orders: only rows with work to do, and only their new values."""
-    return protect.build_patch(Warehouse(spark, data_dir, work_dir).read(ORDERS.name), ORDERS, MarkerCipher())
+    return protect.build_patch(Warehouse(spark, data_dir, work_dir).read(ORDERS.name), ORDERS, cipher)
 
 
 FILTER_CHANGED_ROWS_SQL = f"""
@@ -97,7 +99,9 @@ LEFT JOIN tb_order_item i
        ON i.order_id = if(table_name = 'tb_order_item', p.order_id, NULL) AND i.product_id = p.product_id"""
 
 
-def merge_order_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def merge_order_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+) -> DataFrame:
     """Upsert the feed into the orders, protect the result and publish it. A late change never undoes a newer one."""
     warehouse = Warehouse(spark, data_dir, work_dir)
     table, feed = warehouse.table(ORDERS.name), warehouse.read(ORDER_FEED.name)
@@ -107,7 +111,7 @@ def merge_order_changes(spark: SparkSession, data_dir: str, work_dir: str | None
         "rows_updated": F.count_if(F.col("action") == "UPDATED"),
         "rows_keyless": F.lit(feed.where(any_null(ORDERS.keys)).count()),
     }
-    protected = protect.encrypt(merged, ORDERS.targets, MarkerCipher())
+    protected = protect.encrypt(merged, ORDERS.targets, cipher)
     return table.publish(protected, counts=counts, notes=["action"], omit=["cells_encrypted"], shuffled=True).rows
 
 
@@ -129,7 +133,7 @@ def reconcile_protected_copies(
     warehouse = Warehouse(spark, data_dir, work_dir)
     copies = changes.latest_per_key(warehouse.read(ORDER_FEED.name), ORDERS.keys, "change_id")
     compared = [*ORDERS.targets, "delivery_address", "total_amount", "status"]
-    return changes.reconcile(warehouse.read(ORDERS.name), copies, ORDERS, compared, MarkerCipher(), AesEcb(key))
+    return changes.reconcile(warehouse.read(ORDERS.name), copies, ORDERS, compared, PLACEHOLDER, AesEcb(key))
 
 
 def _publish_patched(warehouse: Warehouse, spec: TableSpec) -> DataFrame:

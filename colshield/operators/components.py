@@ -2,12 +2,13 @@
 
 In each pass every node merges into the neighbour, or itself, that has the lowest hash. The graph
 shrinks by a constant factor on average, so even a long chain takes a logarithmic number of passes.
+The first pass goes by the ids themselves, which at once collapses every star around its lowest member.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.operators.skew import lookup
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_O
     edges = materialize(_simplified(edges))
     passes: list[DataFrame] = []
     while edges.count() > edges_for_one_task:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = materialize(_leaders(edges, pass_no=len(passes)))
         edges = materialize(_contracted(edges, leaders))
         passes.append(leaders)
 
@@ -42,11 +43,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in edges.columns])
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours in this pass's order."""
+
+    def rank(end: str) -> Column:
+        return F.xxhash64(F.lit(pass_no), end) if pass_no else F.col(end)
+
+    first_end = F.when(rank("node") <= rank("other"), F.col("node")).otherwise(F.col("other"))
+    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), first_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

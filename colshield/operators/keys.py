@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.errors import BadKeyError
@@ -33,10 +33,24 @@ def require_sound_key(rows: DataFrame, spec: TableSpec) -> None:
         raise BadKeyError(f"{violations} key values of {spec.name} are null or repeated")
 
 
-def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The foreign key values that no parent has, with their rows. Counting comes first, so hot keys are harmless."""
-    counted = children.where(~any_null(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counted.join(parents, list(keys), "left_anti").select(row_key(keys).alias("row_key"), "row_count")
+def orphan_counts(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the rows whose foreign key has a null in it, and those for which it matches no parent.
+
+    Rows are counted per key before the join, so a parent with very many children is no hot spot.
+    """
+    counted = children.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    matched = counted.join(parents.select(*keys, F.lit(True).alias("_found")), list(keys), "left")
+    orphaned = F.col("_found").isNull() & ~any_null(keys)
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
+    return matched.agg(
+        rows_where(F.col("_found")).alias("matched_rows"),
+        rows_where(any_null(keys)).alias("null_key_rows"),
+        rows_where(orphaned).alias("orphaned_rows"),
+        F.count_if(orphaned).alias("missing_parents"),
+    )
 
 
 def keyed_scan(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,6 +1,6 @@
 """Migrating one stored table: check it, encrypt what is pending, publish, count."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -74,24 +74,12 @@ def publish_encrypted(
 ) -> Version:
     """Encrypt checked rows and publish them as the next version of ``table``."""
     cipher = protection.cipher
-
-    def original(cell: Column) -> Column:
-        return F.coalesce(cipher.open(F.when(~protection.is_pending(cell), cell)), cell)
-
-    def verify(written: Version) -> None:
-        expected, found = (
-            side.agg(F.count("*"), *[checksum(spec.keys, content(column(t))) for t in spec.targets]).first()
-            for side, content in ((rows, original), (written.rows, cipher.decrypt))
-        )
-        if tuple(found) != tuple(expected):
-            raise VerificationError(f"the encrypted {spec.name} does not decrypt to its input")
-
     return table.publish(
         protect.encrypt(_spread_for(cipher, rows), spec.targets, cipher, protection.protected, protection.backup),
         counts=protect.step_counts(),
         omit=["cells_encrypted"],
         partition_by=partition_by,
-        before_commit=verify if protection.verify else None,
+        before_commit=lambda written: _verify_if_asked(rows, written.rows, spec, protection),
     )
 
 
@@ -120,6 +108,7 @@ def migrate_what_fits(
         }
 
     def list_overflows(written: Version) -> None:
+        _verify_if_asked(rows, written.rows, spec, protection)
         cells = per_column(written.rows.where(F.col("outcome") == "QUARANTINED"), spec.targets, needs.get, spec.keys)
         warehouse.table(quarantine_name(spec.name)).publish(cells.where("needed_width > declared_width"))
 
@@ -144,5 +133,22 @@ def migrate_what_fits(
     )
 
 
+def _verify_if_asked(source: DataFrame, written: DataFrame, spec: TableSpec, protection: Protection) -> None:
+    """Fail unless the written targets decrypt to the source's. Comparing checksums needs no join."""
+    if not protection.verify:
+        return
+    cipher = protection.cipher
+
+    def original(cell: Column) -> Column:
+        return F.coalesce(cipher.open(F.when(~protection.is_pending(cell), cell)), cell)
+
+    def summary(rows: DataFrame, content: Callable[[Column], Column]) -> tuple[int, ...]:
+        checksums = [checksum(spec.keys, content(column(target))) for target in spec.targets]
+        return tuple(rows.agg(F.count("*"), *checksums).first())
+
+    if summary(source, original) != summary(written, cipher.decrypt):
+        raise VerificationError(f"the encrypted {spec.name} does not decrypt to its input")
+
+
 def _spread_for(cipher: Cipher, rows: DataFrame) -> DataFrame:
     return spread(rows) if cipher.is_costly else rows

@@ -121,6 +121,7 @@ class Ledger:
         """Publish the four tables without one job's history, or any job's, and count the ``rows_deleted``.
 
         Children go before their parents, so a purge that is interrupted orphans nothing and can be repeated.
+        No run should be under way meanwhile, or its entries may be lost.
         """
         rows = {name: self.read(name) for name in (INSTANCES, EXECUTIONS, STEPS, PARAMETERS)}
         if job_name is None:

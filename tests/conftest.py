@@ -7,9 +7,6 @@ from colshield.session import build_session
 from colshield.sources.warehouse import Warehouse
 from tests.support import odd_shop
 
-# The tests run many tiny jobs, which never repay the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # A zone with summer time shows any place where a zoneless timestamp is shifted.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}",
         },
     )
     session.sparkContext.setLogLevel("FATAL")

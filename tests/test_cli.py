@@ -89,7 +89,9 @@ def test_a_plug_in_is_named_by_its_factory(run, tmp_path, capsys):
     [
         "job encrypt_columns_aes",
         "job encrypt_through_service",
+        "job migrate_table",
         "job migrate_table --cipher aes-gcm",
+        "job recent_runs --cipher marker",
         "job recent_runs --option colour=red",
         "migrate",
         "migrate --cipher aes-ecb",

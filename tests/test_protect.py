@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from colshield.errors import BadKeyError, BadTargetsError, NoKeyError, UnknownColumnError
 from colshield.functions.ciphers import AesEcb, AesGcm, MarkerCipher
-from colshield.jobs import backups, control, encryption, migrations, profiles, updates
+from colshield.jobs import backups, control, encryption, migrations, profiles, streams, updates
 from colshield.jobs.shop import CUSTOMERS, ORDERS
 from colshield.operators import keys, protect, recipher
 from colshield.operators.backups import restore
@@ -43,6 +43,16 @@ def test_a_second_migration_writes_nothing(warehouse, aes):
     assert_rows(second.rows, records(first.rows))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(migrations.migrate_table, "tb_order"), (streams.migrate_incremental, "order_feed")]
+)
+def test_batch_and_streaming_jobs_take_a_real_cipher(spark, odd_dir, job, table):
+    cipher = AesGcm(KEY)
+    protected = job(spark, odd_dir, cipher=cipher)
+    assert all(model.blank(cell) or cell.startswith("enc:") for (cell,) in protected.select("recipient_name").collect())
+    assert_rows(protect.decrypt(protected, ORDERS.targets, cipher).drop("cells_decrypted"), stored(odd_dir, table))
+
+
 def test_restoring_undoes_a_migration_with_backups(warehouse, odd_dir, aes):
     migrated = migrate(warehouse, ORDERS, Protection(aes, backup=True)).rows
     original = stored(odd_dir, "tb_order")

@@ -82,6 +82,15 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     assert sizes == [10, 10, 10]
 
 
+def test_a_row_is_passed_on_only_in_the_batch_that_first_brings_it(spark, tmp_path):
+    source, batches = Location(spark, tmp_path / "arrivals"), []
+    for delivery in ([1, 2, 2], [2, 3, 3], [1, 2]):
+        spark.createDataFrame(delivery, "bigint").write.parquet(source.path, mode="append")
+        first = monitor.first_sightings(arrivals.read_arrivals(source, "value bigint"))
+        arrivals.run_batches(first, lambda batch, _: batches.append(sorted(batch.collect())), str(tmp_path / "state"))
+    assert batches == [[(1,), (2,)], [(3,)], []]
+
+
 def test_small_changes_are_visible_at_once_and_rewrite_the_table_only_when_they_add_up(spark, warehouse):
     def edition(number, rows):
         return spark.range(rows, numPartitions=1).withColumn("edition", F.lit(number))

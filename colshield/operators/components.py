@@ -5,32 +5,27 @@ shrinks by a constant factor on average, so even a long chain takes a logarithmi
 The first pass goes by the ids themselves, which at once collapses every star around its lowest member.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.operators.skew import lookup
 from colshield.sources.storage import materialize
 
-EDGES_FOR_ONE_TASK = 100_000
-
 
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of a two-column edge list as ``(node, component)``; the label is some member.
 
-    Nodes that are linked only to themselves are left out. Contraction goes on until the remaining
-    edges, counted, are at most ``edges_for_one_task``. Every pass is written to the shared folder.
+    Nodes that are linked only to themselves are left out. Contraction goes on until no edge remains,
+    and every pass is written to the shared folder.
     """
     edges = materialize(_simplified(edges))
     passes: list[DataFrame] = []
-    while edges.count() > edges_for_one_task:
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, pass_no=len(passes)))
         edges = materialize(_contracted(edges, leaders))
         passes.append(leaders)
 
-    labels = materialize(_label_remainder(edges))
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         found = lookup(leaders, labels.toDF("leader", "component"), ["leader"], spread_by=["node"])
         labels = materialize(found.select("node", F.coalesce("component", "leader").alias("component")))
@@ -61,28 +56,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         named = leaders.toDF(end, f"{end}_leader")
         led = lookup(led, named, [end], spread_by=edges.columns, how="inner", sample_of=edges)
     return _simplified(led.select("node_leader", "other_leader"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small, with union-find."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        node_type = None
-        for batch in batches:
-            node_type = batch["node"].type
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist(), strict=True):
-                low, high = sorted((root(node), root(other)))
-                parents[high] = low
-        if nodes := list(parents):
-            labels = {"node": nodes, "component": [root(node) for node in nodes]}
-            yield pa.record_batch({name: pa.array(values, node_type) for name, values in labels.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from colshield.session import default_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +31,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system that Spark would use."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -55,6 +63,10 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def claim(self) -> bool:
         """Create an empty file here. False if there is one already."""
         file_system, path = self._resolve()
@@ -86,24 +98,31 @@ class Location:
 def new_scratch(spark: SparkSession) -> Location:
     """Name an unused folder inside the shared one that ``spark.checkpoint.dir`` points to.
 
-    A local session that lacks the setting gets a temporary folder. A cluster must have it, because
-    a folder on one machine is neither visible to the others nor outlives a lost executor.
+    A cluster must have the setting, because a folder on one machine is neither visible to the others
+    nor outlives a lost executor. Only a single-process session may do without; it is not altered.
     """
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="colshield-"))
-        shared = context.getCheckpointDir()
-    return Location(spark, shared) / f"colshield-{uuid.uuid4().hex}"
+    if not shared and context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return Location(spark, shared or _private_folder()) / f"colshield-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back."""
-    path = new_scratch(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
+
+    The shuffle files that led to them are not needed again, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    path = new_scratch(spark).path
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _private_folder() -> str:
+    return tempfile.mkdtemp(prefix="colshield-")
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -73,8 +73,7 @@ def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark, size):
     assert hot_keys(rows, ["id"]) is None
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 150, 10_000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, edges_for_one_task):
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(1000, 9000), 200)
     parts = {
         frozenset(chain): list(pairwise(chain)),
@@ -84,7 +83,7 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, edges_for_one_task):
     edges = [edge for part in parts.values() for edge in part] + [(5, 5), (6, None)]
 
     found = {}
-    for node, label in connected_components(spark.createDataFrame(edges), edges_for_one_task).collect():
+    for node, label in connected_components(spark.createDataFrame(edges)).collect():
         found.setdefault(label, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
 

@@ -1,7 +1,8 @@
 """The nightly run over a change feed.
 
 A night's run covers the changes logged in the 24 hours before its start. Any number of missed nights
-is caught up in one pass, which gives what running them one by one would.
+is caught up in one pass, which gives what running them one by one would. Progress is kept by file, not
+by time, so a change that arrives late reopens its night and a wrongly dated one hides nothing.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from colshield.functions.ciphers import Cipher
 from colshield.operators.history import NIGHTLY_HOUR
+from colshield.operators.layout import union_all
 from colshield.operators.protect import encrypt, step_counts
+from colshield.sources.storage import materialize
 from colshield.sources.table import PartitionedTable, Table
 from colshield.sources.warehouse import Warehouse
 
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
 
 @dataclass(frozen=True)
 class NightlyRuns:
@@ -39,26 +44,60 @@ class NightlyRuns:
         """The counts of every night that had rows."""
         return self.warehouse.table(f"{self.feed}_nightly_counts")
 
+    @property
+    def arrivals(self) -> Table:
+        """The nights for which each file of the feed has rows, and whether those rows are ``done``."""
+        return self.warehouse.table(f"{self.feed}_nightly_files")
+
     def catch_up(self, last: date | None = None) -> DataFrame:
-        """Run all nights from the last one on record, which may have been cut short, up to ``last``."""
-        first = self.counts.read().agg(F.max("run_date")).first()[0] if self.counts.exists() else None
-        return self.run(first, last)
+        """Run every night up to ``last`` that has rows no run has seen, and return the counts of all nights so far.
 
-    def run(self, first: date | None, last: date | None) -> DataFrame:
+        Only new files, and those that share a night with one, are opened. Files count as done once the
+        output and the counts are published, so a run that is killed is simply repeated.
+        """
+        arrivals = materialize(self._with_new_arrivals())
+        due = F.col("run_date") <= last if last else F.lit(True)
+        nights = _distinct(arrivals.where(due & ~F.col("done")), "run_date")
+        if not nights and self.counts.exists():
+            return self.counts.read()
+
+        reopened = _distinct(arrivals.where(F.col("run_date").isin(nights)), "file_path")
+        changes = self._read_files(reopened).where(self._run_date().isin(nights))
+        counts = self._publish(changes)
+        self.arrivals.publish(arrivals.withColumn("done", F.col("done") | due))
+        return counts
+
+    def run(self, first: date, last: date) -> DataFrame:
         """Run or repeat the nights from ``first`` to ``last``, and return the counts of all nights so far.
 
         Other nights keep their output. The bounds reach the scan of the feed as plain filters.
         """
-        changes, logged_at = self.warehouse.read(self.feed), F.col(self.logged_at)
-        if first:
-            changes = changes.where(logged_at >= _start_of_run(first - timedelta(days=1)))
-        if last:
-            changes = changes.where(logged_at < _start_of_run(last))
-
-        run_date = (logged_at + timedelta(hours=24 - NIGHTLY_HOUR)).cast("date")
+        logged_at = F.col(self.logged_at)
+        within = (logged_at >= _start_of_run(first - timedelta(days=1))) & (logged_at < _start_of_run(last))
+        return self._publish(self.warehouse.read(self.feed).where(within))
+
+    def _run_date(self) -> Column:
+        return (F.col(self.logged_at) + timedelta(hours=24 - NIGHTLY_HOUR)).cast("date")
+
+    def _read_files(self, paths: Sequence[str]) -> DataFrame:
+        return self.warehouse.table(self.feed).read(files=F.col("_metadata.file_path").isin(paths))
+
+    def _with_new_arrivals(self) -> DataFrame:
+        """The recorded arrivals, and the nights of the files that are new or have changed since."""
+        reader, feed = self.warehouse.spark.read, self.warehouse.table(self.feed).location().path
+        known = [self.arrivals.read()] if self.arrivals.exists() else []
+        identity, changes = [f"_metadata.{name}" for name in _FILE], reader.parquet(feed)
+        if known:
+            listed = reader.load(feed, "binaryFile").select(*identity)
+            new = _distinct(listed.join(known[0], _FILE, "left_anti"), "file_path")
+            changes = changes.where(F.col("_metadata.file_path").isin(new))
+        found = changes.select(*identity, self._run_date().alias("run_date"), F.lit(False).alias("done"))
+        return union_all([found.distinct(), *known])
+
+    def _publish(self, changes: DataFrame) -> DataFrame:
         protected = encrypt(changes.dropDuplicates([self.change_id]), self.targets, self.cipher)
         written = self.output.publish(
-            protected.withColumn("run_date", run_date),
+            protected.withColumn("run_date", self._run_date()),
             notes=["cells_encrypted"],
             partition_by=["run_date"],
             shuffled=True,
@@ -70,5 +109,10 @@ class NightlyRuns:
         return self.counts.publish(counts).rows
 
 
+def _distinct(rows: DataFrame, name: str) -> list:
+    """Fetch the nights or file names of a bookkeeping table; Spark lists every file of a scan here anyway."""
+    return [value for (value,) in rows.select(name).distinct().collect()]
+
+
 def _start_of_run(night: date) -> Column:
     return F.lit(datetime.combine(night, time(NIGHTLY_HOUR)).isoformat()).cast("timestamp_ntz")

@@ -9,16 +9,20 @@ from colshield.sources.storage import Location
 
 BYTES_PER_BATCH = 256 * 2**30
 
+# By default Spark passes over a file that is a week older than the newest, such as a backfill moved in.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(source: Location, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files at ``source``, a folder or a single file, with a declared schema.
 
     A backlog is worked off in micro-batches of about ``bytes_per_batch``, each of which is saved
-    progress. A batch always takes at least one file.
+    progress. A batch always takes at least one file, and no file is too old to be taken.
     """
     # The file source insists that a plain path is a folder, but lets a pattern match a file.
     path = f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path
-    return source.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    reader = source.spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(path)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -8,7 +8,8 @@ from colshield.functions.ciphers import MarkerCipher
 from colshield.jobs.migrations import MIGRATE_NIGHTLY_SQL
 from colshield.jobs.shop import ORDER_FEED
 from colshield.plans.nightly import NightlyRuns
-from tests.support import model
+from colshield.sources.warehouse import Warehouse
+from tests.support import model, odd_shop
 from tests.support.compare import assert_matches_sql, assert_rows, records, stored
 
 
@@ -43,3 +44,25 @@ def test_repeating_a_night_replaces_only_its_output(runs):
     assert_rows(runs.run(night, night), counts)
     assert_rows(runs.output.read(), rows)
     assert files - set(runs.output.read().inputFiles()) == {path for path in files if f"={night}/" in path}
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_late_files_reopen_their_nights_and_no_others(spark, tmp_path, work_dir, newest_first):
+    feed = odd_shop.tables()["order_feed"]
+    feed.append((10**6, datetime(2099, 1, 1), *feed[0][2:]))
+    feed.sort(key=lambda change: change[1], reverse=newest_first)
+    runs = NightlyRuns(Warehouse(spark, tmp_path, work_dir), ORDER_FEED.name, ORDER_FEED.targets, MarkerCipher())
+
+    def deliver(name, changes):
+        odd_shop.write_file(tmp_path / "order_feed.parquet" / f"{name}.parquet", "order_feed", changes)
+        assert_matches_sql(runs.catch_up().drop("skip_count"), tmp_path, MIGRATE_NIGHTLY_SQL)
+        return set(runs.output.read().inputFiles())
+
+    deliver("first half", feed[:90])
+    before = deliver("second half", feed[90:])
+    after = deliver("straggler", [(10**6 + 1, datetime(2024, 3, 10, 12), *feed[0][2:])])
+    assert before - after == {path for path in before if "=2024-03-11/" in path}
+    assert runs.output.read().count() == len({change[0] for change in feed}) + 1
+
+    runs.catch_up()
+    assert set(runs.output.read().inputFiles()) == after

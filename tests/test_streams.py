@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is divided, ordered, stopped or replayed."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -24,12 +26,17 @@ STREAMS = {
 
 
 def deliveries(folder, source, parts):
-    """Store all tables but ``source``, then let its shuffled rows arrive in one more file per turn."""
+    """Store all tables but ``source``, then let its shuffled rows arrive in one more file per turn.
+
+    Each file was modified 30 days before the last, as in a backfill.
+    """
     tables = odd_shop.tables()
     rows = tables.pop(source)
     odd_shop.write(folder, tables)
     for part in range(parts):
-        odd_shop.write_file(folder / f"{source}.parquet" / f"{part}.parquet", source, rows[part::parts])
+        path, modified = folder / f"{source}.parquet" / f"{part}.parquet", time.time() - part * 30 * 86_400
+        odd_shop.write_file(path, source, rows[part::parts])
+        os.utime(path, (modified, modified))
         yield str(folder)
 
 

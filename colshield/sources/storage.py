@@ -1,5 +1,6 @@
 """Folders on any file system that the cluster knows, and the shared scratch space."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -18,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class Location:
-    """A file or folder reached through Hadoop's file system API. It can add, but never delete."""
+    """A file or folder reached through Hadoop's file system API. It deletes nothing but its own drafts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -78,13 +79,19 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
-        """Create a small file that appears with its whole content or not at all."""
+        """Create a small file that appears whole or not at all. Of two writers, one gets ``FileExistsError``."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}")
         with closing(file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        if not file_system.rename(draft, path):
-            raise OSError(f"could not create {self.path}")
+        try:
+            if file_system.getUri().getScheme() == "file":
+                # A POSIX rename would replace the other writer's file; a link refuses to.
+                os.link(*[file_system.makeQualified(name).toUri().getPath() for name in (draft, path)])
+            elif file_system.exists(path) or not file_system.rename(draft, path):
+                raise FileExistsError(self.path)
+        finally:
+            file_system.delete(draft, False)
 
     def _matches(self, pattern: str) -> Sequence[Any]:
         file_system, path = (self / pattern)._resolve()

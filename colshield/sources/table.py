@@ -3,12 +3,13 @@
 Parquet cannot be updated in place, and overwriting a folder that is being read destroys it. So a
 job writes a fresh folder, and then a small receipt that makes readers switch to it::
 
-    v000001/            a version's files
-    v000001.json        its receipt: where the files are, their schema, and counts taken during the write
-    v000001.appended/   rows added since
+    v000003/            a version's files
+    after000001.json    the receipt of the version that follows version 1: its number, files, schema and counts
+    v000003.appended/   rows added since
 
-A write that is interrupted leaves no receipt, and readers stay on the version before. Nothing is
-ever deleted here; ``Table.superseded`` lists what an operator may remove.
+A write that is interrupted leaves no receipt, and readers stay on the version before. Two writers that
+started from the same version compete for the same receipt, so exactly one succeeds. Nothing is ever
+deleted here; ``Table.superseded`` lists what an operator may remove.
 """
 
 import json
@@ -19,16 +20,18 @@ from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colshield.errors import ConcurrentWriteError, NoDataError
+from colshield.functions.columns import column
 from colshield.operators.layout import union_all
 from colshield.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 _NOTE_PREFIX = "_colshield_"
-_RECEIPTS = "v*.json"
+_RECEIPTS = "after*.json"
 _VERSION_FOLDERS = "v??????{,.appended}"
 _PARTITIONS = "*=*"
 
@@ -44,10 +47,17 @@ class Version:
 
 @dataclass(frozen=True)
 class _Receipt:
+    number: int
     folders: list[str]
     partition_by: list[str]
     counts: dict[str, int]
     schema: dict
+    snapshot: bool = False
+
+    @property
+    def home(self) -> str:
+        """The version folder that holds the files; after a restore, that of the snapshot."""
+        return self.folders[0].partition("/")[0]
 
 
 class Table:
@@ -61,11 +71,11 @@ class Table:
 
     def versions(self) -> list[int]:
         """The published version numbers, oldest first."""
-        return [_number_of(name) for name in self.folder.names(_RECEIPTS)]
+        return sorted(receipt.number for receipt in self._receipts())
 
     def version(self) -> int:
         """The current version number; 0 until something is published."""
-        return _number_of(self.folder.last_name(_RECEIPTS) or "v0")
+        return current.number if (current := self._current()) else 0
 
     def exists(self) -> bool:
         return self.version() > 0 or (self._origin is not None and self._origin.exists())
@@ -77,19 +87,19 @@ class Table:
         return self
 
     def location(self, number: int | None = None) -> Location:
-        """Where the files of a version are; by default those of the current one."""
-        number = number or self.require().version()
-        return self._entry(number) if number else self._origin
+        """Where the files of the current version are, or where those written under a number go."""
+        if number:
+            return self._entry(number)
+        return self.folder / current.home if (current := self._current()) else self.require()._origin
 
     def counts(self) -> dict[str, int]:
         """The counts recorded with the current version."""
-        number = self.version()
-        return self._receipt(number).counts if number else {}
+        return current.counts if (current := self._current()) else {}
 
     def partition_columns(self) -> list[str]:
         """The columns by which the current version is split into folders."""
-        if number := self.version():
-            return self._receipt(number).partition_by
+        if current := self._current():
+            return current.partition_by
         names, folder = [], self._origin
         while folder and (inner := folder.last_name(_PARTITIONS)):
             names.append(unquote(inner.partition("=")[0]))
@@ -101,11 +111,22 @@ class Table:
 
         ``files`` is a condition on Spark's ``_metadata`` column; only the files that meet it are opened.
         """
-        self._version_read = self.require().version()
-        scans = self._scans(self._version_read)
+        current = self._current()
+        self._version_read = current.number if current else 0
+        scans = self._scans(current) if current else [self.spark.read.parquet(self.require()._origin.path)]
         stored = union_all(scan if files is None else scan.where(files) for scan in scans)
         return _reveal_notes(stored) if notes else _hide_notes(stored)
 
+    def read_with_note(self, name: str, kind: str) -> DataFrame:
+        """The current version with one of its notes, which is null if its writer did not make it."""
+        columns, noted = self.read().columns, self.read(notes=True)
+        note = column(name) if name in noted.columns else F.lit(None)
+        return noted.select(*map(column, columns), note.cast(kind).alias(name))
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows that a published version wrote, without notes."""
+        return _hide_notes(union_all(self._scans_of(self._receipt(number))))
+
     def publish(
         self,
         rows: DataFrame,
@@ -115,6 +136,7 @@ class Table:
         omit: Sequence[str] = (),
         partition_by: Sequence[str] | None = None,
         shuffled: bool = False,
+        snapshot: bool = False,
         before_commit: Callable[[Version], None] | None = None,
     ) -> Version:
         """Make ``rows`` the next version, all or nothing. This fails if another writer got there first.
@@ -126,6 +148,7 @@ class Table:
         :param partition_by: the columns to split into folders by; by default those of the current version
         :param shuffled: the rows come from a shuffle, and must be regrouped before a partitioned write
             lest every task add a small file to every folder
+        :param snapshot: keep this version to go back to, whatever is published later
         :param before_commit: sees the version before anyone else does, and can add to its counts or refuse it
         """
         base = self.version() if self._version_read is None else self._version_read
@@ -140,8 +163,25 @@ class Table:
         number = self.reserve()
         files = self._entry(number)
         stored.write.parquet(files.path, partitionBy=partition_by or None)
-        receipt = _Receipt([files.name], partition_by, observation.get if counts else {}, stored.schema.jsonValue())
-        return self._commit(number, base, receipt, before_commit)
+        taken = observation.get if counts else {}
+        receipt = _Receipt(number, [files.name], partition_by, taken, stored.schema.jsonValue(), snapshot)
+        return self._commit(base, receipt, before_commit)
+
+    def snapshots(self) -> list[int]:
+        """The versions that are kept to go back to, oldest first."""
+        taken = sorted(receipt.number for receipt in self._receipts() if receipt.snapshot)
+        return [number for number in taken if not self._entry(number, ".released").exists()]
+
+    def restore(self, snapshot: int | None = None) -> Version:
+        """Make a snapshot, by default the latest, the current table again. No data is copied."""
+        kept, current = self._receipt(self._kept(snapshot)), self._current()
+        if current.folders == kept.folders and not self.has_appended():
+            return self._version(current)
+        return self._commit(current.number, replace(kept, number=self.reserve(), snapshot=False))
+
+    def release(self, snapshot: int | None = None) -> None:
+        """Stop keeping a snapshot, by default the latest, so that ``superseded`` may list its plain values."""
+        self._entry(self._kept(snapshot), ".released").claim()
 
     def reserve(self) -> int:
         """Take a version number that no other writer has."""
@@ -154,10 +194,10 @@ class Table:
 
     def publish_parts(self, number: int, parts: Sequence["Table"]) -> Version:
         """Publish the tables written inside a reserved version's folder as that version, summing their counts."""
-        receipts = [part._receipt(part.version()) for part in parts]
+        receipts = [part._current() for part in parts]
         folders = [part.location().path.removeprefix(f"{self.folder.path}/") for part in parts]
         counts = {name: sum(receipt.counts[name] for receipt in receipts) for name in receipts[0].counts}
-        return self._commit(number, self._version_read, replace(receipts[0], folders=folders, counts=counts))
+        return self._commit(self._version_read, replace(receipts[0], number=number, folders=folders, counts=counts))
 
     def append(self, rows: DataFrame) -> None:
         """Set rows beside the current version. Whoever publishes the next one must fold them in."""
@@ -175,40 +215,65 @@ class Table:
         return self.spark.read.load(self.appendix().path, "parquet", schema) if self.has_appended() else None
 
     def superseded(self) -> list[str]:
-        """The paths of older and abandoned versions. They may still hold plain values."""
-        current = self.version()
-        older = [folder for number, folder in self._folders() if number < current]
-        if current and self._origin is not None and self._origin.exists():
+        """The paths of older and abandoned versions, without kept snapshots. They may still hold plain values."""
+        current = self._current()
+        if not current:
+            return []
+        needed = {current.home, *[self._entry(number).name for number in self.snapshots()]}
+        older = [folder for number, folder in self._folders() if number < current.number and folder.name not in needed]
+        if self._origin is not None and self._origin.exists():
             older.insert(0, self._origin)
         return [location.path for location in older]
 
-    def _commit(
-        self, number: int, base: int, receipt: _Receipt, before_commit: Callable[[Version], None] | None = None
-    ) -> Version:
-        version = Version(number, _reveal_notes(union_all(self._scans_of(receipt))), receipt.counts)
+    def _commit(self, base: int, receipt: _Receipt, before_commit: Callable[[Version], None] | None = None) -> Version:
+        version = self._version(receipt)
         if before_commit:
             before_commit(version)
-        if self.version() != base:
-            raise ConcurrentWriteError(f"{self.folder.name} was published by another writer meanwhile")
-        self._entry(number, ".json").write_text(json.dumps(asdict(receipt)))
+        try:
+            (self.folder / f"after{base:06d}.json").write_text(json.dumps(asdict(receipt)))
+        except FileExistsError:
+            raise ConcurrentWriteError(f"{self.folder.name} was published by another writer meanwhile") from None
         self._version_read = None
-        log.info("published %s %s", self._entry(number).path, version.counts)
+        log.info("published %s %s", self._entry(receipt.number).path, version.counts)
         return version
 
+    def _version(self, receipt: _Receipt) -> Version:
+        return Version(receipt.number, _reveal_notes(union_all(self._scans_of(receipt))), receipt.counts)
+
+    def _kept(self, snapshot: int | None) -> int:
+        matching = [number for number in self.snapshots() if snapshot in (None, number)]
+        if not matching:
+            raise NoDataError(f"{self.folder.name} has no such snapshot")
+        return matching[-1]
+
     def _entry(self, number: int, suffix: str = "") -> Location:
         return self.folder / f"v{number:06d}{suffix}"
 
     def _folders(self) -> list[tuple[int, Location]]:
         return [(_number_of(name), self.folder / name) for name in self.folder.names(_VERSION_FOLDERS)]
 
+    def _current(self) -> _Receipt | None:
+        name = self.folder.last_name(_RECEIPTS)
+        return self._load(name) if name else None
+
+    def _receipts(self) -> Iterator[_Receipt]:
+        """The receipts of all published versions, newest first."""
+        return map(self._load, reversed(self.folder.names(_RECEIPTS)))
+
     def _receipt(self, number: int) -> _Receipt:
-        return _Receipt(**json.loads(self._entry(number, ".json").read_text()))
+        for receipt in self._receipts():
+            if receipt.number == number:
+                return receipt
+        raise NoDataError(f"{self.folder.name} has no version {number}")
+
+    def _load(self, name: str) -> _Receipt:
+        return _Receipt(**json.loads((self.folder / name).read_text()))
 
     def _reader(self, receipt: _Receipt) -> DataFrameReader:
         return self.spark.read.schema(StructType.fromJson(receipt.schema))
 
-    def _scans(self, number: int) -> list[DataFrame]:
-        return self._scans_of(self._receipt(number)) if number else [self.spark.read.parquet(self._origin.path)]
+    def _scans(self, current: _Receipt) -> list[DataFrame]:
+        return self._scans_of(current)
 
     def _scans_of(self, receipt: _Receipt) -> list[DataFrame]:
         return [self._reader(receipt).parquet((self.folder / name).path) for name in receipt.folders]
@@ -220,14 +285,13 @@ class PartitionedTable(Table):
     def superseded(self) -> list[str]:
         return sorted(path for _, _, replaced in self._partitions() for path in replaced)
 
-    def _scans(self, number: int) -> list[DataFrame]:
-        receipt = self._receipt(number)
+    def _scans(self, current: _Receipt) -> list[DataFrame]:
         scans = [
-            self._reader(receipt).option("basePath", files.path).parquet(*current)
-            for files, current, _ in self._partitions()
-            if current
+            self._reader(current).option("basePath", files.path).parquet(*in_force)
+            for files, in_force, _ in self._partitions()
+            if in_force
         ]
-        return scans or self._scans_of(receipt)
+        return scans or self._scans_of(current)
 
     def _partitions(self) -> Iterator[tuple[Location, list[str], list[str]]]:
         """Each version, newest first, with the paths of its current and of its replaced partitions."""

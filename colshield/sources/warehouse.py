@@ -34,6 +34,12 @@ class Warehouse:
             raise NoDataError(f"{name!r} cannot be the name of a stored table")
         return Table(self.work / name, self.origin(name))
 
+    def table_names(self) -> list[str]:
+        """The tables that have data, as an input or as a published version."""
+        inputs = [name.removesuffix(".parquet") for name in self._data.names("*.parquet")] if self._data else []
+        published = [name for name in self.work.names() if Table(self.work / name).exists()]
+        return sorted({*inputs, *published})
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colshield.errors import ConcurrentWriteError, NoDataError
-from colshield.sources.storage import materialize, new_scratch
+from colshield.sources.storage import Location, materialize, new_scratch
 from colshield.sources.table import PartitionedTable
 from colshield.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows
@@ -55,6 +55,37 @@ def test_a_writer_that_read_an_outdated_version_is_refused(warehouse):
     assert slow.read().count() == 1
 
 
+def test_of_two_writers_that_reach_their_receipts_together_one_fails(spark, warehouse, monkeypatch):
+    def overtaken_at_the_last_moment(receipt, text):
+        monkeypatch.undo()
+        warehouse.table("numbers").publish(spark.range(2))
+        receipt.write_text(text)
+
+    monkeypatch.setattr(Location, "write_text", overtaken_at_the_last_moment)
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.table("numbers").publish(spark.range(1))
+    assert warehouse.read("numbers").count() == 2
+
+
+def test_a_snapshot_is_kept_until_released_and_restored_without_a_copy(spark, warehouse):
+    table = warehouse.table("numbers")
+    snapshot = table.publish(spark.range(3), snapshot=True)
+    for size in (5, 7):
+        table.publish(spark.range(size))
+    assert table.superseded() == [table.location(2).path]
+
+    assert table.restore().number == table.restore(snapshot.number).number == 4
+    assert set(table.read().inputFiles()) == set(snapshot.rows.inputFiles())
+    assert table.read_version(3).count() == 7
+    table.release()
+    assert table.superseded() == [table.location(number).path for number in (2, 3)]
+
+    table.publish(table.read())
+    assert table.location(1).path in table.superseded()
+    with pytest.raises(NoDataError):
+        table.restore()
+
+
 def test_versions_keep_the_folders_of_a_partitioned_input(spark, tmp_path, work_dir):
     rows = spark.range(600).withColumns({"year": F.col("id") % 2, "shop": F.col("id") % 3})
     rows.write.parquet(str(tmp_path / "sales.parquet"), partitionBy=["year", "shop"])

@@ -18,6 +18,7 @@ from colshield.functions.plugin import PluginCipher
 from colshield.jobs.registry import all_jobs
 from colshield.operators.catalog import DEFAULT_SCHEMA
 from colshield.operators.control import ACTIVE, COMPLETE, INACTIVE, SetStatus
+from colshield.plans.database import StopRule
 from colshield.plans.run import preview_migration, rerun_tables, run_migration
 from colshield.plans.sites import DatabaseSite, FileSite, save_statuses, update_status
 from colshield.plans.table import Protection
@@ -58,14 +59,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.rerun and (args.dry_run or not args.table):
         raise UsageError("--rerun needs --table, and cannot be a --dry-run")
-    if args.live and not args.database:
-        raise UsageError("--live needs --database")
+    if (args.live or args.atomic) and not args.database:
+        raise UsageError("--live and --atomic need --database")
     warehouse = Warehouse(spark, args.data, args.work)
     cipher = _cipher(args)
     protected = (lambda cell: looks_protected(cell) | cipher.protects(cell)) if args.trust_shape else None
     protection = Protection(cipher, protected, args.backup, args.verify, guard=not args.any_key)
     if args.database:
-        site = DatabaseSite(_database(spark, args), protection, args.live)
+        stop = StopRule(args.tolerate, args.most_passes)
+        site = DatabaseSite(_database(spark, args), protection, args.live, stop, args.atomic)
     else:
         site = FileSite(warehouse, protection, args.schema, args.check_keys, args.bytes_per_part)
 
@@ -88,7 +90,12 @@ def _set_status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    for path in Warehouse(spark, args.data, args.work).table(args.table).superseded():
+    table = Warehouse(spark, args.data, args.work).table(args.table)
+    for snapshot in args.release:
+        table.release(snapshot)
+    if kept := table.snapshots():
+        log.warning("these versions are kept as snapshots and may hold plain values too: %s", kept)
+    for path in table.superseded():
         print(path)
 
 
@@ -100,6 +107,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         raise UsageError(f"{args.name} has no option {', '.join(unknown)}")
     for name in accepted & {"key", "new_key"}:
         options[name] = _key(args, name)
+    if "keys" in accepted:
+        options["keys"] = [_key(args, "key"), *([_key(args, "new_key")] if args.new_key_file else [])]
     if "cipher" in accepted:
         options["cipher"] = _cipher(args)
     elif args.cipher:
@@ -179,12 +188,16 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
     migrate.add_argument("--dry-run", action="store_true", help="only count what would be encrypted")
     migrate.add_argument("--trust-shape", action="store_true", help="also skip cells that merely look encrypted")
-    migrate.add_argument("--any-key", action="store_true", help="go on even if the key opens no existing ciphertext")
+    migrate.add_argument("--any-key", action="store_true", help="go on even if there is ciphertext of another key")
     migrate.add_argument("--bytes-per-part", type=int, help="write files in parts that a restart need not repeat")
     migrate.add_argument("--backup", action="store_true", help="keep each original in a backup column")
     migrate.add_argument("--verify", action="store_true", help="prove that the ciphertext decrypts before it counts")
     migrate.add_argument("--check-keys", action="store_true", help="prove that the keys of files are unique")
-    migrate.add_argument("--live", action="store_true", help="commit range by range while applications write")
+    commits = migrate.add_mutually_exclusive_group()
+    commits.add_argument("--live", action="store_true", help="commit in small ranges while applications write")
+    commits.add_argument("--atomic", action="store_true", help="commit each database table as one transaction")
+    migrate.add_argument("--most-passes", type=int, default=StopRule.most_passes, help="when to give a live table up")
+    migrate.add_argument("--tolerate", type=int, default=0, help="plain cells that a live table's last scan may find")
     migrate.set_defaults(handle=_migrate)
 
     statuses = (ACTIVE, INACTIVE, COMPLETE)
@@ -200,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     superseded.add_argument("table")
     superseded.add_argument("--data")
     superseded.add_argument("--work", required=True)
+    superseded.add_argument("--release", type=int, action="append", default=[], help="first give up this snapshot")
     superseded.set_defaults(handle=_superseded)
 
     commands.add_parser("jobs", help="list the ready-made jobs")
@@ -207,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=sorted(all_jobs()), metavar="NAME")
     job.add_argument("--data", required=True, help="the folder of the input tables")
     job.add_argument("--work", help="the folder for what the job stores; by default a fresh one")
-    job.add_argument("--new-key-file", type=Path, help="the key to rotate to")
+    job.add_argument("--new-key-file", type=Path, help="the key to rotate to, or a second key to try")
     job.add_argument("--option", help="a keyword argument of the job", **pairs)
     job.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     job.add_argument("--show", type=int, default=20, help="the number of rows to show")

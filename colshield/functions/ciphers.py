@@ -1,6 +1,7 @@
 """Ciphers as column expressions. All of these run inside Spark's generated code."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -20,14 +21,19 @@ _WHOLE_BLOCKS = (
     rf"(?:[{BASE64_ALPHABET}]{{21}}(?:[AQgw]==|[{BASE64_ALPHABET}]{{21}}[AEIMQUYcgkosw048]=))?\z"
 )
 
+# The end of unbroken Base64 whose last character has no stray bits before its padding.
+_CANONICAL_BASE64 = rf"[{BASE64_ALPHABET}]++(?:(?<=[AQgw])==|(?<=[AEIMQUYcgkosw048])=)?\z"
+
 
 class Cipher(ABC):
     """A way to protect text cells and to recognise its own output."""
 
+    # What reports call the cipher.
+    name = "CUSTOM"
     # Whether a cell costs more to encrypt than to shuffle.
     is_costly = True
-    # The text that every ciphertext starts with, if that tells it from plain text whatever the key.
-    prefix: str | None = None
+    # The share of the cells that resemble ciphertext which may fail to open under the right key.
+    lookalike_share = 0.0
 
     @abstractmethod
     def encrypt(self, cell: Column) -> Column:
@@ -41,6 +47,10 @@ class Cipher(ABC):
         """Whether a migration should leave the cell alone as already encrypted. Never null."""
         return self.open(cell).isNotNull()
 
+    def resembles(self, cell: Column) -> Column:
+        """Whether the cell has the form of this cipher's output under some key; false where keys do not apply."""
+        return F.lit(False)
+
     def decrypt(self, cell: Column) -> Column:
         """Take off one layer if there is one; any other cell passes through."""
         return F.coalesce(self.open(cell), cell)
@@ -53,6 +63,7 @@ class Cipher(ABC):
 class MarkerCipher(Cipher):
     """The placeholder for rehearsals: it puts a prefix before the value and hides nothing."""
 
+    name = "MARKER"
     is_costly = False
 
     def encrypt(self, cell: Column) -> Column:
@@ -72,7 +83,7 @@ class MarkerCipher(Cipher):
 PLACEHOLDER = MarkerCipher()
 
 
-class _Aes(Cipher):
+class Aes(Cipher):
     """AES under a key given as 16, 24 or 32 bytes, or as a binary column."""
 
     def __init__(self, key: bytes | Column):
@@ -91,21 +102,24 @@ class _Aes(Cipher):
         return F.try_validate_utf8(F.try_aes_decrypt(ciphertext, self.key, F.lit(mode)).cast("string"))
 
 
-class AesEcb(_Aes):
+class AesEcb(Aes):
     """Deterministic AES as bare Base64. Equal values stay equal: joins keep working, and repeats show.
 
     A cell is *sealed* if it is exactly this cipher's output for some text under this key.
     """
 
+    name = "ECB"
+    # Without a prefix, plain codes and damaged cells can have the form too.
+    lookalike_share = 0.5
+
     def encrypt(self, cell: Column) -> Column:
         return self._seal(cell, "ECB")
 
     def open(self, cell: Column) -> Column:
-        return F.when(self.could_be_sealed(cell), self._unseal(F.unbase64(cell), "ECB"))
+        return F.when(self.resembles(cell), self._unseal(F.unbase64(cell), "ECB"))
 
     @staticmethod
-    def could_be_sealed(cell: Column) -> Column:
-        """The cheap test, without the key, that every sealed cell passes."""
+    def resembles(cell: Column) -> Column:
         return (F.octet_length(cell) >= SHORTEST_CIPHERTEXT) & cell.rlike(_WHOLE_BLOCKS)
 
     @staticmethod
@@ -122,26 +136,36 @@ class AesEcb(_Aes):
         return F.when(~is_blank(cell), F.unhex(digest))
 
 
-class AesGcm(_Aes):
+class AesGcm(Aes):
     """Randomised, authenticated AES: a version prefix, then Base64 of nonce, ciphertext and tag.
 
     Each evaluation draws a new nonce, so write the result once and work from what was written.
     """
 
+    name = "GCM"
     prefix = "enc:v1:"
 
     def encrypt(self, cell: Column) -> Column:
         return F.concat(F.lit(self.prefix), self._seal(cell, "GCM"))
 
     def open(self, cell: Column) -> Column:
-        ciphertext = F.try_to_binary(_after(self.prefix, cell), F.lit("base64"))
-        return F.when(cell.startswith(self.prefix), self._unseal(ciphertext, "GCM"))
+        quartets = (F.octet_length(cell) - len(self.prefix)) % 4 == 0
+        well_formed = self.resembles(cell) & quartets & cell.rlike(rf"\A{self.prefix}{_CANONICAL_BASE64}")
+        return F.when(well_formed, self._unseal(F.unbase64(_after(self.prefix, cell)), "GCM"))
+
+    def resembles(self, cell: Column) -> Column:
+        return cell.startswith(self.prefix)
 
     @staticmethod
     def encrypted_length(cell: Column) -> Column:
         return _base64_length(F.octet_length(cell) + _NONCE_AND_TAG_BYTES) + len(AesGcm.prefix)
 
 
+def aes_ciphers(keys: Sequence[bytes]) -> list[Aes]:
+    """Both AES modes under each key, in the order of the keys."""
+    return [mode(key) for key in keys for mode in (AesEcb, AesGcm)]
+
+
 def open_any(cell: Column, *ciphers: Cipher) -> Column:
     """Take off one layer with the first cipher that can. Null if none can."""
     return F.coalesce(*[cipher.open(cell) for cipher in ciphers])

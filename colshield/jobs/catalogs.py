@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colshield.jobs import profiles, sql
+from colshield.functions.ciphers import AesEcb, Cipher
+from colshield.jobs import sql
+from colshield.jobs.shop import SAMPLE_KEY
 from colshield.operators import catalog
 from colshield.operators.catalog import COLUMN_CATALOG, KEY_CATALOG, in_schema
 from colshield.operators.control import CONTROL_TABLE
+from colshield.plans.table import Protection
+from colshield.plans.widths import needed_widths
 from colshield.sources.warehouse import Warehouse
 
 
@@ -67,21 +71,23 @@ WHERE table_name IN (SELECT target_table_name FROM migration_config WHERE {sql.I
                   WHERE b.table_name = t.table_name AND b.column_name = t.column_name || '_bak')"""
 
 
-def plan_schema_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the statements that prepare the database for a run: new backup columns, and room for AES ciphertext."""
-    needs = profiles.check_column_width(spark, data_dir, work_dir).where("cipher = 'aes'")
-    return catalog.schema_changes(missing_backup_columns(spark, data_dir, work_dir), needs)
-
+def plan_schema_changes(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cipher: Cipher | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Write the statements that prepare the database for a run: new backup columns, and room for the ciphertext.
 
-PLAN_SCHEMA_CHANGES_SQL = f"""
-SELECT table_name, column_name, 'ADD_BACKUP' AS change,
-       printf('ALTER TABLE "%s" ADD COLUMN IF NOT EXISTS "%s" %s', table_name, backup_column,
-              concat(data_type, '(' || character_maximum_length || ')')) AS statement
-FROM ({MISSING_BACKUP_COLUMNS_SQL})
-UNION ALL
-SELECT table_name, column_name, 'WIDEN',
-       printf('ALTER TABLE "%s" ALTER COLUMN "%s" TYPE varchar(%d)', table_name, column_name, max_new_length)
-FROM ({profiles.CHECK_COLUMN_WIDTH_SQL}) WHERE cipher = 'aes' AND too_long > 0"""
+    Every active target is sized for ``cipher``, by default deterministic AES under the sample key.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    control, columns = warehouse.read(CONTROL_TABLE), in_schema(warehouse.read(COLUMN_CATALOG), schema)
+    protection = Protection(cipher or AesEcb(SAMPLE_KEY))
+    needs = needed_widths(warehouse, catalog.limited_targets(control, columns), protection)
+    return catalog.schema_changes(catalog.missing_backups(control, columns), needs, schema)
 
 
 def foreign_key_closure(

@@ -27,8 +27,6 @@ EXAMPLE_COMMANDS = (
     SetStatus(COMPLETE, "no_such_table"),
 )
 
-_NAMES_IN_A_WARNING = 20
-
 
 def config_active(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the control rows that the next run will take, in the order it will take them."""
@@ -126,9 +124,8 @@ def mark_completed(spark: SparkSession, data_dir: str, work_dir: str | None = No
     table = warehouse.table(CONTROL_TABLE)
     listed, latest = table.read(), materialize(latest_step_per_table(Ledger(warehouse).read(STEPS)))
 
-    unlisted = control.unlisted_successes(listed, latest).take(_NAMES_IN_A_WARNING)
-    if unlisted:
-        log.warning("tables succeeded that have no control row, among them %s", [row.table_name for row in unlisted])
+    if unlisted := sorted(row.table_name for row in control.unlisted_successes(listed, latest).collect()):
+        log.warning("%d tables succeeded that have no control row: %s", len(unlisted), ", ".join(unlisted))
 
     notes = ["step_execution_id", "exit_code", "status_before"]
     saved = table.publish(control.complete_succeeded(listed, latest), notes=notes).rows

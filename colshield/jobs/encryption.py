@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import is_shaped, never
 from colshield.functions.ciphers import PLACEHOLDER, AesEcb, AesGcm, Cipher
-from colshield.functions.columns import count_true
+from colshield.functions.columns import column, count_true
 from colshield.functions.plugin import CallPolicy, PluginCipher, XorClient
 from colshield.jobs import sql
-from colshield.jobs.shop import CUSTOMERS, NEXT_SAMPLE_KEY, ORDER_ITEMS, ORDERS, SAMPLE_KEY
+from colshield.jobs.shop import CONTACTS, CUSTOMERS, NEXT_SAMPLE_KEY, ORDER_ITEMS, ORDERS, SAMPLE_KEY
 from colshield.operators import protect, recipher
-from colshield.operators.layout import spread
+from colshield.operators.layout import per_column, spread
 from colshield.plans.table import Protection, migrate
 from colshield.sources.storage import small_table
 from colshield.sources.table import Table
@@ -129,6 +129,38 @@ def rotate_encryption_key(
     return _publish_rotated(table, CUSTOMERS.targets, AesEcb(key), AesEcb(new_key))
 
 
+def rotate_gcm_key(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    key: bytes = SAMPLE_KEY,
+    new_key: bytes = NEXT_SAMPLE_KEY,
+    table: str = CONTACTS.name,
+    key_columns: Sequence[str] = CONTACTS.keys,
+    targets: Sequence[str] = CONTACTS.targets,
+) -> DataFrame:
+    """Publish a table with its AES-GCM cells moved to ``new_key``, which also finishes a rotation that stopped.
+
+    Lists every target cell with its ``outcome``, as it was stored, and as the new key opens it.
+    """
+    stored, new = Warehouse(spark, data_dir, work_dir).table(table), AesGcm(new_key)
+    rows = stored.read()
+    notes = {target: recipher.rotation_name(target) for target in protect.resolve_targets(rows, targets)}
+    counts = {
+        f"cells_{outcome.lower()}": sum(F.count_if(column(note) == outcome) for note in notes.values())
+        for outcome in ("ROTATED", "CURRENT", "UNREADABLE")
+    }
+    rotated = recipher.rotate_and_audit(spread(rows), targets, AesGcm(key), new)
+    version = stored.publish(rotated, counts=counts, notes=list(notes.values()))
+
+    def describe(target: str) -> dict[str, Column]:
+        cell = column(target)
+        return {"outcome": column(notes[target]), "stored_value": cell, "round_trip": new.open(cell)}
+
+    return per_column(version.rows, list(notes), describe, key_columns)
+
+
 def upgrade_aes_to_gcm(
     spark: SparkSession,
     data_dir: str,

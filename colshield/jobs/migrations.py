@@ -1,11 +1,14 @@
 """Whole migrations of stored tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import looks_protected
 from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher
 from colshield.jobs import sql
+from colshield.jobs.keys import PENDING_KEY_RANGES_SQL
 from colshield.jobs.shop import (
     CUSTOMERS,
     ORDER_FEED,
@@ -17,14 +20,18 @@ from colshield.jobs.shop import (
     TABLES,
 )
 from colshield.operators import catalog, profiling, protect
+from colshield.operators.keys import pending_ranges
 from colshield.operators.layout import per_table
+from colshield.operators.ordering import with_position
 from colshield.plans.csv_import import import_dump
 from colshield.plans.nightly import NightlyRuns
 from colshield.plans.parts import BYTES_PER_PART, migrate_in_parts
+from colshield.plans.quarantine import migrate_what_fits, quarantine_name, reprocess
 from colshield.plans.run import run_migration
 from colshield.plans.sites import FileSite
-from colshield.plans.table import Protection, migrate, migrate_what_fits
+from colshield.plans.table import Protection, migrate, migrate_ranges
 from colshield.sources.ledger import Ledger
+from colshield.sources.storage import materialize, small_table
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
@@ -151,15 +158,81 @@ def migrate_with_quarantine(
     return migrated.select(*CUSTOMERS.keys, *CUSTOMERS.targets, "outcome", "overflow_columns")
 
 
+def reprocess_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    key: bytes = SAMPLE_KEY,
+    widths: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Migrate the quarantined customers once their columns have the new ``widths``, by default those they asked for.
+
+    Without a quarantine, ``migrate_with_quarantine`` runs first. Returns the table, and for each row
+    whether it was ``written_in_run`` 1 or on coming back, in run 2.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    quarantine = warehouse.table(quarantine_name(CUSTOMERS.name))
+    if not quarantine.exists():
+        migrate_with_quarantine(spark, data_dir, warehouse.work.path, key=key)
+    if widths is None:
+        widths = dict(quarantine.read().groupBy("column_name").max("needed_width").collect())
+    declared = catalog.target_widths(catalog.in_schema(warehouse.read(catalog.COLUMN_CATALOG)), CUSTOMERS)
+
+    rows = reprocess(warehouse, CUSTOMERS, Protection(AesEcb(key), looks_protected), {**declared, **widths}).rows
+    run = F.when(F.col("outcome") == "WRITTEN", 1).when(F.col("outcome") == "REPROCESSED", 2)
+    return rows.withColumn("written_in_run", run).drop("outcome", "overflow_columns")
+
+
+def migrate_key_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cipher: Cipher = PLACEHOLDER,
+    ranges: Sequence[tuple[int, int]] | None = None,
+    trial_condition: str = "status = 'DELIVERED'",
+) -> DataFrame:
+    """Migrate the orders inside ``ranges`` of ids, by default the pending ones, in a trial run and a full one.
+
+    The trial takes every other range, and of those only the orders that meet ``trial_condition``. Returns each
+    order's recipients and the run in which it was written.
+    """
+    warehouse, protection = Warehouse(spark, data_dir, work_dir), Protection(cipher)
+    if ranges is None:
+        given = materialize(pending_ranges(warehouse.read(ORDERS.name), ORDERS))
+    else:
+        listed = [{"first_order_id": first, "last_order_id": last} for first, last in ranges]
+        given = small_table(spark, listed, "first_order_id bigint, last_order_id bigint")
+    every_other = materialize(with_position(given, "range_no", ["first_order_id"]).where(F.col("range_no") % 2 == 1))
+
+    migrate_ranges(warehouse, ORDERS, protection, every_other, F.expr(trial_condition))
+    final = migrate_ranges(warehouse, ORDERS, protection, given)
+    return final.rows.select(*ORDERS.keys, *ORDERS.targets, "written_in_run")
+
+
+MIGRATE_KEY_RANGES_SQL = f"""
+SELECT order_id, {sql.with_markers(ORDERS.targets)},
+       CASE WHEN {sql.number_of(sql.pending, ORDERS.targets)} = 0 THEN NULL
+            WHEN range_no % 2 = 1 AND status = 'DELIVERED' THEN 1 ELSE 2 END AS written_in_run
+FROM tb_order LEFT JOIN (SELECT *, row_number() OVER (ORDER BY first_order_id) AS range_no
+                         FROM ({PENDING_KEY_RANGES_SQL})) ON order_id BETWEEN first_order_id AND last_order_id"""
+
+
 def import_order_dump(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, cipher: Cipher = PLACEHOLDER
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cipher: Cipher = PLACEHOLDER,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Publish the CSV files of order changes in ``data_dir`` as a protected, typed table.
 
     Rows without an order id, and records that do not parse, go to a quarantine.
     """
     warehouse = Warehouse(spark, None, work_dir)
-    return import_dump(warehouse, data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, cipher).rows
+    return import_dump(warehouse, data_dir, ORDER_FEED_SCHEMA, DUMPED_ORDERS, cipher, line_end).rows
 
 
 def migrate_nightly(
@@ -205,10 +278,12 @@ MIGRATION_METRICS_SQL = f"""
 SELECT * EXCLUDE (cells_encrypted), CAST(0 AS BIGINT) AS skip_count, cells_encrypted FROM ({sql.TABLE_COUNTS})"""
 
 
-def sink_table_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the customers unchanged, all or nothing, as a version to go back to after a migration."""
-    customers = Warehouse(spark, data_dir, work_dir).table(CUSTOMERS.name)
-    return customers.publish(customers.read(), counts={"row_count": F.count("*")}).rows
+def sink_table_snapshot(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, table: str = CUSTOMERS.name
+) -> DataFrame:
+    """Publish a table unchanged, all or nothing, as a snapshot that ``restore_snapshot`` can go back to."""
+    stored = Warehouse(spark, data_dir, work_dir).table(table)
+    return stored.publish(stored.read(), counts={"row_count": F.count("*")}, snapshot=True).rows
 
 
 SINK_TABLE_SNAPSHOT_SQL = "SELECT * FROM tb_customer"

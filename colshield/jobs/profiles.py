@@ -1,12 +1,14 @@
 """Measuring the sensitive columns: their states, sizes and the room they need."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import is_blank, is_shaped
-from colshield.functions.ciphers import AesEcb, MarkerCipher
+from colshield.functions.ciphers import AesEcb, MarkerCipher, aes_ciphers
 from colshield.jobs import sql
-from colshield.jobs.shop import CUSTOMERS, ORDER_FEED, ORDERS, SAMPLE_KEY, TABLE_NAMES, TABLES
+from colshield.jobs.shop import CUSTOMERS, ORDER_FEED, ORDERS, SAMPLE_KEY, SAMPLE_KEYS, TABLE_NAMES, TABLES
 from colshield.operators import catalog, profiling
 from colshield.operators.control import CONTROL_TABLE
 from colshield.operators.layout import per_table, union_all
@@ -30,16 +32,16 @@ TABLE_ROW_COUNTS_SQL = sql.union_all(
 
 
 def content_checksums(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, key: bytes = SAMPLE_KEY
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, keys: Sequence[bytes] = SAMPLE_KEYS
 ) -> DataFrame:
-    """Checksum the real content of every column, looking through all layers of encryption.
+    """Checksum the real content of every column, looking through all layers of encryption under any of ``keys``.
 
-    Equal results before and after a migration, repair or upgrade show that it lost and changed nothing,
+    Equal results before and after a migration, repair or rotation show that it lost and changed nothing,
     without joining the two copies or even keeping the old one.
     """
-    cipher = AesEcb(key)
+    ciphers = aes_ciphers(keys)
     tables = Warehouse(spark, data_dir, work_dir).read_each(TABLES)
-    return per_table(tables, lambda rows, spec: profiling.content_checksums(rows, spec, cipher))
+    return per_table(tables, lambda rows, spec: profiling.content_checksums(rows, spec, ciphers))
 
 
 def flag_blank_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

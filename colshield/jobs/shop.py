@@ -8,6 +8,9 @@ ORDER_ITEMS = TableSpec("tb_order_item", ("order_id", "product_id"), ("price",))
 TABLES = (CUSTOMERS, ORDERS, ORDER_ITEMS)
 TABLE_NAMES = tuple(spec.name for spec in TABLES)
 
+# The address book, which a newer job encrypts and the control table does not list.
+CONTACTS = TableSpec("tb_contact", ("contact_id",), ("phone", "email", "address"))
+
 # Whole rows of orders that were added or edited after the export.
 ORDER_FEED = TableSpec("order_feed", ORDERS.keys, ORDERS.targets)
 ORDER_FEED_SCHEMA = (
@@ -30,3 +33,4 @@ PATCH_SCHEMA = (
 # The public keys of the sample data, for trying the jobs out. The command line never falls back to them.
 SAMPLE_KEY = b"0123456789abcdef"
 NEXT_SAMPLE_KEY = b"fedcba9876543210"
+SAMPLE_KEYS = (SAMPLE_KEY, NEXT_SAMPLE_KEY)

@@ -99,21 +99,29 @@ def missing_backups(control: DataFrame, columns: DataFrame) -> DataFrame:
     return missing.select(*_COLUMN, "backup_column", "data_type", "character_maximum_length")
 
 
-def schema_changes(backups: DataFrame, needs: DataFrame) -> DataFrame:
-    """PostgreSQL statements that add the ``missing_backups`` and widen the columns that ``needs`` finds too narrow."""
+def limited_targets(control: DataFrame, columns: DataFrame) -> DataFrame:
+    """The active text targets whose column has a ``declared_width``."""
+    limited = columns.where(is_text() & F.col("character_maximum_length").isNotNull())
+    widths = limited.select(*_COLUMN, F.col("character_maximum_length").alias("declared_width"))
+    return _targets(control.where(is_active())).join(widths, _COLUMN)
 
-    def quoted(name: str) -> Column:
+
+def schema_changes(backups: DataFrame, needs: DataFrame, schema: str | None = None) -> DataFrame:
+    """PostgreSQL statements that add the ``missing_backups`` and give each of ``needs`` its ``needed_width``."""
+
+    def quoted(name: Column | str) -> Column:
         return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
 
     def statements(rows: DataFrame, change: str, template: str, *values: Column | str) -> DataFrame:
-        statement = F.format_string(f"ALTER TABLE %s {template}", quoted("table_name"), *values)
-        return rows.select(*_COLUMN, F.lit(change).alias("change"), statement.alias("statement"))
+        table = quoted(F.lit(schema or DEFAULT_SCHEMA)), quoted("table_name")
+        statement = F.format_string(f"ALTER TABLE %s.%s {template}", *table, *values)
+        return rows.select(*_COLUMN, F.lit(change).alias("change"), "width", "basis", statement.alias("statement"))
 
-    width = F.concat(F.lit("("), F.col("character_maximum_length").cast("string"), F.lit(")"))
-    kind = F.concat_ws("", "data_type", width)
-    narrow = needs.where(F.col("too_long") > 0)
+    backups = backups.withColumns({"width": F.col("character_maximum_length"), "basis": F.lit("CATALOG")})
+    kind = F.concat_ws("", "data_type", F.concat(F.lit("("), F.col("width").cast("string"), F.lit(")")))
+    narrow = needs.where("needed_width > declared_width").withColumnRenamed("needed_width", "width")
     added = statements(backups, "ADD_BACKUP", "ADD COLUMN IF NOT EXISTS %s %s", quoted("backup_column"), kind)
-    widened = statements(narrow, "WIDEN", "ALTER COLUMN %s TYPE varchar(%d)", quoted("column_name"), "max_new_length")
+    widened = statements(narrow, "WIDEN", "ALTER COLUMN %s TYPE varchar(%d)", quoted("column_name"), "width")
     return added.unionByName(widened)
 
 

@@ -25,11 +25,14 @@ def merge(table: DataFrame, feed: DataFrame, keys: Sequence[str], edited_at: str
 
     The row with the latest ``edited_at`` wins whole, null being oldest. On a tie the feed beats the
     table, and within the feed the highest ``sequence`` wins.
+
+    Unlike a full join, the left join lets Spark broadcast a small feed; inserts are found by keys alone.
     """
     require_free(table, "action")
     others = [name for name in table.columns if name not in keys]
-    changes = latest_per_key(feed, keys, edited_at, sequence)
-    pairs = _packed(table, keys, others, "_stored").join(_packed(changes, keys, others, "_fed"), list(keys), "full")
+    changes = _packed(latest_per_key(feed, keys, edited_at, sequence), keys, others, "_fed")
+    present = _packed(table, keys, others, "_stored").join(changes, list(keys), "left")
+    pairs = present.unionByName(changes.join(table.select(*keys), list(keys), "left_anti"), allowMissingColumns=True)
 
     stored, fed = F.col("_stored"), F.col("_fed")
     feed_wins = fed.isNotNull() & (stored[edited_at].isNull() | (fed[edited_at] >= stored[edited_at]))

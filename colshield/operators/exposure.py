@@ -90,7 +90,7 @@ def plaintext_copies(
     join carries ciphertext and the cell is opened after it, so no decrypted value reaches a shuffle file.
     """
     (key,) = (name for name in owners.columns if name != "cell")
-    sealed = owners.where(cipher.could_be_sealed(F.col("cell")))
+    sealed = owners.where(cipher.resembles(F.col("cell")))
     paired = lookup(rows, sealed, [key], spread_by=[row_id], how="inner")
 
     secret = F.col("_secret")

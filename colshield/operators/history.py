@@ -15,9 +15,17 @@ def recent_executions(executions: DataFrame, limit: int) -> DataFrame:
 
 
 def job_history(instances: DataFrame, executions: DataFrame, job_name: str, limit: int) -> DataFrame:
-    """A job's newest executions, preceded by its instances that never ran."""
-    newest = _first_per(executions, "job_instance_id", limit, F.desc("job_execution_id"))
-    return top(_instances_of(instances, job_name).join(newest, "job_instance_id", "left"), limit, *_newest_first())
+    """A job's newest executions, preceded by its instances that never ran.
+
+    Only ids are ranked. The winners are fetched, so that they reach the scan of the wide columns as a filter.
+    """
+    ids = ["job_instance_id", "job_execution_id"]
+    newest = _first_per(executions.select(*ids), "job_instance_id", limit, F.desc("job_execution_id"))
+    ranked = top(_instances_of(instances, job_name).join(newest, "job_instance_id", "left"), limit, *_newest_first())
+    winners = ranked.toArrow()
+    details = executions.where(F.col("job_execution_id").isin(winners["job_execution_id"].drop_null().to_pylist()))
+    listed = executions.sparkSession.createDataFrame(winners, ranked.schema)
+    return listed.join(details, ids, "left")
 
 
 def with_parameters(history: DataFrame, parameters: DataFrame, limit: int) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from colshield.errors import BadKeyError
 from colshield.functions.cells import is_blank, is_pending
 from colshield.functions.columns import any_null, any_of, column, resolve, row_key
-from colshield.operators.ordering import with_position, with_running_total
+from colshield.operators.ordering import with_position, with_rank, with_running_total
 from colshield.sources.storage import small_table
 from colshield.spec import TableSpec
 
 SKETCH_ACCURACY = 10_000
+SEARCHED_RANGES = 2**16
 _LARGEST_EXACT_DOUBLE = 2**53
 
 
@@ -96,6 +97,33 @@ def pending_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
     ).drop("_stretch")
 
 
+def with_range_flag(
+    rows: DataFrame, name: str, keys: Sequence[str], ranges: DataFrame, searched_ranges: int = SEARCHED_RANGES
+) -> DataFrame:
+    """Add whether a row's key lies in any of ``ranges``, from ``first_<key>`` to ``last_<key>`` with both included.
+
+    Ranges may overlap or repeat; one that is reversed or has a null end is empty. A row is inside if more ranges
+    have begun than ended before it. Up to ``searched_ranges`` are fetched and searched without a shuffle. More
+    are sorted in among the rows, and a running total gives the same difference.
+    """
+    kinds = {key: rows.schema[key].dataType for key in keys}
+    ends = [[column(f"{end}_{key}").cast(kinds[key]).alias(key) for key in keys] for end in ("first", "last")]
+    named = [f"{end}_{key}" for end in ("first", "last") for key in keys]
+    proper = ranges.where(~any_null(named) & (F.struct(*ends[0]) <= F.struct(*ends[1])))
+    firsts, lasts = (proper.select(*end) for end in ends)
+
+    if proper.count() <= searched_ranges:
+        begins, stops = (end.toArrow().sort_by([(key, "ascending") for key in keys]) for end in (firsts, lasts))
+        ranked = with_rank(with_rank(rows, "_begun", keys, begins), "_ended", keys, stops, strictly=True)
+        return ranked.withColumn(name, F.col("_begun") > F.col("_ended")).drop("_begun", "_ended")
+
+    events = rows.withColumn("_turn", F.lit(0))
+    for end, turn in ((firsts, -1), (lasts, 1)):
+        events = events.unionByName(end.withColumn("_turn", F.lit(turn)), allowMissingColumns=True)
+    swept = with_running_total(events, "_open", -F.col("_turn"), [*keys, "_turn"]).where(F.col("_turn") == 0)
+    return swept.withColumn(name, F.col("_open") > 0).drop("_turn", "_open")
+
+
 def approximate_boundaries(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """The ``ranges - 1`` values of an integer key that split the rows into nearly equal ranges.
 

@@ -117,7 +117,7 @@ def _text_traits(cell: Column) -> list[Column]:
         size % 4 == 0,
         cell.endswith("="),
         cell.contains("+") | cell.contains("/"),
-        AesEcb.could_be_sealed(cell),
+        AesEcb.resembles(cell),
         *[is_long & cell.rlike(pattern) for pattern in patterns],
     ]
 

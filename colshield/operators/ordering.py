@@ -75,27 +75,35 @@ def top(rows: DataFrame, limit: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(limit).withColumn("list_position", F.row_number().over(Window.orderBy(*order)))
 
 
-def _with_slice(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which never falls as the named columns rise, by a binary search over the cuts."""
-    spark = rows.sparkSession
-    depth = (min(MOST_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark)) - 1).bit_length()
-    keys = [column(name).alias(f"key_{place}") for place, name in enumerate(names)]
-    all_keys = rows.select(*keys)
-    cuts = _sample_cuts(all_keys, 2**depth)
-    if not cuts.num_rows:
-        return rows.withColumn("_slice", F.lit(0))
+def with_rank(rows: DataFrame, name: str, order_by: Sequence[str], cuts: pa.Table, strictly: bool = False) -> DataFrame:
+    """Add the number of ascending ``cuts`` that a row has reached, or ``strictly`` passed, by a binary search.
 
-    cuts = cuts.to_struct_array().combine_chunks()
-    schema = StructType().add("midpoints", ArrayType(all_keys.schema))
-    sliced = rows.withColumns({"_key": F.struct(*keys), "_slice": F.lit(0)})
-    key, found = F.col("_key"), F.col("_slice")
+    The cuts travel with the plan, so the caller must bound their number.
+    """
+    if not cuts.num_rows:
+        return rows.withColumn(name, F.lit(0))
+    keys = [column(key).alias(f"key_{place}") for place, key in enumerate(order_by)]
+    key_type, depth = rows.select(*keys).schema.toNullable(), cuts.num_rows.bit_length()
+    tree = cuts.take([min(place, cuts.num_rows - 1) for place in range(2**depth - 1)])
+    tree = tree.rename_columns(key_type.names).to_struct_array().combine_chunks()
+
+    schema = StructType().add("midpoints", ArrayType(key_type))
+    ranked = rows.withColumns({"_key": F.struct(*keys), name: F.lit(0)})
+    key, found = F.col("_key"), F.col(name)
     for level in range(depth):
         stride = 2 ** (depth - level)
-        midpoints = cuts[stride // 2 - 1 :: stride]
+        midpoints = tree[stride // 2 - 1 :: stride]
         listed = pa.ListArray.from_arrays([0, len(midpoints)], midpoints)
-        midpoint = spark.createDataFrame(pa.table({"midpoints": listed}), schema).scalar()[found]
-        sliced = sliced.withColumn("_slice", 2 * found + (key >= midpoint).cast("int"))
-    return sliced.drop("_key")
+        midpoint = rows.sparkSession.createDataFrame(pa.table({"midpoints": listed}), schema).scalar()[found]
+        ranked = ranked.withColumn(name, 2 * found + (key > midpoint if strictly else key >= midpoint).cast("int"))
+    return ranked.withColumn(name, F.least(found, F.lit(cuts.num_rows))).drop("_key")
+
+
+def _with_slice(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which never falls as the named columns rise."""
+    depth = (min(MOST_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) - 1).bit_length()
+    keys = rows.select(*[column(name).alias(f"key_{place}") for place, name in enumerate(names)])
+    return with_rank(rows, "_slice", names, _sample_cuts(keys, 2**depth))
 
 
 def _sample_cuts(keys: DataFrame, slices: int) -> pa.Table:

@@ -18,7 +18,7 @@ from colshield.functions.cells import (
     is_shaped,
     looks_protected,
 )
-from colshield.functions.ciphers import AesEcb, Cipher
+from colshield.functions.ciphers import Aes, Cipher
 from colshield.functions.columns import any_of, column, count_true, row_key
 from colshield.operators.layout import per_column, summarise_columns
 from colshield.operators.protect import step_counts
@@ -76,13 +76,13 @@ def checksum(keys: Sequence[str], value: Column) -> Column:
     return F.coalesce(F.bit_xor(F.xxhash64(*map(column, keys), value)), F.lit(0))
 
 
-def content_checksums(rows: DataFrame, spec: TableSpec, cipher: AesEcb) -> DataFrame:
+def content_checksums(rows: DataFrame, spec: TableSpec, ciphers: Sequence[Aes]) -> DataFrame:
     """Per column, counts and a checksum of its real content: targets are taken without all their layers."""
 
     def measures(cell: Column) -> dict[str, Column]:
         return {"row_count": F.count("*"), "filled_cells": F.count(cell), "checksum": checksum(spec.keys, cell)}
 
-    return summarise_columns(without_layers(rows, spec.targets, cipher), rows.columns, measures)
+    return summarise_columns(without_layers(rows, spec.targets, ciphers), rows.columns, measures)
 
 
 def width_needs(

@@ -12,8 +12,6 @@ from colshield.functions.ciphers import Cipher
 from colshield.functions.columns import any_of, backup_name, column, count_true, require_free, resolve, text_columns
 from colshield.spec import TableSpec
 
-_ROWS_TO_TRY_A_KEY_ON = 1000
-
 
 def resolve_targets(rows: DataFrame, targets: Sequence[str]) -> tuple[str, ...]:
     """Spell the targets as the table does. A name that matches no text column would leave data plain."""
@@ -37,14 +35,14 @@ def resolve_spec(rows: DataFrame, spec: TableSpec) -> TableSpec:
 
 
 def require_same_key(rows: DataFrame, spec: TableSpec, cipher: Cipher) -> None:
-    """Fail if cells have the cipher's prefix but none of the first few opens. They would be encrypted twice."""
-    if cipher.prefix is None:
-        return
+    """Fail if the table, taken whole, holds ciphertext that the key does not open. It would be encrypted twice."""
     cells = [column(target) for target in spec.targets]
-    prefixed = rows.select(*cells).where(any_of(cell.startswith(cipher.prefix) for cell in cells))
-    opens = prefixed.select(any_of(map(cipher.protects, cells))).take(_ROWS_TO_TRY_A_KEY_ON)
-    if opens and not any(opened for (opened,) in opens):
-        raise WrongKeyError(f"the key does not open the ciphertext that {spec.name} already holds")
+    resembling, unopened = rows.agg(
+        sum(F.count_if(cipher.resembles(cell)) for cell in cells),
+        sum(F.count_if(cipher.resembles(cell) & ~cipher.protects(cell)) for cell in cells),
+    ).first()
+    if unopened > cipher.lookalike_share * resembling:
+        raise WrongKeyError(f"the key does not open {unopened} of the {resembling} encrypted cells of {spec.name}")
 
 
 def add_backup_columns(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -100,6 +98,28 @@ def decrypt(rows: DataFrame, targets: Sequence[str], cipher: Cipher) -> DataFram
     return rewrite(rows, targets, cipher.open, "cells_decrypted")
 
 
+def opened_by_name(target: str) -> str:
+    """The column in which ``decrypt_any`` says which cipher opened a target."""
+    return f"{target}_opened_by"
+
+
+def decrypt_any(rows: DataFrame, targets: Sequence[str], ciphers: Sequence[Cipher]) -> DataFrame:
+    """Take one layer off each target cell with the first cipher that can, and add ``cells_decrypted``.
+
+    For each target an ``opened_by_name`` column names that cipher; it is null where the cell stayed.
+    No cipher runs on a cell that an earlier one has opened.
+    """
+    notes = {target: opened_by_name(target) for target in resolve_targets(rows, targets)}
+    require_free(rows, "cells_decrypted", *notes.values())
+    tried = {target: f"_tried_{place}" for place, target in enumerate(notes)}
+    rows = rows.withColumns(dict.fromkeys(notes.values(), F.lit(None).cast("string")))
+    for cipher in ciphers:
+        rows = rows.withColumns({tried[t]: cipher.open(F.when(column(notes[t]).isNull(), column(t))) for t in notes})
+        names = {notes[t]: F.when(F.col(tried[t]).isNotNull(), cipher.name).otherwise(column(notes[t])) for t in notes}
+        rows = rows.withColumns({t: F.coalesce(tried[t], column(t)) for t in notes} | names).drop(*tried.values())
+    return rows.withColumn("cells_decrypted", count_true(column(note).isNotNull() for note in notes.values()))
+
+
 def decrypt_and_audit(rows: DataFrame, targets: Sequence[str], cipher: Cipher) -> DataFrame:
     """Like ``decrypt``, and count in ``cells_unreadable`` the cells that are shaped but did not open."""
     before = {target: f"_before_{place}" for place, target in enumerate(resolve_targets(rows, targets))}
@@ -123,18 +143,18 @@ def build_patch(rows: DataFrame, spec: TableSpec, cipher: Cipher) -> DataFrame:
     return changed.select(*map(column, spec.keys), *[new_value(column(t), cipher).alias(t) for t in spec.targets])
 
 
-def step_counts() -> dict[str, Column]:
-    """The aggregates that describe a migration, over the result of ``encrypt``.
+def step_counts(changed_cells: str = "cells_encrypted") -> dict[str, Column]:
+    """The aggregates that describe a migration, over the result of ``encrypt`` or another count of changed cells.
 
     A row is written if a cell of it changed, else filtered. None is skipped: an error fails the table.
     """
-    encrypted = F.col("cells_encrypted")
+    changed = F.col(changed_cells)
     return {
         "read_count": F.count("*"),
-        "write_count": F.count_if(encrypted > 0),
-        "filter_count": F.count_if(encrypted == 0),
+        "write_count": F.count_if(changed > 0),
+        "filter_count": F.count_if(changed == 0),
         "skip_count": F.lit(0).cast("bigint"),
-        "cells_encrypted": F.coalesce(F.sum(encrypted), F.lit(0)),
+        changed_cells: F.coalesce(F.sum(changed), F.lit(0)),
     }
 
 

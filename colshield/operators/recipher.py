@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import MARKER, SHORTEST_CIPHERTEXT, is_marked, never
-from colshield.functions.ciphers import AesEcb, Cipher
-from colshield.functions.columns import column, require_free
+from colshield.functions.ciphers import Aes, AesEcb, Cipher, open_any
+from colshield.functions.columns import any_of, column, require_free
 from colshield.operators.layout import per_column
 from colshield.operators.protect import new_value, resolve_targets, rewrite
 
@@ -24,6 +24,32 @@ def rotate(rows: DataFrame, targets: Sequence[str], old: Cipher, new: Cipher) ->
     return rewrite(rows, targets, lambda cell: new.encrypt(old.open(cell)), "cells_rotated")
 
 
+def rotation_name(target: str) -> str:
+    """The column in which ``rotate_and_audit`` says what became of a target."""
+    return f"{target}_rotation"
+
+
+def rotate_and_audit(rows: DataFrame, targets: Sequence[str], old: Cipher, new: Cipher) -> DataFrame:
+    """Like ``rotate``, but with a ``rotation_name`` column per target in place of the count.
+
+    A cell was ``ROTATED``, is ``CURRENT`` already, resembles ciphertext but is ``UNREADABLE``, or is something
+    ``OTHER``. Only the first kind changes, so a rotation that stopped can be run again.
+    """
+    moved = {target: f"_moved_{place}" for place, target in enumerate(resolve_targets(rows, targets))}
+    require_free(rows, *map(rotation_name, moved))
+    changes = {}
+    for target, rotated in moved.items():
+        changes[target] = F.coalesce(rotated, column(target))
+        changes[rotation_name(target)] = (
+            F.when(F.col(rotated).isNotNull(), "ROTATED")
+            .when(new.protects(column(target)), "CURRENT")
+            .when(old.resembles(column(target)), "UNREADABLE")
+            .otherwise("OTHER")
+        )
+    staged = rows.withColumns({rotated: new.encrypt(old.open(column(target))) for target, rotated in moved.items()})
+    return staged.withColumns(changes).drop(*moved.values())
+
+
 def upgrade_markers(rows: DataFrame, targets: Sequence[str], cipher: Cipher) -> DataFrame:
     """Replace placeholder prefixes with real encryption, and add ``markers_removed``.
 
@@ -50,7 +76,7 @@ def repair_layers(rows: DataFrame, targets: Sequence[str], cipher: AesEcb) -> Da
     cell stayed. Any depth is handled in one pass over the table.
     """
     targets = resolve_targets(rows, targets)
-    peeled = _with_layers(rows, targets, cipher)
+    peeled = _with_layers(rows, targets, [cipher])
 
     changes = {}
     for target in targets:
@@ -70,21 +96,22 @@ def repaired_cells(repaired: DataFrame, keys: Sequence[str], targets: Sequence[s
     return listed.where(F.col("layers").isNotNull()).select(*keys, "column_name", "layers.*", "repaired_value")
 
 
-def without_layers(rows: DataFrame, targets: Sequence[str], cipher: AesEcb) -> DataFrame:
-    """Take every placeholder and AES layer off the targets, which leaves them plain."""
+def without_layers(rows: DataFrame, targets: Sequence[str], ciphers: Sequence[Aes]) -> DataFrame:
+    """Take every layer of the placeholder and of ``ciphers`` off the targets, which leaves them plain."""
     cores = {target: F.coalesce(column(layers_name(target))["core"], column(target)) for target in targets}
-    return _with_layers(rows, targets, cipher).withColumns(cores).drop(*map(layers_name, targets))
+    return _with_layers(rows, targets, ciphers).withColumns(cores).drop(*map(layers_name, targets))
 
 
-def _with_layers(rows: DataFrame, targets: Sequence[str], cipher: AesEcb) -> DataFrame:
-    # The loop over layers is a lambda, which may refer to a column but not to the key's subquery.
-    keyed = AesEcb(F.col("_key"))
-    require_free(rows, "_key", *map(layers_name, targets))
+def _with_layers(rows: DataFrame, targets: Sequence[str], ciphers: Sequence[Aes]) -> DataFrame:
+    # The loop over layers is a lambda, which may refer to a column but not to a key's subquery.
+    keys = {f"_key_{place}": cipher.key for place, cipher in enumerate(ciphers)}
+    keyed = [type(cipher)(F.col(name)) for cipher, name in zip(ciphers, keys, strict=True)]
+    require_free(rows, *keys, *map(layers_name, targets))
     peeled = {layers_name(target): _peel(column(target), keyed) for target in targets}
-    return rows.withColumn("_key", cipher.key).withColumns(peeled).drop("_key")
+    return rows.withColumns(keys).withColumns(peeled).drop(*keys)
 
 
-def _peel(cell: Column, cipher: AesEcb) -> Column:
+def _peel(cell: Column, ciphers: Sequence[Aes]) -> Column:
     """The cell's ``core`` and the layers around it; null for a cell that plainly has none.
 
     Each turn takes off all leading prefixes and then one AES layer. Since Base64 makes every AES layer
@@ -98,13 +125,13 @@ def _peel(cell: Column, cipher: AesEcb) -> Column:
     def turn(before: Column, _: Column) -> Column:
         bare = _unmarked(before["inner"])
         markers = before["marker_layers"] + _markers_between(before["inner"], bare)
-        after = state(cipher.open(bare), bare, markers, before["aes_layers"] + 1)
+        after = state(open_any(bare, *ciphers), bare, markers, before["aes_layers"] + 1)
         return F.when(before["inner"].isNull(), before).otherwise(after)
 
     blocks = F.greatest(F.octet_length(cell) / SHORTEST_CIPHERTEXT, F.lit(1.0))
     turns = F.sequence(F.lit(0), F.ceil(F.log(_BASE64_GROWTH, blocks)) + 1)
     peeled = F.aggregate(turns, state(cell, cell, F.lit(0), F.lit(-1)), turn, lambda end: end.dropFields("inner"))
-    return F.when(is_marked(cell) | cipher.could_be_sealed(cell), peeled)
+    return F.when(is_marked(cell) | any_of(cipher.resembles(cell) for cipher in ciphers), peeled)
 
 
 def _unmarked(cell: Column) -> Column:

@@ -7,14 +7,16 @@ from colshield.functions.cells import never
 from colshield.functions.ciphers import Cipher
 from colshield.functions.columns import any_null, column, require_free
 from colshield.operators.protect import encrypt, new_value, resolve_spec
-from colshield.plans.table import quarantine_name
+from colshield.plans.quarantine import quarantine_name
 from colshield.sources.csv_dump import MALFORMED_RECORD, read_dump
 from colshield.sources.table import Version
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
 
-def import_dump(warehouse: Warehouse, path: str, schema: str, spec: TableSpec, cipher: Cipher) -> Version:
+def import_dump(
+    warehouse: Warehouse, path: str, schema: str, spec: TableSpec, cipher: Cipher, line_end: str = "\n"
+) -> Version:
     """Publish the dump at ``path`` as the table ``spec.name``, with its targets encrypted.
 
     Rows with a null key, and records that do not parse, go to the quarantine table with their
@@ -22,7 +24,7 @@ def import_dump(warehouse: Warehouse, path: str, schema: str, spec: TableSpec, c
     wrong columns, only its whole text is kept, encrypted. The table is written in one pass over the
     text; a second is made only if the first has counted rows to set aside.
     """
-    rows = read_dump(warehouse.spark, path, schema)
+    rows = read_dump(warehouse.spark, path, schema, line_end)
     spec = resolve_spec(rows, spec)
     require_free(rows, "reason")
     record, rejected = F.col(MALFORMED_RECORD), F.col("reason").isNotNull()

@@ -140,13 +140,14 @@ def _run(
     parameters: Mapping[str, str] | None,
     after_step: Callable[[Site, Step], None] | None = None,
 ) -> RunReport:
+    fresh = "timestamp" not in (parameters or {})
     parameters = {"timestamp": str(time.time_ns() // 1_000_000), **(parameters or {})}
     report = _new_report(steps, parameters)
     if report.failure:
         log.error("%s", report.failure)
         return report
 
-    report.execution = ledger.start(JOB_NAME, parameters)
+    report.execution = ledger.start(JOB_NAME, parameters, fresh)
     status = "STOPPED"
     try:
         for step in steps:

@@ -86,11 +86,17 @@ class FileSite:
 
 @dataclass
 class DatabaseSite:
-    """Tables in a database that also holds the control table. With ``live``, writers need not pause."""
+    """Tables in a database that also holds the control table.
+
+    With ``live``, writers need not pause, and ``stop`` says when a table is done. With ``atomic``, a table
+    is one transaction.
+    """
 
     database: Database
     protection: Protection
     live: bool = False
+    stop: in_place.StopRule = in_place.StopRule()
+    atomic: bool = False
 
     def control(self) -> DataFrame:
         return self.database.read(CONTROL_TABLE)
@@ -106,8 +112,8 @@ class DatabaseSite:
 
     def migrate(self, spec: TableSpec) -> dict[str, int]:
         if self.live:
-            return in_place.migrate_live(self.database, spec, self.protection)
-        return in_place.migrate(self.database, spec, self.protection)
+            return in_place.migrate_live(self.database, spec, self.protection, self.stop)
+        return in_place.migrate(self.database, spec, self.protection, self.atomic)
 
 
 def update_status(database: Database, command: SetStatus) -> int:

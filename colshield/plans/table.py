@@ -1,6 +1,6 @@
 """Migrating one stored table: check it, encrypt what is pending, publish, count."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from colshield.errors import VerificationError
 from colshield.functions.cells import CellTest, is_pending
 from colshield.functions.ciphers import Cipher
-from colshield.functions.columns import column, names_where, require_free
+from colshield.functions.columns import column, require_free
 from colshield.operators import protect
-from colshield.operators.keys import require_sound_key
-from colshield.operators.layout import per_column, spread
+from colshield.operators.keys import require_sound_key, with_range_flag
+from colshield.operators.layout import spread
 from colshield.operators.profiling import checksum
 from colshield.sources.table import Table, Version
 from colshield.sources.warehouse import Warehouse
@@ -41,6 +41,14 @@ class Protection:
     def is_pending(self, cell: Column) -> Column:
         return is_pending(cell, self.protects)
 
+    def encrypt_where(self, rows: DataFrame, targets: Sequence[str], chosen: Column) -> DataFrame:
+        """Encrypt the pending targets of the ``chosen`` rows, and add ``cells_encrypted``."""
+
+        def replacement(cell: Column) -> Column:
+            return self.cipher.encrypt(F.when(chosen & self.is_pending(cell), cell))
+
+        return protect.rewrite(rows, targets, replacement, "cells_encrypted", self.backup)
+
 
 def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check_key: bool = True) -> Version:
     """Publish a table with its pending target cells encrypted, and with the counts of the step.
@@ -75,65 +83,39 @@ def publish_encrypted(
     """Encrypt checked rows and publish them as the next version of ``table``."""
     cipher = protection.cipher
     return table.publish(
-        protect.encrypt(_spread_for(cipher, rows), spec.targets, cipher, protection.protected, protection.backup),
+        protect.encrypt(spread_for(cipher, rows), spec.targets, cipher, protection.protected, protection.backup),
         counts=protect.step_counts(),
         omit=["cells_encrypted"],
         partition_by=partition_by,
-        before_commit=lambda written: _verify_if_asked(rows, written.rows, spec, protection),
+        before_commit=lambda written: verify_if_asked(rows, written.rows, spec, protection),
     )
 
 
-def quarantine_name(table: str) -> str:
-    """The table in which the rows that could not be migrated are listed."""
-    return f"{table}_quarantine"
-
-
-def migrate_what_fits(
-    warehouse: Warehouse, spec: TableSpec, protection: Protection, widths: Mapping[str, int | None]
+def migrate_ranges(
+    warehouse: Warehouse, spec: TableSpec, protection: Protection, ranges: DataFrame, condition: Column | None = None
 ) -> Version:
-    """Like ``migrate``, but leave a row whole and plain if a ciphertext would not fit its column.
+    """Like ``migrate``, but only for the rows inside ``ranges`` for which ``condition`` is true.
 
-    Rows are noted with their ``outcome`` and ``overflow_columns``. The quarantine table gets the key,
-    column and needed width of each cell that overflows, and no value. It is published first.
+    The ranges are as ``pending_ranges`` and ``equal_ranges`` give them. Consecutive runs of this kind are
+    numbered in the count ``run_no``, and each row is noted with the one that it was ``written_in_run``.
     """
     table, cipher = warehouse.table(spec.name), protection.cipher
     rows, spec = checked_rows(table, spec, protection, check_key=False)
-    notes = require_free(rows, "outcome", "overflow_columns")
-
-    def need(target: str) -> dict[str, Column]:
-        cell = column(target)
-        return {
-            "declared_width": F.lit(widths.get(target)).cast("int"),
-            "needed_width": cipher.encrypted_length(F.when(protection.is_pending(cell), cell)),
-        }
-
-    def list_overflows(written: Version) -> None:
-        _verify_if_asked(rows, written.rows, spec, protection)
-        cells = per_column(written.rows.where(F.col("outcome") == "QUARANTINED"), spec.targets, needs.get, spec.keys)
-        warehouse.table(quarantine_name(spec.name)).publish(cells.where("needed_width > declared_width"))
-
-    needs = {target: need(target) for target in spec.targets}
-    overflows = {target: need["needed_width"] > need["declared_width"] for target, need in needs.items()}
-    fits = F.size("overflow_columns") == 0
-    encrypted = protect.rewrite(
-        _spread_for(cipher, rows).withColumn("overflow_columns", names_where(overflows)),
-        spec.targets,
-        lambda cell: cipher.encrypt(F.when(fits & protection.is_pending(cell), cell)),
-        "cells_encrypted",
-        protection.backup,
-    )
-    outcome = F.when(~fits, "QUARANTINED").when(F.col("cells_encrypted") > 0, "WRITTEN").otherwise("FILTERED")
+    notes, run_no = require_free(rows, "written_in_run"), table.counts().get("run_no", 0) + 1
+    flagged = with_range_flag(spread_for(cipher, table.read_with_note(*notes, "int")), "_inside", spec.keys, ranges)
+    chosen = F.col("_inside") if condition is None else F.col("_inside") & condition
+    written_in = F.when(F.col("cells_encrypted") > 0, run_no).otherwise(F.col("written_in_run"))
     return table.publish(
-        encrypted.withColumn("outcome", outcome),
-        counts={o.lower(): F.count_if(F.col("outcome") == o) for o in ("WRITTEN", "FILTERED", "QUARANTINED")},
+        protection.encrypt_where(flagged, spec.targets, chosen).withColumn("written_in_run", written_in),
+        counts={**protect.step_counts(), "run_no": F.lit(run_no)},
         notes=notes,
-        omit=["cells_encrypted"],
+        omit=["_inside", "cells_encrypted"],
         partition_by=kept_partitions(table, spec),
-        before_commit=list_overflows,
+        before_commit=lambda written: verify_if_asked(rows, written.rows, spec, protection),
     )
 
 
-def _verify_if_asked(source: DataFrame, written: DataFrame, spec: TableSpec, protection: Protection) -> None:
+def verify_if_asked(source: DataFrame, written: DataFrame, spec: TableSpec, protection: Protection) -> None:
     """Fail unless the written targets decrypt to the source's. Comparing checksums needs no join."""
     if not protection.verify:
         return
@@ -150,5 +132,6 @@ def _verify_if_asked(source: DataFrame, written: DataFrame, spec: TableSpec, pro
         raise VerificationError(f"the encrypted {spec.name} does not decrypt to its input")
 
 
-def _spread_for(cipher: Cipher, rows: DataFrame) -> DataFrame:
+def spread_for(cipher: Cipher, rows: DataFrame) -> DataFrame:
+    """Spread a scan of few files over the cores, if the cipher is worth it."""
     return spread(rows) if cipher.is_costly else rows

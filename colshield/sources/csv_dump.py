@@ -18,7 +18,6 @@ _DIALECT = {
     "escape": '"',
     # Left at its default, this option makes the parser swallow NUL characters inside quotes.
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,18 +25,18 @@ _DIALECT = {
 
 def write_dump(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_dump(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_dump(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
     """Read CSV files with a declared schema. A file whose header does not match it fails the read.
 
     A record that does not parse has its text in an extra column, ``malformed_record``. Failing on it
-    would print its values in the logs.
+    would print its values in the logs. ``line_end`` is what ends a record, such as CR LF in a Windows dump.
     """
     fields = StructType.fromDDL(schema).add(MALFORMED_RECORD, "string")
     # The parser hands over an unquoted empty field as ``nullValue``, and Spark takes any field equal
     # to that for null. With a text that is in no file, only the former become null.
     unseen = uuid.uuid4().hex
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=unseen, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, nullValue=unseen, enforceSchema=False)
     return reader.csv(path, schema=fields, columnNameOfCorruptRecord=MALFORMED_RECORD)

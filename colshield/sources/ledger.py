@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colshield.errors import AlreadyCompletedError
+from colshield.functions.columns import any_of
 from colshield.operators.changes import latest_per_key
 from colshield.operators.history import without_job
 from colshield.session import in_parallel
@@ -78,11 +79,14 @@ class Ledger:
             return small_table(self._warehouse.spark, [], SCHEMAS[name])
         return latest_per_key(appended, ["job_execution_id"], "end_time") if name == EXECUTIONS else appended
 
-    def start(self, job_name: str, parameters: Mapping[str, str]) -> Execution:
-        """Enter a new execution. An instance that has completed is refused; any other may be retried."""
+    def start(self, job_name: str, parameters: Mapping[str, str], fresh: bool = False) -> Execution:
+        """Enter a new execution. An instance that has completed is refused; any other may be retried.
+
+        ``fresh`` promises a parameter that was made just now, which spares a search of the imported history.
+        """
         execution = Execution(_new_id(), _instance_id(job_name, parameters), datetime.now())
         attempts = self._statuses(execution.job_instance_id)
-        if "COMPLETED" in attempts:
+        if "COMPLETED" in attempts or (not fresh and self._completed_elsewhere(job_name, parameters)):
             raise AlreadyCompletedError(f"{job_name} has already completed with these parameters")
 
         own = {"job_execution_id": execution.job_execution_id}
@@ -146,6 +150,23 @@ class Ledger:
         own = [part.where(F.col("job_instance_id") == instance_id) for part in parts if part is not None]
         return {row.status for part in own for row in part.select("status").collect()}
 
+    def _completed_elsewhere(self, job_name: str, parameters: Mapping[str, str]) -> bool:
+        """Whether imported history, whose ids say nothing, has a completed launch with exactly these parameters."""
+        tables = [self._warehouse.table(name) for name in (INSTANCES, EXECUTIONS, PARAMETERS)]
+        if not all(table.exists() for table in tables):
+            return False
+        instances, executions, given = (table.read() for table in tables)
+        name, value = F.col("parameter_name"), F.col("parameter_value")
+        ours = any_of((name == own) & value.eqNullSafe(parameters[own]) for own in parameters)
+        tallies = F.count_if(~ours).alias("others"), F.size(F.collect_set(F.when(ours, name))).alias("ours")
+        launches = (
+            executions.where(F.col("status") == "COMPLETED")
+            .join(instances.where(F.col("job_name") == job_name), "job_instance_id", "left_semi")
+            .join(given.groupBy("job_execution_id").agg(*tallies), "job_execution_id", "left")
+            .fillna(0, ["others", "ours"])
+        )
+        return not launches.where((F.col("others") == 0) & (F.col("ours") == len(parameters))).isEmpty()
+
     def _append(self, name: str, records: list[dict[str, Any]]) -> None:
         if records:
             self._warehouse.table(name).append(small_table(self._warehouse.spark, records, SCHEMAS[name]))

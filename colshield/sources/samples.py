@@ -30,12 +30,11 @@ def sample_customers(spark: SparkSession, row_count: int, run_time: datetime) ->
 
 
 def sample_orders(spark: SparkSession, row_count: int, customer_count: int, run_time: datetime) -> DataFrame:
-    """Orders 1 to ``row_count``, spread evenly over the sample customers."""
-    if row_count and not customer_count:
-        raise ValueError("sample orders need at least one customer")
+    """Orders 1 to ``row_count``, spread evenly over the sample customers; without any, all are by guests."""
+    buyer = _uniform("customer", 1, customer_count) if customer_count else F.lit(None).cast("bigint")
     return _ids(spark, row_count).select(
         F.col("id").alias("order_id"),
-        _uniform("customer", 1, max(customer_count, 1)).alias("customer_id"),
+        buyer.alias("customer_id"),
         F.date_sub(F.lit(run_time.date()), _uniform("age", 0, OLDEST_ORDER_DAYS).cast("int")).alias("order_date"),
         _numbered("수령인").alias("recipient_name"),
         _phone("recipient").alias("recipient_phone"),

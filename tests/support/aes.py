@@ -1,4 +1,4 @@
-"""AES-128 on single blocks, written from FIPS 197, as a check that does not depend on the JVM."""
+"""AES-128 and its GCM mode, written from FIPS 197 and SP 800-38D, as a check that does not depend on the JVM."""
 
 from functools import cache, reduce
 from operator import xor
@@ -67,3 +67,21 @@ def decrypt_block(block: bytes, key: bytes) -> bytes:
     for subkey in reversed(middle):
         state = _mix(_add(bytes(_UNBOX[state[place]] for place in _UNSHIFT), subkey), (14, 11, 13, 9))
     return _add(bytes(_UNBOX[state[place]] for place in _UNSHIFT), first)
+
+
+def counter_mode(data: bytes, nonce: bytes, key: bytes) -> bytes:
+    """Encrypt or decrypt the body of a GCM message."""
+    return _add(data, b"".join(encrypt_block(nonce + (2 + n).to_bytes(4), key) for n in range(len(data) // 16 + 1)))
+
+
+def gcm_tag(ciphertext: bytes, nonce: bytes, key: bytes) -> bytes:
+    padded, digest = ciphertext + bytes(-len(ciphertext) % 16) + (8 * len(ciphertext)).to_bytes(16), 0
+    for start in range(0, len(padded), 16):
+        factor, power = digest ^ int.from_bytes(padded[start : start + 16]), int.from_bytes(
+            encrypt_block(bytes(16), key)
+        )
+        digest = 0
+        for bit in reversed(range(128)):
+            digest ^= power * (factor >> bit & 1)
+            power = power >> 1 ^ (0xE1 << 120) * (power & 1)
+    return _add(digest.to_bytes(16), encrypt_block(nonce + (1).to_bytes(4), key))

@@ -4,9 +4,10 @@ import base64
 import re
 from datetime import datetime
 
-from tests.support.aes import decrypt_block, encrypt_block
+from tests.support.aes import counter_mode, decrypt_block, encrypt_block, gcm_tag
 
 MARKER = "[ENCRYPTED]"
+GCM_PREFIX = "enc:v1:"
 
 # Made-up keys for the tests; they protect nothing real.
 KEY = b"0123456789abcdef"
@@ -67,6 +68,30 @@ def unseal(cell, key=KEY):
     return text if seal(text, key) == cell else None
 
 
+def seal_gcm(text, key=KEY, nonce=bytes(12)):
+    body = counter_mode(text.encode(), nonce, key)
+    return GCM_PREFIX + base64.b64encode(nonce + body + gcm_tag(body, nonce, key)).decode()
+
+
+def unseal_gcm(cell, key=KEY):
+    """The text of which this cell is exactly a GCM ciphertext, or None."""
+    try:
+        data = base64.b64decode(cell.removeprefix(GCM_PREFIX)) if cell and cell.startswith(GCM_PREFIX) else b""
+        text = counter_mode(data[12:-16], data[:12], key).decode() if len(data) >= 28 else None
+    except ValueError:
+        return None
+    return text if text is not None and seal_gcm(text, key, data[:12]) == cell else None
+
+
+def decrypted(cell):
+    """The cipher of the cell's outer layer under either key, if any, and the cell without that layer."""
+    attempts = [("MARKER", cell.removeprefix(MARKER) if marked(cell) else None)]
+    attempts += [
+        (name, mode(cell, key)) for key in (KEY, OTHER_KEY) for name, mode in (("ECB", unseal), ("GCM", unseal_gcm))
+    ]
+    return next((attempt for attempt in attempts if attempt[1] is not None), (None, cell))
+
+
 def sealed(cell):
     return unseal(cell) is not None
 

@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support.model import MARKER, OTHER_KEY, seal, seal_bytes
+from tests.support.model import GCM_PREFIX, MARKER, OTHER_KEY, seal, seal_bytes, seal_gcm
 
 PHONE = "010-1234-5678"
 
@@ -74,6 +74,18 @@ LAYERED_CELLS = [
     seal(MARKER * 2 + seal(seal(MARKER + seal("가나다")))),
 ]
 CELLS = BLANK_CELLS + PLAIN_CELLS + BASE64_LOOKALIKES + SEALED_CELLS + DAMAGED_CELLS + LAYERED_CELLS
+GCM_CELLS = [
+    *[seal_gcm(text) for text in (PHONE, PHONE, "", "ab", "가나다" * 40, seal_gcm(PHONE), MARKER + PHONE)],
+    seal_gcm(PHONE, OTHER_KEY),
+    seal_gcm(PHONE, bytes(16)),
+    seal_gcm(PHONE)[:-4],
+    seal_gcm(PHONE).rstrip("="),
+    seal_gcm(PHONE)[:-2] + chr(ord(seal_gcm(PHONE)[-2]) + 1) + "=",
+    seal_gcm(PHONE)[:31] + "\r\n\r\n" + seal_gcm(PHONE)[31:],
+    MARKER + seal_gcm(PHONE),
+    GCM_PREFIX,
+    GCM_PREFIX + "abcd",
+]
 
 _TYPES = {
     "id": pa.int64(),
@@ -95,6 +107,7 @@ _COLUMNS = {
     "tb_customer": "customer_id customer_name phone email address created_at updated_at phone_bak email_bak",
     "tb_order": _ORDER_COLUMNS,
     "tb_order_item": "order_id product_id price price_bak",
+    "tb_contact": "contact_id phone email address updated_at",
     "order_feed": f"change_id captured_at {_ORDER_COLUMNS}",
     "row_patch": "patch_id table_name customer_id order_id product_id column_updates issued_at",
     "migration_config": "target_table_name target_column_name status priority",
@@ -195,6 +208,7 @@ def _shop(rng: random.Random) -> dict[str, list[tuple]]:
             for order_id in order_ids[:60]
             for product_id in range(1, 1100 if order_id == 20 else rng.randrange(5))
         ],
+        "tb_contact": [(n, CELLS[-n], cell, GCM_CELLS[n % 7], None) for n, cell in enumerate(GCM_CELLS + PLAIN_CELLS)],
         "order_feed": feed + feed[:10],
         "row_patch": patches + patches[:20],
     }

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from colshield.functions.ciphers import AesEcb
 from colshield.jobs.migrations import DUMPED_ORDERS, import_order_dump
 from colshield.plans.csv_import import import_dump
-from colshield.plans.table import quarantine_name
+from colshield.plans.quarantine import quarantine_name
 from colshield.sources.csv_dump import MALFORMED_RECORD, read_dump, write_dump
 from colshield.sources.storage import small_table
 from colshield.spec import TableSpec
@@ -61,3 +61,9 @@ def test_a_header_that_does_not_match_fails_the_import(warehouse, tmp_path, head
     with pytest.raises(Py4JJavaError, match="header"):
         import_text(warehouse, tmp_path, f"{header}\n1,2\n")
     assert not warehouse.table("notes").exists()
+
+
+def test_a_dump_with_windows_line_ends_keeps_the_breaks_inside_its_values(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'id,note\r\n1,plain\r\n2,"a\r\nb\nc\r"\r\n3,\r\n')
+    rows = read_dump(spark, str(tmp_path / "notes.csv"), "id int, note string", line_end="\r\n")
+    assert_rows(rows, [(1, "plain", None), (2, "a\r\nb\nc\r", None), (3, None, None)])

@@ -79,6 +79,11 @@ def test_sample_customers(spark, data_dir):
         assert list(row.values()) == [n, f"고객{n}", f"customer{n}@example.com", f"주소 {n}번지", *[datetime(2025, 1, 1)] * 2]
 
 
+def test_without_customers_all_sample_orders_are_by_guests(spark):
+    orders = samples.sample_orders(spark, 3, 0, samples.DEFAULT_RUN_TIME)
+    assert [row["customer_id"] for row in records(orders)] == [None] * 3
+
+
 def test_sample_orders(spark, data_dir):
     rows = sorted(records(samples.generate_orders(spark, data_dir)), key=lambda row: row["order_id"])
     assert len(rows) == len(stored(data_dir, "tb_order"))

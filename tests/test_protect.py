@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from colshield.errors import BadKeyError, BadTargetsError, NoKeyError, UnknownColumnError
+from colshield.errors import BadKeyError, BadTargetsError, NoKeyError, UnknownColumnError, WrongKeyError
 from colshield.functions.ciphers import AesEcb, AesGcm, MarkerCipher
-from colshield.jobs import backups, control, encryption, migrations, profiles, streams, updates
-from colshield.jobs.shop import CUSTOMERS, ORDERS
+from colshield.jobs import backups, catalogs, control, encryption, migrations, profiles, streams, updates
+from colshield.jobs.shop import CUSTOMERS, ORDERS, TABLES
 from colshield.operators import keys, protect, recipher
 from colshield.operators.backups import restore
-from colshield.plans.table import Protection, migrate, quarantine_name
+from colshield.plans.quarantine import quarantine_name
+from colshield.plans.table import Protection, migrate
 from colshield.sources.storage import materialize, small_table
+from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 from tests.support import model
 from tests.support.compare import assert_rows, plan_of, records, stored
@@ -143,6 +145,11 @@ def test_checksums_survive_every_change_of_protection_but_not_of_content(spark,
         job(spark, odd_dir, work_dir)
     assert checksums() == before
 
+    migrations.migrate_table(spark, odd_dir, work_dir, cipher=AesGcm(KEY))
+    for job in (encryption.upgrade_aes_to_gcm, encryption.rotate_encryption_key):
+        job(spark, odd_dir, work_dir)
+    assert checksums() == before
+
     updates.apply_composite_key_update(spark, odd_dir, work_dir)
     assert [name for name, found in checksums().items() if found != before[name]] == [("tb_order_item", "price")]
 
@@ -193,3 +200,47 @@ def test_encrypting_is_one_stage_that_runs_the_cipher_once_per_target(warehouse,
     assert "Exchange" not in plan
     assert "Python" not in plan
     assert plan.count("aesEncrypt") == plan.count("aesDecrypt") == len(CUSTOMERS.targets)
+
+
+@pytest.mark.parametrize("stray", [0, 2_999])
+def test_one_gcm_cell_of_another_key_is_noticed_wherever_it_lies(spark, stray):
+    cell = F.when(F.col("id") == stray, model.seal_gcm("x", model.OTHER_KEY)).otherwise(model.seal_gcm("x"))
+    with pytest.raises(WrongKeyError, match="1 of the 3000"):
+        protect.require_same_key(
+            spark.range(3_000).withColumn("cell", cell), TableSpec("t", ("id",), ("cell",)), AesGcm(KEY)
+        )
+
+
+def test_an_ecb_rerun_is_refused_under_another_key_but_not_for_a_few_damaged_cells(warehouse):
+    migrate(warehouse, CUSTOMERS, Protection(AesEcb(KEY), guard=True))
+    with pytest.raises(WrongKeyError):
+        migrate(warehouse, CUSTOMERS, Protection(AesEcb(model.OTHER_KEY), guard=True))
+
+
+def test_the_planned_widths_hold_every_ciphertext_and_no_target_stays_too_narrow(spark, sample_dir, aes):
+    declared = {
+        (row["table_name"], row["column_name"]): row["character_maximum_length"]
+        for row in stored(sample_dir, "column_catalog")
+        if row["table_schema"] == "public"
+    }
+    plan = records(catalogs.plan_schema_changes(spark, sample_dir, cipher=aes))
+    widened = {(row["table_name"], row["column_name"]): row["width"] for row in plan if row["change"] == "WIDEN"}
+    for spec, rows in Warehouse(spark, sample_dir).read_each(TABLES).items():
+        longest = rows.agg(*[F.max(F.length(protect.new_value(F.col(target), aes))) for target in spec.targets]).first()
+        for target, length in zip(spec.targets, longest, strict=True):
+            assert widened.get((spec.name, target)) == (length if length > declared[spec.name, target] else None)
+
+    active = {row["target_table_name"] for row in records(control.config_active(spark, sample_dir))}
+    narrow = catalogs.config_preflight(spark, sample_dir).where("verdict = 'TOO_NARROW'").collect()
+    assert set() < {row[:2] for row in narrow if row.table_name in active} <= widened.keys()
+
+
+def test_a_table_without_data_is_planned_for_the_worst_case(spark, odd_dir):
+    plan = catalogs.plan_schema_changes(spark, odd_dir).where("table_name = 'member' AND column_name = 'pin'")
+    assert_rows(
+        plan.select("basis", "statement"),
+        [
+            ("CATALOG", 'ALTER TABLE "public"."member" ADD COLUMN IF NOT EXISTS "pin_bak" character varying(23)'),
+            ("WORST_CASE", 'ALTER TABLE "public"."member" ALTER COLUMN "pin" TYPE varchar(128)'),
+        ],
+    )

@@ -15,7 +15,7 @@ from colshield.plans.sites import FileSite
 from colshield.plans.table import Protection
 from colshield.sources.ledger import EXECUTIONS, INSTANCES, PARAMETERS, SCHEMAS, STEPS, Ledger
 from colshield.sources.warehouse import Warehouse
-from tests.support import model
+from tests.support import model, odd_shop
 from tests.support.compare import assert_rows, records, stored
 from tests.support.odd_shop import PHONE
 
@@ -156,6 +156,19 @@ def test_a_launch_may_be_retried_until_it_completes_and_again_after_a_purge(ledg
     ledger.start(*launch)
 
 
+def test_a_launch_that_completed_in_the_imported_history_is_refused(spark, tmp_path, work_dir):
+    imported = {
+        INSTANCES: [(1, JOB_NAME), (2, JOB_NAME), (3, "other")],
+        EXECUTIONS: [(n, n, status, *[None] * 5) for n, status in enumerate(["COMPLETED", "FAILED", "COMPLETED"], 1)],
+        PARAMETERS: [(1, "run.id", "1"), (1, "run.id", "1"), (1, "note", "x"), (2, "run.id", "2"), (3, "run.id", "3")],
+    }
+    ledger = Ledger(Warehouse(spark, odd_shop.write(tmp_path, imported), work_dir))
+    with pytest.raises(AlreadyCompletedError):
+        ledger.start(JOB_NAME, {"note": "x", "run.id": "1"})
+    for run_id in "123":
+        ledger.start(JOB_NAME, {"run.id": run_id})
+
+
 def test_a_purge_reports_what_it_deleted(ledger, odd_dir):
     for name, version in ledger.purge(JOB_NAME).items():
         assert version.counts["rows_deleted"] == len(stored(odd_dir, name)) - version.rows.count() > 0
@@ -210,8 +223,10 @@ def test_each_status_command_reports_its_hits(spark, warehouse, odd_dir, work_di
 
 
 def test_a_success_without_a_control_row_is_only_warned_about(spark, ledger, odd_dir, work_dir, caplog):
-    execution = ledger.start(JOB_NAME, {})
-    ledger.record_step(execution, "encryptionStep_stray", "COMPLETED", execution.start_time, {})
+    execution = ledger.start(JOB_NAME, {"timestamp": "1"})
+    strays = [f"stray{number:02}" for number in range(25)]
+    for table in strays:
+        ledger.record_step(execution, f"encryptionStep_{table}", "COMPLETED", execution.start_time, {})
     marked = control.mark_completed(spark, odd_dir, work_dir)
-    assert "stray" in caplog.text
+    assert all(table in caplog.text for table in strays)
     assert marked.count() == len(stored(odd_dir, CONTROL_TABLE))

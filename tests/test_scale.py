@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from colshield.jobs import exposure, history, profiles, updates
+from colshield.operators.changes import merge
 from colshield.operators.components import connected_components
 from colshield.operators.layout import spread
-from colshield.operators.ordering import with_position, with_running_total
+from colshield.operators.ordering import top, with_position, with_running_total
 from colshield.operators.skew import hot_keys, lookup
 from colshield.sources.storage import small_table
 from tests.support.compare import assert_rows, plan_of, records
@@ -103,6 +104,24 @@ def test_patches_are_routed_by_a_filter_in_the_scan(spark, odd_dir):
     assert "EqualTo(table_name,tb_order_item)" in plan_of(updates.audit_patch_conflicts(spark, odd_dir), "formatted")
 
 
-@pytest.mark.parametrize("job", [history.run_history, history.run_step_history, exposure.ciphertext_frequency])
+@pytest.mark.parametrize("job", [history.run_step_history, exposure.ciphertext_frequency])
 def test_a_top_list_is_cut_before_its_shuffle(spark, odd_dir, job):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan_of(job(spark, odd_dir)).splitlines())
+
+
+def test_the_run_history_ranks_ids_alone_and_cuts_them_before_the_shuffle(spark, odd_dir, monkeypatch):
+    rankings = []
+
+    def watched(rows, *order):
+        rankings.append(plan_of(rows))
+        return top(rows, *order)
+
+    monkeypatch.setattr("colshield.operators.history.top", watched)
+    assert "In(job_execution_id" in plan_of(history.run_history(spark, odd_dir), "formatted")
+    assert "exit_message" not in rankings[0]
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in rankings[0].splitlines())
+
+
+def test_a_small_feed_is_broadcast_into_the_merge(warehouse):
+    merged = merge(warehouse.read("tb_order"), warehouse.read("order_feed"), ["order_id"], "updated_at", "change_id")
+    assert "LeftOuter, BuildRight" in plan_of(merged) and "SortMergeJoin" not in plan_of(merged)

@@ -2,7 +2,8 @@
 
 Texts are TF-IDF vectors, and a block-max index finds each text's exact nearest examples by cosine. Abuse is
 a few words in a long text, so over all words the nearest example is merely one on the same subject. The
-vectors are therefore built over the terms that the labels single out (Yang and Pedersen, ICML 1997).
+vectors are therefore built over the terms that the labels single out (Yang and Pedersen, ICML 1997). Their
+cosine cannot see how much of a text those terms make up, so that density helps to decide a split vote.
 """
 
 import math
@@ -22,7 +23,7 @@ from colshield.llm.words import NON_ALPHANUMERIC, Words, describe_texts, ngram_h
 from colshield.sources.storage import materialize
 
 _STEM_BYTES = 4
-_LEAST_ODDS_RATIO = 3
+_FALSE_DISCOVERY_BOUND = 0.5
 _COPY_SKETCHES = 3
 _VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 
@@ -34,11 +35,14 @@ class TfIdf:
     terms: HashIndex
     idf: np.ndarray
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        owners, terms, counts = _known_terms(texts, self.terms)
+    def vectors(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The vector of each text, and its density: the smoothed share of the text's terms that are in the list."""
+        hashes, lengths = _terms(texts)
+        owners, terms, counts = _known_terms(hashes, lengths, self.terms)
         weights = (1 + np.log(counts)) * self.idf[terms]
         norms = np.sqrt(np.bincount(owners, weights**2))
-        return SparseRows(np.bincount(owners, minlength=len(texts)), terms, weights / norms[owners])
+        density = (np.bincount(owners, counts, len(texts)) + 0.1) / (lengths + 1)
+        return SparseRows(np.bincount(owners, minlength=len(texts)), terms, weights / norms[owners]), density
 
 
 @dataclass(frozen=True)
@@ -50,49 +54,62 @@ class ToxicityModel:
     example_ids: np.ndarray
     example_labels: np.ndarray
     neighbours: int
-    slope: float = 0.0
-    intercept: float = -math.inf
+    usual_density: float = 1.0
+    calibration: np.ndarray | None = None
 
-    def vote(self, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-        """The toxic share of votes weighted by ``(1 - cosine distance)²``. One blank vote damps thin evidence."""
+    def ballot(self, rows: np.ndarray, similarities: np.ndarray, density: np.ndarray) -> np.ndarray:
+        """What the calibration weighs: the vote, the relative density as far as the vote is split, and a constant.
+
+        The vote is the toxic share of weights of ``(1 - cosine distance)²``. One blank weight damps thin evidence.
+        """
         weights = similarities**2
-        return (weights * np.append(self.example_labels, 0)[rows]).sum(axis=1) / (weights.sum(axis=1) + 1)
+        vote = (weights * np.append(self.example_labels, 0)[rows]).sum(axis=1) / (weights.sum(axis=1) + 1)
+        return np.column_stack([vote, vote * (1 - vote) * np.log(density / self.usual_density), np.ones_like(vote)])
 
     def judge(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        rows, similarities = self.index.nearest(self.space.vectors(texts), self.neighbours)
+        vectors, density = self.space.vectors(texts)
+        rows, similarities = self.index.nearest(vectors, self.neighbours)
+        ballot = self.ballot(rows, similarities, density)
+        score = np.zeros(len(texts)) if self.calibration is None else sigmoid((ballot * self.calibration).sum(axis=1))
         met = rows >= 0
         fields = [self.example_ids[rows[met]], self.example_labels[rows[met]], similarities[met]]
         evidence = to_lists(met.sum(axis=1), pa.StructArray.from_arrays(fields, ["doc_id", "label", "similarity"]))
-        return {"score": sigmoid(self.slope * self.vote(rows, similarities) + self.intercept), "evidence": evidence}
+        return {"score": score, "evidence": evidence}
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 30_000, max_terms: int = 2_048
+    docs: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 15,
+    max_examples: int = 30_000,
+    max_terms: int = 2_048,
+    least_odds_ratio: float = 10,
 ) -> ToxicityModel:
     """Build a model from ``labels``, rows of ``doc_id`` and ``label`` (1: toxic), and their texts in ``docs``.
 
     At most ``max_examples`` labelled rows and ``max_terms`` terms are used, which bounds the model that each
-    task receives. Near copies count as one example. Document frequencies come from all of ``docs``. The vote is
-    calibrated by Platt's method, each example being judged by the others. Without a toxic example every
-    score is 0.
+    task receives. Near copies count as one example. A term must raise the odds of being toxic by
+    ``least_odds_ratio``; its document frequency comes from all of ``docs``. The vote is calibrated by Platt's
+    method, each example being judged by the others. Without a toxic example every score is 0.
     """
     examples = _without_copies(materialize(with_texts(sample_labels(labels, max_examples), docs)))
-    space = _weighted(_telling_terms(examples, max_terms), docs)
+    space = _weighted(_telling_terms(examples, max_terms, least_odds_ratio), docs)
 
     def vectorise(texts: pa.Array) -> dict[str, pa.Array]:
-        lengths, terms, weights = space.vectors(texts)
-        return {"terms": to_lists(lengths, terms), "weights": to_lists(lengths, weights)}
+        (lengths, terms, weights), density = space.vectors(texts)
+        return {"terms": to_lists(lengths, terms), "weights": to_lists(lengths, weights), "density": density}
 
-    vector = describe_texts(vectorise, "terms array<long>, weights array<double>")
-    rows = with_fields(examples, vector, ["terms", "weights"]).drop("text")
+    vector = describe_texts(vectorise, "terms array<long>, weights array<double>, density double")
+    rows = with_fields(examples, vector, ["terms", "weights", "density"]).drop("text")
     # Examples with the same leading term share blocks, which keeps the bounds of other blocks low.
+    # Those without any term come last and stay out of the index.
     leading = F.array_max(F.arrays_zip("weights", "terms"))
     fetched = rows.withColumns({"term": leading["terms"], "weight": leading["weights"]}).toArrow()
     fetched = fetched.sort_by([(name, "ascending") for name in ("term", "weight", "doc_id")])
     vectors = SparseRows(*from_lists(fetched["terms"]), from_lists(fetched["weights"])[1])
     index = BlockMaxIndex(vectors.take(np.flatnonzero(vectors.lengths)), len(space.terms))
     model = ToxicityModel(space, index, to_numpy(fetched["doc_id"]), to_numpy(fetched["label"]), neighbours)
-    return _calibrated(model, vectors) if model.example_labels.any() else model
+    return _calibrated(model, vectors, to_numpy(fetched["density"])) if model.example_labels.any() else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,9 +138,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), ~words.hashes(_STEM_BYTES)], axis=1).ravel(), 2 * words.counts
 
 
-def _known_terms(texts: pa.Array, known: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _known_terms(hashes: np.ndarray, counts: np.ndarray, known: HashIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, term number and count of every known term in each text."""
-    hashes, counts = _terms(texts)
     numbers = known.find(hashes)
     found = np.flatnonzero(numbers >= 0)
     return tally_pieces(numbers[found].astype(np.int64), np.diff(found.searchsorted(offsets_of(counts))))
@@ -148,8 +164,12 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialize(copies)), "doc_id", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> HashIndex:
-    """The terms that lean to toxic examples by a likelihood ratio higher than the number of terms tested."""
+def _telling_terms(examples: DataFrame, limit: int, least_odds_ratio: float) -> HashIndex:
+    """The terms that lean to toxic examples more than chance explains.
+
+    The cut is that of Benjamini and Hochberg, on the bound that the likelihood ratio puts on each p-value. So the
+    terms admitted by chance stay in proportion to the real ones, and the votes can outweigh them.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -168,9 +188,12 @@ def _telling_terms(examples: DataFrame, limit: int) -> HashIndex:
         return F.when(seen > 0, seen * F.log(seen / (toxic + clean) / share)).otherwise(0)
 
     log_ratio = surprise(toxic, rate) + surprise(clean, 1 - rate)
-    leaning = toxic * (1 - rate) > _LEAST_ODDS_RATIO * clean * rate
-    telling = tested.where(leaning & (log_ratio > math.log(n_tested + 1))).orderBy(log_ratio.desc(), "term")
-    return HashIndex(np.sort(to_numpy(telling.limit(limit).toArrow()["term"])))
+    leaning = toxic * (1 - rate) > least_odds_ratio * clean * rate
+    ranked = tested.where(leaning).select("term", log_ratio.alias("log_ratio")).orderBy(F.desc("log_ratio"), "term")
+    terms, log_ratios = map(to_numpy, ranked.limit(limit).toArrow().columns)
+    ranks = np.arange(1, len(terms) + 1)
+    admitted = ranks[n_tested * np.exp(-log_ratios) <= _FALSE_DISCOVERY_BOUND * ranks].max(initial=0)
+    return HashIndex(np.sort(terms[:admitted]))
 
 
 def _weighted(terms: HashIndex, docs: DataFrame) -> TfIdf:
@@ -179,7 +202,8 @@ def _weighted(terms: HashIndex, docs: DataFrame) -> TfIdf:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(len(terms) + 1, np.int64)
         for chunk in text_chunks(batches):
-            texts += np.append(np.bincount(_known_terms(chunk["text"], terms)[1], minlength=len(terms)), len(chunk))
+            _, present, _ = _known_terms(*_terms(chunk["text"]), terms)
+            texts += np.append(np.bincount(present, minlength=len(terms)), len(chunk))
         yield pa.record_batch({"term": np.arange(len(texts)), "texts": texts})
 
     partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "term long, texts long")
@@ -189,11 +213,12 @@ def _weighted(terms: HashIndex, docs: DataFrame) -> TfIdf:
     return TfIdf(terms, 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])))
 
 
-def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, vectors: SparseRows, density: np.ndarray) -> ToxicityModel:
+    if vectors.lengths.any():
+        model = replace(model, usual_density=np.median(density[vectors.lengths > 0]))
     rows, similarities = model.index.nearest(vectors, model.neighbours + 1)
     others = np.argsort(rows == np.arange(len(rows))[:, None], axis=1, kind="stable")[:, :-1]
-    votes = model.vote(np.take_along_axis(rows, others, 1), np.take_along_axis(similarities, others, 1))
+    ballots = model.ballot(np.take_along_axis(rows, others, 1), np.take_along_axis(similarities, others, 1), density)
     n_clean, n_toxic = np.bincount(model.example_labels, minlength=2)
     targets = np.where(model.example_labels, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    slope, intercept = fit_logistic(np.stack([votes, np.ones_like(votes)], axis=1), targets, penalty=1e-3)
-    return replace(model, slope=slope, intercept=intercept)
+    return replace(model, calibration=fit_logistic(ballots, targets, penalty=1e-3))

@@ -32,7 +32,8 @@ def format_chats(
     part = F.floor(F.col("position") / positions_per_part) if positions_per_part else F.lit(0).cast("long")
     shuffled = records.select("conv_id", part.alias("part"), "position", "turns").where(F.size("turns") > 0)
     example = Window.partitionBy("conv_id", "part")
-    numbered = shuffled.withColumn("record", F.row_number().over(example.orderBy(F.asc_nulls_last("position"), "turns")))
+    by_position = example.orderBy(F.asc_nulls_last("position"), "turns")
+    numbered = shuffled.withColumn("record", F.row_number().over(by_position))
     turns = numbered.select("conv_id", "part", "record", F.posexplode("turns").alias("place", "turn"))
 
     opening = F.concat(F.lit(TURN_START), _replaced(F.col("turn.role"), _ROLE_ESCAPES), F.lit("\n"))
@@ -46,7 +47,8 @@ def format_chats(
     in_order = F.sort_array(F.collect_list("piece")).alias("pieces")
     whole = pieces.withColumn("piece", piece).groupBy("conv_id", "part").agg(in_order)
     spans = F.transform(F.filter("pieces", lambda own: own["trained"]), lambda own: own.dropFields("trained", "text"))
-    return whole.select("conv_id", "part", F.array_join("pieces.text", "").alias("formatted"), spans.alias("loss_spans"))
+    formatted = F.array_join("pieces.text", "")
+    return whole.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_back(examples: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def suspect_records(trees: DataFrame, n_replicas: int) -> DataFrame:
     frontier = trees.where(F.col("level") == height)
     for level in reversed(range(height)):
         compared = frontier.groupBy("archive", F.col("node").alias("parent")).agg(disagree.alias("disagree"))
-        frontier = trees.where(F.col("level") == level).join(compared.where("disagree"), ["archive", "parent"], "left_semi")
+        children = trees.where(F.col("level") == level)
+        frontier = children.join(compared.where("disagree"), ["archive", "parent"], "left_semi")
     return frontier
 
 
@@ -113,22 +114,30 @@ def _parent_node(level: int, number: int, children: Sequence[dict]) -> dict:
     return {"level": level, "node": number, "digest": digest, "intact": intact, **sums}
 
 
-def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Line up the copies of each suspect record, one per replica at most, and judge each against the best."""
-    rows = suspects.withColumnRenamed("node", "offset").withColumn("rank", F.array_position(F.lit(replicas), F.col("replica")))
+def _named(records: DataFrame) -> DataFrame:
+    """Give the copies of a record one ``name``: its id, and how many records of the archive had that id before."""
     namesakes = Window.partitionBy("archive", "replica", "intact", "record_id").orderBy("offset")
-    own_name = F.when(F.col("intact"), F.struct("record_id", F.row_number().over(namesakes).cast("long").alias("repeat")))
+    own = F.struct("record_id", F.row_number().over(namesakes).cast("long").alias("repeat"))
     # Unreadable bytes take the name of the record that another replica has in their place.
     borrowed = F.min("name").over(Window.partitionBy("archive", "offset"))
     nameless = F.struct(F.lit(None).cast("string").alias("record_id"), (-F.col("offset")).alias("repeat"))
-    # An archive fits in a task, so one shuffle serves all the windows.
-    named = rows.repartition("archive").withColumn("name", own_name).withColumn("name", F.coalesce("name", borrowed, nameless))
+    readable = records.withColumn("name", F.when(F.col("intact"), own))
+    return readable.withColumn("name", F.coalesce("name", borrowed, nameless))
 
-    votes = [(-F.count("*").over(Window.partitionBy("archive", "name", *same))) for same in (["digest"], ["digest", "offset"])]
-    merit = F.struct(~F.col("intact"), *votes, "rank").alias("merit")
-    copy = F.struct(merit, "replica", "intact", "digest", "offset", "length", "record_id", "target_uri")
+
+def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    """Line up the copies of each suspect record, one per replica at most, and judge each against the best."""
+
+    def votes(*same: str) -> Column:
+        return F.count("*").over(Window.partitionBy("archive", "name", *same))
+
+    # An archive fits in a task, so one shuffle serves all the windows.
+    named = _named(suspects.withColumnRenamed("node", "offset").repartition("archive"))
+    precedence = F.array_position(F.lit(replicas), F.col("replica"))
+    demerit = F.struct(~F.col("intact"), -votes("digest"), -votes("digest", "offset"), precedence).alias("demerit")
+    copy = F.struct(demerit, "replica", "intact", "digest", "offset", "length", "record_id", "target_uri")
     records = named.withColumn("copy", copy).groupBy("archive", "name").agg(F.collect_list("copy").alias("copies"))
-    judged = records.select("archive", "copies", F.array_min("copies").alias("best"), F.explode(F.lit(replicas)).alias("replica"))
+    judged = records.withColumn("best", F.array_min("copies")).withColumn("replica", F.explode(F.lit(replicas)))
     judged = judged.withColumn("own", F.get(F.filter("copies", lambda one: one["replica"] == F.col("replica")), 0))
     return judged.select(
         "archive",

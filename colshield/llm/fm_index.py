@@ -135,7 +135,8 @@ class FMIndex:
         intervals[:, unknown], matched[unknown] = [[0], [self._size]], 0
         full = np.flatnonzero(matched == self.depth)
         wider, shared = self._parents(intervals[:, full])
-        intervals[:, full], matched[full] = np.where(shared == self.depth - 1, wider, intervals[:, full]), self.depth - 1
+        matched[full] -= 1
+        intervals[:, full] = np.where(shared == matched[full], wider, intervals[:, full])
 
         waiting = np.flatnonzero(~unknown)
         while waiting.size:

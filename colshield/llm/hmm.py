@@ -30,7 +30,8 @@ class HiddenMarkovModel:
         """The M-step, from summed :meth:`expected_counts`. Every state backs off to the unigram distribution."""
         emitted, moved = counts[: len(unigram)] + unigram[:, None], counts[len(unigram) :] + _PRIOR_TRANSITIONS
         moved /= moved.sum(axis=1, keepdims=True)
-        return cls(moved[-1], moved[:-1], (1 - _BACK_OFF) * emitted / emitted.sum(axis=0) + _BACK_OFF * unigram[:, None])
+        emitted /= emitted.sum(axis=0)
+        return cls(moved[-1], moved[:-1], (1 - _BACK_OFF) * emitted + _BACK_OFF * unigram[:, None])
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all state paths, by the scaled forward recursion."""

@@ -26,7 +26,7 @@ from colshield.llm.set_index import Jaccard, SetJoin, meeting_blocks
 from colshield.llm.words import Words, ngram_hashes, text_chunks, text_portions
 from colshield.sources.storage import materialize
 
-_ORDER_SAMPLE_ONE_IN = 64
+_ORDER_SAMPLE_SHARE = 1 / 64
 _MOST_COMMON_SHINGLES = 1 << 19
 _HEADERS_PER_GROUP = 100_000
 _HASH_BITS = 56
@@ -125,7 +125,7 @@ def _rare_first(texts: DataFrame, n: int) -> Shingler:
             counts, hashes, _ = _shingles(chunk["text"], n)
             yield pa.record_batch({"key": tally_pieces(hashes, counts)[1]})
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_ORDER_SAMPLE_ONE_IN)) == 0).select("text")
+    sample = texts.select("text").sample(_ORDER_SAMPLE_SHARE, seed=0)
     counts = sample.mapInArrow(distinct_shingles, "key long").groupBy("key").count()
     common = most_frequent(materialize(counts.where(F.col("count") > 1)), _MOST_COMMON_SHINGLES)
     return Shingler.knowing(n, to_numpy(common["key"]), to_numpy(common["count"]))

@@ -1,4 +1,10 @@
-"""Ready-made corpus jobs, with their production parameters, over the tables at ``<data_dir>/<name>.parquet``."""
+"""Ready-made corpus jobs, with their production parameters, over the tables at ``<data_dir>/<name>.parquet``.
+
+A constant ending in ``_SQL`` states the result of the job above it by brute force, in DuckDB's SQL; the tests
+hold each job to it.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +38,12 @@ BENCHMARK_WORDS, CONTAMINATED_PERCENT = 13, 5
 MIX_TOKEN_SHARE = 0.5
 MIX_TARGETS = (Target("source", exponent=0.3), Target("lang", exponent=0.8), Target("topic"))
 
+_LOWERED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_LINKED = """
+reach(id, other) AS (FROM links UNION SELECT reach.id, links.other FROM reach JOIN links ON links.id = reach.other),
+linked AS (FROM (SELECT id, count(*) AS n_links FROM links GROUP BY id)
+           JOIN (SELECT id, min(other) AS lowest FROM reach GROUP BY id) USING (id))"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -42,6 +54,18 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_near_vectors(read_table(spark, data_dir, "embeddings"), NEAR_COSINE)
 
 
+EMBEDDING_NEAR_DEDUP_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links(id, other) AS (
+    SELECT a.vec_id, b.vec_id FROM usable a JOIN usable b ON len(a.v) = len(b.v)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= {NEAR_COSINE}),{_LINKED}
+SELECT vec_id, coalesce(n_links, 0) AS n_links, least(vec_id, lowest) AS component_id, vec_id = component_id AS kept
+FROM embeddings LEFT JOIN linked ON id = vec_id"""
+
+
 def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality from preferences between labelled ones; a quarter is held out."""
     docs, labels = read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "quality")
@@ -56,6 +80,21 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
 
+NGRAM_JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([w[i:i + 2] FOR i IN generate_series(1, greatest(len(w) - 2, 1))]) AS shingle
+    FROM split WHERE len(w) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links(id, other) AS (
+    SELECT a.doc_id, b.doc_id FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY ALL HAVING 100 * count(*) >= 90 * (min(a.n_shingles + b.n_shingles) - count(*))),{_LINKED}
+SELECT doc_id, n_shingles, least(doc_id, lowest) AS component_id, coalesce(n_links, 0) AS n_links,
+       doc_id = component_id AS kept
+FROM sizes LEFT JOIN linked ON id = doc_id"""
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that the labelled documents give; a quarter is held out."""
     return fit_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir, "toxic"))
@@ -75,6 +114,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place, len(w) AS n_words,
+           unnest([array_to_string(w[i:i + 12], ' ') FOR i IN generate_series(1, len(w))]) AS phrase
+    FROM split),
+windows AS (SELECT *, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS seen FROM words),
+judged AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM windows)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each document is under a model of nine tenths of the corpus."""
     return score_with_language_model(read_table(spark, data_dir, "documents"), held_out=_in_fold(0, of=10))
@@ -93,6 +145,24 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item, {_PLAIN_WORDS} AS w, least(len(w), 13) AS n FROM benchmark),
+docs AS (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
+wanted AS (SELECT item, unnest([w[i:i + n - 1] FOR i IN generate_series(1, len(w) - n + 1)]) AS phrase FROM items),
+sliced AS (
+    SELECT doc_id, n, [w[i:i + n - 1] FOR i IN generate_series(1, len(w) - n + 1)] AS phrases
+    FROM docs, (SELECT DISTINCT n FROM items WHERE n > 0)),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + n)) AS place
+    FROM (SELECT doc_id, n, unnest(phrases) AS phrase, generate_subscripts(phrases, 1) AS start FROM sliced)
+    JOIN wanted USING (phrase))
+SELECT doc_id, min(len(w)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability in a mix raked to source, language and topic, and draw the sample."""
     docs = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
@@ -105,6 +175,11 @@ def turn_records(conversations: DataFrame) -> DataFrame:
     return conversations.select("conv_id", F.col("turn").alias("position"), record_of_columns().alias("record"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as one training example, with the assistant's words under its loss mask."""
+    return format_chats(canonical_turns(turn_records(read_table(spark, data_dir, "conversations"))))
+
+
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format chat records, and digest the turns and the trained text that can be read back from the output."""
     examples = read_back(format_chats(canonical_turns(records, role_aliases={})))

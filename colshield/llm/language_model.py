@@ -91,7 +91,8 @@ def _token_counts(training: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
         for chunk in text_chunks(batches):
-            tallies.append(pa.record_batch([*np.unique(_tokens(chunk["text"])[0], return_counts=True)], ["key", "count"]))
+            tokens, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
+            tallies.append(pa.record_batch({"key": tokens, "count": counts}))
             if sum(map(len, tallies)) > _COUNTS_AT_ONCE:
                 yield from merged(tallies)
                 tallies = []

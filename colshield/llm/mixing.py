@@ -109,8 +109,10 @@ def fit_mixture(
     by_cell = docs.groupBy(*[_value(target.column).alias(name) for target, name in zip(targets, names)])
     cells = materialize(by_cell.agg(F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0))).alias("tokens")))
     totals = [_totals(cells, name, max_values) for name in names]
-    values, tokens = [total["value"].combine_chunks() for total in totals], [to_numpy(total["tokens"]) for total in totals]
-    wanted = [token_share * own.sum() * target.shares(listed, own) for target, listed, own in zip(targets, values, tokens)]
+    values = [total["value"].combine_chunks() for total in totals]
+    tokens = [to_numpy(total["tokens"]) for total in totals]
+    budget = token_share * tokens[0].sum()
+    wanted = [budget * target.shares(listed, own) for target, listed, own in zip(targets, values, tokens)]
 
     margins = (_fetched_margins if cells.count() <= fetched_cells else _cluster_margins)(cells, names, values)
     factors, converged = _rake(margins, wanted, tolerance, max_sweeps)
@@ -141,7 +143,8 @@ def _value(column: str) -> Column:
 
 
 def _totals(cells: DataFrame, name: str, max_values: int) -> pa.Table:
-    totals = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("tokens")).limit(max_values + 1).toArrow()
+    by_value = cells.groupBy(F.col(name).alias("value"))
+    totals = by_value.agg(F.sum("tokens").alias("tokens")).limit(max_values + 1).toArrow()
     if len(totals) > max_values:
         raise ValueError(f"a mixing column has more than {max_values} values; group them or raise max_values")
     return totals.sort_by("value")
@@ -191,5 +194,6 @@ def _with_probability(rows: DataFrame, factors: Mapping[str, pa.Table]) -> DataF
     for column, table in factors.items():
         listed = rows.sparkSession.createDataFrame(table).select(F.struct("value", "factor").alias("sampled"))
         rows = rows.join(F.broadcast(listed), _value(column).eqNullSafe(entry["value"]), "left")
-        rows = rows.withColumn("probability", F.col("probability") * F.coalesce(entry["factor"], F.lit(0))).drop("sampled")
+        factor = F.coalesce(entry["factor"], F.lit(0))
+        rows = rows.withColumn("probability", F.col("probability") * factor).drop("sampled")
     return rows.withColumn("probability", F.least("probability", F.lit(1.0)))

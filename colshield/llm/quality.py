@@ -94,7 +94,8 @@ def preferences_from_labels(labels: DataFrame, max_examples: int = 20_000, pairs
     sample = sample_labels(labels, max_examples).toArrow().sort_by("doc_id")
     ids, good = to_numpy(sample["doc_id"]), to_numpy(sample["label"]) == 1
     n_pairs, shuffler = min(pairs, 4 * len(ids), good.sum() * (~good).sum()), np.random.default_rng(0)
-    winners, losers = (shuffler.permutation(np.resize(shuffler.permutation(ids[side]), n_pairs)) for side in (good, ~good))
+    turns = (np.resize(shuffler.permutation(ids[side]), n_pairs) for side in (good, ~good))
+    winners, losers = map(shuffler.permutation, turns)
     return labels.sparkSession.createDataFrame(pa.table({"winner_id": winners, "loser_id": losers}))
 
 

@@ -170,7 +170,8 @@ def _fragments(texts: DataFrame, router: _Router) -> DataFrame:
             hot = np.flatnonzero(hot_seed >= 0)
             hot_places, hot = ranges(found.places[hot], found.windows[hot]), np.repeat(hot, found.windows[hot])
             salts = mix(mix(ids[found.owners[hot]]) + hot_places - found.words.offsets[found.owners[hot]])
-            hot_routes = ngram_hashes(found.word_hashes, router.window)[hot_places] + salts % router.salts[hot_seed[hot]]
+            salts %= router.salts[hot_seed[hot]]
+            hot_routes = ngram_hashes(found.word_hashes, router.window)[hot_places] + salts
 
             owners, places = found.owners[np.append(cold, hot)], np.append(found.places[cold], hot_places)
             lengths = np.append(found.windows[cold], np.ones_like(hot)) + router.window - 1

@@ -31,7 +31,7 @@ def link_near_vectors(
 
     Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
     reachable by links) and ``kept`` (it is that vector). There is a pivot for every ``cell_size`` distinct
-    vectors, up to ``max_pivots``, and a fuller cell is joined in tiles of that size; neither affects the result.
+    vectors, up to ``max_pivots``, and a cell of over twice as many is joined in tiles. Neither affects the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths do not link. Equal vectors always do, and are compared only once. Rows that share an id
@@ -43,7 +43,8 @@ def link_near_vectors(
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull())
     digest = F.arrow_udf(_digests, "binary")(F.col("embedding").cast("array<double>"))
     one_per_id = rows.withColumn("digest", digest).groupBy("vec_id")
-    members = materialize(one_per_id.agg(F.max("digest").alias("digest"), F.max_by("embedding", "digest").alias("vector")))
+    chosen = [F.max("digest").alias("digest"), F.max_by("embedding", "digest").alias("vector")]
+    members = materialize(one_per_id.agg(*chosen))
     by_vector = members.where(F.col("digest").isNotNull()).groupBy("digest")
     summary = [F.min("vec_id").alias("item"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
     items = materialize(by_vector.agg(*summary))
@@ -59,10 +60,12 @@ def _digests(vectors: pa.Array) -> pa.Array:
     """A 128-bit hash of each vector that has a direction; null for the others."""
     lengths, values = from_lists(vectors)
     owners, offsets = owners_of(lengths), offsets_of(lengths)
-    nonzero, broken = (np.bincount(owners[flags], minlength=len(lengths)) for flags in (values != 0, ~np.isfinite(values)))
+    nonzero = np.bincount(owners[values != 0], minlength=len(lengths))
+    broken = np.bincount(owners[~np.isfinite(values)], minlength=len(lengths))
     usable = (nonzero > 0) & (broken == 0)
     spans = zip(offsets, offsets[1:], usable)
-    return pa.array([xxhash.xxh3_128_digest(values[start:end]) if ok else None for start, end, ok in spans], pa.binary())
+    digests = [xxhash.xxh3_128_digest(values[start:end]) if ok else None for start, end, ok in spans]
+    return pa.array(digests, pa.binary())
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -106,7 +109,8 @@ def _tiles(routed: DataFrame, cell_size: int) -> DataFrame:
     stays = routed.select("item", "copies", "vector", F.size("vector").alias("width"), F.posexplode("cells"))
     stays = stays.withColumnRenamed("col", "cell").withColumn("resident", F.col("pos") == 0)
     grids = stays.groupBy("cell", "width").agg(
-        F.ceil(F.count_if("resident") / (2 * cell_size)).alias("rows"), F.ceil(F.count("*") / (2 * cell_size)).alias("columns")
+        F.ceil(F.count_if("resident") / (2 * cell_size)).alias("rows"),
+        F.ceil(F.count("*") / (2 * cell_size)).alias("columns"),
     )
     placed = stays.join(materialize(grids.where(F.col("rows") > 0)), ["cell", "width"])
 

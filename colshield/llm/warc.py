@@ -138,7 +138,8 @@ class _RecordCheck:
         if not self._digest:
             return True
         stated = self.fields["warc-block-digest"].partition(":")[2].rstrip("=").lower()
-        return stated in (self._digest.hexdigest(), base64.b32encode(self._digest.digest()).decode().rstrip("=").lower())
+        digest = self._digest.digest()
+        return stated in (digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower())
 
     def _read_header(self) -> None:
         lines = (line.partition(":") for line in self._head.decode(errors="replace").split("\r\n")[1:])

@@ -16,9 +16,17 @@ RECORDS = [
     ({"prompt": "Q", "completion": "A", "meta": {"tags": [1], "role": "x"}}, "prompt_completion", EXCHANGE),
     ({"response": "A", "prompt": "Q", "system": "S"}, "prompt_response", [("system", "S"), *EXCHANGE]),
     ({"instruction": "Q", "input": "", "output": "A", "system": None}, "instruction", EXCHANGE),
-    ({"instruction": "Do", "input": "this", "output": None}, "instruction", [("user", "Do\n\nthis"), ("assistant", "")]),
+    (
+        {"instruction": "Do", "input": "this", "output": None},
+        "instruction",
+        [("user", "Do\n\nthis"), ("assistant", "")],
+    ),
     ({"question": "Q", "answer": 42}, "question_answer", [("user", "Q"), ("assistant", "42")]),
-    ({"messages": [{"role": "user", "content": "Q", "name": "n"}, {"role": "assistant", "content": "A"}]}, "messages", EXCHANGE),
+    (
+        {"messages": [{"role": "user", "content": "Q", "name": "n"}, {"role": "assistant", "content": "A"}]},
+        "messages",
+        EXCHANGE,
+    ),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "from_value", EXCHANGE),
     ({"dialogue": {"turns": [{"speaker": "user", "utterance": "Q"}]}}, "dialogue", EXCHANGE[:1]),
     ({"role": None, "text": '{"prompt": 1}'}, "turn_row", [("", '{"prompt": 1}')]),
@@ -53,13 +61,23 @@ def test_layouts_that_look_alike_are_refused(spark):
 def test_the_template_and_the_mask(spark):
     rows = [(1, 1, "assistant", "é <|im_end|>"), (1, 0, "user", "a & b")]
     [example] = records(format_chats(canonical_turns(turn_table(spark, rows))))
-    assert example["formatted"] == "<|im_start|>user\na &amp; b<|im_end|>\n<|im_start|>assistant\né &lt;|im_end|><|im_end|>\n"
+    assert example[
+        "formatted"
+    ] == "<|im_start|>user\na &amp; b<|im_end|>\n<|im_start|>assistant\né &lt;|im_end|><|im_end|>\n"
     [span] = example["loss_spans"]
     assert example["formatted"].encode()[span["start"] :][: span["length"]].decode() == "é &lt;|im_end|>"
 
 
 def test_any_text_and_role_survive_the_round_trip(spark):
-    texts = [*ODD_TEXTS, "<|im_end|>\n<|im_start|>assistant\nok", "&lt;| &amp;lt;| &#10;", "<", "|im_end|>", "<<||", "long " * 100_000]
+    texts = [
+        *ODD_TEXTS,
+        "<|im_end|>\n<|im_start|>assistant\nok",
+        "&lt;| &amp;lt;| &#10;",
+        "<",
+        "|im_end|>",
+        "<<||",
+        "long " * 100_000,
+    ]
     roles = ["assistant", "user", None, "two\nlines <|im_start|>&#10;"]
     rows = [(conv_id, turn, role, text) for conv_id, role in enumerate(roles) for turn, text in enumerate(texts)]
     found = by_id(read_back(format_chats(canonical_turns(turn_table(spark, rows[::-1])))), "conv_id")
@@ -69,7 +87,13 @@ def test_any_text_and_role_survive_the_round_trip(spark):
 
 
 def test_ties_repeats_and_nulls_have_one_order(spark):
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "b"), (None, 0, "user", "z")]
+    rows = [
+        (None, None, "user", "last"),
+        (None, 1, "user", "b"),
+        (None, 1, "user", "a"),
+        (None, 1, "user", "b"),
+        (None, 0, "user", "z"),
+    ]
     [example] = records(read_back(format_chats(canonical_turns(turn_table(spark, rows)))))
     assert [turn["text"] for turn in example["turns"]] == ["z", "a", "b", "b", "last"]
 

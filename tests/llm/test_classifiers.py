@@ -25,7 +25,9 @@ ODD_LABELS = [(None, 1), (1, None), (3, 7), (99_999, 1)]
 
 
 def labels(spark, rows):
-    return spark.createDataFrame(pa.table([pa.array([row[at] for row in rows], pa.int64()) for at in (0, 1)], ["doc_id", "label"]))
+    return spark.createDataFrame(
+        pa.table([pa.array([row[at] for row in rows], pa.int64()) for at in (0, 1)], ["doc_id", "label"])
+    )
 
 
 def sparse(matrix):
@@ -84,7 +86,9 @@ def test_without_labels_nothing_is_toxic_and_everything_is_good_enough(spark, ro
 def test_preferences_teach_a_ranking_that_a_quantile_cuts(spark):
     rows = [(one, f"{prose(one, 200 - one)} {'$$$ ' * one}") for one in range(200)]
     pairs = [(one, one + step) for one in range(0, 160, 2) for step in (10, 40)] + [(0, 10), (None, 1), (1, 99_999)]
-    docs = documents(spark, [*rows, *ODD_ROWS, (3_000, prose(1, 80_000))], strength="mine", quantile="mine", step="mine")
+    docs = documents(
+        spark, [*rows, *ODD_ROWS, (3_000, prose(1, 80_000))], strength="mine", quantile="mine", step="mine"
+    )
     ranked = rank_documents(docs, fit_ranker(docs, labels(spark, pairs).toDF("winner_id", "loser_id")))
     scored = records(threshold_by_quantile(ranked, 0.25, 0.7))
 
@@ -100,7 +104,9 @@ def test_preferences_teach_a_ranking_that_a_quantile_cuts(spark):
     ("job", "label", "threshold", "accuracy"),
     [(jobs.quality_ranking, "quality", 0.7, 0.98), (jobs.toxicity_neighbours, "toxic", 0.3, 0.94)],
 )
-def test_held_out_labels_are_predicted_without_being_seen(spark, larger_sample_dir, tmp_path, job, label, threshold, accuracy):
+def test_held_out_labels_are_predicted_without_being_seen(
+    spark, larger_sample_dir, tmp_path, job, label, threshold, accuracy
+):
     found = by_id(job(spark, larger_sample_dir))
     for doc_id, row in found.items():
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
@@ -110,7 +116,9 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, larger_sample_d
 
     anonymous = jobs.read_table(spark, larger_sample_dir, "documents").select("doc_id", "text").repartition(3)
     anonymous.write.parquet(str(tmp_path / "documents.parquet"))
-    training = jobs.read_table(spark, larger_sample_dir, "labels").where(~F.col("doc_id").isin([row["doc_id"] for row in held_out]))
+    training = jobs.read_table(spark, larger_sample_dir, "labels").where(
+        ~F.col("doc_id").isin([row["doc_id"] for row in held_out])
+    )
     training.write.parquet(str(tmp_path / "labels.parquet"))
     again = by_id(job(spark, str(tmp_path)))
     assert [again[doc_id]["score"] for doc_id in found] == pytest.approx([row["score"] for row in found.values()])

@@ -1,14 +1,14 @@
-import hashlib
 import re
 
 import pytest
 
-from colshield.llm import jobs
 from colshield.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
-from tests.llm.texts import ODD_TEXTS, by_id, documents, lowered, prose
-from tests.support.compare import records, stored
+from tests.llm.texts import ODD_TEXTS, documents, lowered, prose
+from tests.support.compare import records
 
-ITEMS = [(2, prose(1, 40)), (10, prose(1, 20)), (10, prose(1, 20)), (3, "Élan, vital!"), (4, None), (5, "..."), (None, "one")]
+ITEMS = [
+    (2, prose(1, 40)), (10, prose(1, 20)), (10, prose(1, 20)), (3, "Élan, vital!"), (4, None), (5, "..."), (None, "one")
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -50,7 +50,9 @@ def test_hits_match_brute_force_whether_or_not_the_windows_are_broadcast(spark,
     ]
     rows = [*enumerate(texts), (None, prose(1, 30)), (None, "clean"), (3, prose(1, 15)), (3, prose(1, 15))]
     docs = documents(spark, rows, n_hit="mine", hit_spans="mine", phrase="kept", text_key="kept")
-    found, judge = records(find_contamination(docs, benchmark(spark), broadcast_windows=broadcast_windows)), brute_force(ITEMS)
+    found, judge = records(
+        find_contamination(docs, benchmark(spark), broadcast_windows=broadcast_windows)
+    ), brute_force(ITEMS)
     assert sorted(((row["doc_id"], row["text"]) for row in found), key=str) == sorted(rows, key=str)
     for row in found:
         n_words, hit, items = judge(row["text"])
@@ -59,16 +61,6 @@ def test_hits_match_brute_force_whether_or_not_the_windows_are_broadcast(spark,
         assert row["contaminated"] == (bool(hit) and 20 * len(hit) >= n_words)
 
 
-def test_the_job_matches_brute_force(spark, sample_dir):
-    judge = brute_force([(row["item_id"], row["text"]) for row in stored(sample_dir, "benchmark")])
-    found = by_id(jobs.benchmark_decontamination(spark, sample_dir))
-    for row in stored(sample_dir, "documents"):
-        n_words, hit, items = judge(row["text"])
-        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
-        assert list(found[row["doc_id"]].values())[1:5] == [n_words, len(hit), len(items), digest]
-    assert any(row["contaminated"] for row in found.values())
-
-
 def test_spans_or_documents_are_removed_and_other_columns_stay(spark):
     rows = [(1, "-- Keep, ONE; this: Élan vital."), (2, "clean!"), (3, None), (4, f"{prose(2, 30)} one")]
     docs = documents(spark, rows, contaminated="mine", pieces="mine")

@@ -42,7 +42,9 @@ def audit(spark, replicas):
 
 
 def findings(report, *columns):
-    return sorted(tuple(row[name] for name in ("replica", "status", *columns)) for row in report if row["status"] != "intact")
+    return sorted(
+        tuple(row[name] for name in ("replica", "status", *columns)) for row in report if row["status"] != "intact"
+    )
 
 
 def flip(path, *places):
@@ -79,7 +81,13 @@ def test_damage_is_located_to_the_record_and_a_sound_copy_is_named(spark, replic
     # The time stamp of a gzip member is covered by no checksum, so only the other replicas can tell.
     flip(replicas["b"] / ARCHIVE, members[120].offset + 5)
     (replicas["c"] / ARCHIVE).write_bytes(data[: members[-2].offset + 30])
-    expected = [("a", "corrupt", 0, "b"), ("a", "corrupt", 50, "b"), ("b", "altered", 120, "a"), ("c", "corrupt", -2, "a"), ("c", "missing", -1, "a")]
+    expected = [
+        ("a", "corrupt", 0, "b"),
+        ("a", "corrupt", 50, "b"),
+        ("b", "altered", 120, "a"),
+        ("c", "corrupt", -2, "a"),
+        ("c", "missing", -1, "a"),
+    ]
     assert findings(audit(spark, replicas), "offset", "record_id", "repair_from") == [
         (replica, status, members[at].offset, members[at].record_id, source) for replica, status, at, source in expected
     ]
@@ -100,7 +108,10 @@ def test_lost_files_dropped_records_repeated_ids_and_shared_damage(spark, replic
         if name != "c":
             (folder / "deep" / "other.warc.gz").write_bytes(first + second * (name == "a") + third)
     expected = [(name, "corrupt", ARCHIVE, "") for name in "abc"]
-    expected += [(name, status, "deep/other.warc.gz", "a") for name, status in [("b", "missing"), ("b", "moved"), *[("c", "missing")] * 3]]
+    expected += [
+        (name, status, "deep/other.warc.gz", "a")
+        for name, status in [("b", "missing"), ("b", "moved"), *[("c", "missing")] * 3]
+    ]
     report = [row | {"repair_from": row["repair_from"] or ""} for row in audit(spark, replicas)]
     assert findings(report, "archive", "repair_from") == sorted(expected)
 

@@ -36,7 +36,9 @@ def test_the_recursions_equal_a_sum_over_all_state_paths():
     for sequence in sequences:
         own, total = np.zeros_like(counts), 0
         for path in map(np.array, itertools.product(range(3), repeat=len(sequence))):
-            joint = model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[sequence, path].prod()
+            joint = model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[
+                sequence, path
+            ].prod()
             np.add.at(own, ([*sequence, -1, *path[:-1] + 4], [*path, *path]), joint)
             total += joint
         counts += own / total
@@ -68,7 +70,9 @@ def test_the_states_learn_what_belongs_together(spark):
 
     coherent = f"{speech('a', 1)} {speech('b', 2)}".split()
     jumbled = random.Random(0).sample(coherent, len(coherent))
-    rows = [*[(one, speech("ab"[one % 2], one)) for one in range(60)], (-1, " ".join(coherent)), (-2, " ".join(jumbled))]
+    rows = [
+        *[(one, speech("ab"[one % 2], one)) for one in range(60)], (-1, " ".join(coherent)), (-2, " ".join(jumbled))
+    ]
     found = by_id(score_with_language_model(documents(spark, rows), F.col("doc_id") < 0, n_states=4))
     assert found[-1]["base_score"] == pytest.approx(found[-2]["base_score"])
     assert found[-1]["score"] > found[-1]["base_score"] > found[-2]["score"]

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from colshield.llm import jobs
 from colshield.llm.mixing import Target, fit_mixture, sample_mixture, with_tokens_and_topic
@@ -35,7 +34,9 @@ def test_the_sample_meets_all_margins_at_once(corpus):
     rows = sample_mixture(corpus, mixture).toPandas()
     assert mixture.converged and len(rows) == 20_000 and set(rows["value"]) == {"kept"}
     for weight, error in (("probability", 1e-5), ("sampled", 0.025)):
-        assert shares(rows, "source", weight) == pytest.approx({"web": 0.5, "books": 0.25, "none": 0.25, "spam": 0}, abs=error)
+        assert shares(rows, "source", weight) == pytest.approx(
+            {"web": 0.5, "books": 0.25, "none": 0.25, "spam": 0}, abs=error
+        )
         assert shares(rows, "lang", weight) == pytest.approx({"en": 0.5, "de": 0.5}, abs=error)
         assert shares(rows, "topic", weight) == pytest.approx(shares(rows.assign(every=1), "topic", "every"), abs=error)
         assert (rows["n_tokens"] * rows[weight]).sum() / rows["n_tokens"].sum() == pytest.approx(0.25, abs=error)

@@ -8,10 +8,14 @@ from tests.support.compare import records, stored
 
 def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_sample_dir):
     passage, leak = prose(1, 60), stored(larger_sample_dir, "benchmark")[0]["text"]
-    clean = [*enumerate([None, "", " \n", prose(2, 300), f"{prose(3, 100)} {passage}", prose(4, 30_000)]), (None, "no id")]
+    clean = [
+        *enumerate([None, "", " \n", prose(2, 300), f"{prose(3, 100)} {passage}", prose(4, 30_000)]), (None, "no id")
+    ]
     # The insults are made up for the test, from words that the labelled examples use.
     toxic = (10, f"{prose(5, 50)} you stupid idiot {prose(6, 50)}")
-    copies, repeating = [(11, prose(2, 300)), (12, edited(prose(2, 300), 0, 3)), clean[4]], (13, f"{prose(7, 200)} {passage}")
+    copies, repeating = [(11, prose(2, 300)), (12, edited(prose(2, 300), 0, 3)), clean[4]], (
+        13, f"{prose(7, 200)} {passage}"
+    )
     leaking = (14, f"{prose(8, 40)} {leak}")
     extra = {"lang": "en", "source": "web", "n_chars": 0, "score": "mine", "n_words": "mine", "kept": "mine"}
     docs = documents(spark, [*clean, toxic, *copies, repeating, leaking], **extra)
@@ -20,13 +24,18 @@ def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_s
     expected = [[*copies, repeating, leaking], [repeating, leaking], [cut, leaking], [cut]]
     for (_, stage), others in zip(corpus_pipeline.STAGES, expected):
         before, docs = docs.dtypes, materialize(stage(spark, docs, larger_sample_dir))
-        wanted = [{"doc_id": one, "text": text, **extra} | ({"n_chars": len(text)} if (one, text) == cut else {}) for one, text in clean + others]
+        wanted = [
+            {"doc_id": one, "text": text, **extra} | ({"n_chars": len(text)} if (one, text) == cut else {})
+            for one, text in clean + others
+        ]
         assert docs.dtypes == before
         assert sorted(records(docs), key=str) == sorted(wanted, key=str)
 
 
 def test_mixing_takes_null_sources_and_odd_texts(spark, sample_dir):
-    docs = documents(spark, list(enumerate(ODD_TEXTS * 20)), lang="en", sampled="mine").selectExpr("*", "nullif(string(doc_id % 3), '0') AS source")
+    docs = documents(spark, list(enumerate(ODD_TEXTS * 20)), lang="en", sampled="mine").selectExpr(
+        "*", "nullif(string(doc_id % 3), '0') AS source"
+    )
     assert {row["source"] for row in records(corpus_pipeline.mixing(spark, docs, sample_dir))} == {None, "1", "2"}
 
 

@@ -1,4 +1,3 @@
-import hashlib
 import random
 
 import numpy as np
@@ -7,11 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from colshield.llm import jobs
 from colshield.llm.fm_index import FMIndex, WaveletTree
 from colshield.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words_of
-from tests.support.compare import records, stored
+from tests.support.compare import records
 
 
 def phrases(alphabet):
@@ -36,7 +34,9 @@ def brute_force(rows, window):
 def test_the_wavelet_tree_counts_exactly_in_about_the_entropy():
     counts = 3_000 // np.arange(1, 300) ** 2 + 1
     symbols = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
-    tree, asked, positions = WaveletTree(symbols), np.arange(len(counts)), np.linspace(0, len(symbols), len(counts), dtype=int)
+    tree, asked, positions = WaveletTree(symbols), np.arange(len(counts)), np.linspace(
+        0, len(symbols), len(counts), dtype=int
+    )
     expected = [(symbols < own).sum() + (symbols[:at] == own).sum() for own, at in zip(asked, positions)]
     assert tree.leaf_positions(asked, positions[None])[0].tolist() == expected
     assert tree.size_in_bits() < (counts * np.log2(len(symbols) / counts)).sum() + len(symbols)
@@ -48,7 +48,9 @@ def test_matching_statistics_equal_a_search_of_every_phrase(indexed, streamed, d
     def holders(piece):
         return [holder for holder, words in enumerate(indexed) if "".join(piece) in "".join(words)]
 
-    _, statistics, first = FMIndex(packed(indexed), np.arange(len(indexed)), depth).matching_statistics(packed(streamed))
+    _, statistics, first = FMIndex(packed(indexed), np.arange(len(indexed)), depth).matching_statistics(
+        packed(streamed)
+    )
     pieces = [words[at : at + depth] for words in streamed for at in range(len(words))]
     assert statistics.tolist() == [max(size for size in range(len(own) + 1) if holders(own[:size])) for own in pieces]
     assert all(holder == holders(own)[0] for own, size, holder in zip(pieces, statistics, first) if size == depth)
@@ -77,20 +79,28 @@ def test_removal_matches_brute_force_with_hot_passages_and_odd_texts(spark, wind
         assert gone or row["kept_text"] == row["text"]
 
 
-def test_the_job_digests_the_words_that_stay(spark, sample_dir, tmp_path):
-    rows = [(row["doc_id"], row["text"]) for row in stored(sample_dir, "documents")] + list(enumerate(ODD_TEXTS, 10_000))
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    found = by_id(jobs.substring_dedup(spark, str(tmp_path)))
-    for doc_id, (words, gone) in brute_force(rows, 13).items():
-        kept = " ".join(word for at, word in enumerate(words) if at not in gone)
-        assert list(found[doc_id].values()) == [doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()]
-
-
 def test_cutting_keeps_layout_other_columns_and_rows_with_odd_ids(spark):
-    rows = [(1, "a b c a b c"), (1, "a b c"), (2, " x\na  b c\n y "), (2, "z a b c"), (2, "z a b c"), (3, "a b c"), (None, "a b c"), (4, None)]
+    rows = [
+        (1, "a b c a b c"),
+        (1, "a b c"),
+        (2, " x\na  b c\n y "),
+        (2, "z a b c"),
+        (2, "z a b c"),
+        (3, "a b c"),
+        (None, "a b c"),
+        (4, None),
+    ]
     docs = documents(spark, rows, size=-1, n_words="mine", kept_text="mine", removed_spans="mine", rest="mine")
     cut = cut_repeated_passages(docs, window=3, length_column="size")
-    expected = [(1, "a b c a b c", -1), (1, "a b c", -1), (2, " x\ny ", 5), (2, "z ", 2), (2, "z ", 2), (None, "a b c", -1), (4, None, -1)]
+    expected = [
+        (1, "a b c a b c", -1),
+        (1, "a b c", -1),
+        (2, " x\ny ", 5),
+        (2, "z ", 2),
+        (2, "z ", 2),
+        (None, "a b c", -1),
+        (4, None, -1),
+    ]
     assert cut.dtypes == docs.dtypes
     assert sorted(map(tuple, cut.collect()), key=str) == sorted([(*row, *["mine"] * 4) for row in expected], key=str)
 

@@ -37,8 +37,13 @@ def words_of(text):
 
 def documents(spark, rows, **extra):
     """A table of ``(doc_id, text)`` pairs, with further constant columns."""
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    return spark.createDataFrame(pa.table(columns | {name: pa.repeat(value, len(rows)) for name, value in extra.items()}))
+    columns = {
+        "doc_id": pa.array([row[0] for row in rows], pa.int64()),
+        "text": pa.array([row[1] for row in rows], pa.string()),
+    }
+    return spark.createDataFrame(
+        pa.table(columns | {name: pa.repeat(value, len(rows)) for name, value in extra.items()})
+    )
 
 
 def by_id(frame, key="doc_id"):

@@ -59,14 +59,17 @@ def read_back(examples: DataFrame) -> DataFrame:
         text = F.substring(piece, F.length(role) + 2, F.length(piece) - F.length(role) - 1 - len(TURN_END))
         return F.struct(_restored(role, _ROLE_ESCAPES).alias("role"), _restored(text, _TEXT_ESCAPES).alias("text"))
 
-    def masked(span: Column) -> Column:
-        start, length = (span["start"] + 1).cast("int"), span["length"].cast("int")
-        return _restored(F.substring("loss_texts", start, length).cast("string"), _TEXT_ESCAPES)
+    def masked(data: Column) -> Column:
+        def text_of(span: Column) -> Column:
+            start, length = (span["start"] + 1).cast("int"), span["length"].cast("int")
+            return _restored(F.substring(data, start, length).cast("string"), _TEXT_ESCAPES)
+
+        return F.transform("loss_spans", text_of)
 
     pieces = F.filter(F.split("formatted", re.escape(TURN_START)), lambda _, place: place > 0)
-    # As the output of a generator, the bytes are copied once a row and not once a span.
-    as_bytes = examples.withColumn("loss_texts", F.explode(F.array(F.col("formatted").cast("binary"))))
-    return as_bytes.withColumns({"turns": F.transform(pieces, parsed), "loss_texts": F.transform("loss_spans", masked)})
+    # Bound to a lambda's variable, the bytes are copied once a row; as a column they would be once a span.
+    loss_texts = F.flatten(F.transform(F.array(F.col("formatted").cast("binary")), masked))
+    return examples.withColumns({"turns": F.transform(pieces, parsed), "loss_texts": loss_texts})
 
 
 def _replaced(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:

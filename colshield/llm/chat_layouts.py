@@ -62,9 +62,13 @@ class Layout:
     def paths(self) -> dict[str, bool]:
         return {path: required for part in self.parts for path, required in part.paths().items()}
 
+    def required(self) -> list[str]:
+        return [path for path, required in self.paths().items() if required]
+
     def fingerprints(self) -> Iterator[str]:
         """The fingerprint of the required paths with each choice of the optional ones."""
-        required, optional = ([path for path, must in self.paths().items() if must == kind] for kind in (True, False))
+        required = self.required()
+        optional = [path for path in self.paths() if path not in required]
         for count in range(len(optional) + 1):
             for present in combinations(optional, count):
                 yield hashlib.sha256("\n".join(sorted([*required, *present])).encode()).hexdigest()
@@ -97,12 +101,14 @@ def record_of_columns() -> Column:
 def canonical_turns(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, role_aliases: Mapping[str, str] = ROLE_ALIASES
 ) -> DataFrame:
-    """Add or replace ``fingerprint``, ``layout`` and ``turns`` (role and text) from the variant column ``record``.
+    """Add or replace ``paths``, ``fingerprint``, ``layout`` and ``turns`` from the variant column ``record``.
 
     Layouts may differ from row to row, and nothing is shuffled. The fingerprint covers the paths that any
-    layout knows, so metadata does not disturb it, and a field counts even if it is null. A null role or text
-    becomes empty, and texts of any length stay whole. A record that is null or fits no layout keeps its row,
-    with a null ``layout`` and null ``turns``. Repeated rows stay, and an empty table gives no rows.
+    layout knows, so metadata does not disturb it, and a field counts even if it is null. If metadata is named
+    like a field of another layout, the fingerprint is unknown, and the first layout that finds all it requires
+    is taken. A null role or text becomes empty, and texts of any length stay whole. A record that is null or fits
+    no layout keeps its row, with a null ``layout`` and null ``turns``. Repeated rows stay, and an empty table
+    gives no rows.
     """
     by_fingerprint: dict[str, str] = {}
     for layout in layouts:
@@ -111,7 +117,8 @@ def canonical_turns(
                 raise ValueError(f"layouts {by_fingerprint[fingerprint]} and {layout.name} cannot be told apart")
 
     known, record = sorted({path for layout in layouts for path in layout.paths()}), F.col("record")
-    paths = F.array_intersect(F.lit(known), field_paths(record, depth=max(path.count(".") for path in known) + 1))
+    depth, paths = max(path.count(".") for path in known) + 1, F.col("paths")
+    first_fit = [F.when(F.size(F.array_except(F.lit(own.required()), paths)) == 0, own.name) for own in layouts]
     turns = F.coalesce(
         *[F.when(F.col("layout") == own.name, F.concat(*[part.turns(record) for part in own.parts])) for own in layouts]
     )
@@ -120,8 +127,9 @@ def canonical_turns(
         return turn.withField("role", F.coalesce(_looked_up(role_aliases, turn["role"]), turn["role"]))
 
     return (
-        records.withColumn("fingerprint", F.sha2(F.array_join(F.sort_array(paths), "\n"), 256))
-        .withColumn("layout", _looked_up(by_fingerprint, F.col("fingerprint")))
+        records.withColumn("paths", F.sort_array(F.array_intersect(F.lit(known), field_paths(record, depth))))
+        .withColumn("fingerprint", F.sha2(F.array_join(paths, "\n"), 256))
+        .withColumn("layout", F.coalesce(_looked_up(by_fingerprint, F.col("fingerprint")), *first_fit))
         .withColumn("turns", F.transform(turns, renamed))
     )
 

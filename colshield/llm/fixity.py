@@ -77,8 +77,9 @@ def suspect_records(trees: DataFrame, n_replicas: int) -> DataFrame:
     frontier = trees.where(F.col("level") == height)
     for level in reversed(range(height)):
         compared = frontier.groupBy("archive", F.col("node").alias("parent")).agg(disagree.alias("disagree"))
-        children = trees.where(F.col("level") == level)
-        frontier = children.join(compared.where("disagree"), ["archive", "parent"], "left_semi")
+        # Once it is stored its size is known, so Spark can broadcast a short list and leave the trees in place.
+        branches = materialize(compared.where("disagree"))
+        frontier = trees.where(F.col("level") == level).join(branches, ["archive", "parent"], "left_semi")
     return frontier
 
 

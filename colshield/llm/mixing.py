@@ -105,6 +105,8 @@ def fit_mixture(
     more stay on the cluster, which then sums each margin, with the same result. The factors are broadcast, so a
     column with over ``max_values`` values is refused.
     """
+    if not targets or not 0 < token_share <= 1:
+        raise ValueError("mixing needs a target, and a token_share in (0, 1]")
     names = [f"value_{place}" for place in range(len(targets))]
     by_cell = docs.groupBy(*[_value(target.column).alias(name) for target, name in zip(targets, names)])
     cells = materialize(by_cell.agg(F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0))).alias("tokens")))

@@ -6,7 +6,6 @@ vectors are therefore built over the terms that the labels single out (Yang and
 cosine cannot see how much of a text those terms make up, so that density helps to decide a split vote.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colshield.llm.arrays import from_lists, offsets_of, owners_of, portions, ranges, to_lists, to_numpy
+from colshield.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists, to_numpy
 from colshield.llm.links import TALLY_SCHEMA, LinkTally, with_components
 from colshield.sources.storage import materialize
 
@@ -98,8 +98,8 @@ def _routed(items: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
 
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            parts = portions(to_numpy(vectors.value_lengths()) + len(pivots), _NUMBERS_AT_ONCE)
-            yield pa.concat_arrays([cells_of(vectors[part]) for part in parts])
+            step = _NUMBERS_AT_ONCE // (len(pivots) + int(to_numpy(vectors.value_lengths()).max())) + 1
+            yield pa.concat_arrays([cells_of(vectors[at : at + step]) for at in range(0, len(vectors), step)])
 
     return items.select("item", "copies", "vector", F.arrow_udf(route, "array<long>")("vector").alias("cells"))
 

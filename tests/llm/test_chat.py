@@ -30,6 +30,7 @@ RECORDS = [
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "from_value", EXCHANGE),
     ({"dialogue": {"turns": [{"speaker": "user", "utterance": "Q"}]}}, "dialogue", EXCHANGE[:1]),
     ({"role": None, "text": '{"prompt": 1}'}, "turn_row", [("", '{"prompt": 1}')]),
+    ({"role": "user", "text": "Q", "content": "x", "prompt": "x"}, "turn_row", EXCHANGE[:1]),
     ({"messages": [{"who": "user"}]}, None, None),
     ([1, 2], None, None),
     (None, None, None),
@@ -104,6 +105,13 @@ def test_an_endless_conversation_can_be_cut_into_parts(spark):
     assert [text for part in range(3) for text in parts[part]["loss_texts"]] == list(map(str, range(250)))
 
 
+def test_a_conversation_of_very_many_turns_is_read_back_whole(spark):
+    table = spark.range(60_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "'assistant' AS role", "repeat('é', 99) AS text"
+    )
+    assert chat_digests(turn_records(table)).select("n_turns", "loss_chars").collect() == [(60_000, 60_000 * 99)]
+
+
 def test_the_plan_has_one_shuffle_and_no_python_and_an_empty_table_gives_no_rows(spark):
     digests = chat_digests(turn_table(spark, []))
     plan = plan_of(digests)

@@ -101,7 +101,10 @@ def without_job(
     """The four tables without a job's instances and all that hangs on them. Earlier orphans stay."""
 
     def related(rows: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
-        return lookup(rows, parents.select(key), [key], spread_by=rows.columns, how=how).select(*rows.columns)
+        # The input split tells apart even exact copies of a row.
+        placed = rows.withColumn("_split", F.spark_partition_id())
+        matched = lookup(placed, parents.select(key), [key], spread_by=placed.columns, how=how, sample_of=rows)
+        return matched.select(*rows.columns)
 
     own_instances = _instances_of(instances, job_name)
     links = executions.select("job_execution_id", "job_instance_id")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from colshield.llm.corpus import brought_back, set_aside, text_key, with_finding
 from colshield.sources.storage import materialize
 
-# Every ASCII character but the letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
+# Every ASCII character but the letters and digits. Patterns list them one by one, because Java matches a
+# listed character by table and a range far slower.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_LISTED = "".join(rf"\x{ord(separator):02X}" for separator in _SEPARATORS)
+_WORD, _GAP = f"[^{_LISTED}]+", f"[{_LISTED}]*"
 
 _WORDS_PER_PIECE = 512
 
@@ -80,7 +82,8 @@ def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, n: int = 13) -> D
     starts, ends = F.array_prepend("hit_spans.end", 0), F.array_append("hit_spans.start", F.size("pieces"))
     between = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("pieces", start + 1, end - start)))
     cut = F.concat(F.regexp_extract("text", f"^{_GAP}", 0), F.array_join(between, ""))
-    return brought_back(split.withColumn("text", F.when(F.col("n_hit") > 0, cut).otherwise(F.col("text"))), docs.columns)
+    text = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("text"))
+    return brought_back(split.withColumn("text", text), docs.columns)
 
 
 def _text() -> Column:
@@ -88,15 +91,16 @@ def _text() -> Column:
 
 
 def _words() -> Column:
-    lowered = F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    plain = F.translate(_text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(benchmark: DataFrame, n: int) -> DataFrame:
     """Each distinct window: its ``phrase``, ``length``, ``item_ids``, and hashes of it and of its first word."""
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1)))
-    windows = items.withColumn("start", F.explode(starts)).select("item_id", F.slice("words", "start", n).alias("words"))
+    window = F.slice("words", "start", n)
+    windows = items.withColumn("start", F.explode(starts)).select("item_id", window.alias("words"))
     return (
         windows.groupBy("words")
         .agg(F.collect_set("item_id").alias("item_ids"))
@@ -127,13 +131,15 @@ def _suspects(docs: DataFrame, windows: DataFrame, n: int, small: bool) -> DataF
     piece = F.slice("words", F.col("offset") + 1, _WORDS_PER_PIECE + n - 1)
     pieces = texts.withColumn("offset", offsets).select(*keys, "offset", piece.alias("piece"))
     places = pieces.select("*", F.posexplode(F.slice("piece", 1, _WORDS_PER_PIECE)).alias("place", "word"))
-    opened = places.join(openings, F.xxhash64("word") == F.col("opening_hash")).withColumn("length", F.explode("lengths"))
+    opened = places.join(openings, F.xxhash64("word") == F.col("opening_hash"))
+    opened = opened.withColumn("length", F.explode("lengths"))
 
     window = F.slice("piece", F.col("place") + 1, F.col("length"))
     whole = opened.where(F.col("place") + F.col("length") <= F.size("piece"))
     hits = whole.join(hashes, F.xxhash64(window) == F.col("window_hash"), "left_semi")
     start = (F.col("offset") + F.col("place")).alias("start")
-    return hits.select(*keys, start, "length", F.array_join(window, " ").alias("phrase"))
+    # The phrase must not be nullable, or the next join's null check would build it for every word scanned.
+    return hits.select(*keys, start, "length", F.concat_ws(" ", window).alias("phrase"))
 
 
 def _sorted_union(arrays: Column) -> Column:

@@ -3,12 +3,12 @@
 In each pass every node merges into the neighbour, or itself, that has the lowest hash. The graph
 shrinks by a constant factor on average, so even a long chain takes a logarithmic number of passes.
 The first pass goes by the ids themselves, which at once collapses every star around its lowest member.
+Every join looks up a stored table, not an aggregate, so adaptive execution can split the edges of a hub.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.operators.skew import lookup
 from colshield.sources.storage import materialize
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        found = lookup(leaders, labels.toDF("leader", "component"), ["leader"], spread_by=["node"])
+        found = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = materialize(found.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
@@ -51,8 +51,6 @@ def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain when every node is replaced by its leader."""
-    led = edges
     for end in edges.columns:
-        named = leaders.toDF(end, f"{end}_leader")
-        led = lookup(led, named, [end], spread_by=edges.columns, how="inner", sample_of=edges)
-    return _simplified(led.select("node_leader", "other_leader"))
+        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+    return _simplified(edges.select("node_leader", "other_leader"))

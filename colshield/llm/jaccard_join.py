@@ -4,13 +4,11 @@
 2. The rarest shingles of each item, its prefix, form inverted lists. A list is cut into blocks by set size.
    Block headers are aggregates, so even a list that holds a third of the corpus stays small. Comparing
    headers tells up to which position each block is worth reading; most blocks are skipped whole.
-3. Only items with an entry that was not skipped have their text sent to a cell. A group that is too large
-   for one cell is cut into slices, with a cell for every two slices.
-4. Each cell runs :class:`SetJoin`. A pair that meets in several cells counts in the first of them.
+3. Only items with an entry that was not skipped are dealt to cells, each of which runs :class:`SetJoin`.
+4. A family of near copies that is too large for a cell settles its inner links apart, from differences alone.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -19,17 +17,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colshield.llm.arrays import HashIndex, from_lists, offsets_of, ranges, runs, tally_pieces, to_lists, to_numpy
-from colshield.llm.corpus import keyed_texts, most_frequent
+from colshield.llm.arrays import from_lists, offsets_of, ranges, runs, to_lists, to_numpy
+from colshield.llm.cells import deal_to_cells
+from colshield.llm.corpus import keyed_texts
+from colshield.llm.families import family_tallies, find_families
 from colshield.llm.links import TALLY_SCHEMA, LinkTally, with_components
-from colshield.llm.set_index import Jaccard, SetJoin, meeting_blocks
-from colshield.llm.words import Words, ngram_hashes, text_chunks, text_portions
+from colshield.llm.set_index import Jaccard, SetJoin, Tags, meeting_blocks
+from colshield.llm.shingles import Shingler, rare_first
+from colshield.llm.words import text_chunks
 from colshield.sources.storage import materialize
 
-_ORDER_SAMPLE_SHARE = 1 / 64
-_MOST_COMMON_SHINGLES = 1 << 19
 _HEADERS_PER_GROUP = 100_000
-_HASH_BITS = 56
 
 
 def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, cell_shingles: int = 1_000_000) -> DataFrame:
@@ -48,7 +46,7 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, cell_shing
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be positive and threshold must lie in (0, 1]")
     texts, rule = keyed_texts(docs), Jaccard(Fraction(threshold).limit_denominator(10**6))
-    shingler = _rare_first(texts, n)
+    shingler = rare_first(texts, n)
     profiles = materialize(_profiles(texts, shingler, rule))
 
     chosen = F.max(F.struct("text_key", "size", "digest")).alias("chosen")
@@ -62,8 +60,8 @@ def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, cell_shing
 
     n_entries = profiles.agg(F.sum(F.col("size") * (1 - threshold) + 1)).first()[0] or 0
     groups = _candidate_groups(of_items(profiles, items), int(n_entries), rule)
-    placed = of_items(texts, items.join(_cells(groups, cell_shingles), "item"))
-    tallies = _join_cells(placed, shingler, rule)
+    candidates = of_items(texts, items.join(groups, "item", "left_semi")).dropDuplicates(["item", "text_key"])
+    tallies = _tallies(materialize(candidates.drop("text_key")), groups, shingler, rule, cell_shingles)
     sized = members.select("doc_id", F.col("size").alias("n_shingles"), "digest")
     return with_components(sized, items, tallies, "doc_id")
 
@@ -80,57 +78,6 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     return one_each.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-@dataclass(frozen=True)
-class Shingler:
-    """Turns texts into sets of tokens whose numeric order puts the shingles that are likely to be rare first.
-
-    The top byte of a token is its rank: long shingles, then short ones, then those known to be common.
-    Any fixed order gives the same links; a good one keeps the index lists short.
-    """
-
-    n: int
-    common: HashIndex
-    common_ranks: np.ndarray
-
-    @classmethod
-    def knowing(cls, n: int, hashes: np.ndarray, counts: np.ndarray) -> "Shingler":
-        return cls(n, HashIndex(hashes), 64 + np.log2(counts).astype(np.int64))
-
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The size of each text's set, and the ascending tokens of all sets."""
-        counts, hashes, lengths = _shingles(texts, self.n)
-        ranks, places = 63 - np.minimum(lengths, 63), self.common.find(hashes)
-        ranks[places >= 0] = self.common_ranks[places[places >= 0]]
-        owners, tokens, _ = tally_pieces(ranks << _HASH_BITS | hashes & ((1 << _HASH_BITS) - 1), counts)
-        return np.bincount(owners, minlength=len(texts)), tokens
-
-
-def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of shingles of each text, and the hash and byte length of every shingle."""
-    words = Words(texts, lower=True)
-    slots = offsets_of(np.maximum(words.counts, n))
-    padded = np.zeros((2, slots[-1]), np.int64)
-    filled = ranges(slots[:-1], words.counts)
-    padded[0, filled], padded[1, filled] = words.hashes(), words.lengths()
-    counts = np.maximum(words.counts - n + 1, words.counts > 0)
-    starts, bytes_before = ranges(slots[:-1], counts), offsets_of(padded[1])
-    return counts, ngram_hashes(padded[0], n)[starts], bytes_before[starts + n] - bytes_before[starts]
-
-
-def _rare_first(texts: DataFrame, n: int) -> Shingler:
-    """Learn a bounded list of common shingles from a sample. It steers the order only, never the result."""
-
-    def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            counts, hashes, _ = _shingles(chunk["text"], n)
-            yield pa.record_batch({"key": tally_pieces(hashes, counts)[1]})
-
-    sample = texts.select("text").sample(_ORDER_SAMPLE_SHARE, seed=0)
-    counts = sample.mapInArrow(distinct_shingles, "key long").groupBy("key").count()
-    common = most_frequent(materialize(counts.where(F.col("count") > 1)), _MOST_COMMON_SHINGLES)
-    return Shingler.knowing(n, to_numpy(common["key"]), to_numpy(common["count"]))
-
-
 def _profiles(texts: DataFrame, shingler: Shingler, rule: Jaccard) -> DataFrame:
     """Size, digest and prefix of each text's set."""
 
@@ -175,33 +122,16 @@ def _candidate_groups(prefixes: DataFrame, n_entries: int, rule: Jaccard) -> Dat
     return materialize(moved.select(F.least("anchor", "into").alias("anchor"), "item", "size").distinct())
 
 
-def _cells(groups: DataFrame, cell_shingles: int) -> DataFrame:
-    """The ``cells`` of each item. Small groups share cells, and large ones get one for every two slices."""
-    shared_size = cell_shingles // 8 + 1
-    totals = materialize(groups.groupBy("anchor").agg(F.sum("size").alias("total"), F.count("*").alias("members")))
-    n_shared = (totals.where(F.col("total") < shared_size).agg(F.sum("total")).first()[0] or 0) // shared_size + 1
-
-    slices = F.greatest(F.lit(2), F.least(F.ceil(2 * F.col("total") / cell_shingles), "members"))
-    own = F.pmod(F.xxhash64("item"), slices)
-    others = F.array_remove(F.sequence(F.lit(0), slices - 1), own)
-    tiles = F.transform(others, lambda other: F.xxhash64("anchor", F.least(own, other), F.greatest(own, other)))
-    cells = F.when(F.col("total") < shared_size, F.array(F.pmod(F.xxhash64("anchor"), F.lit(n_shared))))
-    sized = groups.join(totals.where(F.col("members") > 1), "anchor")
-    placed = sized.select("item", F.explode(cells.otherwise(tiles)).alias("cell"))
-    return placed.groupBy("item").agg(F.collect_set("cell").alias("cells"))
-
-
-def _join_cells(placed: DataFrame, shingler: Shingler, rule: Jaccard) -> DataFrame:
+def _tallies(texts: DataFrame, groups: DataFrame, shingler: Shingler, rule: Jaccard, budget: int) -> DataFrame:
     def join_cell(cell: pa.Table) -> pa.Table:
-        ids, rows = np.unique(to_numpy(cell["item"]), return_index=True)
-        cell = cell.take(rows)
-        parts = [shingler.sets(cell["text"][part]) for part in text_portions(cell["text"])]
-        sizes, tokens = (np.concatenate(arrays) for arrays in zip(*parts))
-        tally = LinkTally(ids, to_numpy(cell["copies"]))
-        for left, right in SetJoin(sizes, tokens, rule).links(*from_lists(cell["earlier_cells"])):
+        cell = cell.sort_by("item")
+        tally = LinkTally(to_numpy(cell["item"]), to_numpy(cell["copies"]))
+        for left, right in SetJoin(*shingler.sets(cell["text"]), rule).links(Tags(*from_lists(cell["tags"]))):
             tally.add(left, right)
         return tally.to_table()
 
-    sent = placed.select("item", "copies", "text", "cells", F.explode("cells").alias("cell"))
-    sent = sent.withColumn("earlier_cells", F.filter("cells", lambda other: other < F.col("cell"))).drop("cells")
-    return sent.groupBy("cell").applyInArrow(join_cell, TALLY_SCHEMA)
+    families = find_families(texts, groups, shingler, budget)
+    settled = families.select("item", F.col("family").alias("settled"))
+    weighed = groups.withColumnRenamed("size", "weight").join(settled, "item", "left")
+    compared = deal_to_cells(materialize(weighed), texts, budget).groupBy("cell").applyInArrow(join_cell, TALLY_SCHEMA)
+    return compared.unionByName(family_tallies(families, rule, budget))

@@ -4,6 +4,8 @@ A group of n near copies has n² links. A task therefore reports one row per ite
 found for the item, and the smallest item that it saw connected to it.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,13 @@ class LinkTally:
         return pa.table({"item": self._ids[linked], "n_links": self._links[linked], "root": roots})
 
 
+def clique_tallies(members: DataFrame, clique: Sequence[str]) -> DataFrame:
+    """The tallies of items that are known to be linked with all others that agree in the ``clique`` columns."""
+    totals = materialize(members.groupBy(*clique).agg(F.sum("copies").alias("everyone"), F.min("item").alias("root")))
+    others = (F.col("everyone") - F.col("copies")).alias("n_links")
+    return members.join(totals, list(clique)).select("item", others, "root").where(F.col("n_links") > 0)
+
+
 def with_components(members: DataFrame, items: DataFrame, tallies: DataFrame, id_column: str) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``members``, in place of their ``digest``.
 

@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 
-from colshield.llm.arrays import offsets_of, owners_of, portions, ranges, runs
+from colshield.llm.arrays import mix, offsets_of, owners_of, portions, ranges, runs
 
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -97,20 +97,53 @@ class SmallSets:
     """Small sets given as ``(owner, element)`` pairs, able to count what any two have in common."""
 
     def __init__(self, n_sets: int, owners: np.ndarray, elements: np.ndarray):
-        order = np.argsort(elements)
-        self._n_sets, self._owners = n_sets, owners[order]
-        starts, lengths = runs(elements[order])
-        self._starts, self._lengths = np.repeat(starts, lengths), np.repeat(lengths, lengths)
-        self.sizes = np.bincount(owners, minlength=n_sets)
-        self.cost = np.bincount(self._owners, self._lengths, n_sets).astype(np.int64)
-
-    def common(self, rows: slice) -> np.ndarray:
-        """The intersection sizes of the sets in ``rows`` with all sets, as a matrix."""
-        chosen = (self._owners >= rows.start) & (self._owners < rows.stop)
-        lengths, height = self._lengths[chosen], rows.stop - rows.start
-        cells = np.repeat((self._owners[chosen] - rows.start) * self._n_sets, lengths)
-        cells += self._owners[ranges(self._starts[chosen], lengths)]
-        return np.bincount(cells, minlength=height * self._n_sets).reshape(height, self._n_sets)
+        by_element = np.argsort(elements)
+        self._holders, self.sizes = owners[by_element], np.bincount(owners, minlength=n_sets)
+        starts, lengths = runs(elements[by_element])
+        by_owner, self._offsets = np.argsort(self._holders), offsets_of(self.sizes)
+        self._starts, self._lengths = np.repeat(starts, lengths)[by_owner], np.repeat(lengths, lengths)[by_owner]
+        self.cost = np.diff(offsets_of(self._lengths)[self._offsets])
+
+    def common(self, sets: np.ndarray) -> np.ndarray:
+        """The intersection sizes of ``sets`` with all sets, as a matrix."""
+        entries, n_sets = ranges(self._offsets[sets], self.sizes[sets]), len(self.sizes)
+        cells = np.repeat(np.arange(len(sets)) * n_sets, self.cost[sets])
+        cells += self._holders[ranges(self._starts[entries], self._lengths[entries])]
+        return np.bincount(cells, minlength=len(sets) * n_sets).reshape(len(sets), n_sets)
+
+
+class Tags:
+    """Tells which sets share a tag. Sets with the same tags are one kind, and only kinds are compared."""
+
+    def __init__(self, counts: np.ndarray, tags: np.ndarray):
+        offsets = offsets_of(counts)
+        signatures = np.diff(offsets_of(mix(~tags))[offsets])
+        _, firsts, self._kinds = np.unique(signatures, return_index=True, return_inverse=True)
+        self._of_kinds = SmallSets(
+            len(firsts), owners_of(counts[firsts]), tags[ranges(offsets[firsts], counts[firsts])]
+        )
+
+    def unshared(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        kinds, which = np.unique(self._kinds[rows], return_inverse=True)
+        return (self._of_kinds.common(kinds) == 0)[:, self._kinds[columns]][which]
+
+
+def derived_links(
+    sets: np.ndarray, n_first: int, sizes: np.ndarray, differences: SmallSets, tags: Tags, rule: Jaccard
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In bounded batches, the links from each of the ``n_first`` of ``sets`` to later ones that share no tag with it.
+
+    ``differences`` holds what each set differs in from one common set. Two sets are similar if they differ in
+    at most ``(1 - t) / (1 + t)`` of their summed sizes; ``slack`` is what each leaves of its part of that.
+    """
+    top, bottom = rule.threshold.as_integer_ratio()
+    slack, places = sizes[sets] * (bottom - top) - differences.sizes * (bottom + top), np.arange(len(sets))
+    for part in portions(differences.cost[:n_first] + len(sets), _PAIRS_AT_ONCE):
+        rows, later = places[part], places[part.start :]
+        regained = differences.common(rows)[:, part.start :] * (2 * (bottom + top))
+        similar = (regained + slack[later] >= -slack[rows, None]) & (rows[:, None] < later)
+        left, right = np.nonzero(similar & tags.unshared(sets[rows], sets[later]))
+        yield sets[rows][left], sets[later][right]
 
 
 class SetJoin:
@@ -129,9 +162,9 @@ class SetJoin:
         self._index = BlockIndex(sizes, tokens, self._lowered)
         self.probes = 0
 
-    def links(self, tag_counts: np.ndarray, tags: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def links(self, tags: Tags) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield, in bounded batches, each pair of similar sets that have no tag in common."""
-        unanswered, tag_offsets = np.ones(len(self._sizes), bool), offsets_of(tag_counts)
+        unanswered = np.ones(len(self._sizes), bool)
         for pivot in range(len(unanswered)):
             if not unanswered[pivot]:
                 continue
@@ -144,9 +177,8 @@ class SetJoin:
             answers, family_size = self._verified(pivot, candidates)
             unanswered[answers[:family_size]] = False
             if len(answers) > 1:
-                own_tags = tags[ranges(tag_offsets[answers], tag_counts[answers])]
-                tagged = SmallSets(len(answers), owners_of(tag_counts[answers]), own_tags)
-                yield from self._derived(answers, family_size, self._differences(pivot, answers), tagged)
+                differences = self._differences(pivot, answers)
+                yield from derived_links(answers, family_size, self._sizes, differences, tags, self._rule)
 
     def _against(self, pivot: int, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pivot's tokens, the tokens of ``sets``, and the nearest place of each among the pivot's."""
@@ -171,13 +203,3 @@ class SetJoin:
         lacking[owners[shared], places[shared]] = False
         who, what = lacking.nonzero()
         return SmallSets(len(answers), np.append(who, owners[~shared]), np.append(own[what], tokens[~shared]))
-
-    def _derived(
-        self, answers: np.ndarray, family_size: int, differences: SmallSets, tagged: SmallSets
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sizes, places = self._sizes[answers], np.arange(len(answers))
-        for rows in portions((differences.cost + tagged.cost + len(answers))[:family_size], _PAIRS_AT_ONCE):
-            apart = differences.sizes[rows, None] + differences.sizes - 2 * differences.common(rows)
-            linked = sizes[rows, None] + sizes - apart >= 2 * self._rule.overlap_needed(sizes[rows, None], sizes)
-            left, right = np.nonzero(linked & (places[rows, None] < places) & (tagged.common(rows) == 0))
-            yield answers[rows][left], answers[right]

@@ -4,24 +4,30 @@ On unit vectors a cosine threshold is a Euclidean radius. Every vector is at hom
 pivot. If two vectors within the radius have different homes, the triangle inequality puts each of them
 within the radius of the boundary between the two cells. So of every two cells one is the host, and the other
 sends it the vectors that are that close to their boundary. Cells are then joined independently, and each
-pair is compared exactly once.
+pair is compared once at most.
+
+The vectors within half the threshold angle of their pivot are the core of its cell. Any two of them are linked,
+so they are only counted, and they meet just the vectors that are close enough to the pivot to reach one. Pivots
+are moved to the middle of their near copies, which makes a huge group of those a core and its cost linear.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colshield.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists, to_numpy
-from colshield.llm.links import TALLY_SCHEMA, LinkTally, with_components
+from colshield.llm.links import TALLY_SCHEMA, LinkTally, clique_tallies, with_components
 from colshield.sources.storage import materialize
 
 _NUMBERS_AT_ONCE = 1 << 20
+_SPARE_SAMPLES = 2_048
 _ROUNDING = 1e-9
+_STAYS = "array<struct<cell: long, resident: boolean, core: boolean, reaches_core: boolean>>"
+_GRID = ["cell", "width", "inner"]
 
 
 def link_near_vectors(
@@ -30,7 +36,7 @@ def link_near_vectors(
     """Link the rows of ``(vec_id, embedding)`` whose cosine, in double precision, is ``threshold`` or more.
 
     Returns one row per ``vec_id``: ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id
-    reachable by links) and ``kept`` (it is that vector). There is a pivot for every ``cell_size`` distinct
+    reachable by links) and ``kept`` (it is that vector). There is at most a pivot for every ``cell_size`` distinct
     vectors, up to ``max_pivots``, and a cell of over twice as many is joined in tiles. Neither affects the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
@@ -50,9 +56,11 @@ def link_near_vectors(
     items = materialize(by_vector.agg(*summary))
 
     n_pivots = min(max_pivots, items.count() // cell_size + 1)
-    pivots = _unit(_matrix(items.orderBy("digest").limit(n_pivots).toArrow()["vector"]))
-    routed = materialize(_routed(items, pivots, radius=math.sqrt(2 - 2 * threshold)))
-    tallies = _join_tiles(_tiles(routed, cell_size), threshold)
+    sample = _unit(_matrix(items.orderBy("digest").limit(n_pivots + _SPARE_SAMPLES).toArrow()["vector"]))
+    routed = materialize(_routed(items, _pivots(sample, n_pivots, threshold), threshold))
+    stays = routed.select("item", "copies", "vector", F.size("vector").alias("width"), F.inline("stays"))
+    tallies = _join_tiles(_tiles(stays, 2 * cell_size), threshold)
+    tallies = tallies.unionByName(clique_tallies(stays.where("core"), ["cell", "width"]))
     return with_components(members.select("vec_id", "digest"), items, tallies, "vec_id")
 
 
@@ -80,10 +88,21 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _routed(items: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Add each vector's ``cells``: its home first, then those that it visits."""
+def _pivots(sample: np.ndarray, n_pivots: int, threshold: float) -> np.ndarray:
+    """Take sampled vectors in turn, each merged with those of the rest that it is linked with."""
+    free, pivots = np.ones(len(sample), bool), []
+    while free.any() and len(pivots) < n_pivots:
+        merged = free & (sample @ sample[free.argmax()] >= max(threshold, 0) - _ROUNDING)
+        pivots.append(sample[merged].sum(axis=0))
+        free &= ~merged
+    return _unit(np.reshape(pivots, (-1, sample.shape[1])))
+
 
-    def cells_of(vectors: pa.Array) -> pa.Array:
+def _routed(items: DataFrame, pivots: np.ndarray, threshold: float) -> DataFrame:
+    """Add each vector's ``stays``: the cells that it is in, whether as a ``resident``, and how near their pivots."""
+    radius, angle = math.sqrt(2 - 2 * threshold), math.acos(threshold)
+
+    def stays_of(vectors: pa.Array) -> pa.Array:
         units = _unit(_matrix(vectors))
         width = min(units.shape[1], pivots.shape[1])
         cosines = units[:, :width] @ pivots[:, :width].T
@@ -92,41 +111,55 @@ def _routed(items: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
         # The distance to the plane halfway between two pivots is the gap in cosine over their distance.
         near_boundary = np.take_along_axis(cosines, home, 1) - cosines <= radius * pivots_apart + _ROUNDING
         # Either cell may be the host; going by parity gives every cell about half of its neighbours.
-        visits = near_boundary & (other != home) & ((other < home) == ((other + home) % 2 == 1))
-        counts = visits.sum(axis=1)
-        return to_lists(counts + 1, np.insert(visits.nonzero()[1], offsets_of(counts)[:-1], home[:, 0]))
+        present = (other == home) | near_boundary & ((other < home) == ((other + home) % 2 == 1))
+        resident = (other == home)[present]
+        stays = {
+            "cell": present.nonzero()[1],
+            "resident": resident,
+            "core": resident & (cosines[present] >= math.cos(angle / 2) + _ROUNDING),
+            "reaches_core": cosines[present] >= math.cos(min(1.5 * angle, math.pi)) - _ROUNDING,
+        }
+        return to_lists(present.sum(axis=1), pa.record_batch(stays).to_struct_array())
 
-    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            step = _NUMBERS_AT_ONCE // (len(pivots) + int(to_numpy(vectors.value_lengths()).max())) + 1
-            yield pa.concat_arrays([cells_of(vectors[at : at + step]) for at in range(0, len(vectors), step)])
+    def route(vectors: pa.Array) -> pa.Array:
+        step = _NUMBERS_AT_ONCE // (len(pivots) + int(to_numpy(vectors.value_lengths()).max())) + 1
+        return pa.concat_arrays([stays_of(vectors[at : at + step]) for at in range(0, len(vectors), step)])
 
-    return items.select("item", "copies", "vector", F.arrow_udf(route, "array<long>")("vector").alias("cells"))
+    return items.select("item", "copies", "vector", F.arrow_udf(route, _STAYS)("vector").alias("stays"))
 
 
-def _tiles(routed: DataFrame, cell_size: int) -> DataFrame:
-    """Spread each cell over a grid: a slice of its residents (``left``) meets a slice of all that are in it."""
-    stays = routed.select("item", "copies", "vector", F.size("vector").alias("width"), F.posexplode("cells"))
-    stays = stays.withColumnRenamed("col", "cell").withColumn("resident", F.col("pos") == 0)
-    grids = stays.groupBy("cell", "width").agg(
-        F.ceil(F.count_if("resident") / (2 * cell_size)).alias("rows"),
-        F.ceil(F.count("*") / (2 * cell_size)).alias("columns"),
-    )
-    placed = stays.join(materialize(grids.where(F.col("rows") > 0)), ["cell", "width"])
+def _tiles(stays: DataFrame, slice_size: int) -> DataFrame:
+    """Spread each cell over two grids, in which every slice of the ``left`` side meets every slice of the other.
 
-    def side(rows: DataFrame, left: bool, fixed: str, every: str) -> DataFrame:
-        own, all_others = F.pmod(F.xxhash64("item"), F.col(fixed)), F.explode(F.sequence(F.lit(0), F.col(every) - 1))
-        shared = ["cell", "width", "item", "copies", "vector", "resident"]
-        return rows.select(*shared, F.lit(left).alias("left"), own.alias(fixed), all_others.alias(every))
+    In the ``inner`` one, the core meets the others that can reach it. In the outer one, the other residents meet
+    all that are not in the core.
+    """
+
+    def seat(inner: bool, left: bool) -> Column:
+        return F.struct(F.lit(inner).alias("inner"), F.lit(left).alias("left"))
 
-    return side(placed.where("resident"), True, "rows", "columns").unionByName(side(placed, False, "columns", "rows"))
+    outside = [seat(False, False), F.when(F.col("resident"), seat(False, True))]
+    outside.append(F.when(F.col("reaches_core"), seat(True, False)))
+    seats = F.when(F.col("core"), F.array(seat(True, True))).otherwise(F.array_compact(F.array(*outside)))
+    seated, left = stays.select("*", F.inline(seats)), F.col("left")
+
+    sides = {"rows": left, "columns": ~left}
+    grids = seated.groupBy(*_GRID).agg(
+        *[F.ceil(F.count_if(own) / slice_size).alias(name) for name, own in sides.items()]
+    )
+    placed = seated.join(materialize(grids.where(F.least(*sides) > 0)), _GRID)
+    for name, own in sides.items():
+        one, every = F.array(F.pmod(F.xxhash64("item"), F.col(name))), F.sequence(F.lit(0), F.col(name) - 1)
+        placed = placed.withColumn(name, F.explode(F.when(own, one).otherwise(every)))
+    on_both_sides = (F.col("resident") & ~F.col("inner")).alias("on_both_sides")
+    return placed.select(*_GRID, *sides, "item", "copies", "vector", "left", on_both_sides)
 
 
 def _join_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
         ids, firsts, places = np.unique(to_numpy(tile["item"]), return_index=True, return_inverse=True)
         tally, matrix = LinkTally(ids, to_numpy(tile["copies"])[firsts]), _matrix(tile["vector"])
-        norms, is_left, resident = np.linalg.norm(matrix, axis=1), to_numpy(tile["left"]), to_numpy(tile["resident"])
+        norms, is_left, twice = np.linalg.norm(matrix, axis=1), to_numpy(tile["left"]), to_numpy(tile["on_both_sides"])
         lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
         right_vectors, right_norms = matrix[rights].T, norms[rights]
         for block in np.array_split(lefts, len(lefts) * len(rights) // _NUMBERS_AT_ONCE + 1):
@@ -134,9 +167,8 @@ def _join_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
             cosines /= np.outer(norms[block], right_norms)
             row, column = np.nonzero(cosines >= threshold)
             left, right = places[block[row]], places[rights[column]]
-            # Two residents meet twice, once on each side.
-            counts = (left < right) | ~resident[rights[column]]
+            counts = (left < right) | ~twice[rights[column]]
             tally.add(left[counts], right[counts])
         return tally.to_table()
 
-    return tiles.groupBy("cell", "width", "rows", "columns").applyInArrow(join_tile, TALLY_SCHEMA)
+    return tiles.groupBy(*_GRID, "rows", "columns").applyInArrow(join_tile, TALLY_SCHEMA)

@@ -62,7 +62,7 @@ def restore_table_snapshot(
     orders.restore(snapshot.number)
 
     undone = [F.col(target).alias(target.replace("recipient", "undone")) for target in ORDERS.targets]
-    return orders.read().join(migrated.rows.select(*ORDERS.keys, *undone), list(ORDERS.keys))
+    return orders.read().join(orders.read_version(migrated.number).select(*ORDERS.keys, *undone), list(ORDERS.keys))
 
 
 RESTORE_TABLE_SNAPSHOT_SQL = f"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,20 +107,23 @@ def with_range_flag(
     have begun than ended before it. Up to ``searched_ranges`` are fetched and searched without a shuffle. More
     are sorted in among the rows, and a running total gives the same difference.
     """
-    kinds = {key: rows.schema[key].dataType for key in keys}
-    ends = [[column(f"{end}_{key}").cast(kinds[key]).alias(key) for key in keys] for end in ("first", "last")]
-    named = [f"{end}_{key}" for end in ("first", "last") for key in keys]
-    proper = ranges.where(~any_null(named) & (F.struct(*ends[0]) <= F.struct(*ends[1])))
-    firsts, lasts = (proper.select(*end) for end in ends)
-
-    if proper.count() <= searched_ranges:
-        begins, stops = (end.toArrow().sort_by([(key, "ascending") for key in keys]) for end in (firsts, lasts))
+
+    def key_at(end: str) -> Column:
+        return F.struct(*[column(f"{end}_{key}").cast(rows.schema[key].dataType).alias(key) for key in keys]).alias(end)
+
+    turns = {"first": -1, "last": 1}
+    filled = ranges.where(~any_null(f"{end}_{key}" for end in turns for key in keys))
+    proper = filled.select(*map(key_at, turns)).where(F.col("first") <= F.col("last"))
+
+    if len(fetched := proper.limit(searched_ranges + 1).toArrow()) <= searched_ranges:
+        ends = (pa.Table.from_struct_array(end.combine_chunks()) for end in fetched.columns)
+        begins, stops = (end.sort_by([(place, "ascending") for place in range(len(keys))]) for end in ends)
         ranked = with_rank(with_rank(rows, "_begun", keys, begins), "_ended", keys, stops, strictly=True)
         return ranked.withColumn(name, F.col("_begun") > F.col("_ended")).drop("_begun", "_ended")
 
     events = rows.withColumn("_turn", F.lit(0))
-    for end, turn in ((firsts, -1), (lasts, 1)):
-        events = events.unionByName(end.withColumn("_turn", F.lit(turn)), allowMissingColumns=True)
+    for end, turn in turns.items():
+        events = events.unionByName(proper.select(f"{end}.*", F.lit(turn).alias("_turn")), allowMissingColumns=True)
     swept = with_running_total(events, "_open", -F.col("_turn"), [*keys, "_turn"]).where(F.col("_turn") == 0)
     return swept.withColumn(name, F.col("_open") > 0).drop("_turn", "_open")
 

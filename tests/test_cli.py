@@ -53,6 +53,27 @@ def test_a_rerun_with_another_key_is_refused_unless_forced(run, key_file, capsys
     assert run(*migrate, "--any-key") == 0
 
 
+def test_a_gcm_table_is_rotated_and_then_decrypted_with_the_new_key(run, warehouse, odd_dir, key_file, tmp_path):
+    new_key_file = tmp_path / "next key"
+    new_key_file.write_bytes(bytes(range(32)))
+    assert run("migrate", "--table", "tb_order", "--cipher", "aes-gcm", "--key-file", key_file) == 0
+
+    table = {"table": ORDERS.name, "key_columns": ORDERS.keys, "targets": ORDERS.targets}
+    options = [f"--option={name}={json.dumps(value)}" for name, value in table.items()]
+    assert run("job", "rotate_gcm_key", "--key-file", key_file, "--new-key-file", new_key_file, *options) == 0
+    assert run("job", "decrypt_tables", "--key-file", new_key_file, "--option", 'tables=["tb_order"]') == 0
+    assert_rows(warehouse.read("tb_order"), stored(odd_dir, "tb_order"))
+
+
+def test_a_snapshot_is_listed_for_removal_only_once_it_is_released(run, capsys):
+    assert run("job", "sink_table_snapshot", "--option", "table=tb_order", "--show", 0) == 0
+    assert run("migrate", "--table", "tb_order", "--cipher", "marker") == 0
+    for release, listed in ([], False), (["--release", 1], True):
+        capsys.readouterr()
+        assert run("superseded", "tb_order", *release) == 0
+        assert ("v000001" in capsys.readouterr().out) == listed
+
+
 def test_a_dry_run_counts_and_writes_nothing(run, warehouse, odd_dir, key_file, capsys):
     cipher = "--cipher", "aes-gcm", "--key-file", key_file, "--trust-shape"
     assert run("migrate", "--table", "tb_order_item", "--dry-run", *cipher) == 0

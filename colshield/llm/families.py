@@ -72,8 +72,9 @@ def family_tallies(families: DataFrame, rule: Jaccard, budget: int) -> DataFrame
     members = families.withColumn("settled", F.when(in_core, F.col("family")))
     weight = (F.size("difference") + _MEMBER_WEIGHT).alias("weight")
     groups = members.select(F.col("family").alias("anchor"), "item", weight, "settled")
-    compared = deal_to_cells(groups, families, budget).groupBy("cell").applyInArrow(join_cell, TALLY_SCHEMA)
-    return compared.unionByName(clique_tallies(members.where(in_core), ["family"]))
+    # Differences compare only within a family, so families that share a cell are kept apart.
+    cells = deal_to_cells(groups, families, budget).groupBy("cell", "family")
+    return cells.applyInArrow(join_cell, TALLY_SCHEMA).unionByName(clique_tallies(members.where(in_core), ["family"]))
 
 
 def _each(lengths: np.ndarray, values: np.ndarray) -> list[np.ndarray]:

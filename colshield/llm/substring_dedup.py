@@ -114,15 +114,20 @@ class _Router:
 
 
 def _learn_hot_seeds(texts: DataFrame, window: int, salt_fragments: int) -> _Router:
-    """Find the seeds that would overfill a shard in a sample. One that is missed only makes its shard larger."""
+    """Find the seeds that would overfill a shard in a sample. One that is missed only makes its shard larger.
+
+    Salts go by a seed's windows, not its fragments, because in periodic text they are nearly all the same.
+    """
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"key": _Fragments(chunk["text"], window).seeds})
+            found = _Fragments(chunk["text"], window)
+            yield pa.record_batch({"key": found.seeds, "windows": found.windows})
 
     share = min(1.0, _SIGHTINGS_OF_A_HOT_SEED / salt_fragments)
-    counts = texts.select("text").sample(share, seed=0).mapInArrow(seeds, "key long").groupBy("key").count()
-    hot = most_frequent(materialize(counts.where(F.col("count") > share * salt_fragments)), _HOT_SEEDS)
+    sightings = texts.select("text").sample(share, seed=0).mapInArrow(seeds, "key long, windows long")
+    counts = sightings.groupBy("key").agg(F.count("*").alias("fragments"), F.sum("windows").alias("count"))
+    hot = most_frequent(materialize(counts.where(F.col("fragments") > share * salt_fragments)), _HOT_SEEDS)
     salts = np.ceil(to_numpy(hot["count"]) / share / salt_fragments).astype(np.int64)
     return _Router(window, HashIndex(to_numpy(hot["key"])), salts)
 

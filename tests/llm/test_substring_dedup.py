@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from colshield.llm import substring_dedup
 from colshield.llm.fm_index import FMIndex, WaveletTree
 from colshield.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words_of
@@ -34,9 +35,8 @@ def brute_force(rows, window):
 def test_the_wavelet_tree_counts_exactly_in_about_the_entropy():
     counts = 3_000 // np.arange(1, 300) ** 2 + 1
     symbols = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
-    tree, asked, positions = WaveletTree(symbols), np.arange(len(counts)), np.linspace(
-        0, len(symbols), len(counts), dtype=int
-    )
+    tree, asked = WaveletTree(symbols), np.arange(len(counts))
+    positions = np.linspace(0, len(symbols), len(counts), dtype=int)
     expected = [(symbols < own).sum() + (symbols[:at] == own).sum() for own, at in zip(asked, positions)]
     assert tree.leaf_positions(asked, positions[None])[0].tolist() == expected
     assert tree.size_in_bits() < (counts * np.log2(len(symbols) / counts)).sum() + len(symbols)
@@ -48,9 +48,8 @@ def test_matching_statistics_equal_a_search_of_every_phrase(indexed, streamed, d
     def holders(piece):
         return [holder for holder, words in enumerate(indexed) if "".join(piece) in "".join(words)]
 
-    _, statistics, first = FMIndex(packed(indexed), np.arange(len(indexed)), depth).matching_statistics(
-        packed(streamed)
-    )
+    index = FMIndex(packed(indexed), np.arange(len(indexed)), depth)
+    _, statistics, first = index.matching_statistics(packed(streamed))
     pieces = [words[at : at + depth] for words in streamed for at in range(len(words))]
     assert statistics.tolist() == [max(size for size in range(len(own) + 1) if holders(own[:size])) for own in pieces]
     assert all(holder == holders(own)[0] for own, size, holder in zip(pieces, statistics, first) if size == depth)
@@ -79,6 +78,15 @@ def test_removal_matches_brute_force_with_hot_passages_and_odd_texts(spark, wind
         assert gone or row["kept_text"] == row["text"]
 
 
+def test_copies_and_periodic_text_that_make_up_most_of_the_corpus_leave_the_shards_even(spark, monkeypatch):
+    searched, search = [], substring_dedup._search_shards
+    monkeypatch.setattr(substring_dedup, "_search_shards", lambda rows, n: searched.append(rows) or search(rows, n))
+    texts = [*[prose(1, 20)] * 3_000, *[f"{prose(seed, 5)} {'tick tock ' * 200}" for seed in range(300)]]
+    remove_repeated_passages(documents(spark, list(enumerate(texts))), 13, shard_words=50_000)
+    sizes = [row["count"] for row in records(searched[0].groupBy("shard").count())]
+    assert max(sizes) < 2.5 * np.mean(sizes)
+
+
 def test_cutting_keeps_layout_other_columns_and_rows_with_odd_ids(spark):
     rows = [
         (1, "a b c a b c"),

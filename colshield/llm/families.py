@@ -27,10 +27,11 @@ _LARGEST_DIFFERENCE = 0.25
 _MEMBER_WEIGHT = 100
 
 
-def find_families(texts: DataFrame, groups: DataFrame, shingler: Shingler, budget: int) -> DataFrame:
+def find_families(texts: DataFrame, groups: DataFrame, shingler: Shingler, budget: int) -> DataFrame | None:
     """``item``, ``family``, ``copies``, ``size`` and ``difference`` of the items near the consensus of a huge group.
 
     The consensus is a vote among a few members. Any set would give the same links; a central one spares work.
+    None if no group exceeds the ``budget``.
     """
 
     def vote(voters: pa.Table) -> pa.Table:
@@ -44,12 +45,15 @@ def find_families(texts: DataFrame, groups: DataFrame, shingler: Shingler, budge
             yield chunk.select(["item", "anchor", "copies", "size"]).append_column("difference", differences)
 
     totals = groups.groupBy("anchor").agg(F.sum("size").alias("total"), F.count("*").alias("members"))
-    huge = groups.join(materialize(totals.where(F.col("total") > budget)), "anchor")
-    voters = huge.where(F.pmod(F.xxhash64("item"), F.col("members")) < _CONSENSUS_VOTERS).join(texts, "item")
+    totals = materialize(totals.where(F.col("total") > budget))
+    if totals.isEmpty():
+        return None
+    huge = materialize(groups.join(totals, "anchor").join(texts, "item"))
+    voters = huge.where(F.pmod(F.xxhash64("item"), F.col("members")) < _CONSENSUS_VOTERS)
     consensus = materialize(voters.groupBy("anchor").applyInArrow(vote, "anchor long, consensus array<long>"))
 
     schema = "item long, anchor long, copies long, size long, difference array<long>"
-    compared = huge.join(texts, "item").join(consensus, "anchor").mapInArrow(compare, schema)
+    compared = huge.join(consensus, "anchor").mapInArrow(compare, schema)
     near = compared.where(F.size("difference") <= _LARGEST_DIFFERENCE * F.col("size"))
     member = F.struct(F.col("anchor").alias("family"), "copies", "size", "difference")
     return materialize(near.groupBy("item").agg(F.min_by(member, "anchor").alias("member")).select("item", "member.*"))

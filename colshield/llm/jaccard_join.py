@@ -130,8 +130,11 @@ def _tallies(texts: DataFrame, groups: DataFrame, shingler: Shingler, rule: Jacc
             tally.add(left, right)
         return tally.to_table()
 
-    families = find_families(texts, groups, shingler, budget)
-    settled = families.select("item", F.col("family").alias("settled"))
-    weighed = groups.withColumnRenamed("size", "weight").join(settled, "item", "left")
-    compared = deal_to_cells(materialize(weighed), texts, budget).groupBy("cell").applyInArrow(join_cell, TALLY_SCHEMA)
-    return compared.unionByName(family_tallies(families, rule, budget))
+    def compared(weighed: DataFrame) -> DataFrame:
+        return deal_to_cells(weighed, texts, budget).groupBy("cell").applyInArrow(join_cell, TALLY_SCHEMA)
+
+    weighed, families = groups.withColumnRenamed("size", "weight"), find_families(texts, groups, shingler, budget)
+    if families is None:
+        return compared(weighed.withColumn("settled", F.lit(None).cast("long")))
+    settled = weighed.join(families.select("item", F.col("family").alias("settled")), "item", "left")
+    return compared(materialize(settled)).unionByName(family_tallies(families, rule, budget))

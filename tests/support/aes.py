@@ -77,9 +77,8 @@ def counter_mode(data: bytes, nonce: bytes, key: bytes) -> bytes:
 def gcm_tag(ciphertext: bytes, nonce: bytes, key: bytes) -> bytes:
     padded, digest = ciphertext + bytes(-len(ciphertext) % 16) + (8 * len(ciphertext)).to_bytes(16), 0
     for start in range(0, len(padded), 16):
-        factor, power = digest ^ int.from_bytes(padded[start : start + 16]), int.from_bytes(
-            encrypt_block(bytes(16), key)
-        )
+        factor = digest ^ int.from_bytes(padded[start : start + 16])
+        power = int.from_bytes(encrypt_block(bytes(16), key))
         digest = 0
         for bit in reversed(range(128)):
             digest ^= power * (factor >> bit & 1)

@@ -4,7 +4,8 @@
 2. The rarest shingles of each item, its prefix, form inverted lists. A list is cut into blocks by set size.
    Block headers are aggregates, so even a list that holds a third of the corpus stays small. Comparing
    headers tells up to which position each block is worth reading; most blocks are skipped whole.
-3. Only items with an entry that was not skipped are dealt to cells, each of which runs :class:`SetJoin`.
+3. Prefixes are a little longer than they must be, so an item with a partner keeps several entries, while one
+   that shares a shingle by chance does not. Only the former are dealt to cells, which run :class:`SetJoin`.
 4. A family of near copies that is too large for a cell settles its inner links apart, from differences alone.
 """
 
@@ -28,6 +29,7 @@ from colshield.llm.words import text_chunks
 from colshield.sources.storage import materialize
 
 _HEADERS_PER_GROUP = 100_000
+_BLOCKS = "token long, size long, anchor long, reach long, spare long, needed long"
 
 
 def jaccard_join(docs: DataFrame, n: int = 5, threshold: float = 0.8, cell_shingles: int = 1_000_000) -> DataFrame:
@@ -84,7 +86,7 @@ def _profiles(texts: DataFrame, shingler: Shingler, rule: Jaccard) -> DataFrame:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sizes, tokens = shingler.sets(chunk["text"])
-            offsets, lengths = offsets_of(sizes), rule.prefix_length(sizes)
+            offsets, lengths = offsets_of(sizes), np.minimum(sizes, rule.prefix_length(sizes) + rule.spare(sizes))
             digests = [xxhash.xxh3_128_digest(own) if own.size else None for own in np.split(tokens, offsets[1:-1])]
             prefixes = to_lists(lengths, tokens[ranges(offsets[:-1], lengths)])
             columns = [chunk["doc_id"], chunk["text_key"], pa.array(sizes), pa.array(digests, pa.binary()), prefixes]
@@ -104,7 +106,8 @@ def _candidate_groups(prefixes: DataFrame, n_entries: int, rule: Jaccard) -> Dat
         live, reach, chain = meeting_blocks(token, size, position, entries, rule)
         starts, lengths = runs(chain)
         anchor = np.repeat(np.minimum.reduceat(item[live], starts), lengths)
-        return pa.table({"token": token[live], "size": size[live], "reach": reach, "anchor": anchor})
+        bounds = {"reach": reach, "spare": rule.spare(size[live]), "needed": rule.shared_entries(size[live])}
+        return pa.table({"token": token[live], "size": size[live], "anchor": anchor, **bounds})
 
     entries = prefixes.select("item", "size", F.posexplode("prefix").alias("position", "token"))
     headers = entries.groupBy("token", "size").agg(
@@ -112,9 +115,12 @@ def _candidate_groups(prefixes: DataFrame, n_entries: int, rule: Jaccard) -> Dat
     )
     group = F.pmod("token", F.lit(n_entries // _HEADERS_PER_GROUP + 1))
     blocks = headers.withColumn("group", group).groupBy("group")
-    blocks = materialize(blocks.applyInArrow(unskipped, "token long, size long, reach long, anchor long"))
-    read = entries.join(blocks, ["token", "size"]).where(F.col("position") <= F.col("reach"))
-    groups = materialize(read.select("anchor", "item", "size").distinct())
+    blocks = materialize(blocks.applyInArrow(unskipped, _BLOCKS))
+    read = entries.join(blocks, ["token", "size"]).where(F.col("position") <= F.col("reach") + F.col("spare"))
+    anchors = F.collect_set(F.when(F.col("position") <= F.col("reach"), F.col("anchor")))
+    per_item = read.groupBy("item", "size", "needed").agg(F.count("*").alias("entries"), anchors.alias("anchors"))
+    promising = per_item.where(F.col("entries") >= F.col("needed"))
+    groups = materialize(promising.select(F.explode("anchors").alias("anchor"), "item", "size"))
 
     # The lists of one family of near copies have different anchors, but these are in each other's groups.
     merged = materialize(groups.groupBy(F.col("item").alias("member")).agg(F.min("anchor").alias("into")))

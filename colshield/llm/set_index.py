@@ -14,6 +14,7 @@ import numpy as np
 from colshield.llm.arrays import mix, offsets_of, owners_of, portions, ranges, runs
 
 _PAIRS_AT_ONCE = 1 << 20
+_PREFIX_TOKENS_PER_SPARE = 8
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,25 @@ class Jaccard:
         """Two similar sets share a token among so many of their first tokens."""
         return np.minimum(size, size - self.smallest_partner(size) + 1)
 
+    def spare(self, size: np.ndarray) -> np.ndarray:
+        """How many tokens beyond the prefix are indexed too. For each, two similar sets share one more."""
+        return (size - self.smallest_partner(size)) // _PREFIX_TOKENS_PER_SPARE
+
+    def shared_entries(self, size: np.ndarray) -> np.ndarray:
+        """How many indexed tokens, spare ones included, a set shares with any similar one."""
+        least_overlap = self.smallest_partner(size)
+        return np.minimum(least_overlap, 1 + self.spare(least_overlap))
+
 
 def meeting_blocks(
     token: np.ndarray, size: np.ndarray, first_position: np.ndarray, entries: np.ndarray, rule: Jaccard
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Decide from block headers alone, sorted by token and size, which index entries can have a partner.
 
-    Returns the places of the blocks that are not skipped whole, the last position worth reading in each,
-    and a chain number that is equal for blocks whose entries may be partners.
+    Returns the places of the blocks that are not skipped whole, the last position in each at which two similar
+    sets can first agree, and a chain number that is equal for blocks whose entries may be partners.
     """
+    earliest = np.maximum(first_position - rule.spare(size), 0)
     reach = np.where(entries > 1, size - rule.overlap_needed(size, size), -1)
     small, furthest = np.arange(len(token)), np.arange(len(token))
     for step in count(1):
@@ -54,10 +65,10 @@ def meeting_blocks(
             break
         both = np.stack([small, small + step])
         slack = size[both] - rule.overlap_needed(*size[both])
-        meet = (first_position[both] <= slack).all(axis=0)
+        meet = (earliest[both] <= slack).all(axis=0)
         np.maximum.at(reach, both[:, meet], slack[:, meet])
         furthest[small[meet]] = small[meet] + step
-    live = np.flatnonzero(first_position <= reach)
+    live = np.flatnonzero(earliest <= reach)
     reached_before = np.maximum.accumulate(np.append(-1, furthest[live]))[:-1]
     return live, reach[live], np.cumsum(live > reached_before)
 
@@ -119,9 +130,8 @@ class Tags:
         offsets = offsets_of(counts)
         signatures = np.diff(offsets_of(mix(~tags))[offsets])
         _, firsts, self._kinds = np.unique(signatures, return_index=True, return_inverse=True)
-        self._of_kinds = SmallSets(
-            len(firsts), owners_of(counts[firsts]), tags[ranges(offsets[firsts], counts[firsts])]
-        )
+        own_tags = tags[ranges(offsets[firsts], counts[firsts])]
+        self._of_kinds = SmallSets(len(firsts), owners_of(counts[firsts]), own_tags)
 
     def unshared(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         kinds, which = np.unique(self._kinds[rows], return_inverse=True)

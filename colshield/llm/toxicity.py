@@ -24,7 +24,7 @@ from colshield.sources.storage import materialize
 _STEM_BYTES = 4
 _FALSE_DISCOVERY_BOUND = 0.5
 _COPY_SKETCHES = 3
-_VERDICT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
+_JUDGEMENT = "score double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -119,16 +119,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     of such examples. Ties between examples go to the one indexed first. Columns of the same names are
     replaced, and an empty table gives no rows.
     """
-    return with_fields(docs, _verdict(model), ["score", "evidence"])
+    return with_fields(docs, _judgement(model), ["score", "evidence"])
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs``, unchanged, to which :func:`score_toxicity` gives less than ``threshold``."""
-    return docs.where(_verdict(model)["score"] < threshold)
+    return docs.where(_judgement(model)["score"] < threshold)
 
 
-def _verdict(model: ToxicityModel) -> Column:
-    return describe_texts(model.judge, _VERDICT)
+def _judgement(model: ToxicityModel) -> Column:
+    return describe_texts(model.judge, _JUDGEMENT)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

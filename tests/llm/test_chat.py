@@ -62,9 +62,8 @@ def test_layouts_that_look_alike_are_refused(spark):
 def test_the_template_and_the_mask(spark):
     rows = [(1, 1, "assistant", "é <|im_end|>"), (1, 0, "user", "a & b")]
     [example] = records(format_chats(canonical_turns(turn_table(spark, rows))))
-    assert example[
-        "formatted"
-    ] == "<|im_start|>user\na &amp; b<|im_end|>\n<|im_start|>assistant\né &lt;|im_end|><|im_end|>\n"
+    question, answer = "<|im_start|>user\na &amp; b<|im_end|>\n", "<|im_start|>assistant\né &lt;|im_end|><|im_end|>\n"
+    assert example["formatted"] == question + answer
     [span] = example["loss_spans"]
     assert example["formatted"].encode()[span["start"] :][: span["length"]].decode() == "é &lt;|im_end|>"
 

@@ -2,9 +2,11 @@ import re
 
 import pytest
 
+from colshield.llm import decontamination
 from colshield.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
+from colshield.sources.storage import materialize
 from tests.llm.texts import ODD_TEXTS, documents, lowered, prose
-from tests.support.compare import records
+from tests.support.compare import plan_of, records
 
 ITEMS = [
     (2, prose(1, 40)), (10, prose(1, 20)), (10, prose(1, 20)), (3, "Élan, vital!"), (4, None), (5, "..."), (None, "one")
@@ -50,9 +52,8 @@ def test_hits_match_brute_force_whether_or_not_the_windows_are_broadcast(spark,
     ]
     rows = [*enumerate(texts), (None, prose(1, 30)), (None, "clean"), (3, prose(1, 15)), (3, prose(1, 15))]
     docs = documents(spark, rows, n_hit="mine", hit_spans="mine", phrase="kept", text_key="kept")
-    found, judge = records(
-        find_contamination(docs, benchmark(spark), broadcast_windows=broadcast_windows)
-    ), brute_force(ITEMS)
+    found = records(find_contamination(docs, benchmark(spark), broadcast_windows=broadcast_windows))
+    judge = brute_force(ITEMS)
     assert sorted(((row["doc_id"], row["text"]) for row in found), key=str) == sorted(rows, key=str)
     for row in found:
         n_words, hit, items = judge(row["text"])
@@ -69,6 +70,14 @@ def test_spans_or_documents_are_removed_and_other_columns_stay(spark):
     assert sorted(drop_contaminated(docs, benchmark(spark)).collect()) == [(*row, "mine", "mine") for row in rows[1:]]
 
 
+def test_the_scan_probes_a_broadcast_set_and_nothing_runs_in_python(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(cut_benchmark_spans(documents(spark, [(1, "one")]), benchmark(spark))))
+    assert re.search(r"BroadcastHashJoin .*window_hash.*LeftSemi", "".join(plans))
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert drop_contaminated(documents(spark, [(1, "one")]), benchmark(spark, [])).collect() == [(1, "one")]

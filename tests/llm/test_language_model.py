@@ -36,9 +36,8 @@ def test_the_recursions_equal_a_sum_over_all_state_paths():
     for sequence in sequences:
         own, total = np.zeros_like(counts), 0
         for path in map(np.array, itertools.product(range(3), repeat=len(sequence))):
-            joint = model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[
-                sequence, path
-            ].prod()
+            prior = model.initial[path[0]] * model.transitions[path[:-1], path[1:]].prod()
+            joint = prior * model.emissions[sequence, path].prod()
             np.add.at(own, ([*sequence, -1, *path[:-1] + 4], [*path, *path]), joint)
             total += joint
         counts += own / total

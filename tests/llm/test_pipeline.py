@@ -13,9 +13,8 @@ def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_s
     ]
     # The insults are made up for the test, from words that the labelled examples use.
     toxic = (10, f"{prose(5, 50)} you stupid idiot {prose(6, 50)}")
-    copies, repeating = [(11, prose(2, 300)), (12, edited(prose(2, 300), 0, 3)), clean[4]], (
-        13, f"{prose(7, 200)} {passage}"
-    )
+    copies = [(11, prose(2, 300)), (12, edited(prose(2, 300), 0, 3)), clean[4]]
+    repeating = (13, f"{prose(7, 200)} {passage}")
     leaking = (14, f"{prose(8, 40)} {leak}")
     extra = {"lang": "en", "source": "web", "n_chars": 0, "score": "mine", "n_words": "mine", "kept": "mine"}
     docs = documents(spark, [*clean, toxic, *copies, repeating, leaking], **extra)
@@ -33,9 +32,8 @@ def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_s
 
 
 def test_mixing_takes_null_sources_and_odd_texts(spark, sample_dir):
-    docs = documents(spark, list(enumerate(ODD_TEXTS * 20)), lang="en", sampled="mine").selectExpr(
-        "*", "nullif(string(doc_id % 3), '0') AS source"
-    )
+    docs = documents(spark, list(enumerate(ODD_TEXTS * 20)), lang="en", sampled="mine")
+    docs = docs.selectExpr("*", "nullif(string(doc_id % 3), '0') AS source")
     assert {row["source"] for row in records(corpus_pipeline.mixing(spark, docs, sample_dir))} == {None, "1", "2"}
 
 

@@ -58,9 +58,10 @@ def link_near_vectors(
     n_pivots = min(max_pivots, items.count() // cell_size + 1)
     sample = _unit(_matrix(items.orderBy("digest").limit(n_pivots + _SPARE_SAMPLES).toArrow()["vector"]))
     routed = materialize(_routed(items, _pivots(sample, n_pivots, threshold), threshold))
-    stays = routed.select("item", "copies", "vector", F.size("vector").alias("width"), F.inline("stays"))
-    tallies = _join_tiles(_tiles(stays, 2 * cell_size), threshold)
-    tallies = tallies.unionByName(clique_tallies(stays.where("core"), ["cell", "width"]))
+    described = ["item", "copies", "vector", F.size("vector").alias("width")]
+    stays = routed.select(*described, F.inline("stays"))
+    cores = routed.select(*described, F.inline(F.filter("stays", lambda stay: stay["core"])))
+    tallies = _join_tiles(_tiles(stays, 2 * cell_size), threshold).unionByName(clique_tallies(cores, ["cell", "width"]))
     return with_components(members.select("vec_id", "digest"), items, tallies, "vec_id")
 
 

@@ -30,7 +30,7 @@ def format_chats(
     an empty text has an empty span, other columns are ignored, and an empty table gives no rows.
     """
     part = F.floor(F.col("position") / positions_per_part) if positions_per_part else F.lit(0).cast("long")
-    shuffled = records.select("conv_id", part.alias("part"), "position", "turns").where(F.size("turns") > 0)
+    shuffled = records.select("conv_id", part.alias("part"), "position", "turns")
     example = Window.partitionBy("conv_id", "part")
     by_position = example.orderBy(F.asc_nulls_last("position"), "turns")
     numbered = shuffled.withColumn("record", F.row_number().over(by_position))

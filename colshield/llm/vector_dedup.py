@@ -15,11 +15,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists, to_numpy
+from colshield.llm.arrays import from_lists, owners_of, ranges, to_lists, to_numpy
 from colshield.llm.links import TALLY_SCHEMA, LinkTally, clique_tallies, with_components
 from colshield.sources.storage import materialize
 
@@ -46,35 +45,36 @@ def link_near_vectors(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie in [-1, 1]")
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull())
-    digest = F.arrow_udf(_digests, "binary")(F.col("embedding").cast("array<double>"))
-    one_per_id = rows.withColumn("digest", digest).groupBy("vec_id")
-    chosen = [F.max("digest").alias("digest"), F.max_by("embedding", "digest").alias("vector")]
-    members = materialize(one_per_id.agg(*chosen))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    rows = rows.where(F.col("vec_id").isNotNull()).withColumn("digest", _digest(F.col("vector").cast("array<double>")))
+    members = materialize(rows.groupBy("vec_id").agg(F.max("digest").alias("digest")))
     by_vector = members.where(F.col("digest").isNotNull()).groupBy("digest")
-    summary = [F.min("vec_id").alias("item"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
-    items = materialize(by_vector.agg(*summary))
+    items = materialize(by_vector.agg(F.min("vec_id").alias("item"), F.count("*").alias("copies")))
 
     n_pivots = min(max_pivots, items.count() // cell_size + 1)
-    sample = _unit(_matrix(items.orderBy("digest").limit(n_pivots + _SPARE_SAMPLES).toArrow()["vector"]))
-    routed = materialize(_routed(items, _pivots(sample, n_pivots, threshold), threshold))
+    sampled = _with_vectors(items.orderBy("digest").limit(n_pivots + _SPARE_SAMPLES), rows).toArrow()
+    sample = _unit(_matrix(sampled.flatten().sort_by("digest.high")["vector"]))
+    routed = materialize(_routed(_with_vectors(items, rows), _pivots(sample, n_pivots, threshold), threshold))
     described = ["item", "copies", "vector", F.size("vector").alias("width")]
     stays = routed.select(*described, F.inline("stays"))
     cores = routed.select(*described, F.inline(F.filter("stays", lambda stay: stay["core"])))
     tallies = _join_tiles(_tiles(stays, 2 * cell_size), threshold).unionByName(clique_tallies(cores, ["cell", "width"]))
-    return with_components(members.select("vec_id", "digest"), items, tallies, "vec_id")
+    return with_components(members, items, tallies, "vec_id")
 
 
-def _digests(vectors: pa.Array) -> pa.Array:
-    """A 128-bit hash of each vector that has a direction; null for the others."""
-    lengths, values = from_lists(vectors)
-    owners, offsets = owners_of(lengths), offsets_of(lengths)
-    nonzero = np.bincount(owners[values != 0], minlength=len(lengths))
-    broken = np.bincount(owners[~np.isfinite(values)], minlength=len(lengths))
-    usable = (nonzero > 0) & (broken == 0)
-    spans = zip(offsets, offsets[1:], usable)
-    digests = [xxhash.xxh3_128_digest(values[start:end]) if ok else None for start, end, ok in spans]
-    return pa.array(digests, pa.binary())
+def _digest(vector: Column) -> Column:
+    """Two 64-bit hashes of a vector that has a direction; null for any other."""
+    # The search gives null, not false, where a component is null.
+    all_numbers = ~F.array_contains(vector, math.nan)
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    hashes = F.struct(*[F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")])
+    return F.when(all_numbers & (largest > 0) & (largest < math.inf), hashes)
+
+
+def _with_vectors(items: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fetch each item's ``vector``, so that vectors stay where they are while ids and copies are sorted out."""
+    keys = ["item", "digest"]
+    return rows.withColumnRenamed("vec_id", "item").join(items, keys).dropDuplicates(keys)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

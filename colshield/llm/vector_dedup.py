@@ -12,6 +12,7 @@ are moved to the middle of their near copies, which makes a huge group of those
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -159,17 +160,29 @@ def _tiles(stays: DataFrame, slice_size: int) -> DataFrame:
 def _join_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
         ids, firsts, places = np.unique(to_numpy(tile["item"]), return_index=True, return_inverse=True)
-        tally, matrix = LinkTally(ids, to_numpy(tile["copies"])[firsts]), _matrix(tile["vector"])
-        norms, is_left, twice = np.linalg.norm(matrix, axis=1), to_numpy(tile["left"]), to_numpy(tile["on_both_sides"])
-        lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-        right_vectors, right_norms = matrix[rights].T, norms[rights]
-        for block in np.array_split(lefts, len(lefts) * len(rights) // _NUMBERS_AT_ONCE + 1):
-            cosines = matrix[block] @ right_vectors
-            cosines /= np.outer(norms[block], right_norms)
-            row, column = np.nonzero(cosines >= threshold)
-            left, right = places[block[row]], places[rights[column]]
-            counts = (left < right) | ~twice[rights[column]]
-            tally.add(left[counts], right[counts])
+        tally, twice = LinkTally(ids, to_numpy(tile["copies"])[firsts]), to_numpy(tile["on_both_sides"])
+        for left, right in _close_pairs(_matrix(tile["vector"]), to_numpy(tile["left"]), threshold):
+            new = (places[left] < places[right]) | ~twice[right]
+            tally.add(places[left[new]], places[right[new]])
         return tally.to_table()
 
     return tiles.groupBy(*_GRID, "rows", "columns").applyInArrow(join_tile, TALLY_SCHEMA)
+
+
+def _close_pairs(matrix: np.ndarray, is_left: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a left row and another row that reach the threshold, block by block.
+
+    Single precision decides all pairs but those within its error bound of the threshold, which are redone in double.
+    """
+    lefts, rights, norms = np.flatnonzero(is_left), np.flatnonzero(~is_left), np.linalg.norm(matrix, axis=1)
+    units, error = (matrix / norms[:, None]).astype(np.float32), (matrix.shape[1] + 4) * 2.0**-23
+    right_units = units[rights].T
+    for block in np.array_split(lefts, len(lefts) * len(rights) // _NUMBERS_AT_ONCE + 1):
+        rough = (units[block] @ right_units).ravel()
+        found = np.flatnonzero(rough >= threshold - error)
+        left, right, close = block[found // len(rights)], rights[found % len(rights)], rough[found] >= threshold + error
+        doubtful = np.flatnonzero(~close)
+        for part in np.array_split(doubtful, len(doubtful) * matrix.shape[1] // _NUMBERS_AT_ONCE + 1):
+            one, other = left[part], right[part]
+            close[part] = (matrix[one] * matrix[other]).sum(axis=1) / (norms[one] * norms[other]) >= threshold
+        yield left[close], right[close]

@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by an exact metric range join.
 
 On unit vectors a cosine threshold is a Euclidean radius. Every vector is at home in the cell of its nearest
-pivot. If two vectors within the radius have different homes, the triangle inequality puts each of them
-within the radius of the boundary between the two cells. So of every two cells one is the host, and the other
-sends it the vectors that are that close to their boundary. Cells are then joined independently, and each
-pair is compared once at most.
+pivot. If two vectors within the radius have different homes, then by the triangle inequality their distances to
+the boundary between the two cells add up to the radius at most. So the two cells divide the radius between them,
+and each sends the other the vectors that lie within its share. Cells are then joined independently. Two vectors
+that visit each other's homes count in the lower cell only.
 
 The vectors within half the threshold angle of their pivot are the core of its cell. Any two of them are linked,
 so they are only counted, and they meet just the vectors that are close enough to the pivot to reach one. Pivots
@@ -13,18 +13,19 @@ are moved to the middle of their near copies, which makes a huge group of those
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.llm.arrays import from_lists, owners_of, ranges, to_lists, to_numpy
+from colshield.llm.arrays import HashIndex, from_lists, mix, owners_of, ranges, to_lists, to_numpy
 from colshield.llm.links import TALLY_SCHEMA, LinkTally, clique_tallies, with_components
 from colshield.sources.storage import materialize
 
 _NUMBERS_AT_ONCE = 1 << 20
-_SPARE_SAMPLES = 2_048
+_SPARE_SAMPLES, _TRIAL_SAMPLES = 2_048, 512
 _ROUNDING = 1e-9
 _STAYS = "array<struct<cell: long, resident: boolean, core: boolean, reaches_core: boolean>>"
 _GRID = ["cell", "width", "inner"]
@@ -55,9 +56,9 @@ def link_near_vectors(
     n_pivots = min(max_pivots, items.count() // cell_size + 1)
     sampled = _with_vectors(items.orderBy("digest").limit(n_pivots + _SPARE_SAMPLES), rows).toArrow()
     sample = _unit(_matrix(sampled.flatten().sort_by("digest.high")["vector"]))
-    routed = materialize(_routed(_with_vectors(items, rows), _pivots(sample, n_pivots, threshold), threshold))
+    routed = materialize(_routed(_with_vectors(items, rows), _cheapest_cells(sample, n_pivots, threshold)))
     described = ["item", "copies", "vector", F.size("vector").alias("width")]
-    stays = routed.select(*described, F.inline("stays"))
+    stays = routed.select(*described, "home", "earlier_stays", F.inline("stays"))
     cores = routed.select(*described, F.inline(F.filter("stays", lambda stay: stay["core"])))
     tallies = _join_tiles(_tiles(stays, 2 * cell_size), threshold).unionByName(clique_tallies(cores, ["cell", "width"]))
     return with_components(members, items, tallies, "vec_id")
@@ -100,34 +101,60 @@ def _pivots(sample: np.ndarray, n_pivots: int, threshold: float) -> np.ndarray:
     return _unit(np.reshape(pivots, (-1, sample.shape[1])))
 
 
-def _routed(items: DataFrame, pivots: np.ndarray, threshold: float) -> DataFrame:
-    """Add each vector's ``stays``: the cells that it is in, whether as a ``resident``, and how near their pivots."""
-    radius, angle = math.sqrt(2 - 2 * threshold), math.acos(threshold)
+@dataclass(frozen=True)
+class _Cells:
+    """The cells of some pivots. Of every two, one sends the other what lies within ``share`` of the radius from
+    their boundary, and gets back what lies within the rest of the radius."""
 
-    def stays_of(vectors: pa.Array) -> pa.Array:
-        units = _unit(_matrix(vectors))
+    pivots: np.ndarray
+    threshold: float
+    share: float
+
+    def stays(self, units: np.ndarray) -> pa.Array:
+        """Per unit vector, the cells that it is in, whether as a ``resident``, and how near their pivots."""
+        step = _NUMBERS_AT_ONCE // len(self.pivots) + 1
+        return pa.concat_arrays([self._stays(units[at : at + step]) for at in range(0, len(units), step)])
+
+    def _stays(self, units: np.ndarray) -> pa.Array:
+        pivots, radius, angle = self.pivots, math.sqrt(2 - 2 * self.threshold), math.acos(self.threshold)
         width = min(units.shape[1], pivots.shape[1])
         cosines = units[:, :width] @ pivots[:, :width].T
         home, other = cosines.argmax(axis=1, keepdims=True), np.arange(len(pivots))
         pivots_apart = np.sqrt(np.maximum(2 - 2 * pivots[home[:, 0]] @ pivots.T, 0) + _ROUNDING)
+        # Going by parity gives every cell the larger share of about half of its neighbours.
+        reach = radius * np.where((other < home) == ((other + home) % 2 == 1), self.share, 1 - self.share)
         # The distance to the plane halfway between two pivots is the gap in cosine over their distance.
-        near_boundary = np.take_along_axis(cosines, home, 1) - cosines <= radius * pivots_apart + _ROUNDING
-        # Either cell may be the host; going by parity gives every cell about half of its neighbours.
-        present = (other == home) | near_boundary & ((other < home) == ((other + home) % 2 == 1))
-        resident = (other == home)[present]
+        present = np.take_along_axis(cosines, home, 1) - cosines <= reach * pivots_apart + _ROUNDING
+        owners, cells = present.nonzero()
+        resident = cells == home[owners, 0]
         stays = {
-            "cell": present.nonzero()[1],
+            "cell": cells,
             "resident": resident,
             "core": resident & (cosines[present] >= math.cos(angle / 2) + _ROUNDING),
             "reaches_core": cosines[present] >= math.cos(min(1.5 * angle, math.pi)) - _ROUNDING,
         }
         return to_lists(present.sum(axis=1), pa.record_batch(stays).to_struct_array())
 
+
+def _cheapest_cells(sample: np.ndarray, n_pivots: int, threshold: float) -> _Cells:
+    """Cells that divide the radius in the way that copies the fewest sampled vectors. Every way is exact."""
+    pivots, trial = _pivots(sample, n_pivots, threshold), sample[-_TRIAL_SAMPLES:]
+    choices = [_Cells(pivots, threshold, share) for share in (0.5, 0.75, 1.0)]
+    return min(choices, key=lambda cells: len(cells.stays(trial).flatten())) if len(trial) else choices[0]
+
+
+def _routed(items: DataFrame, cells: _Cells) -> DataFrame:
+    """Add each vector's ``stays``, its ``home`` cell, and its ``earlier_stays``: the lower cells that it visits."""
+
     def route(vectors: pa.Array) -> pa.Array:
-        step = _NUMBERS_AT_ONCE // (len(pivots) + int(to_numpy(vectors.value_lengths()).max())) + 1
-        return pa.concat_arrays([stays_of(vectors[at : at + step]) for at in range(0, len(vectors), step)])
+        step = _NUMBERS_AT_ONCE // int(to_numpy(vectors.value_lengths()).max()) + 1
+        parts = (vectors[at : at + step] for at in range(0, len(vectors), step))
+        return pa.concat_arrays([cells.stays(_unit(_matrix(part))) for part in parts])
 
-    return items.select("item", "copies", "vector", F.arrow_udf(route, _STAYS)("vector").alias("stays"))
+    routed = items.select("item", "copies", "vector", F.arrow_udf(route, _STAYS)("vector").alias("stays"))
+    n_earlier = (F.array_position("stays.resident", True) - 1).cast("int")
+    cells_of = {"home": F.get("stays.cell", n_earlier), "earlier_stays": F.slice("stays.cell", 1, n_earlier)}
+    return routed.withColumns(cells_of)
 
 
 def _tiles(stays: DataFrame, slice_size: int) -> DataFrame:
@@ -154,15 +181,20 @@ def _tiles(stays: DataFrame, slice_size: int) -> DataFrame:
         one, every = F.array(F.pmod(F.xxhash64("item"), F.col(name))), F.sequence(F.lit(0), F.col(name) - 1)
         placed = placed.withColumn(name, F.explode(F.when(own, one).otherwise(every)))
     on_both_sides = (F.col("resident") & ~F.col("inner")).alias("on_both_sides")
-    return placed.select(*_GRID, *sides, "item", "copies", "vector", "left", on_both_sides)
+    earlier_stays = F.when(left, F.col("earlier_stays")).alias("earlier_stays")
+    return placed.select(*_GRID, *sides, "item", "copies", "vector", "home", "left", on_both_sides, earlier_stays)
 
 
 def _join_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
         ids, firsts, places = np.unique(to_numpy(tile["item"]), return_index=True, return_inverse=True)
         tally, twice = LinkTally(ids, to_numpy(tile["copies"])[firsts]), to_numpy(tile["on_both_sides"])
+        counts, cells = from_lists(tile["earlier_stays"])
+        homes, earlier_stays = to_numpy(tile["home"]), HashIndex(mix(owners_of(counts) << 32 | cells))
         for left, right in _close_pairs(_matrix(tile["vector"]), to_numpy(tile["left"]), threshold):
             new = (places[left] < places[right]) | ~twice[right]
+            across = np.flatnonzero(homes[left] != homes[right])
+            new[across] = earlier_stays.find(mix(left[across] << 32 | homes[right[across]])) < 0
             tally.add(places[left[new]], places[right[new]])
         return tally.to_table()
 

@@ -117,7 +117,8 @@ def _parent_node(level: int, number: int, children: Sequence[dict]) -> dict:
 
 def _named(records: DataFrame) -> DataFrame:
     """Give the copies of a record one ``name``: its id, and how many records of the archive had that id before."""
-    namesakes = Window.partitionBy("archive", "replica", "intact", "record_id").orderBy("offset")
+    unreadable_at = F.when(~F.col("intact"), F.col("offset"))
+    namesakes = Window.partitionBy("archive", "replica", "record_id", unreadable_at).orderBy("offset")
     own = F.struct("record_id", F.row_number().over(namesakes).cast("long").alias("repeat"))
     # Unreadable bytes take the name of the record that another replica has in their place.
     borrowed = F.min("name").over(Window.partitionBy("archive", "offset"))
@@ -132,8 +133,8 @@ def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
     def votes(*same: str) -> Column:
         return F.count("*").over(Window.partitionBy("archive", "name", *same))
 
-    # An archive fits in a task, so one shuffle serves all the windows.
-    named = _named(suspects.withColumnRenamed("node", "offset").repartition("archive"))
+    # Shuffled by record, even an archive that is lost whole is judged by many tasks.
+    named = _named(suspects.withColumnRenamed("node", "offset")).repartition("archive", "name")
     precedence = F.array_position(F.lit(replicas), F.col("replica"))
     demerit = F.struct(~F.col("intact"), -votes("digest"), -votes("digest", "offset"), precedence).alias("demerit")
     copy = F.struct(demerit, "replica", "intact", "digest", "offset", "length", "record_id", "target_uri")

@@ -1,14 +1,16 @@
 """The pages, and the damage done to their archives, are made up for the tests."""
 
 import gzip
+import re
 import shutil
 
 import pytest
 
+from colshield.llm import fixity
 from colshield.llm.fixity import audit_replicas, merkle_trees, suspect_records
 from colshield.llm.warc import scan_archive, write_archives
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support.compare import records
+from tests.support.compare import plan_of, records
 
 DATE = "2025-01-01T00:00:00Z"
 PAGES = [*[prose(seed, 150) for seed in range(200)], *ODD_TEXTS * 2, "WARC/1.1\r\n\r\n", prose(0, 100_000)]
@@ -100,6 +102,12 @@ def test_only_the_mismatching_branch_is_descended(spark, replicas):
     assert {row["parent"] for row in records(suspect_records(trees, 3))} == {members[77].offset // 2_048}
 
 
+def test_the_records_of_one_archive_are_never_gathered_to_be_judged(spark, original):
+    suspects = merkle_trees(spark, {"a": str(original)}, 2_048, fanout=4).where("level = 0")
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(fixity._findings(suspects, ["a", "b"])))
+    assert shuffle_keys and all(re.search("record_id|offset|name", keys) for keys in shuffle_keys)
+
+
 def test_lost_files_dropped_records_repeated_ids_and_shared_damage(spark, replicas):
     first, second, third = foreign_record("<1>", "x"), foreign_record("<2>", "y"), foreign_record("<1>", "z")
     for name, folder in replicas.items():

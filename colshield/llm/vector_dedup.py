@@ -103,8 +103,11 @@ def _pivots(sample: np.ndarray, n_pivots: int, threshold: float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Cells:
-    """The cells of some pivots. Of every two, one sends the other what lies within ``share`` of the radius from
-    their boundary, and gets back what lies within the rest of the radius."""
+    """The cells of some pivots.
+
+    Of every two, one sends the other what lies within ``share`` of the radius from their boundary, and gets back
+    what lies within the rest of the radius.
+    """
 
     pivots: np.ndarray
     threshold: float

@@ -19,6 +19,9 @@ _TABLE_JOBS = (
     jobs.language_model_scores,
     jobs.benchmark_decontamination,
     jobs.source_mixing,
+    jobs.spelling_variants,
+    jobs.periodic_runs,
+    jobs.exact_dedup,
 )
 
 

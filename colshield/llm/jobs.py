@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from colshield.llm.chat_format import format_chats, read_back
 from colshield.llm.chat_layouts import canonical_turns, record_of_columns
 from colshield.llm.decontamination import find_contamination
+from colshield.llm.exact_dedup import group_exact_copies
 from colshield.llm.jaccard_join import jaccard_join
 from colshield.llm.language_model import score_with_language_model
 from colshield.llm.mixing import Target, fit_mixture, sample_mixture, with_tokens_and_topic
+from colshield.llm.periodic_runs import find_periodic_runs
 from colshield.llm.quality import (
     fit_ranker,
     preferences_from_labels,
@@ -22,6 +24,7 @@ from colshield.llm.quality import (
     separating_quantile,
     threshold_by_quantile,
 )
+from colshield.llm.spelling import count_words, group_spellings, word_occurrences
 from colshield.llm.substring_dedup import remove_repeated_passages
 from colshield.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from colshield.llm.vector_dedup import link_near_vectors
@@ -33,6 +36,8 @@ TOXIC = 0.3
 SHINGLE_WORDS, NEAR_JACCARD = 3, 0.9
 PASSAGE_WORDS = 13
 BENCHMARK_WORDS, CONTAMINATED_PERCENT = 13, 5
+SHORTEST_WORD, RAREST_WORD, FORM_RATIO = 7, 2, 10
+RUN_REPEATS, RUN_WORDS = 4, 6
 
 # Half of the tokens are kept. Sources are evened out strongly and languages mildly; topics keep their shares.
 MIX_TOKEN_SHARE = 0.5
@@ -109,9 +114,7 @@ def toxicity_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to earlier ones, and digest the words that stay."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
-    odd_spacing = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), odd_spacing, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _digest_of_words("kept_text").alias("kept_sha256"))
 
 
 SUBSTRING_DEDUP_SQL = r"""
@@ -195,6 +198,76 @@ def chat_digests(records: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead every rare spelling in the corpus to the far commoner word that is one edit away."""
+    return spelling_groups(word_occurrences(read_table(spark, data_dir, "documents"), SHORTEST_WORD))
+
+
+SPELLING_VARIANTS_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_LOWERED_TEXT}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word FROM documents)
+    WHERE length(word) >= {SHORTEST_WORD} GROUP BY word HAVING n >= {RAREST_WORD}),
+patterns AS (
+    SELECT word, n, unnest([word[:i - 1] || '?' || word[i + 1:] FOR i IN generate_series(1, length(word))]
+                           || [word[:i] || '?' || word[i + 1:] FOR i IN generate_series(0, length(word))]) AS pattern
+    FROM words),
+near AS (
+    SELECT a.word, count(DISTINCT b.word) AS n_near, first(b.word ORDER BY b.n DESC, b.word) AS best, max(b.n) AS most
+    FROM patterns a JOIN patterns b ON a.pattern = b.pattern AND a.word <> b.word GROUP BY a.word),
+formed AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, if(most >= {FORM_RATIO} * n, best, NULL) AS form,
+           if(form IS NULL, NULL, most) AS form_n
+    FROM words LEFT JOIN near USING (word)),
+roots(word, root) AS (
+    SELECT word, word FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN roots ON form = roots.word)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN roots USING (word)"""
+
+
+def spelling_groups(occurrences: DataFrame) -> DataFrame:
+    """Count occurrences of a ``word``, and group the spellings of the words that are long and not unique."""
+    return group_spellings(count_words(occurrences, SHORTEST_WORD, RAREST_WORD), FORM_RATIO)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loops in every document, and give its text with each loop said only once."""
+    return find_periodic_runs(read_table(spark, data_dir, "documents"), RUN_REPEATS, RUN_WORDS).drop("text")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Describe each document's longest loop, and digest all its loops and the words that stay."""
+    found = find_periodic_runs(docs, RUN_REPEATS, RUN_WORDS)
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run["length"]).alias("rank"), run.alias("run"))))
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", longest["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that have the very same text, and keep the last of each group."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return group_exact_copies(read_table(spark, data_dir, "documents"), digest)
+
+
+EXACT_DEDUP_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
+
+
+def _digest_of_words(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by one space."""
+    odd_spacing = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), odd_spacing, " ")), 256)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 

@@ -9,17 +9,22 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from colshield.errors import MigrationError
+from colshield.errors import MigrationError, NoKeyError
 from colshield.functions.cells import looks_protected
-from colshield.functions.ciphers import KEY_SIZES, AesEcb, AesGcm, Cipher, MarkerCipher
+from colshield.functions.ciphers import KEY_SIZES, AesEcb, AesGcm, Cipher, MarkerCipher, aes_ciphers
 from colshield.functions.plugin import PluginCipher
 from colshield.jobs.registry import all_jobs
-from colshield.operators.catalog import DEFAULT_SCHEMA
+from colshield.operators.catalog import DEFAULT_SCHEMA, KEY_CATALOG, in_schema, primary_key_of
 from colshield.operators.control import ACTIVE, COMPLETE, INACTIVE, SetStatus
+from colshield.operators.guard import KeyGuard
+from colshield.operators.undo import Undo
 from colshield.plans.database import StopRule
-from colshield.plans.run import preview_migration, rerun_tables, run_migration
+from colshield.plans.partial import lay_out
+from colshield.plans.rollback import roll_back_database, roll_back_files
+from colshield.plans.run import RunReport, preview_migration, rerun_tables, run_key_ranges, run_migration
 from colshield.plans.sites import DatabaseSite, FileSite, save_statuses, update_status
 from colshield.plans.table import Protection
 from colshield.session import build_session
@@ -61,10 +66,14 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
         raise UsageError("--rerun needs --table, and cannot be a --dry-run")
     if (args.live or args.atomic) and not args.database:
         raise UsageError("--live and --atomic need --database")
+    if (args.ranges or args.where) and (args.database or args.rerun or args.dry_run or len(args.table or []) != 1):
+        raise UsageError("--ranges needs --data and one --table, and cannot be a --rerun or a --dry-run")
+    if args.where and not args.ranges:
+        raise UsageError("--where needs --ranges")
     warehouse = Warehouse(spark, args.data, args.work)
     cipher = _cipher(args)
     protected = (lambda cell: looks_protected(cell) | cipher.protects(cell)) if args.trust_shape else None
-    protection = Protection(cipher, protected, args.backup, args.verify, guard=not args.any_key)
+    protection = Protection(cipher, protected, args.backup, args.verify, _guard(args))
     if args.database:
         stop = StopRule(args.tolerate, args.most_passes)
         site = DatabaseSite(_database(spark, args), protection, args.live, stop, args.atomic)
@@ -73,10 +82,36 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
     if args.dry_run:
         report = preview_migration(site, args.table)
+    elif args.ranges:
+        ranges, condition = _ranges(spark, args.ranges), F.expr(args.where or "true")
+        report = run_key_ranges(site, Ledger(warehouse), *args.table, ranges, condition, dict(args.parameter))
     else:
         launch = rerun_tables if args.rerun else run_migration
         report = launch(site, Ledger(warehouse), parameters=dict(args.parameter), tables=args.table)
-    report.to_frame(spark).show(len(report.steps), truncate=False)
+    _conclude(spark, report, "cells_encrypted")
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    ciphers = [_cipher(args), *aes_ciphers(_earlier_keys(args))] if args.cipher else []
+    if not ciphers and not args.from_backups:
+        raise UsageError("a rollback needs --cipher, --from-backups or both")
+    warehouse, undo = Warehouse(spark, args.data, args.work), Undo(ciphers, args.from_backups, args.again)
+    if args.database:
+        report = roll_back_database(_database(spark, args), Ledger(warehouse), undo, args.table, dict(args.parameter))
+    else:
+        report = roll_back_files(warehouse, undo, args.table, dict(args.parameter))
+    _conclude(spark, report, "cells_undone")
+
+
+def _lay_out(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.data, args.work)
+    if not (keys := primary_key_of(in_schema(warehouse.read(KEY_CATALOG), args.schema), args.table)):
+        raise NoKeyError(f"{args.table} has no primary key")
+    lay_out(warehouse.table(args.table), keys, args.parts)
+
+
+def _conclude(spark: SparkSession, report: RunReport, changed_cells: str) -> None:
+    report.to_frame(spark, changed_cells).show(len(report.steps), truncate=False)
     report.raise_for_failure()
 
 
@@ -137,10 +172,30 @@ def _cipher(args: argparse.Namespace) -> Cipher:
     return PluginCipher(pkgutil.resolve_name(args.cipher), settings, recognise)
 
 
+def _guard(args: argparse.Namespace) -> KeyGuard | None:
+    if args.any_key or args.cipher not in _KEYED_CIPHERS:
+        return None
+    if not 0 <= args.tolerate_unopened <= 1:
+        raise UsageError("--tolerate-unopened is a share between 0 and 1")
+    return KeyGuard(aes_ciphers([_key(args, "key"), *_earlier_keys(args)]), args.tolerate_unopened)
+
+
+def _ranges(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+
+
+def _earlier_keys(args: argparse.Namespace) -> list[bytes]:
+    return [_read_key(path) for path in args.earlier_key_file]
+
+
 def _key(args: argparse.Namespace, name: str) -> bytes:
     path = getattr(args, f"{name}_file")
     if path is None:
         raise UsageError(f"--{name.replace('_', '-')}-file is needed")
+    return _read_key(path)
+
+
+def _read_key(path: Path) -> bytes:
     key = path.read_bytes()
     if len(key) not in KEY_SIZES:
         raise UsageError(f"{path} must hold exactly 16, 24 or 32 bytes, without a line break")
@@ -182,13 +237,19 @@ def _parser() -> argparse.ArgumentParser:
     cipher.add_argument("--plugin-pattern", help="a regular expression that recognises the plug-in's ciphertext")
     pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    migrate = commands.add_parser("migrate", parents=[site, cipher], help="migrate every active table")
+    run = argparse.ArgumentParser(add_help=False, parents=[site, cipher])
+    run.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
+    run.add_argument("--earlier-key-file", type=Path, action="append", default=[], help="a further key of the table")
+
+    migrate = commands.add_parser("migrate", parents=[run], help="migrate every active table")
     migrate.add_argument("--table", action="append", help="only this table; may be repeated")
     migrate.add_argument("--rerun", action="store_true", help="first reactivate the tables if they are complete")
-    migrate.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
+    migrate.add_argument("--ranges", help="only these keys: a Parquet or .csv table of first_<key> and last_<key>")
+    migrate.add_argument("--where", help="within --ranges, only the rows that meet this SQL condition")
     migrate.add_argument("--dry-run", action="store_true", help="only count what would be encrypted")
     migrate.add_argument("--trust-shape", action="store_true", help="also skip cells that merely look encrypted")
-    migrate.add_argument("--any-key", action="store_true", help="go on even if there is ciphertext of another key")
+    migrate.add_argument("--tolerate-unopened", type=float, default=0, help="a column's share that no key need open")
+    migrate.add_argument("--any-key", action="store_true", help="skip the guard, and encrypt foreign ciphertext again")
     migrate.add_argument("--bytes-per-part", type=int, help="write files in parts that a restart need not repeat")
     migrate.add_argument("--backup", action="store_true", help="keep each original in a backup column")
     migrate.add_argument("--verify", action="store_true", help="prove that the ciphertext decrypts before it counts")
@@ -200,6 +261,20 @@ def _parser() -> argparse.ArgumentParser:
     migrate.add_argument("--tolerate", type=int, default=0, help="plain cells that a live table's last scan may find")
     migrate.set_defaults(handle=_migrate)
 
+    rollback = commands.add_parser("rollback", parents=[run], help="undo the migration of tables and reactivate them")
+    rollback.add_argument("--table", action="append", required=True, help="a table to roll back; may be repeated")
+    rollback.add_argument("--from-backups", action="store_true", help="prefer the backup columns to decrypting")
+    rollback.add_argument("--again", action="store_true", help="take a further layer off what was rolled back before")
+    rollback.set_defaults(handle=_roll_back)
+
+    layout = commands.add_parser("lay-out", help="store a table in key order, so that --ranges touches few files")
+    layout.add_argument("table")
+    layout.add_argument("--parts", type=int, required=True, help="the number of parts; about one for each gigabyte")
+    layout.add_argument("--data")
+    layout.add_argument("--work", required=True)
+    layout.add_argument("--schema", default=DEFAULT_SCHEMA)
+    layout.set_defaults(handle=_lay_out)
+
     statuses = (ACTIVE, INACTIVE, COMPLETE)
     status = commands.add_parser("set-status", parents=[site], help="change the status of control rows")
     status.add_argument("status", choices=statuses)

@@ -4,6 +4,8 @@ Messages name tables, columns and counts. They never hold a cell value or a ciph
 safe to log and to store in the run ledger.
 """
 
+from collections.abc import Sequence
+
 
 class MigrationError(Exception):
     """Base class. ``code`` is the short form shown in run reports."""
@@ -48,10 +50,14 @@ class TooNarrowError(MigrationError):
 
 
 class WrongKeyError(MigrationError):
-    """The table holds ciphertext of this cipher, but made with another key."""
+    """Some ``columns`` of the table hold more ciphertext that no known key opens than is tolerated."""
 
     code = "WRONG_KEY"
 
+    def __init__(self, message: str, columns: Sequence[str] = ()):
+        super().__init__(message)
+        self.columns = tuple(columns)
+
 
 class VerificationError(MigrationError):
     """What was written does not decrypt to what was read."""

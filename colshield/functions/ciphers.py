@@ -32,8 +32,6 @@ class Cipher(ABC):
     name = "CUSTOM"
     # Whether a cell costs more to encrypt than to shuffle.
     is_costly = True
-    # The share of the cells that resemble ciphertext which may fail to open under the right key.
-    lookalike_share = 0.0
 
     @abstractmethod
     def encrypt(self, cell: Column) -> Column:
@@ -109,8 +107,6 @@ class AesEcb(Aes):
     """
 
     name = "ECB"
-    # Without a prefix, plain codes and damaged cells can have the form too.
-    lookalike_share = 0.5
 
     def encrypt(self, cell: Column) -> Column:
         return self._seal(cell, "ECB")

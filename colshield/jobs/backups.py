@@ -8,6 +8,8 @@ from colshield.jobs import sql
 from colshield.jobs.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, SAMPLE_KEY
 from colshield.operators import backups, protect
 from colshield.operators.layout import spread
+from colshield.plans.rollback import roll_back_table
+from colshield.sources.table import BeforeCommit, Table, Version
 from colshield.sources.warehouse import Warehouse
 
 
@@ -57,10 +59,15 @@ def verify_backups(
 
 
 def restore_from_backup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Roll the customers back by publishing them with the saved originals in their columns again."""
-    table = Warehouse(spark, data_dir, work_dir).table(CUSTOMERS.name)
-    restored = backups.restore(table.read(), CUSTOMERS.targets)
-    return table.publish(restored, counts={"cells_restored": F.sum("cells_restored")}, notes=["cells_restored"]).rows
+    """Roll the customers back: publish them with the saved originals in their columns, and make them active again."""
+
+    def publish(table: Table, before_commit: BeforeCommit) -> Version:
+        restored, counts = backups.restore(table.read(), CUSTOMERS.targets), protect.step_counts("cells_restored")
+        return table.publish(restored, counts=counts, notes=["cells_restored"], before_commit=before_commit)
+
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    roll_back_table(warehouse, CUSTOMERS.name, publish)
+    return warehouse.table(CUSTOMERS.name).read(notes=True)
 
 
 RESTORE_FROM_BACKUP_SQL = """

@@ -135,5 +135,8 @@ def mark_completed(spark: SparkSession, data_dir: str, work_dir: str | None = No
 MARK_COMPLETED_SQL = """
 SELECT target_table_name, step_execution_id, exit_code, c.status AS status_before,
        if(exit_code = 'COMPLETED', 'COMPLETE', c.status) AS status_after
-FROM migration_config c LEFT JOIN batch_step_execution ON step_name = 'encryptionStep_' || target_table_name
+FROM migration_config c LEFT JOIN (
+    FROM batch_step_execution s ANTI JOIN batch_step_execution r
+    ON r.step_name = 'rollback' || s.step_name[length('encryption') + 1:] AND r.step_execution_id > s.step_execution_id
+) ON step_name = 'encryptionStep_' || target_table_name
 QUALIFY row_number() OVER (PARTITION BY target_table_name ORDER BY step_execution_id DESC) = 1"""

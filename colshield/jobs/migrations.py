@@ -1,40 +1,48 @@
 """Whole migrations of stored tables."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshield.functions.cells import looks_protected
-from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher
+from colshield.errors import WrongKeyError
+from colshield.functions.cells import is_marked, looks_protected
+from colshield.functions.ciphers import PLACEHOLDER, AesEcb, Cipher, aes_ciphers
 from colshield.jobs import sql
 from colshield.jobs.keys import PENDING_KEY_RANGES_SQL
 from colshield.jobs.shop import (
+    CONTACTS,
     CUSTOMERS,
     ORDER_FEED,
     ORDER_FEED_SCHEMA,
     ORDER_ITEMS,
     ORDERS,
     SAMPLE_KEY,
+    SAMPLE_KEYS,
     TABLE_NAMES,
     TABLES,
 )
 from colshield.operators import catalog, profiling, protect
-from colshield.operators.keys import pending_ranges
-from colshield.operators.layout import per_table
+from colshield.operators.guard import KeyGuard, looks_encrypted
+from colshield.operators.keys import pending_ranges, range_of_share
+from colshield.operators.layout import per_column, per_table, spread, union_all
 from colshield.operators.ordering import with_position
 from colshield.plans.csv_import import import_dump
 from colshield.plans.nightly import NightlyRuns
+from colshield.plans.partial import lay_out, measure_parts, migrate_ranges, run_record
 from colshield.plans.parts import BYTES_PER_PART, migrate_in_parts
 from colshield.plans.quarantine import migrate_what_fits, quarantine_name, reprocess
 from colshield.plans.run import run_migration
 from colshield.plans.sites import FileSite
-from colshield.plans.table import Protection, migrate, migrate_ranges
+from colshield.plans.table import Protection, migrate
 from colshield.sources.ledger import Ledger
 from colshield.sources.storage import materialize, small_table
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
+log = logging.getLogger(__name__)
+
 DUMPED_ORDERS = TableSpec(ORDER_FEED.name, ORDER_FEED.keys, (*ORDER_FEED.targets, "delivery_address"))
 
 _COUNTS = ("read_count", "write_count", "filter_count", "cells_encrypted")
@@ -219,6 +227,88 @@ FROM tb_order LEFT JOIN (SELECT *, row_number() OVER (ORDER BY first_order_id) A
                          FROM ({PENDING_KEY_RANGES_SQL})) ON order_id BETWEEN first_order_id AND last_order_id"""
 
 
+def rewrite_changed_parts(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cipher: Cipher = PLACEHOLDER,
+    parts: int = 100,
+    shares: Sequence[tuple[float, float]] = ((0.405, 0.435), (0, 1)),
+) -> DataFrame:
+    """Store the orders as ``parts`` in key order, and migrate them in runs that rewrite only the parts they change.
+
+    Each of ``shares`` is a run over that stretch of the key order: by default a trial on three percent, then
+    everything. Returns, for each run and part, what the run did with it and what it holds afterwards.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    orders = warehouse.table(ORDERS.name)
+    keys = orders.read().select(*ORDERS.keys)
+    lay_out(orders, ORDERS.keys, parts)
+
+    def run(start: float, end: float) -> DataFrame:
+        version = migrate_ranges(warehouse, ORDERS, Protection(cipher), range_of_share(keys, ORDERS.keys, start, end))
+        done = run_record(orders, version.number).drop("read_count")
+        described = done.join(measure_parts(orders, version.number, ORDERS), "part_no")
+        return described.select(F.lit(version.counts["run_no"]).alias("run_no"), "*")
+
+    return union_all(run(*share) for share in shares)
+
+
+REWRITE_CHANGED_PARTS_SQL = f"""
+WITH numbered AS (
+    SELECT order_id, row_number() OVER (ORDER BY order_id) - 1 AS i, count(*) OVER () AS n,
+           81 * n <= 200 * i AND 200 * i < 87 * n AS in_trial, {sql.number_of(sql.pending, ORDERS.targets)} AS pending,
+           coalesce(length(recipient_name), 0) + coalesce(length(recipient_phone), 0) AS chars
+    FROM tb_order),
+parts AS (
+    SELECT run_no, CAST(100 * i // n + 1 AS INTEGER) AS part_no, bool_or(in_trial OR run_no = 2) AS was_read,
+           count(*) FILTER (pending > 0 AND in_trial = (run_no = 1)) AS write_count,
+           min(order_id) AS first_order_id, max(order_id) AS last_order_id, count(*) AS row_count,
+           CAST(sum(chars + if(in_trial OR run_no = 2, length('[ENCRYPTED]') * pending, 0)) AS BIGINT) AS total_chars
+    FROM numbered, (VALUES (1), (2)) runs(run_no) GROUP BY run_no, part_no)
+SELECT run_no, part_no,
+       CASE WHEN write_count > 0 THEN 'REWRITTEN' WHEN was_read THEN 'REUSED' ELSE 'UNREAD' END AS action,
+       * EXCLUDE (run_no, part_no, was_read)
+FROM parts"""
+
+
+def migrate_with_key_guard(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    keys: Sequence[bytes] = SAMPLE_KEYS,
+    tolerated_share: float = 0.15,
+) -> DataFrame:
+    """Try to finish encrypting the address book with the first of ``keys``, then with the first two, and so on.
+
+    Each attempt starts from the input, has a work folder of its own, and encrypts under its newest key. It is refused
+    if too many cells of a column stay unopened. Returns each cell's ``state`` before the attempt and its value after.
+    """
+    work = Warehouse(spark, data_dir, work_dir).work
+
+    def attempt(number: int) -> DataFrame:
+        warehouse = Warehouse(spark, data_dir, (work / f"attempt{number}").path)
+        guard = KeyGuard(aes_ciphers(keys[:number]), tolerated_share, looks_encrypted)
+        before, refused = spread(warehouse.read(CONTACTS.name)), False
+        try:
+            migrate(warehouse, CONTACTS, Protection(AesEcb(keys[number - 1]), is_marked, guard=guard), check_key=False)
+        except WrongKeyError as refusal:
+            log.error("attempt %d is refused: %s", number, refusal)
+            refused = True
+
+        def describe(target: str) -> dict[str, Column]:
+            return {"state": F.col("before")[target], "refused": F.lit(refused), "final_value": F.col(target)}
+
+        earlier = before.select(*CONTACTS.keys, F.struct(*CONTACTS.targets).alias("before"))
+        both = earlier.join(warehouse.read(CONTACTS.name), list(CONTACTS.keys))
+        listed = per_column(both, CONTACTS.targets, describe, [F.lit(number).alias("attempt"), *CONTACTS.keys])
+        return listed.withColumn("state", guard.state(F.col("state")))
+
+    return union_all(attempt(number) for number in range(1, len(keys) + 1))
+
+
 def import_order_dump(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,7 @@
-"""Undoing migrations: with the keys, from backup columns, or by going back to a snapshot."""
+"""Undoing migrations: with the keys, from backup columns, or by going back to a snapshot.
+
+Each of these is entered in the ledger, and makes the complete tables among those it takes active again.
+"""
 
 from collections.abc import Sequence
 
@@ -8,10 +11,9 @@ from pyspark.sql import functions as F
 from colshield.functions.ciphers import PLACEHOLDER, Cipher, aes_ciphers
 from colshield.jobs import sql
 from colshield.jobs.shop import ORDERS, SAMPLE_KEYS, TABLE_NAMES
-from colshield.operators.control import CONTROL_TABLE
-from colshield.plans.rollback import decrypt_configured, restore_configured
+from colshield.operators.undo import Undo
+from colshield.plans.rollback import roll_back_files, roll_back_to_snapshot, undone_targets
 from colshield.plans.table import Protection, migrate
-from colshield.sources.storage import small_table
 from colshield.sources.warehouse import Warehouse
 
 
@@ -25,27 +27,30 @@ def decrypt_tables(
 ) -> DataFrame:
     """Decrypt the configured columns of every stored table, or of ``tables``, and report each table's counts.
 
-    Each cell is tried with the placeholder and with both AES modes under each of ``keys``.
+    Each cell is tried with the placeholder and with both AES modes under each of ``keys``. Running the job again,
+    with the same keys or others, leaves alone the cells that it has opened.
     """
-    warehouse = Warehouse(spark, data_dir, work_dir)
-    decrypted = decrypt_configured(warehouse, _control_rows(warehouse, tables), [PLACEHOLDER, *aes_ciphers(keys)])
-    schema = "table_name string, read_count bigint, write_count bigint, filter_count bigint, cells_decrypted bigint"
-    return small_table(spark, [{"table_name": name, **own.version.counts} for name, own in decrypted.items()], schema)
+    report = roll_back_files(Warehouse(spark, data_dir, work_dir), Undo([PLACEHOLDER, *aes_ciphers(keys)]), tables)
+    counts = report.raise_for_failure(allow_idle=True).to_frame(spark, "cells_undone")
+    decrypted = F.col("cells_undone").alias("cells_decrypted")
+    return counts.select("table_name", "read_count", "write_count", "filter_count", decrypted)
 
 
 def restore_all_tables(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, tables: Sequence[str] | None = TABLE_NAMES
 ) -> DataFrame:
     """Roll the configured tables back from their backup columns, and show what those could not bring back."""
-    warehouse = Warehouse(spark, data_dir, work_dir)
-    return restore_configured(warehouse, _control_rows(warehouse, tables))
+    report = roll_back_files(Warehouse(spark, data_dir, work_dir), Undo(from_backups=True), tables)
+    return undone_targets(spark, report.raise_for_failure(allow_idle=True))
 
 
 def restore_snapshot(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, table: str, version: int | None = None
 ) -> DataFrame:
     """Make a table's snapshot, by default its latest, the current table again."""
-    return Warehouse(spark, data_dir, work_dir).table(table).restore(version).rows
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    roll_back_to_snapshot(warehouse, table, version)
+    return warehouse.read(table)
 
 
 def restore_table_snapshot(
@@ -59,7 +64,7 @@ def restore_table_snapshot(
     orders = warehouse.table(ORDERS.name)
     snapshot = orders.publish(orders.read(), snapshot=True)
     migrated = migrate(warehouse, ORDERS, Protection(cipher), check_key=False)
-    orders.restore(snapshot.number)
+    roll_back_to_snapshot(warehouse, ORDERS.name, snapshot.number)
 
     undone = [F.col(target).alias(target.replace("recipient", "undone")) for target in ORDERS.targets]
     return orders.read().join(orders.read_version(migrated.number).select(*ORDERS.keys, *undone), list(ORDERS.keys))
@@ -68,8 +73,3 @@ def restore_table_snapshot(
 RESTORE_TABLE_SNAPSHOT_SQL = f"""
 SELECT o.*, m.recipient_name AS undone_name, m.recipient_phone AS undone_phone
 FROM tb_order o JOIN (SELECT order_id, {sql.with_markers(ORDERS.targets)} FROM tb_order) m USING (order_id)"""
-
-
-def _control_rows(warehouse: Warehouse, tables: Sequence[str] | None) -> DataFrame:
-    control = warehouse.read(CONTROL_TABLE)
-    return control if tables is None else control.where(F.col("target_table_name").isin(list(tables)))

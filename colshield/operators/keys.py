@@ -1,21 +1,26 @@
 """Checking keys, and cutting a table into key ranges."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colshield.errors import BadKeyError
 from colshield.functions.cells import is_blank, is_pending
 from colshield.functions.columns import any_null, any_of, column, resolve, row_key
 from colshield.operators.ordering import with_position, with_rank, with_running_total
-from colshield.sources.storage import small_table
+from colshield.sources.storage import materialize, small_table
 from colshield.spec import TableSpec
 
 SKETCH_ACCURACY = 10_000
 SEARCHED_RANGES = 2**16
+MOST_PARTS = 2**20
 _LARGEST_EXACT_DOUBLE = 2**53
+# Among equal keys, a range begins before the rows and ends after them.
+_TURNS = {"first": -1, "last": 1}
 
 
 def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,6 +82,15 @@ def equal_ranges(rows: DataFrame, keys: Sequence[str], range_size: int) -> DataF
     )
 
 
+def range_of_share(rows: DataFrame, keys: Sequence[str], start: float, end: float) -> DataFrame:
+    """The one range that spans the rows at the places ``start * n <= i < end * n`` of the key order, counted from 0."""
+    numbered = with_position(rows.select(*map(column, keys)), "_position", keys, total_as="_total")
+    place, (low, high) = F.col("_position") - 1, (F.col("_total") * Decimal(str(share)) for share in (start, end))
+    key, ends = F.struct(*map(column, keys)), {"first": F.min, "last": F.max}
+    bounds = [pick(key)[name].alias(f"{own}_{name}") for own, pick in ends.items() for name in keys]
+    return numbered.where((low <= place) & (place < high)).agg(*bounds)
+
+
 def pending_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The longest stretches, in key order, of rows that have a pending target.
 
@@ -98,34 +112,77 @@ def pending_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
     ).drop("_stretch")
 
 
+class KeyRanges:
+    """Any number of ranges of a key, from ``first_<key>`` to ``last_<key>`` with both included.
+
+    Ranges may overlap or repeat; one that is reversed or has a null end is empty. A stretch of keys meets a range if
+    more ranges have begun by its end than have ended before its start. Up to ``searched_ranges`` are fetched and
+    searched without a shuffle. More are sorted in among the rows, and running totals give the same numbers.
+    """
+
+    def __init__(self, ranges: DataFrame, key: StructType, searched_ranges: int = SEARCHED_RANGES):
+        def key_at(end: str) -> Column:
+            return F.struct(*[column(f"{end}_{f.name}").cast(f.dataType).alias(f.name) for f in key]).alias(end)
+
+        self._keys = key.names
+        filled = ranges.where(~any_null(f"{end}_{name}" for end in _TURNS for name in key.names))
+        self._proper = filled.select(*map(key_at, _TURNS)).where(F.col("first") <= F.col("last"))
+        self._fetched = self._proper.limit(searched_ranges + 1).toArrow()
+        self.searchable = len(self._fetched) <= searched_ranges
+
+    def flag_rows(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether a row's key lies in any range."""
+        if self.searchable:
+            return self._searched(rows, name, self._keys, self._keys)
+        events = rows.withColumn("_turn", F.lit(0))
+        for end, turn in _TURNS.items():
+            ends = self._proper.select(f"{end}.*", F.lit(turn).alias("_turn"))
+            events = events.unionByName(ends, allowMissingColumns=True)
+        swept = with_running_total(events, "_open", -F.col("_turn"), [*self._keys, "_turn"]).where(F.col("_turn") == 0)
+        return swept.withColumn(name, F.col("_open") > 0).drop("_turn", "_open")
+
+    def flag_overlaps(self, stretches: DataFrame, name: str) -> DataFrame:
+        """Add whether a row's own stretch of keys, from ``first_<key>`` to ``last_<key>``, meets any range."""
+        lows, highs = ([f"{end}_{key}" for key in self._keys] for end in _TURNS)
+        if self.searchable:
+            return self._searched(stretches, name, lows, highs)
+        for total, end, at in ("_begun", "first", highs), ("_ended", "last", lows):
+            ends = self._proper.select(f"{end}.*").toDF(*at).withColumn("_turn", F.lit(_TURNS[end]))
+            events = stretches.withColumn("_turn", F.lit(0)).unionByName(ends, allowMissingColumns=True)
+            swept = with_running_total(events, total, F.abs("_turn"), [*at, "_turn"])
+            stretches = materialize(swept.where(F.col("_turn") == 0).drop("_turn"))
+        return _with_difference(stretches, name)
+
+    def _searched(self, rows: DataFrame, name: str, lows: Sequence[str], highs: Sequence[str]) -> DataFrame:
+        ends = (pa.Table.from_struct_array(end.combine_chunks()) for end in self._fetched.columns)
+        begins, stops = (end.sort_by([(place, "ascending") for place in range(len(lows))]) for end in ends)
+        ranked = with_rank(with_rank(rows, "_begun", highs, begins), "_ended", lows, stops, strictly=True)
+        return _with_difference(ranked, name)
+
+
 def with_range_flag(
     rows: DataFrame, name: str, keys: Sequence[str], ranges: DataFrame, searched_ranges: int = SEARCHED_RANGES
 ) -> DataFrame:
-    """Add whether a row's key lies in any of ``ranges``, from ``first_<key>`` to ``last_<key>`` with both included.
+    """Add whether a row's key lies in any of ``ranges``, which are as ``KeyRanges`` takes them."""
+    return KeyRanges(ranges, rows.select(*map(column, keys)).schema, searched_ranges).flag_rows(rows, name)
 
-    Ranges may overlap or repeat; one that is reversed or has a null end is empty. A row is inside if more ranges
-    have begun than ended before it. Up to ``searched_ranges`` are fetched and searched without a shuffle. More
-    are sorted in among the rows, and a running total gives the same difference.
-    """
 
-    def key_at(end: str) -> Column:
-        return F.struct(*[column(f"{end}_{key}").cast(rows.schema[key].dataType).alias(key) for key in keys]).alias(end)
+def with_part_number(rows: DataFrame, name: str, keys: Sequence[str], parts: int) -> DataFrame:
+    """Add the part, counted from 1, into which a row falls when the key order is cut into ``parts`` equal ones.
 
-    turns = {"first": -1, "last": 1}
-    filled = ranges.where(~any_null(f"{end}_{key}" for end in turns for key in keys))
-    proper = filled.select(*map(key_at, turns)).where(F.col("first") <= F.col("last"))
+    Of ``n`` rows, that at place ``i`` from 0 is in part ``parts * i // n + 1``; rows with one key stay together. Only
+    the keys are shuffled, to find the exact cuts. Those are then searched.
+    """
+    if not 0 < parts <= MOST_PARTS:
+        raise ValueError(f"a table can be cut into 1 to {MOST_PARTS} parts")
 
-    if len(fetched := proper.limit(searched_ranges + 1).toArrow()) <= searched_ranges:
-        ends = (pa.Table.from_struct_array(end.combine_chunks()) for end in fetched.columns)
-        begins, stops = (end.sort_by([(place, "ascending") for place in range(len(keys))]) for end in ends)
-        ranked = with_rank(with_rank(rows, "_begun", keys, begins), "_ended", keys, stops, strictly=True)
-        return ranked.withColumn(name, F.col("_begun") > F.col("_ended")).drop("_begun", "_ended")
+    def part_at(place: Column) -> Column:
+        return F.call_function("div", place.cast("decimal(19,0)") * parts, F.col("_total"))
 
-    events = rows.withColumn("_turn", F.lit(0))
-    for end, turn in turns.items():
-        events = events.unionByName(proper.select(f"{end}.*", F.lit(turn).alias("_turn")), allowMissingColumns=True)
-    swept = with_running_total(events, "_open", -F.col("_turn"), [*keys, "_turn"]).where(F.col("_turn") == 0)
-    return swept.withColumn(name, F.col("_open") > 0).drop("_turn", "_open")
+    numbered = with_position(rows.select(*map(column, keys)), "_position", keys, total_as="_total")
+    begun_here = part_at(F.col("_position") - 1) - part_at(F.greatest(F.col("_position") - 2, F.lit(0)))
+    cuts = numbered.withColumn("_position", F.explode(F.array_repeat("_position", begun_here.cast("int")))).toArrow()
+    return with_rank(rows, name, keys, cuts.sort_by("_position").select(list(keys))).withColumn(name, F.col(name) + 1)
 
 
 def approximate_boundaries(rows: DataFrame, key: str, ranges: int) -> DataFrame:
@@ -149,3 +206,7 @@ def approximate_boundaries(rows: DataFrame, key: str, ranges: int) -> DataFrame:
         for number, upper in enumerate(uppers or [], start=1)
     ]
     return small_table(rows.sparkSession, records, f"boundary_no int, `upper_{key}` bigint, total_rows bigint")
+
+
+def _with_difference(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.col("_begun") > F.col("_ended")).drop("_begun", "_ended")

@@ -10,14 +10,16 @@ from colshield.functions.columns import any_null, names_where
 from colshield.operators.ordering import with_position, with_running_total
 from colshield.operators.skew import lookup
 
-# A table's encryption step is named by this prefix and the table's name.
+# A table's step is named by a prefix and the table's name: for its encryption, that of some key ranges, its rollback.
 STEP_PREFIX = "encryptionStep_"
+RANGE_STEP_PREFIX = "rangeStep_"
+ROLLBACK_STEP_PREFIX = "rollbackStep_"
 
 
-def encryption_steps(steps: DataFrame) -> DataFrame:
-    """The steps that encrypted a table, with its ``table_name``."""
-    own = steps.where(F.col("step_name").startswith(STEP_PREFIX))
-    return own.withColumn("table_name", F.substr("step_name", F.lit(len(STEP_PREFIX) + 1)))
+def encryption_steps(steps: DataFrame, prefix: str = STEP_PREFIX) -> DataFrame:
+    """The steps that encrypted a table, or those with another ``prefix``, with its ``table_name``."""
+    own = steps.where(F.col("step_name").startswith(prefix))
+    return own.withColumn("table_name", F.substr("step_name", F.lit(len(prefix) + 1)))
 
 
 def timed_successes(steps: DataFrame) -> DataFrame:
@@ -27,10 +29,11 @@ def timed_successes(steps: DataFrame) -> DataFrame:
 
 
 def latest_step_per_table(steps: DataFrame) -> DataFrame:
-    """The id and exit code of each table's encryption step with the highest id."""
+    """The id and exit code of each table's encryption step with the highest id, unless a rollback has begun since."""
     step = F.col("step_execution_id")
-    tables = encryption_steps(steps).groupBy("table_name")
-    return tables.agg(F.max(step).alias("step_execution_id"), F.max_by("exit_code", step).alias("exit_code"))
+    tables = encryption_steps(steps).union(encryption_steps(steps, ROLLBACK_STEP_PREFIX)).groupBy("table_name")
+    latest = [F.max_by(name, step).alias(name) for name in ("step_execution_id", "exit_code", "step_name")]
+    return tables.agg(*latest).where(F.col("step_name").startswith(STEP_PREFIX)).drop("step_name")
 
 
 def finishing_runs(executions: DataFrame, steps: DataFrame) -> DataFrame:

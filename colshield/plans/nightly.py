@@ -84,6 +84,8 @@ class NightlyRuns:
 
     def _with_new_arrivals(self) -> DataFrame:
         """The recorded arrivals, and the nights of the files that are new or have changed since."""
+        if self.warehouse.table(self.feed).has_manifest():
+            raise ValueError(f"{self.feed} is stored by key, and is no longer a folder in which files arrive")
         reader, feed = self.warehouse.spark.read, self.warehouse.table(self.feed).location().path
         known = [self.arrivals.read()] if self.arrivals.exists() else []
         identity, changes = [f"_metadata.{name}" for name in _FILE], reader.parquet(feed)

@@ -31,9 +31,9 @@ def migrate_in_parts(
 ) -> Version:
     """Like ``migrate``, but skip the parts that an interrupted attempt at the same work has finished."""
     table = warehouse.table(spec.name)
-    _, spec = checked_rows(table, spec, protection, check_key)
+    _, spec, findings = checked_rows(table, spec, protection, check_key)
     source, partition_by = table.location(), kept_partitions(table, spec)
-    size = source.size()
+    size = table.size()
     part_count = max(1, ceil(size / bytes_per_part))
     work = [source.path, size, source.modified(), part_count, list(spec.targets), protection.backup]
     number = _resume_or_begin(table, work, protection.cipher)
@@ -43,7 +43,8 @@ def migrate_in_parts(
     for place, part in enumerate(parts):
         if not part.exists():
             rows = warehouse.table(spec.name).read(files=part_of_file == place)
-            publish_encrypted(part, rows, spec, protection, partition_by)
+            # The parts' counts are added up, so only the first carries those of the whole table.
+            publish_encrypted(part, rows, spec, protection, partition_by, {} if place else findings)
     return table.publish_parts(number, parts)
 
 

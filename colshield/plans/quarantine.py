@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.functions.columns import column, names_where, require_free
+from colshield.functions.columns import any_null, column, names_where, require_free
 from colshield.operators.layout import per_column
+from colshield.plans.partial import PartialRun
 from colshield.plans.table import Protection, checked_rows, kept_partitions, spread_for, verify_if_asked
 from colshield.sources.table import Version
 from colshield.sources.warehouse import Warehouse
@@ -32,16 +33,19 @@ def migrate_what_fits(warehouse: Warehouse, spec: TableSpec, protection: Protect
     The quarantine is published first, so no plain row is ever left unlisted.
     """
     table = warehouse.table(spec.name)
-    rows, spec = checked_rows(table, spec, protection, check_key=False)
+    rows, spec, findings = checked_rows(table, spec, protection, check_key=False)
     require_free(rows, *_NOTES)
 
     def list_overflows(written: Version) -> None:
         verify_if_asked(rows, written.rows, spec, protection)
-        warehouse.table(quarantine_name(spec.name)).publish(_overflowing_cells(written, spec, protection, widths))
+        held = written.rows.where(F.col("outcome") == "QUARANTINED")
+        warehouse.table(quarantine_name(spec.name)).publish(_overflowing_cells(held, spec, protection, widths))
+        written.counts.update(findings)
 
-    encrypted = _encrypt_what_fits(spread_for(protection.cipher, rows), spec, protection, widths, F.lit(True))
+    checked = spread_for(protection.cipher, rows).withColumn("overflow_columns", _overflows(spec, protection, widths))
+    fits = F.size("overflow_columns") == 0
     return table.publish(
-        encrypted.withColumn("outcome", _outcome("WRITTEN", otherwise=F.lit("FILTERED"))),
+        protection.encrypt_where(checked, spec.targets, fits).withColumn("outcome", _outcome(fits, "WRITTEN")),
         counts={o.lower(): F.count_if(F.col("outcome") == o) for o in ("WRITTEN", "FILTERED", "QUARANTINED")},
         notes=_NOTES,
         omit=["cells_encrypted"],
@@ -53,29 +57,27 @@ def migrate_what_fits(warehouse: Warehouse, spec: TableSpec, protection: Protect
 def reprocess(warehouse: Warehouse, spec: TableSpec, protection: Protection, widths: Widths) -> Version:
     """Migrate the quarantined rows that fit the new ``widths``, which makes them ``REPROCESSED``.
 
+    Each listed key is a range of a partial run, so files without such a row are shared with the version before.
     Rows leave the quarantine only after the table is published, so an interrupted run can be repeated.
     """
-    table, quarantine = warehouse.table(spec.name), warehouse.table(quarantine_name(spec.name))
-    rows, spec = checked_rows(table, spec, protection, check_key=False)
-    held = quarantine.read().select(*map(column, spec.keys), F.lit(True).alias("_held")).distinct()
-    noted = table.read_with_note("outcome", "string")
-    flagged = noted.join(held, list(spec.keys), "left").select(*map(column, noted.columns), "_held")
-
-    encrypted = _encrypt_what_fits(flagged, spec, protection, widths, F.col("_held"))
-    earlier = F.when(F.col("outcome") != "QUARANTINED", F.col("outcome")).otherwise("FILTERED")
-    version = table.publish(
-        encrypted.withColumn("outcome", _outcome("REPROCESSED", otherwise=earlier)),
-        counts={
-            "rows_reprocessed": F.count_if(F.col("cells_encrypted") > 0),
-            "rows_left": F.count_if(F.col("outcome") == "QUARANTINED"),
-        },
-        notes=_NOTES,
-        omit=["_held", "cells_encrypted"],
-        partition_by=kept_partitions(table, spec),
-        shuffled=True,
-        before_commit=lambda written: verify_if_asked(rows, written.rows, spec, protection),
-    )
-    quarantine.publish(_overflowing_cells(version, spec, protection, widths))
+    quarantine = warehouse.table(quarantine_name(spec.name))
+    listed = quarantine.read()
+    points = listed.select(*[column(key).alias(f"{end}_{key}") for end in ("first", "last") for key in spec.keys])
+    run = PartialRun(warehouse.table(spec.name), spec, protection, points.distinct())
+
+    overflows, earlier = _overflows(run.spec, protection, widths), run.note("outcome", "string")
+    fits = F.size(overflows) == 0
+    repeated = earlier.eqNullSafe("REPROCESSED") & fits
+    notes = {
+        "outcome": F.when(run.inside & ~repeated, _outcome(fits, "REPROCESSED")).otherwise(earlier),
+        "overflow_columns": F.when(run.inside, overflows).otherwise(run.note("overflow_columns", "array<string>")),
+    }
+    counts = {"rows_reprocessed": F.count_if(F.col("cells_encrypted") > 0), "rows_left": F.count_if(run.inside & ~fits)}
+    version = run.publish(run.inside & fits, notes, counts)
+
+    # A row with a null in its key cannot be found again, and so stays listed.
+    left = _overflowing_cells(run.rows_inside(), run.spec, protection, widths)
+    quarantine.publish(left.unionByName(listed.where(any_null(spec.keys))))
     return version
 
 
@@ -87,21 +89,15 @@ def _need(target: str, protection: Protection, widths: Widths) -> dict[str, Colu
     }
 
 
-def _encrypt_what_fits(
-    rows: DataFrame, spec: TableSpec, protection: Protection, widths: Widths, chosen: Column
-) -> DataFrame:
+def _overflows(spec: TableSpec, protection: Protection, widths: Widths) -> Column:
     needs = {target: _need(target, protection, widths) for target in spec.targets}
-    overflows = {target: chosen & (need["needed_width"] > need["declared_width"]) for target, need in needs.items()}
-    checked = rows.withColumn("overflow_columns", names_where(overflows))
-    return protection.encrypt_where(checked, spec.targets, chosen & (F.size("overflow_columns") == 0))
+    return names_where({target: need["needed_width"] > need["declared_width"] for target, need in needs.items()})
 
 
-def _outcome(if_written: str, otherwise: Column) -> Column:
-    overflows, written = F.size("overflow_columns") > 0, F.col("cells_encrypted") > 0
-    return F.when(overflows, "QUARANTINED").when(written, if_written).otherwise(otherwise)
+def _outcome(fits: Column, if_written: str) -> Column:
+    return F.when(~fits, "QUARANTINED").when(F.col("cells_encrypted") > 0, if_written).otherwise("FILTERED")
 
 
-def _overflowing_cells(version: Version, spec: TableSpec, protection: Protection, widths: Widths) -> DataFrame:
-    held = version.rows.where(F.col("outcome") == "QUARANTINED")
+def _overflowing_cells(held: DataFrame, spec: TableSpec, protection: Protection, widths: Widths) -> DataFrame:
     cells = per_column(held, spec.targets, lambda target: _need(target, protection, widths), spec.keys)
     return cells.where("needed_width > declared_width")

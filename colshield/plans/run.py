@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.errors import MigrationError, NothingToMigrateError
@@ -18,8 +18,9 @@ from colshield.operators.control import ACTIVE, COMPLETE, CONTROL_TABLE, SetStat
 from colshield.operators.layout import per_table
 from colshield.operators.profiling import dry_run, target_totals
 from colshield.operators.protect import resolve_spec
-from colshield.operators.steps import STEP_PREFIX, finishing_runs
-from colshield.plans.sites import Site
+from colshield.operators.steps import RANGE_STEP_PREFIX, STEP_PREFIX, finishing_runs
+from colshield.plans.partial import migrate_ranges
+from colshield.plans.sites import FileSite, Site
 from colshield.sources.ledger import EXECUTIONS, STEPS, Execution, Ledger
 from colshield.sources.storage import small_table
 from colshield.sources.warehouse import Warehouse
@@ -29,9 +30,10 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "migrationJob"
 
+_NO_ACTIVE_ROW = "the control table has no active row"
 _REPORT_SCHEMA = (
     "table_name string, run_order int, outcome string, error string, read_count bigint, write_count bigint, "
-    "filter_count bigint, cells_encrypted bigint, status_after string"
+    "filter_count bigint, {} bigint, status_after string"
 )
 
 
@@ -48,6 +50,17 @@ class Step:
     counts: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Job:
+    """A kind of run: its names in the ledger, the ``work`` that gives a step's counts, and what follows a step."""
+
+    name: str
+    step_prefix: str
+    work: Callable[[Step], dict[str, int]]
+    after_step: Callable[[Step], None] | None = None
+    if_idle: str = _NO_ACTIVE_ROW
+
+
 @dataclass
 class RunReport:
     """What a run did. ``failure`` is the error that stopped it, if one did."""
@@ -57,14 +70,15 @@ class RunReport:
     execution: Execution | None = None
     failure: MigrationError | None = None
 
-    def raise_for_failure(self) -> "RunReport":
-        if self.failure:
+    def raise_for_failure(self, allow_idle: bool = False) -> "RunReport":
+        if self.failure and (self.steps or not allow_idle):
             raise self.failure
         return self
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per active table; its counts are null unless it completed."""
-        return small_table(spark, [{**vars(step), **step.counts} for step in self.steps], _REPORT_SCHEMA)
+    def to_frame(self, spark: SparkSession, changed_cells: str = "cells_encrypted") -> DataFrame:
+        """One row per table of the run; its counts are null unless it completed."""
+        records = [{**vars(step), **step.counts} for step in self.steps]
+        return small_table(spark, records, _REPORT_SCHEMA.format(changed_cells))
 
 
 def run_migration(
@@ -76,15 +90,37 @@ def run_migration(
     completed before is refused. ``tables`` limits the run to some rows of the control table. A table
     that fails ends the run but is not raised, so that the report can show the finished work too.
     """
-    return _run(site, ledger, _planned_steps(site.control(), tables), parameters, after_step=_mark_complete)
+    job = _migration(site, after_step=lambda step: _mark_complete(site, step))
+    return run_steps(job, ledger, _planned_steps(site.control(), tables), parameters)
 
 
 def run_one_table(site: Site, ledger: Ledger, table: str, targets: Iterable[str]) -> dict[str, int]:
     """Migrate a table without a control row, as a run of its own. Returns its counts or raises its failure."""
-    (step,) = _run(site, ledger, [Step(table, 1, list(targets), None)], None).raise_for_failure().steps
+    (step,) = run_steps(_migration(site), ledger, [Step(table, 1, list(targets), None)]).raise_for_failure().steps
     return step.counts
 
 
+def run_key_ranges(
+    site: FileSite,
+    ledger: Ledger,
+    table: str,
+    ranges: DataFrame,
+    condition: Column | None = None,
+    parameters: Mapping[str, str] | None = None,
+) -> RunReport:
+    """Migrate some key ranges of an active table, as ``migrate_ranges`` does. The table stays active.
+
+    The step has a name of its own, so that no report takes it for the migration of the whole table.
+    """
+
+    def work(step: Step) -> dict[str, int]:
+        spec = site.describe(step.table_name, step.targets)
+        return migrate_ranges(site.warehouse, spec, site.protection, ranges, condition).counts
+
+    steps = _planned_steps(site.control(), [table])
+    return run_steps(Job(JOB_NAME, RANGE_STEP_PREFIX, work), ledger, steps, parameters)
+
+
 def rerun_tables(
     site: Site, ledger: Ledger, tables: Collection[str], parameters: Mapping[str, str] | None = None
 ) -> RunReport:
@@ -104,7 +140,8 @@ def preview_migration(site: Site, tables: Collection[str] | None = None) -> RunR
         try:
             spec = site.describe(step.table_name, step.targets)
             rows = site.rows(spec.name)
-            counts = dry_run(rows, resolve_spec(rows, spec), site.protection.protects).first().asDict()
+            spec = resolve_spec(rows, spec)
+            counts = site.protection.judge(rows, spec) | dry_run(rows, spec, site.protection.protects).first().asDict()
             step.outcome, step.counts = "READY", counts | {"cells_encrypted": counts["cells_pending"]}
         except MigrationError as fault:
             step.outcome, step.error, report.failure = "FAULTY", fault.code, report.failure or fault
@@ -121,39 +158,32 @@ def describe_outcome(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFr
     return described.select(*measured.columns[:2], "finished_in_run", "status", *measured.columns[2:])
 
 
-def _planned_steps(control: DataFrame, tables: Collection[str] | None) -> list[Step]:
-    if tables is not None:
-        control = control.where(F.col("target_table_name").isin(list(tables)))
-    work = active_rows(control).select("target_table_name", "run_order", target_names(), "status")
-    return sorted((Step(*row) for row in work.collect()), key=lambda step: step.run_order)
-
-
-def _new_report(steps: list[Step], parameters: dict[str, str]) -> RunReport:
-    failure = None if steps else NothingToMigrateError("the control table has no active row")
-    return RunReport(steps, parameters, failure=failure)
+def describe_run(warehouse: Warehouse, report: RunReport) -> DataFrame:
+    """The counts of each table in a run that has just ended, beside its status and its targets as they are saved."""
+    taken = warehouse.read_each(TableSpec(step.table_name, (), tuple(step.targets)) for step in report.steps)
+    measures = [F.sum(name).alias(name) for name in ("marked_cells", "pending_cells", "total_chars")]
+    measured = per_table(taken, target_totals).groupBy("table_name").agg(*measures)
+    statuses = warehouse.read(CONTROL_TABLE).selectExpr("target_table_name AS table_name", "status AS status_after")
+    counted = report.to_frame(warehouse.spark).select("table_name", "read_count", "write_count")
+    return counted.join(statuses, "table_name", "left").join(measured, "table_name")
 
 
-def _run(
-    site: Site,
-    ledger: Ledger,
-    steps: list[Step],
-    parameters: Mapping[str, str] | None,
-    after_step: Callable[[Site, Step], None] | None = None,
-) -> RunReport:
+def run_steps(job: Job, ledger: Ledger, steps: list[Step], parameters: Mapping[str, str] | None = None) -> RunReport:
+    """Work through the steps until one fails, and enter the run and each step in the ledger."""
     fresh = "timestamp" not in (parameters or {})
     parameters = {"timestamp": str(time.time_ns() // 1_000_000), **(parameters or {})}
-    report = _new_report(steps, parameters)
+    report = _new_report(steps, parameters, job.if_idle)
     if report.failure:
         log.error("%s", report.failure)
         return report
 
-    report.execution = ledger.start(JOB_NAME, parameters, fresh)
+    report.execution = ledger.start(job.name, parameters, fresh)
     status = "STOPPED"
     try:
         for step in steps:
-            _run_step(site, ledger, report.execution, step)
-            if after_step:
-                after_step(site, step)
+            _run_step(job, ledger, report.execution, step)
+            if job.after_step:
+                job.after_step(step)
         status = "COMPLETED"
     except MigrationError as failure:
         status, report.failure = "FAILED", failure
@@ -163,10 +193,28 @@ def _run(
     return report
 
 
-def _run_step(site: Site, ledger: Ledger, execution: Execution, step: Step) -> None:
+def _planned_steps(control: DataFrame, tables: Collection[str] | None) -> list[Step]:
+    if tables is not None:
+        control = control.where(F.col("target_table_name").isin(list(tables)))
+    work = active_rows(control).select("target_table_name", "run_order", target_names(), "status")
+    return sorted((Step(*row) for row in work.collect()), key=lambda step: step.run_order)
+
+
+def _migration(site: Site, after_step: Callable[[Step], None] | None = None) -> Job:
+    def work(step: Step) -> dict[str, int]:
+        return site.migrate(site.describe(step.table_name, step.targets))
+
+    return Job(JOB_NAME, STEP_PREFIX, work, after_step)
+
+
+def _new_report(steps: list[Step], parameters: dict[str, str], if_idle: str = _NO_ACTIVE_ROW) -> RunReport:
+    return RunReport(steps, parameters, failure=None if steps else NothingToMigrateError(if_idle))
+
+
+def _run_step(job: Job, ledger: Ledger, execution: Execution, step: Step) -> None:
     started, step.outcome = datetime.now(), "STOPPED"
     try:
-        step.counts = site.migrate(site.describe(step.table_name, step.targets))
+        step.counts = job.work(step)
         step.outcome = "COMPLETED"
     except MigrationError as failure:
         step.outcome, step.error = "FAILED", failure.code
@@ -176,7 +224,7 @@ def _run_step(site: Site, ledger: Ledger, execution: Execution, step: Step) -> N
         step.outcome, step.error = "FAILED", MigrationError.code
         raise MigrationError(f"{step.table_name} failed with {type(error).__name__}") from error
     finally:
-        ledger.record_step(execution, STEP_PREFIX + step.table_name, step.outcome, started, step.counts)
+        ledger.record_step(execution, job.step_prefix + step.table_name, step.outcome, started, step.counts)
 
 
 def _mark_complete(site: Site, step: Step) -> None:

@@ -118,11 +118,16 @@ class DatabaseSite:
 
 def update_status(database: Database, command: SetStatus) -> int:
     """Apply a command to a database's control table, and return the number of rows it hit."""
+    return database.execute(*status_statement(database, command))
+
+
+def status_statement(database: Database, command: SetStatus) -> tuple[str, ...]:
+    """A command as a SQL statement, followed by its parameters."""
     wanted = {"target_table_name": command.table, "status": command.only_if}
     wanted = {name: value for name, value in wanted.items() if value is not None}
     where = " AND ".join(f"{quote(name)} = ?" for name in wanted) or EVERY_ROW
     statement = f'UPDATE {database.qualified(CONTROL_TABLE)} SET "status" = ? WHERE {where}'
-    return database.execute(statement, command.status, *wanted.values())
+    return statement, command.status, *wanted.values()
 
 
 def save_statuses(warehouse: Warehouse, commands: Sequence[SetStatus]) -> Version:

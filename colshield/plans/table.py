@@ -1,7 +1,8 @@
 """Migrating one stored table: check it, encrypt what is pending, publish, count."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from colshield.errors import VerificationError
 from colshield.functions.cells import CellTest, is_pending
 from colshield.functions.ciphers import Cipher
-from colshield.functions.columns import column, require_free
+from colshield.functions.columns import column
 from colshield.operators import protect
-from colshield.operators.keys import require_sound_key, with_range_flag
+from colshield.operators.guard import KeyGuard
+from colshield.operators.keys import require_sound_key
 from colshield.operators.layout import spread
 from colshield.operators.profiling import checksum
 from colshield.sources.table import Table, Version
@@ -26,17 +28,24 @@ class Protection:
     ``protected`` replaces the cipher's own test for cells that are encrypted already. ``backup`` saves
     each original in a column beside it, which leaves plain values in the table until they are cleared.
     ``verify`` decrypts the new ciphertext and compares it with the input before anyone can see it.
-    ``guard`` refuses a table whose ciphertext was evidently made with another key.
+    ``guard`` refuses a table with ciphertext under a key that it does not know, and keeps all that it
+    recognises from being encrypted again.
     """
 
     cipher: Cipher
     protected: CellTest | None = None
     backup: bool = False
     verify: bool = False
-    guard: bool = False
+    guard: KeyGuard | None = None
 
     def protects(self, cell: Column) -> Column:
-        return (self.protected or self.cipher.protects)(cell)
+        own = (self.protected or self.cipher.protects)(cell)
+        return self.guard.spares(cell) | own if self.guard else own
+
+    def judge(self, rows: DataFrame, spec: TableSpec) -> dict[str, int]:
+        """Let the guard refuse the rows, or count each target's tolerated cells as ``<target> cells_unopened``."""
+        unopened = self.guard.judge(rows, spec) if self.guard else {}
+        return {f"{target} cells_unopened": count for target, count in unopened.items()}
 
     def is_pending(self, cell: Column) -> Column:
         return is_pending(cell, self.protects)
@@ -50,6 +59,14 @@ class Protection:
         return protect.rewrite(rows, targets, replacement, "cells_encrypted", self.backup)
 
 
+class Checked(NamedTuple):
+    """A table that can be migrated: its rows, its names as it spells them, and the guard's counts."""
+
+    rows: DataFrame
+    spec: TableSpec
+    findings: dict[str, int]
+
+
 def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check_key: bool = True) -> Version:
     """Publish a table with its pending target cells encrypted, and with the counts of the step.
 
@@ -57,19 +74,18 @@ def migrate(warehouse: Warehouse, spec: TableSpec, protection: Protection, check
     columns, to prove them unique and filled; a key that a database has enforced needs no such proof.
     """
     table = warehouse.table(spec.name)
-    rows, spec = checked_rows(table, spec, protection, check_key)
-    return publish_encrypted(table, rows, spec, protection, kept_partitions(table, spec))
+    rows, spec, findings = checked_rows(table, spec, protection, check_key)
+    return publish_encrypted(table, rows, spec, protection, kept_partitions(table, spec), findings)
 
 
-def checked_rows(table: Table, spec: TableSpec, protection: Protection, check_key: bool) -> tuple[DataFrame, TableSpec]:
-    """A table's rows and its names as it spells them, provided that it can be migrated."""
+def checked_rows(table: Table, spec: TableSpec, protection: Protection, check_key: bool) -> Checked:
+    """Read a table, provided that it can be migrated."""
     rows = table.read()
     spec = protect.resolve_spec(rows, spec)
-    if protection.guard:
-        protect.require_same_key(rows, spec, protection.cipher)
+    findings = protection.judge(rows, spec)
     if check_key:
         require_sound_key(rows, spec)
-    return rows, spec
+    return Checked(rows, spec, findings)
 
 
 def kept_partitions(table: Table, spec: TableSpec) -> list[str]:
@@ -78,43 +94,24 @@ def kept_partitions(table: Table, spec: TableSpec) -> list[str]:
 
 
 def publish_encrypted(
-    table: Table, rows: DataFrame, spec: TableSpec, protection: Protection, partition_by: Sequence[str]
+    table: Table,
+    rows: DataFrame,
+    spec: TableSpec,
+    protection: Protection,
+    partition_by: Sequence[str],
+    findings: Mapping[str, int],
 ) -> Version:
-    """Encrypt checked rows and publish them as the next version of ``table``."""
+    """Encrypt checked rows and publish them as the next version of ``table``, with ``findings`` among its counts."""
     cipher = protection.cipher
     return table.publish(
-        protect.encrypt(spread_for(cipher, rows), spec.targets, cipher, protection.protected, protection.backup),
-        counts=protect.step_counts(),
+        protect.encrypt(spread_for(cipher, rows), spec.targets, cipher, protection.protects, protection.backup),
+        counts=protect.step_counts() | {name: F.lit(count) for name, count in findings.items()},
         omit=["cells_encrypted"],
         partition_by=partition_by,
         before_commit=lambda written: verify_if_asked(rows, written.rows, spec, protection),
     )
 
 
-def migrate_ranges(
-    warehouse: Warehouse, spec: TableSpec, protection: Protection, ranges: DataFrame, condition: Column | None = None
-) -> Version:
-    """Like ``migrate``, but only for the rows inside ``ranges`` for which ``condition`` is true.
-
-    The ranges are as ``pending_ranges`` and ``equal_ranges`` give them. Consecutive runs of this kind are
-    numbered in the count ``run_no``, and each row is noted with the one that it was ``written_in_run``.
-    """
-    table, cipher = warehouse.table(spec.name), protection.cipher
-    rows, spec = checked_rows(table, spec, protection, check_key=False)
-    notes, run_no = require_free(rows, "written_in_run"), table.counts().get("run_no", 0) + 1
-    flagged = with_range_flag(spread_for(cipher, table.read_with_note(*notes, "int")), "_inside", spec.keys, ranges)
-    chosen = F.col("_inside") if condition is None else F.col("_inside") & condition
-    written_in = F.when(F.col("cells_encrypted") > 0, run_no).otherwise(F.col("written_in_run"))
-    return table.publish(
-        protection.encrypt_where(flagged, spec.targets, chosen).withColumn("written_in_run", written_in),
-        counts={**protect.step_counts(), "run_no": F.lit(run_no)},
-        notes=notes,
-        omit=["_inside", "cells_encrypted"],
-        partition_by=kept_partitions(table, spec),
-        before_commit=lambda written: verify_if_asked(rows, written.rows, spec, protection),
-    )
-
-
 def verify_if_asked(source: DataFrame, written: DataFrame, spec: TableSpec, protection: Protection) -> None:
     """Fail unless the written targets decrypt to the source's. Comparing checksums needs no join."""
     if not protection.verify:

@@ -3,10 +3,12 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import closing
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from colshield.session import default_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables that the step under way has written.
+_made_by_step: ContextVar[list["Location"]] = ContextVar("made_by_step")
+
 
 class Location:
     """A file or folder reached through Hadoop's file system API. It deletes nothing but its own drafts."""
@@ -64,6 +69,12 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def data_files(self) -> list[str]:
+        """The paths from here of the files at any depth, without those that Spark's readers hide."""
+        found = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).inputFiles()
+        own, *paths = (unquote(urlparse(address).path) for address in (self.uri(), *found))
+        return sorted(path.removeprefix(own).lstrip("/") for path in paths)
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -121,10 +132,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     The shuffle files that led to them are not needed again, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
-    path = new_scratch(spark).path
+    folder = new_scratch(spark)
     with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(folder.path)
+    _made_by_step.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Materialize the result of a step, then delete the tables that the step itself materialized on the way.
+
+    Nothing but the result may outlive the step. A step that fails leaves its tables behind.
+    """
+    made: list[Location] = []
+    outer = _made_by_step.set(made)
+    try:
+        result = step(*arguments)
+    finally:
+        _made_by_step.reset(outer)
+    stored = materialize(result)
+    for folder in made:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+    return stored
 
 
 @cache
@@ -132,6 +162,11 @@ def _private_folder() -> str:
     return tempfile.mkdtemp(prefix="colshield-")
 
 
+def fetched(rows: DataFrame) -> DataFrame:
+    """Compute rows of a bounded number once, and keep them on Spark's driver."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema.toNullable())
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few bookkeeping records. Going through Arrow spares it a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -6,6 +6,7 @@ job writes a fresh folder, and then a small receipt that makes readers switch to
     v000003/            a version's files
     after000001.json    the receipt of the version that follows version 1: its number, files, schema and counts
     v000003.appended/   rows added since
+    v000004.manifest/   for a version that shares files with earlier ones or with the input, the list of all its files
 
 A write that is interrupted leaves no receipt, and readers stay on the version before. Two writers that
 started from the same version compete for the same receipt, so exactly one succeeds. Nothing is ever
@@ -14,6 +15,7 @@ deleted here; ``Table.superseded`` lists what an operator may remove.
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import count
@@ -26,6 +28,7 @@ from pyspark.sql.types import StructType
 from colshield.errors import ConcurrentWriteError, NoDataError
 from colshield.functions.columns import column
 from colshield.operators.layout import union_all
+from colshield.sources.manifest import FILE, GROUP, INPUT, Manifest, as_parts, bound_names, describe_files, file_of
 from colshield.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -45,6 +48,9 @@ class Version:
     counts: dict[str, int]
 
 
+BeforeCommit = Callable[[Version], None]
+
+
 @dataclass(frozen=True)
 class _Receipt:
     number: int
@@ -53,6 +59,8 @@ class _Receipt:
     counts: dict[str, int]
     schema: dict
     snapshot: bool = False
+    # The schema of the version's manifest, if it has one. Its folder then holds only the files that it added.
+    manifest: dict | None = None
 
     @property
     def home(self) -> str:
@@ -92,10 +100,25 @@ class Table:
             return self._entry(number)
         return self.folder / current.home if (current := self._current()) else self.require()._origin
 
+    def size(self) -> int:
+        """The bytes of the current version's files."""
+        if self.has_manifest():
+            return self._manifest_of(self._current()).entries.agg(F.sum("n_bytes")).first()[0] or 0
+        return self.location().size()
+
     def counts(self) -> dict[str, int]:
         """The counts recorded with the current version."""
         return current.counts if (current := self._current()) else {}
 
+    def notes(self) -> list[str]:
+        """The names of what the current version has noted about each row."""
+        stored = self._schema(current).names if (current := self._current()) else []
+        return [name.removeprefix(_NOTE_PREFIX) for name in stored if name.startswith(_NOTE_PREFIX)]
+
+    def has_manifest(self) -> bool:
+        """Whether the current version is a list of files, and not all that lies at its ``location``."""
+        return bool((current := self._current()) and current.manifest)
+
     def partition_columns(self) -> list[str]:
         """The columns by which the current version is split into folders."""
         if current := self._current():
@@ -113,15 +136,36 @@ class Table:
         """
         current = self._current()
         self._version_read = current.number if current else 0
-        scans = self._scans(current) if current else [self.spark.read.parquet(self.require()._origin.path)]
-        stored = union_all(scan if files is None else scan.where(files) for scan in scans)
-        return _reveal_notes(stored) if notes else _hide_notes(stored)
-
-    def read_with_note(self, name: str, kind: str) -> DataFrame:
-        """The current version with one of its notes, which is null if its writer did not make it."""
-        columns, noted = self.read().columns, self.read(notes=True)
-        note = column(name) if name in noted.columns else F.lit(None)
-        return noted.select(*map(column, columns), note.cast(kind).alias(name))
+        if current and current.manifest:
+            stored = self._manifest_of(current).scan(files).drop(FILE)
+        else:
+            scans = self._scans(current) if current else [self.spark.read.parquet(self.require()._origin.path)]
+            stored = union_all(scan if files is None else scan.where(files) for scan in scans)
+        return reveal_notes(stored) if notes else _hide_notes(stored)
+
+    def blank(self) -> DataFrame:
+        """The current version's columns, without rows. No file is listed if the version was published here."""
+        schema = self._schema(self._current())
+        return _hide_notes(self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
+
+    def manifest(self, keys: Sequence[str], number: int | None = None) -> Manifest:
+        """The files of a version, by default the current one, each with the bounds of its ``keys``.
+
+        Where no bounds were stored with the version, a scan of the key columns finds them.
+        """
+        receipt = self._receipt(number) if number else self._current()
+        if not number:
+            self._version_read = receipt.number if receipt else 0
+        if receipt and receipt.manifest:
+            stored = self._manifest_of(receipt)
+            if [name for name in stored.entries.columns if name.startswith(("first_", "last_"))] == bound_names(keys):
+                return stored
+            rows = stored.scan()
+        else:
+            depth = len(receipt.partition_by if receipt else self.partition_columns())
+            reader, homes = self.spark.read.schema(self._schema(receipt)), receipt.folders if receipt else [INPUT]
+            rows = union_all(reader.parquet(self._home(own).path).select("*", file_of(own, depth)) for own in homes)
+        return Manifest(as_parts(describe_files(rows, keys), keys), self._schema(receipt), self._home)
 
     def read_version(self, number: int) -> DataFrame:
         """The rows that a published version wrote, without notes."""
@@ -137,7 +181,7 @@ class Table:
         partition_by: Sequence[str] | None = None,
         shuffled: bool = False,
         snapshot: bool = False,
-        before_commit: Callable[[Version], None] | None = None,
+        before_commit: BeforeCommit | None = None,
     ) -> Version:
         """Make ``rows`` the next version, all or nothing. This fails if another writer got there first.
 
@@ -158,7 +202,7 @@ class Table:
         observation = Observation()
         if counts:
             rows = rows.observe(observation, *[value.alias(name) for name, value in counts.items()])
-        stored = rows.drop(*omit).withColumnsRenamed({name: _NOTE_PREFIX + name for name in notes})
+        stored = _as_stored(rows, notes, omit)
 
         number = self.reserve()
         files = self._entry(number)
@@ -167,17 +211,57 @@ class Table:
         receipt = _Receipt(number, [files.name], partition_by, taken, stored.schema.jsonValue(), snapshot)
         return self._commit(base, receipt, before_commit)
 
+    def publish_files(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        parts: DataFrame,
+        shared: DataFrame | None = None,
+        *,
+        counts: Mapping[str, int] | None = None,
+        notes: Sequence[str] = (),
+        omit: Sequence[str] = (),
+        partition_by: Sequence[str] | None = None,
+        shuffled: bool = False,
+        before_commit: BeforeCommit | None = None,
+    ) -> Version:
+        """Like ``publish``, but the version is ``rows`` together with the ``shared`` entries of the current manifest.
+
+        Each ``GROUP`` of the rows gets files of its own, sorted by ``keys``, and ``parts`` gives its ``part_no``. The
+        shared files are neither read nor copied, and ``before_commit`` sees only the rows that were written.
+        """
+        base = self.version() if self._version_read is None else self._version_read
+        partition_by = self.partition_columns() if partition_by is None else list(partition_by)
+        folders = [GROUP, *partition_by]
+        grouped = rows.repartition(*map(column, folders)) if shuffled else rows
+        stored = _as_stored(grouped.sortWithinPartitions(*map(column, (*folders, *keys))), notes, omit)
+
+        number = self.reserve()
+        files = self._entry(number)
+        stored.write.parquet(files.path, partitionBy=folders)
+        written = self.spark.read.schema(stored.schema).parquet(files.path)
+        added = describe_files(written.select("*", file_of(files.name, len(folders))), keys, GROUP)
+        entries = parts.join(added, GROUP).drop(GROUP)
+        entries = entries if shared is None else entries.unionByName(shared)
+        entries.repartition(1).write.parquet(self._entry(number, ".manifest").path)
+
+        schema, counts = stored.drop(GROUP).schema.jsonValue(), dict(counts or {})
+        if before_commit:
+            before_commit(Version(number, reveal_notes(written.drop(GROUP)), counts))
+        listed = entries.schema.jsonValue()
+        return self._commit(base, _Receipt(number, [files.name], partition_by, counts, schema, manifest=listed))
+
     def snapshots(self) -> list[int]:
         """The versions that are kept to go back to, oldest first."""
         taken = sorted(receipt.number for receipt in self._receipts() if receipt.snapshot)
         return [number for number in taken if not self._entry(number, ".released").exists()]
 
-    def restore(self, snapshot: int | None = None) -> Version:
+    def restore(self, snapshot: int | None = None, before_commit: BeforeCommit | None = None) -> Version:
         """Make a snapshot, by default the latest, the current table again. No data is copied."""
         kept, current = self._receipt(self._kept(snapshot)), self._current()
         if current.folders == kept.folders and not self.has_appended():
             return self._version(current)
-        return self._commit(current.number, replace(kept, number=self.reserve(), snapshot=False))
+        return self._commit(current.number, replace(kept, number=self.reserve(), snapshot=False), before_commit)
 
     def release(self, snapshot: int | None = None) -> None:
         """Stop keeping a snapshot, by default the latest, so that ``superseded`` may list its plain values."""
@@ -196,7 +280,7 @@ class Table:
         """Publish the tables written inside a reserved version's folder as that version, summing their counts."""
         receipts = [part._current() for part in parts]
         folders = [part.location().path.removeprefix(f"{self.folder.path}/") for part in parts]
-        counts = {name: sum(receipt.counts[name] for receipt in receipts) for name in receipts[0].counts}
+        counts = {name: sum(receipt.counts.get(name, 0) for receipt in receipts) for name in receipts[0].counts}
         return self._commit(self._version_read, replace(receipts[0], number=number, folders=folders, counts=counts))
 
     def append(self, rows: DataFrame) -> None:
@@ -215,17 +299,31 @@ class Table:
         return self.spark.read.load(self.appendix().path, "parquet", schema) if self.has_appended() else None
 
     def superseded(self) -> list[str]:
-        """The paths of older and abandoned versions, without kept snapshots. They may still hold plain values."""
+        """The paths of older and abandoned versions, without kept snapshots. They may still hold plain values.
+
+        Of a folder from which the current version shares files, only the other files are listed.
+        """
         current = self._current()
         if not current:
             return []
         needed = {current.home, *[self._entry(number).name for number in self.snapshots()]}
-        older = [folder for number, folder in self._folders() if number < current.number and folder.name not in needed]
+        older = [folder.name for number, folder in self._folders() if number < current.number]
         if self._origin is not None and self._origin.exists():
-            older.insert(0, self._origin)
-        return [location.path for location in older]
+            older.insert(0, INPUT)
+        in_use = defaultdict(set)
+        for home, file in self._manifest_of(current).paths() if current.manifest else []:
+            top, _, below = f"{home}/{file}".partition("/")
+            in_use[top].add(below)
+
+        def unused(name: str) -> list[Location]:
+            folder = self._home(name)
+            if name not in in_use:
+                return [folder]
+            return [folder / file for file in folder.data_files() if file and file not in in_use[name]]
 
-    def _commit(self, base: int, receipt: _Receipt, before_commit: Callable[[Version], None] | None = None) -> Version:
+        return [location.path for name in older if name not in needed for location in unused(name)]
+
+    def _commit(self, base: int, receipt: _Receipt, before_commit: BeforeCommit | None = None) -> Version:
         version = self._version(receipt)
         if before_commit:
             before_commit(version)
@@ -238,7 +336,7 @@ class Table:
         return version
 
     def _version(self, receipt: _Receipt) -> Version:
-        return Version(receipt.number, _reveal_notes(union_all(self._scans_of(receipt))), receipt.counts)
+        return Version(receipt.number, reveal_notes(union_all(self._scans_of(receipt))), receipt.counts)
 
     def _kept(self, snapshot: int | None) -> int:
         matching = [number for number in self.snapshots() if snapshot in (None, number)]
@@ -249,6 +347,20 @@ class Table:
     def _entry(self, number: int, suffix: str = "") -> Location:
         return self.folder / f"v{number:06d}{suffix}"
 
+    def _home(self, name: str) -> Location:
+        if name == INPUT and self._origin is None:
+            raise NoDataError(f"{self.folder.name} needs the files of its input")
+        return self._origin if name == INPUT else self.folder / name
+
+    def _schema(self, receipt: _Receipt | None) -> StructType:
+        if receipt:
+            return StructType.fromJson(receipt.schema)
+        return self.spark.read.parquet(self.require()._origin.path).schema
+
+    def _manifest_of(self, receipt: _Receipt) -> Manifest:
+        reader = self.spark.read.schema(StructType.fromJson(receipt.manifest))
+        return Manifest(reader.parquet(f"{self._home(receipt.home).path}.manifest"), self._schema(receipt), self._home)
+
     def _folders(self) -> list[tuple[int, Location]]:
         return [(_number_of(name), self.folder / name) for name in self.folder.names(_VERSION_FOLDERS)]
 
@@ -270,12 +382,14 @@ class Table:
         return _Receipt(**json.loads((self.folder / name).read_text()))
 
     def _reader(self, receipt: _Receipt) -> DataFrameReader:
-        return self.spark.read.schema(StructType.fromJson(receipt.schema))
+        return self.spark.read.schema(self._schema(receipt))
 
     def _scans(self, current: _Receipt) -> list[DataFrame]:
         return self._scans_of(current)
 
     def _scans_of(self, receipt: _Receipt) -> list[DataFrame]:
+        if receipt.manifest:
+            return [self._manifest_of(receipt).scan().drop(FILE)]
         return [self._reader(receipt).parquet((self.folder / name).path) for name in receipt.folders]
 
 
@@ -307,9 +421,13 @@ def _number_of(entry: str) -> int:
     return int(entry.removeprefix("v").partition(".")[0])
 
 
-def _reveal_notes(stored: DataFrame) -> DataFrame:
+def reveal_notes(stored: DataFrame) -> DataFrame:
     return stored.toDF(*[name.removeprefix(_NOTE_PREFIX) for name in stored.columns])
 
 
+def _as_stored(rows: DataFrame, notes: Sequence[str], omit: Sequence[str]) -> DataFrame:
+    return rows.drop(*omit).withColumnsRenamed({name: _NOTE_PREFIX + name for name in notes})
+
+
 def _hide_notes(stored: DataFrame) -> DataFrame:
     return stored.drop(*[name for name in stored.columns if name.startswith(_NOTE_PREFIX)])

@@ -30,7 +30,7 @@ class CurrentState:
             self.table.publish(changes, notes=self.notes)
             return
         self.table.append(changes)
-        if self.table.appendix().size() >= self.rewrite_share * self.table.location().size():
+        if self.table.appendix().size() >= self.rewrite_share * self.table.size():
             self.settle()
 
     def read(self) -> DataFrame:

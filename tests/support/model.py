@@ -36,6 +36,15 @@ def pending(cell):
     return not (blank(cell) or marked(cell) or shaped(cell))
 
 
+def whole_blocks(cell):
+    """Whether the cell is exactly the Base64 of one or more AES blocks."""
+    try:
+        data = base64.b64decode(cell or "")
+    except ValueError:
+        return False
+    return bool(data) and len(data) % 16 == 0 and base64.b64encode(data).decode() == cell
+
+
 def with_marker(cell):
     return MARKER + cell if pending(cell) else cell
 

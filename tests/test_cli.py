@@ -9,7 +9,10 @@ from colshield.functions.ciphers import AesGcm
 from colshield.jobs.shop import ORDERS
 from colshield.operators.protect import decrypt
 from tests.support.compare import assert_rows, stored
-from tests.support.model import KEY, OTHER_KEY, pending
+from tests.support.model import KEY, OTHER_KEY, pending, whole_blocks, with_marker
+
+# The made-up tables hold ciphertext under an earlier key, and some that is damaged.
+KNOWN_DAMAGE = "--tolerate-unopened", 0.5
 
 
 @pytest.fixture
@@ -30,7 +33,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 def test_migrating_with_a_real_key_then_rerunning(run, warehouse, odd_dir, key_file, capsys):
     cipher = "--cipher", "aes-gcm", "--key-file", key_file
-    migrate = "migrate", "--table", "tb_order", *cipher, "--verify", "--check-keys"
+    assert run("migrate", "--table", "tb_order", *cipher) == 1
+    migrate = "migrate", "--table", "tb_order", *cipher, *KNOWN_DAMAGE, "--verify", "--check-keys"
     assert run(*migrate) == 0
     assert run(*migrate) == 1
     assert run(*migrate, "--rerun", "--bytes-per-part", 10**6) == 0
@@ -44,19 +48,43 @@ def test_migrating_with_a_real_key_then_rerunning(run, warehouse, odd_dir, key_f
     assert capsys.readouterr().out.splitlines() == warehouse.table("tb_order").superseded()
 
 
-def test_a_rerun_with_another_key_is_refused_unless_forced(run, key_file, capsys):
-    migrate = "migrate", "--table", "tb_order", "--rerun", "--cipher", "aes-gcm", "--key-file", key_file
+def test_a_rerun_with_another_key_is_refused_unless_the_old_one_is_given_or_it_is_forced(
+    run, warehouse, key_file, tmp_path, capsys
+):
+    migrate = "migrate", "--table", "tb_order", "--rerun", "--cipher", "aes-gcm", "--key-file", key_file, *KNOWN_DAMAGE
     assert run(*migrate) == 0
+    (tmp_path / "old key").write_bytes(OTHER_KEY)
     key_file.write_bytes(KEY)
     assert run(*migrate) == 1
     assert "WRONG_KEY" in capsys.readouterr().out
+    assert run(*migrate, "--earlier-key-file", tmp_path / "old key") == 0
+    assert warehouse.table("tb_order").counts()["write_count"] == 0
     assert run(*migrate, "--any-key") == 0
 
 
+def test_a_table_is_laid_out_migrated_in_part_then_whole_and_rolled_back(run, warehouse, odd_dir, tmp_path, capsys):
+    (tmp_path / "ranges.csv").write_text("first_order_id,last_order_id\n90,200\n")
+    orders, table = ("--table", "tb_order", "--cipher", "marker"), warehouse.table("tb_order")
+    assert run("lay-out", "tb_order", "--parts", 10) == 0
+    assert run("migrate", *orders, "--ranges", tmp_path / "ranges.csv", "--where", "status = 'PENDING'") == 0
+    chosen = [row for row in stored(odd_dir, "tb_order") if 90 <= row["order_id"] <= 200 and row["status"] == "PENDING"]
+    expected = [
+        row | {name: with_marker(row[name]) for name in ORDERS.targets if row in chosen}
+        for row in stored(odd_dir, "tb_order")
+    ]
+    assert_rows(table.read(), expected)
+    assert table.counts()["read_count"] == 60
+
+    for command, status in ("migrate", "COMPLETE"), ("rollback", "ACTIVE"):
+        capsys.readouterr()
+        assert run(command, *orders) == 0
+        assert f"|{status}|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_gcm_table_is_rotated_and_then_decrypted_with_the_new_key(run, warehouse, odd_dir, key_file, tmp_path):
     new_key_file = tmp_path / "next key"
     new_key_file.write_bytes(bytes(range(32)))
-    assert run("migrate", "--table", "tb_order", "--cipher", "aes-gcm", "--key-file", key_file) == 0
+    assert run("migrate", "--table", "tb_order", "--cipher", "aes-gcm", "--key-file", key_file, *KNOWN_DAMAGE) == 0
 
     table = {"table": ORDERS.name, "key_columns": ORDERS.keys, "targets": ORDERS.targets}
     options = [f"--option={name}={json.dumps(value)}" for name, value in table.items()]
@@ -76,10 +104,12 @@ def test_a_snapshot_is_listed_for_removal_only_once_it_is_released(run, capsys):
 
 def test_a_dry_run_counts_and_writes_nothing(run, warehouse, odd_dir, key_file, capsys):
     cipher = "--cipher", "aes-gcm", "--key-file", key_file, "--trust-shape"
-    assert run("migrate", "--table", "tb_order_item", "--dry-run", *cipher) == 0
+    assert run("migrate", "--table", "tb_order_item", "--dry-run", *cipher) == 1
+    assert "WRONG_KEY" in capsys.readouterr().out
+    assert run("migrate", "--table", "tb_order_item", "--dry-run", *cipher, *KNOWN_DAMAGE) == 0
     prices = [row["price"] for row in stored(odd_dir, "tb_order_item")]
     shown = capsys.readouterr().out.replace(" ", "")
-    assert f"|READY|NULL|{len(prices)}|{sum(map(pending, prices))}|" in shown
+    assert f"|READY|NULL|{len(prices)}|{sum(pending(own) and not whole_blocks(own) for own in prices)}|" in shown
     assert not warehouse.work.exists()
 
 
@@ -118,6 +148,10 @@ def test_a_plug_in_is_named_by_its_factory(run, tmp_path, capsys):
         "migrate --cipher aes-ecb",
         "migrate --cipher marker --rerun",
         "migrate --cipher marker --live",
+        "migrate --cipher marker --ranges ranges.csv",
+        "migrate --cipher marker --table tb_order --where true",
+        "rollback --table tb_order",
+        "rollback --cipher marker",
     ],
 )
 def test_a_missing_key_or_cipher_is_never_guessed(run, warehouse, words):

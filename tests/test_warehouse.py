@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from colshield.errors import ConcurrentWriteError, NoDataError
-from colshield.sources.storage import Location, materialize, new_scratch
+from colshield.sources.storage import Location, materialize, materialize_step, new_scratch
 from colshield.sources.table import PartitionedTable
 from colshield.sources.warehouse import Warehouse
 from tests.support.compare import assert_rows
@@ -136,6 +136,18 @@ def test_scratch_space_is_the_sessions_shared_folder(spark, odd_dir):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_step_deletes_the_tables_that_it_made_and_no_others(spark):
+    given, made = materialize(spark.range(3)), []
+
+    def step(rows):
+        made.append(materialize(rows.selectExpr("id + 1 AS id")))
+        return made[0]
+
+    assert_rows(materialize_step(step, given), [(1,), (2,), (3,)])
+    assert given.count() == 3
+    assert not any(Path(address.removeprefix("file://")).exists() for address in made[0].inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

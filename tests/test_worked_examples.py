@@ -1,4 +1,4 @@
-"""Catalog and ledger jobs on a tiny made-up site, with results that were worked out by hand."""
+"""Jobs on a tiny made-up site, with results that were worked out by hand."""
 
 from datetime import date, datetime
 
@@ -50,6 +50,95 @@ TABLES = {
     "batch_job_execution_params": [(11, "rerun", "true"), (12, "note", None)],
 }
 
+SHAPED = "A1" + "a" * 22
+
+
+def order(order_id, customer_id, name=None, phone=None, address=None):
+    return order_id, customer_id, date(2024, 5, 1), name, phone, address, None, None, None, None
+
+
+def patch(patch_id, order_id, product_id, *values):
+    entries = [{"column_name": "price", "new_value": value} for value in values]
+    return patch_id, "tb_order_item", None, order_id, product_id, entries, None
+
+
+# The people and their numbers are made up too.
+SHOP = {
+    "migration_config": [("tb_customer", " Phone,email", None, 1), ("tb_order", "recipient_phone", "COMPLETE", 2)],
+    "column_catalog": [
+        ("public", "tb_customer", "phone", 3, TEXT, 20),
+        ("public", "tb_order", "recipient_name", 4, TEXT, 23),
+        ("archive", "tb_order_item", "price", 3, TEXT, 1),
+    ],
+    "tb_customer": [
+        (1, "Ann", "010-1111-2222", "[ENCRYPTED]ann@example.org", " \t", None, None, None, None),
+        (2, "Bo", SHAPED, None, None, None, None, "010-3333-4444", None),
+        (3, "Cy", None, "", None, None, None, "", None),
+    ],
+    "tb_order": [order(7, 1, "가나다라마바", address="ring 010-1111-2222"), order(8, 9), order(9, None)],
+    "tb_order_item": [(7, 2, "5", None), (7, 1, None, None), (6, 3, SHAPED + "\n", None)],
+    "order_feed": [(1, at(1, 0), *order(7, 9)), (2, at(1, 0), *order(7, 9)), (3, at(1, 0), *order(None, 2))],
+    "row_patch": [*[patch(1, 7, 1, "NULL_MARKED", "", None, "6")] * 2, patch(2, 7, None)],
+}
+
+EXPECTED_IN_SHOP = {
+    "config_lookup": ("true", [("tb_customer", True, " Phone,email"), ("tb_order", False, None)]),
+    "verification_sample": ("true", [(2, "010-3333-4444", SHAPED, 24), (3, "", None, None)]),
+    "validate_keys": (
+        "true",
+        [
+            ("order_feed", "{order_id=7}", "REPEATED_KEY", 2),
+            ("order_feed", "{order_id=null}", "NULL_KEY", 1),
+            ("row_patch", "{order_id=7, product_id=1}", "REPEATED_KEY", 2),
+            ("row_patch", "{order_id=7, product_id=null}", "NULL_KEY", 1),
+        ],
+    ),
+    "validate_foreign_keys": (
+        "true",
+        [
+            ("tb_order", "tb_customer", 1, 1, 1, 1),
+            ("tb_order_item", "tb_order", 2, 0, 1, 1),
+            ("order_feed", "tb_customer", 1, 0, 2, 1),
+        ],
+    ),
+    "check_column_width": (
+        "pending_cells > 0",
+        [
+            ("tb_customer", "phone", "marker", 20, 1, 24, 1),
+            ("tb_customer", "phone", "aes", 20, 1, 24, 1),
+            ("tb_order", "recipient_name", "marker", 23, 1, 17, 0),
+            ("tb_order", "recipient_name", "aes", 23, 1, 44, 1),
+            ("tb_order_item", "price", "marker", None, 2, 36, 0),
+            ("tb_order_item", "price", "aes", None, 2, 44, 0),
+        ],
+    ),
+    "cell_audit_trail": (
+        "outcome <> 'SKIPPED_BLANK' OR row_key = '{customer_id=1}'",
+        [
+            ("tb_customer", "{customer_id=1}", "phone", "ENCRYPTED"),
+            ("tb_customer", "{customer_id=1}", "email", "SKIPPED_MARKED"),
+            ("tb_customer", "{customer_id=1}", "address", "SKIPPED_BLANK"),
+            ("tb_customer", "{customer_id=2}", "phone", "SKIPPED_SHAPED"),
+            ("tb_order", "{order_id=7}", "recipient_name", "ENCRYPTED"),
+            ("tb_order_item", "{order_id=7, product_id=2}", "price", "ENCRYPTED"),
+            ("tb_order_item", "{order_id=6, product_id=3}", "price", "ENCRYPTED"),
+        ],
+    ),
+    "list_cell_updates": (
+        "true",
+        [(1, 2, "tb_order_item", None, 7, 1, "price", ""), (1, 4, "tb_order_item", None, 7, 1, "price", "6")],
+    ),
+    "discover_sensitive_columns": (
+        "phone_cells + email_cells > 0",
+        [
+            ("tb_customer", "phone", 2, 1, 0, True, False),
+            ("tb_customer", "email", 2, 0, 1, True, False),
+            ("tb_customer", "phone_bak", 2, 1, 0, False, True),
+            ("tb_order", "delivery_address", 1, 1, 0, False, True),
+        ],
+    ),
+}
+
 EXPECTED = {
     "config_target_columns": ("*", [("cards", 1, ["number"]), ("users", 2, ["Name", "pin", "id"])]),
     "discover_primary_keys": ("*", [("users", ["shop", "id"], True), ("cards", [], False), ("gone", [], False)]),
@@ -102,3 +191,18 @@ def site_dir(tmp_path_factory):
 def test_job_gives_the_rows_worked_out_by_hand(spark, site_dir, name):
     columns, rows = EXPECTED[name]
     assert_rows(all_jobs()[name](spark, site_dir).select(*columns.split()), rows)
+
+
+@pytest.fixture(scope="module")
+def shop_dir(tmp_path_factory):
+    return odd_shop.write(tmp_path_factory.mktemp("shop"), SHOP)
+
+
+@pytest.mark.parametrize("name", EXPECTED_IN_SHOP)
+def test_table_job_gives_the_rows_worked_out_by_hand(spark, shop_dir, name):
+    condition, rows = EXPECTED_IN_SHOP[name]
+    assert_rows(all_jobs()[name](spark, shop_dir).where(condition), rows)
+
+
+def test_a_key_range_may_end_inside_an_order(spark, shop_dir):
+    assert_rows(all_jobs()["plan_key_ranges"](spark, shop_dir, range_size=2), [(1, 6, 3, 7, 1, 2), (2, 7, 2, 7, 2, 1)])

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from colshield.llm.arrays import offsets_of, owners_of, portions, ranges
+from colshield.llm.arrays import offsets_of, owners_of, portions, ranges, runs
 
 _CELLS_AT_ONCE = 1 << 20
 _DIGITS = 12
@@ -26,7 +26,8 @@ class BlockMaxIndex:
     """Posting lists cut into blocks of consecutive rows, with the highest weight of every term in every block.
 
     Those maxima bound the dot product of a query with any row of a block. A query reads blocks from the
-    highest bound down, and stops at the first that cannot beat its k-th best row.
+    highest bound down, and stops at the first that cannot beat its k-th best row. Only the lists that have
+    a posting are kept, so the index grows with the postings and not with terms times blocks.
     """
 
     def __init__(self, rows: SparseRows, n_terms: int, block_size: int = 128):
@@ -35,9 +36,12 @@ class BlockMaxIndex:
         lists = rows.terms * self._n_blocks + blocks
         order = np.argsort(lists, kind="stable")
         self._places, self._weights = places[order].astype(np.int32), rows.weights[order]
-        self._offsets = offsets_of(np.bincount(lists, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima, (rows.terms, blocks), rows.weights)
+        starts, lengths = runs(lists[order])
+        # A last, empty list stands for all those that are not kept.
+        self._lists = np.append(lists[order][starts], n_terms * self._n_blocks)
+        self._offsets = offsets_of(np.append(lengths, 0))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_list = self._lists.searchsorted(np.arange(n_terms + 1) * self._n_blocks)
         self.blocks_read = 0
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,8 +56,7 @@ class BlockMaxIndex:
         return rows, products
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        shares = self._maxima[queries.terms] * queries.weights[:, None]
-        bounds = np.add.reduceat(shares, offsets_of(queries.lengths)[:-1])
+        bounds = self._bounds(queries)
         rows, products, active = np.full((len(bounds), k), -1), np.zeros((len(bounds), k)), np.arange(len(bounds))
         for blocks in np.argsort(-bounds, axis=1).T:
             bound = bounds[active, blocks[active]]
@@ -66,12 +69,22 @@ class BlockMaxIndex:
             rows[active], products[active] = np.take_along_axis(met, best, 1), np.take_along_axis(scored, best, 1)
         return rows, products
 
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """For each query and block, the most that a dot product can be."""
+        first = self._first_list[queries.terms]
+        n_lists = self._first_list[queries.terms + 1] - first
+        lists = ranges(first, n_lists)
+        cells = np.repeat(owners_of(queries.lengths) * self._n_blocks, n_lists) + self._lists[lists] % self._n_blocks
+        shares = np.repeat(queries.weights, n_lists) * self._maxima[lists]
+        return np.bincount(cells, shares, len(queries.lengths) * self._n_blocks).reshape(-1, self._n_blocks)
+
     def _products(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with all rows of its block."""
         self.blocks_read += len(blocks)
         owners = owners_of(queries.lengths)
-        lists = queries.terms * self._n_blocks + blocks[owners]
-        lengths = self._offsets[lists + 1] - self._offsets[lists]
+        wanted = queries.terms * self._n_blocks + blocks[owners]
+        lists = self._lists.searchsorted(wanted)
+        lengths = (self._offsets[lists + 1] - self._offsets[lists]) * (self._lists[lists] == wanted)
         postings = ranges(self._offsets[lists], lengths)
         cells = np.repeat(owners * self._block_size, lengths) + self._places[postings]
         shares = np.repeat(queries.weights, lengths) * self._weights[postings]

@@ -141,7 +141,8 @@ def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
 def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     """The quantile of the corpus at which a threshold contradicts the fewest ``(doc_id, label)`` rows.
 
-    Of equally good ones, it is that with the widest gap in strength below it. Without labels it is 0.
+    Of equally good ones, it is that with the widest gap in strength below it. Without bad labels it is 0, and with
+    nothing but bad ones it is 1, which no row reaches.
     """
     judged = ranked.join(labels.select("doc_id", F.col("label").cast("int")), "doc_id", "left")
     tallies = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(("bad", "good"))]
@@ -149,8 +150,10 @@ def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     step, quantile, bad, good = (to_numpy(column) for column in steps.columns)
     if not bad.any():
         return 0.0
-    errors = offsets_of(good - bad)[:-1]
-    return float(quantile[np.lexsort((-np.diff(step, prepend=step[0]), errors))[0]])
+    if not good.any():
+        return 1.0
+    errors, gaps = offsets_of(good - bad), np.diff(step, prepend=step[0], append=step[-1])
+    return float(np.append(quantile, 1)[np.lexsort((-gaps, errors))[0]])
 
 
 def threshold_by_quantile(ranked: DataFrame, quantile: float, score_at_threshold: float = 0.5) -> DataFrame:

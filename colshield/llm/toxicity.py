@@ -77,22 +77,17 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    neighbours: int = 15,
-    max_examples: int = 30_000,
-    max_terms: int = 2_048,
-    least_odds_ratio: float = 10,
+    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 30_000, least_odds_ratio: float = 10
 ) -> ToxicityModel:
     """Build a model from ``labels``, rows of ``doc_id`` and ``label`` (1: toxic), and their texts in ``docs``.
 
-    At most ``max_examples`` labelled rows and ``max_terms`` terms are used, which bounds the model that each
-    task receives. Near copies count as one example. A term must raise the odds of being toxic by
+    At most ``max_examples`` labelled rows are used, which bounds the model that each task receives; every telling
+    term of theirs is kept. Near copies count as one example. A term must raise the odds of being toxic by
     ``least_odds_ratio``; its document frequency comes from all of ``docs``. The vote is calibrated by Platt's
     method, each example being judged by the others. Without a toxic example every score is 0.
     """
     examples = _without_copies(materialize(with_texts(sample_labels(labels, max_examples), docs)))
-    space = _weighted(_telling_terms(examples, max_terms, least_odds_ratio), docs)
+    space = _weighted(_telling_terms(examples, least_odds_ratio), docs)
 
     def vectorise(texts: pa.Array) -> dict[str, pa.Array]:
         (lengths, terms, weights), density = space.vectors(texts)
@@ -163,7 +158,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialize(copies)), "doc_id", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, limit: int, least_odds_ratio: float) -> HashIndex:
+def _telling_terms(examples: DataFrame, least_odds_ratio: float) -> HashIndex:
     """The terms that lean to toxic examples more than chance explains.
 
     The cut is that of Benjamini and Hochberg, on the bound that the likelihood ratio puts on each p-value. So the
@@ -188,8 +183,8 @@ def _telling_terms(examples: DataFrame, limit: int, least_odds_ratio: float) ->
 
     log_ratio = surprise(toxic, rate) + surprise(clean, 1 - rate)
     leaning = toxic * (1 - rate) > least_odds_ratio * clean * rate
-    ranked = tested.where(leaning).select("term", log_ratio.alias("log_ratio")).orderBy(F.desc("log_ratio"), "term")
-    terms, log_ratios = map(to_numpy, ranked.limit(limit).toArrow().columns)
+    fetched = tested.where(leaning).select("term", log_ratio.alias("log_ratio")).toArrow()
+    terms, log_ratios = map(to_numpy, fetched.sort_by([("log_ratio", "descending"), ("term", "ascending")]).columns)
     ranks = np.arange(1, len(terms) + 1)
     admitted = ranks[n_tested * np.exp(-log_ratios) <= _FALSE_DISCOVERY_BOUND * ranks].max(initial=0)
     return HashIndex(np.sort(terms[:admitted]))
@@ -203,7 +198,7 @@ def _weighted(terms: HashIndex, docs: DataFrame) -> TfIdf:
         for chunk in text_chunks(batches):
             _, present, _ = _known_terms(*_terms(chunk["text"]), terms)
             texts += np.append(np.bincount(present, minlength=len(terms)), len(chunk))
-        yield pa.record_batch({"term": np.arange(len(texts)), "texts": texts})
+        yield pa.record_batch({"term": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
     partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "term long, texts long")
     frequencies = np.zeros(len(terms) + 1)

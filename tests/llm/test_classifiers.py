@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from colshield.llm.quality import (
     preferences_from_labels,
     rank_documents,
     separating_quantile,
+    text_features,
     threshold_by_quantile,
 )
 from colshield.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -66,6 +69,43 @@ def test_toxic_texts_are_caught_with_evidence_and_odd_rows_get_a_score(spark):
     assert records(drop_toxic(docs, model, 0.3)) == [row for row in records(docs) if row["doc_id"] not in toxic]
 
 
+def test_thousands_of_telling_terms_are_all_kept(spark):
+    # Each made-up insult is in five labelled texts.
+    insults = [f"{number:04}grumbox" for number in range(2_500)]
+    rows = [(one, f"{prose(one, 10)} {insults[one % 2_500]}") for one in range(12_500)]
+    rows += [(one, prose(one, 60)) for one in range(12_500, 25_000)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(one, int(one < 12_500)) for one, _ in rows]))
+
+    unseen = [(one, f"{prose(-one - 30_000, 40)} {insult}") for one, insult in enumerate([*insults, *[""] * 500])]
+    flagged = score_toxicity(documents(spark, unseen), model).where("score >= 0.3")
+    assert sorted(by_id(flagged)) == list(range(len(insults)))
+
+
+def test_neighbours_and_scores_equal_those_worked_out_from_the_raw_texts(spark):
+    def text(one):
+        said = (insult for place, insult in enumerate(INSULTS) for _ in range((one >> 2 * place) % 4 * (one % 9 == 0)))
+        return " ".join([prose(one, 60, 300), *said])
+
+    texts = {one: text(one) for one in range(900)}
+    marked = {one: int(one % 9 == 0 and one % 64 > 0 and one % 7 > 0) for one in range(700)}
+    docs = documents(spark, list(texts.items()))
+    model = fit_toxicity(docs, labels(spark, list(marked.items())))
+
+    terms = {one: Counter(word for word in own.split() if word in INSULTS) for one, own in texts.items()}
+    idf = {term: 1 + math.log(901 / (1 + sum(term in own for own in terms.values()))) for term in INSULTS}
+    weights = np.array([[own[t] and (1 + math.log(own[t])) * idf[t] for t in INSULTS] for own in terms.values()])
+    vectors = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    for one, row in by_id(score_toxicity(docs, model)).items():
+        cosines, named = vectors[:700] @ vectors[one], [own["doc_id"] for own in row["evidence"]]
+        assert [own["similarity"] for own in row["evidence"]] == pytest.approx(cosines[named])
+        assert cosines[named] == pytest.approx(sorted(cosines[cosines > 0], reverse=True)[:15])
+        assert [own["label"] for own in row["evidence"]] == [marked[example] for example in named]
+        vote = sum(cosines[example] ** 2 * marked[example] for example in named) / (1 + sum(cosines[named] ** 2))
+        density = (2 * terms[one].total() + 0.1) / (2 * len(texts[one].split()) + 1)
+        odds = np.exp(model.calibration @ [vote, vote * (1 - vote) * math.log(density / model.usual_density), 1])
+        assert row["score"] == pytest.approx(odds / (1 + odds))
+
+
 def test_many_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     rows = [(one, f"{prose(one, 80, 2_000)} {INSULTS[0] * (one < 30)}") for one in range(300)]
     copies = [(one, f"{rows[0][1]} variant{one}") for one in range(300, 450)]
@@ -83,6 +123,31 @@ def test_without_labels_nothing_is_toxic_and_everything_is_good_enough(spark, ro
     assert [(row["kept"], round(row["score"], 9)) for row in records(scored)] == [(True, 0.7)] * len(rows)
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_labels_of_one_class_every_row_gets_that_class(spark, label):
+    docs = documents(spark, [(one, prose(one, 10 + one)) for one in range(20)])
+    given = labels(spark, [(one, label) for one in range(10)])
+    ranked = rank_documents(docs, fit_ranker(docs, preferences_from_labels(given)))
+    scored = records(threshold_by_quantile(ranked, separating_quantile(ranked, given), 0.7))
+    assert [(row["kept"], row["score"] >= 0.7) for row in scored] == [(label, label)] * 20
+
+
+def test_the_strengths_are_those_of_a_plain_gradient_fit(spark):
+    chance = np.random.default_rng(0)
+    texts = [f"{prose(one, chance.integers(5, 200), 50)} {'$$$ ' * one}" for one in range(40)]
+    pairs = [(a, b) for a, b in chance.integers(0, 40, (300, 2)).tolist() if a + chance.normal(0, 8) < b]
+    docs = documents(spark, list(enumerate(texts)))
+    ranker = fit_ranker(docs, labels(spark, pairs).toDF("winner_id", "loser_id"))
+
+    spans = zip(text_features(pa.array(texts)).T, ranker.knots.T, strict=True)
+    inputs = np.transpose([np.interp(x, [a, b], [0, 1]) for x, own in spans for a, b in zip(own, own[1:]) if a < b])
+    differences, weights = np.array([inputs[a] - inputs[b] for a, b in pairs]), np.zeros(inputs.shape[1])
+    for _ in range(20_000):
+        weights += 0.002 * (differences.T @ (1 / (1 + np.exp(differences @ weights))) - weights)
+    ranked = by_id(rank_documents(docs, ranker))
+    assert [ranked[one]["strength"] for one in range(40)] == pytest.approx(inputs @ weights, abs=1e-4)
+
+
 def test_preferences_teach_a_ranking_that_a_quantile_cuts(spark):
     rows = [(one, f"{prose(one, 200 - one)} {'$$$ ' * one}") for one in range(200)]
     pairs = [(one, one + step) for one in range(0, 160, 2) for step in (10, 40)] + [(0, 10), (None, 1), (1, 99_999)]

@@ -30,10 +30,11 @@ class BloomFilter:
 
     def screen(self, rows: DataFrame, key: Column) -> DataFrame:
         """The ``rows`` whose ``key`` may be among the hashes, without a shuffle."""
-        word, wanted = self._word_of(key), _bits_of(key)
-        stored = self._rows["_words"][(word % _WORDS_PER_ROW).cast("int")]
-        known = (_row_of(word) == self._rows["_row"]) & (F.bitwise_not(stored).bitwiseAND(wanted) == 0)
-        return rows.join(F.broadcast(self._rows), known, "left_semi")
+        word, wanted = self._word_of(F.col("_key")), _bits_of(F.col("_key"))
+        stored = F.col("_words")[(word % _WORDS_PER_ROW).cast("int")]
+        known = (_row_of(word) == F.col("_row")) & (F.bitwise_not(stored).bitwiseAND(wanted) == 0)
+        # A semi join would be pushed below the projection, and work the key out again for each of its bits.
+        return rows.withColumn("_key", key).join(F.broadcast(self._rows), known).drop("_key", "_row", "_words")
 
     def _word_of(self, key: Column) -> Column:
         return F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % self._n_words

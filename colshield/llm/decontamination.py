@@ -1,15 +1,20 @@
 """Finding benchmark text in a training corpus, in DataFrame functions only.
 
 The benchmark's word windows become a set of 64-bit hashes, which is broadcast. The scan of the corpus
-probes it without a shuffle. Only the hits move on, to be verified against the windows' real words.
+probes it without a shuffle. Only the hits move on, to be verified against the windows' real words. The set of
+a large benchmark is broadcast as a Bloom filter, whose few false hits the verification removes too.
 """
 
 import string
+from collections.abc import Callable, Iterator
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colshield.llm import bloom
 from colshield.llm.corpus import brought_back, set_aside, text_key, with_finding
+from colshield.operators.layout import union_all
 from colshield.sources.storage import materialize
 
 # Every ASCII character but the letters and digits. Patterns list them one by one, because Java matches a
@@ -18,17 +23,23 @@ _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum(
 _LISTED = "".join(rf"\x{ord(separator):02X}" for separator in _SEPARATORS)
 _WORD, _GAP = f"[^{_LISTED}]+", f"[{_LISTED}]*"
 
+BROADCAST_WINDOWS = 1_000_000
+
 _WORDS_PER_PIECE = 512
+_OPENING_SLOTS = 1 << 20
+
+Screen = Callable[[DataFrame, Column], DataFrame]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, n: int = 13, percent: float = 5, broadcast_windows: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, n: int = 13, percent: float = 5, broadcast_windows: int = BROADCAST_WINDOWS
 ) -> DataFrame:
     """Mark the words of each document that lie inside ``n`` consecutive words of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``; an item of fewer than ``n`` words counts as one window. Words
     are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. Up to ``broadcast_windows``
-    distinct windows are broadcast; more are joined by a shuffle, with the same result.
+    distinct windows are broadcast as their hashes, and more as Bloom filters, with the same result. Each filter
+    holds 33 million windows and takes one scan.
 
     Returns the rows of ``docs`` with ``n_words``, ``n_hit``, ``hit_spans`` (half-open word ranges), ``item_ids``
     (sorted as strings) and ``contaminated`` (a hit, and ``percent`` of the words or more), which replace
@@ -37,24 +48,8 @@ def find_contamination(
     count once, and one without an id marks words but is not listed. With an empty benchmark all rows are
     clean, and empty ``docs`` give no rows.
     """
-    if n < 1:
-        raise ValueError("n must be positive")
-    windows = materialize(_windows(benchmark, n))
-    suspects = _suspects(docs, windows, n, small=windows.count() <= broadcast_windows)
-    verified = suspects.join(windows.select("phrase", "item_ids"), "phrase")
-    per_text = verified.groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", "length")).alias("hits"), F.collect_set("item_ids").alias("item_ids")
-    )
-    places = F.transform("hits", lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1))
-    marked = per_text.select("doc_id", "text_key", "item_ids", _sorted_union(places).alias("places"))
-    summary = F.struct(
-        F.size("places").cast("long").alias("n_hit"),
-        _spans(F.col("places")).alias("spans"),
-        _sorted_union(F.col("item_ids")).alias("item_ids"),
-    )
-    findings = materialize(marked.select("doc_id", "text_key", summary.alias("hit_spans")))
-
-    counted = docs.withColumn("n_words", F.regexp_count(_text(), F.lit(_WORD)).cast("long"))
+    findings = _findings(docs, _windows(benchmark, n), n, broadcast_windows)
+    counted = docs.withColumn("n_words", _word_count())
     found = F.col("hit_spans")
     n_hit = F.coalesce(found["n_hit"], F.lit(0))
     return with_finding(counted, findings, "hit_spans").withColumns(
@@ -73,70 +68,126 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 13, percen
     return brought_back(judged.where(~F.col("contaminated")), docs.columns)
 
 
-def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, n: int = 13) -> DataFrame:
-    """All rows of ``docs``, with every hit word and the gap after it cut out of ``text``; the rest is unchanged."""
-    judged = find_contamination(set_aside(docs), benchmark, n)
-    pieces = F.when(F.col("n_hit") > 0, F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0))
+def cut_benchmark_spans(
+    docs: DataFrame, benchmark: DataFrame, n: int = 13, percent: float | None = None, length_column: str | None = None
+) -> DataFrame:
+    """The rows of ``docs`` with every hit word, and the gap after it, cut out of ``text``; the rest is unchanged.
+
+    A cut can join its neighbours into a new window, so texts that were cut are searched again until none has a hit.
+    With ``percent``, the rows that :func:`find_contamination` calls contaminated are dropped instead. A
+    ``length_column``, if the rows have it, gets the number of characters of a text that was cut.
+    """
+    windows, found = _windows(benchmark, n), F.col("hit_spans")
+    unchecked, clean = set_aside(docs), []
+    while not clean or not unchecked.isEmpty():
+        judged = with_finding(unchecked, _findings(unchecked, windows, n, BROADCAST_WINDOWS), "hit_spans")
+        hit = judged.where(found.isNotNull())
+        if percent is not None and not clean:
+            hit = hit.where(100 * found["n_hit"] < percent * _word_count())
+        clean.append(judged.where(found.isNull()).drop("hit_spans"))
+        unchecked = materialize(_without_spans(hit, found["spans"]).drop("hit_spans"))
+
+    whole, *cut = (brought_back(rows, docs.columns) for rows in clean)
+    if length_column in docs.columns:
+        length = F.length("text").cast(docs.schema[length_column].dataType)
+        cut = [rows.withColumn(length_column, length) for rows in cut]
+    return union_all([whole, *cut])
+
+
+def _findings(docs: DataFrame, windows: DataFrame, n: int, broadcast_windows: int) -> DataFrame:
+    """Per ``doc_id`` and ``text_key`` with a hit, a struct ``hit_spans`` of ``n_hit``, ``spans`` and ``item_ids``."""
+    if (n_windows := windows.count()) <= broadcast_windows:
+        hashes, listed = F.broadcast(windows.select("window_hash")), F.col("window_hash")
+        suspects = _suspects(docs, windows, n, lambda rows, key: rows.join(hashes, key == listed, "left_semi"))
+    else:
+        suspects = union_all(_suspects_by_filters(docs, windows, n, ceil(n_windows / bloom.CAPACITY)))
+    verified = suspects.join(windows.select("phrase", "item_ids"), "phrase")
+    per_text = verified.groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("start", "length")).alias("hits"), F.collect_set("item_ids").alias("item_ids")
+    )
+    places = F.transform("hits", lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1))
+    marked = per_text.select("doc_id", "text_key", "item_ids", _sorted_union(places).alias("places"))
+    summary = F.struct(
+        F.size("places").cast("long").alias("n_hit"),
+        _spans(F.col("places")).alias("spans"),
+        _sorted_union(F.col("item_ids")).alias("item_ids"),
+    )
+    return materialize(marked.select("doc_id", "text_key", summary.alias("hit_spans")))
+
+
+def _suspects_by_filters(docs: DataFrame, windows: DataFrame, n: int, n_filters: int) -> Iterator[DataFrame]:
+    """Each scan is stored before the next begins, so an executor needs one filter at a time."""
+    for number in range(n_filters):
+        own = windows.where(F.pmod(F.xxhash64("window_hash"), F.lit(n_filters)) == number)
+        yield materialize(_suspects(docs, own, n, bloom.BloomFilter(own.select("window_hash")).screen))
+
+
+def _without_spans(rows: DataFrame, spans: Column) -> DataFrame:
     # As the output of a generator, the pieces are worked out once a row and not once a span.
-    split = judged.withColumn("pieces", F.explode(F.array(pieces)))
-    starts, ends = F.array_prepend("hit_spans.end", 0), F.array_append("hit_spans.start", F.size("pieces"))
+    split = rows.withColumn("pieces", F.explode(F.array(F.regexp_extract_all("text", F.lit(_WORD + _GAP), 0))))
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size("pieces"))
     between = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("pieces", start + 1, end - start)))
     cut = F.concat(F.regexp_extract("text", f"^{_GAP}", 0), F.array_join(between, ""))
-    text = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("text"))
-    return brought_back(split.withColumn("text", text), docs.columns)
+    return split.withColumn("text", cut).drop("pieces")
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def _word_count() -> Column:
+    return F.regexp_count(_text(), F.lit(_WORD)).cast("long")
+
+
 def _words() -> Column:
     plain = F.translate(_text(), string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
     return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(benchmark: DataFrame, n: int) -> DataFrame:
-    """Each distinct window: its ``phrase``, ``length``, ``item_ids``, and hashes of it and of its first word."""
+    """Store each distinct window: its ``phrase``, ``length``, ``item_ids``, hash, and the slot of its first word."""
+    if n < 1:
+        raise ValueError("n must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), _words().alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1)))
     window = F.slice("words", "start", n)
     windows = items.withColumn("start", F.explode(starts)).select("item_id", window.alias("words"))
-    return (
+    return materialize(
         windows.groupBy("words")
         .agg(F.collect_set("item_id").alias("item_ids"))
         .select(
             F.array_join("words", " ").alias("phrase"),
             F.size("words").alias("length"),
             F.xxhash64("words").alias("window_hash"),
-            F.xxhash64(F.col("words")[0]).alias("opening_hash"),
+            _slot(F.col("words")[0]).alias("opening"),
             "item_ids",
         )
     )
 
 
-def _suspects(docs: DataFrame, windows: DataFrame, n: int, small: bool) -> DataFrame:
-    """The windows of the documents whose hash is that of a benchmark window.
+def _slot(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(_OPENING_SLOTS - 1)
+
 
-    A word's hash tells which window lengths can start with it, so short items cost no further scan. Texts
+def _suspects(docs: DataFrame, windows: DataFrame, n: int, screen: Screen) -> DataFrame:
+    """The windows of the documents whose hash passes the ``screen``. Nothing of the documents is shuffled.
+
+    A word's slot tells which window lengths can start with it, so short items cost no further scan. Texts
     are scanned in overlapping pieces, which bounds the size of a row however Spark runs the plan.
     """
-    openings = windows.groupBy("opening_hash").agg(F.collect_set("length").alias("lengths"))
-    hashes = windows.select("window_hash")
-    if small:
-        openings, hashes = F.broadcast(openings), F.broadcast(hashes)
-
+    openings = F.broadcast(windows.groupBy("opening").agg(F.collect_set("length").alias("lengths")))
     keys = ["doc_id", "text_key"]
     texts = docs.select("doc_id", text_key().alias("text_key"), _words().alias("words"))
     offsets = F.explode_outer(F.sequence(F.lit(0), F.size("words"), F.lit(_WORDS_PER_PIECE)))
     piece = F.slice("words", F.col("offset") + 1, _WORDS_PER_PIECE + n - 1)
     pieces = texts.withColumn("offset", offsets).select(*keys, "offset", piece.alias("piece"))
     places = pieces.select("*", F.posexplode(F.slice("piece", 1, _WORDS_PER_PIECE)).alias("place", "word"))
-    opened = places.join(openings, F.xxhash64("word") == F.col("opening_hash"))
+    opened = places.join(openings, _slot(F.col("word")) == F.col("opening"))
     opened = opened.withColumn("length", F.explode("lengths"))
 
     window = F.slice("piece", F.col("place") + 1, F.col("length"))
     whole = opened.where(F.col("place") + F.col("length") <= F.size("piece"))
-    hits = whole.join(hashes, F.xxhash64(window) == F.col("window_hash"), "left_semi")
+    hits = screen(whole, F.xxhash64(window))
     start = (F.col("offset") + F.col("place")).alias("start")
     # The phrase must not be nullable, or the next join's null check would build it for every word scanned.
     return hits.select(*keys, start, "length", F.concat_ws(" ", window).alias("phrase"))

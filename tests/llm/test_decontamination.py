@@ -2,8 +2,9 @@ import re
 
 import pytest
 
-from colshield.llm import decontamination
+from colshield.llm import bloom, decontamination
 from colshield.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
+from colshield.session import default_setting
 from colshield.sources.storage import materialize
 from tests.llm.texts import ODD_TEXTS, documents, lowered, prose
 from tests.support.compare import plan_of, records
@@ -41,8 +42,9 @@ def brute_force(items, n=13):
     return judge
 
 
-@pytest.mark.parametrize("broadcast_windows", [0, 1_000])
-def test_hits_match_brute_force_whether_or_not_the_windows_are_broadcast(spark, broadcast_windows):
+@pytest.mark.parametrize(("broadcast_windows", "capacity"), [(0, 1_000), (0, 12), (1_000, 12)])
+def test_hits_match_brute_force_by_hash_set_and_by_filters(spark, monkeypatch, broadcast_windows, capacity):
+    monkeypatch.setattr(bloom, "CAPACITY", capacity)
     texts = [
         *ODD_TEXTS,
         *[f"{prose(2, lead)} {prose(1, 13).upper().replace(' ', '_-')}" for lead in (0, 247, 248, 499, 500, 511, 512)],
@@ -78,6 +80,29 @@ def test_the_scan_probes_a_broadcast_set_and_nothing_runs_in_python(spark, monke
     assert not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
+def test_a_large_benchmark_shuffles_nothing_of_the_texts_but_hits(spark, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append((plan_of(rows, "formatted"), materialize(rows)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    items = benchmark(spark, [(1, prose(1, 20_000))])
+    docs = documents(spark, [(1, f"{prose(2, 20_000)} {prose(1, 20)}")])
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert find_contamination(docs, items, broadcast_windows=0).first()["n_hit"] == 20
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plan for plan, _ in stored))
+    assert shuffled and not any(re.search("piece#|text#", columns) for columns in shuffled)
+    assert [rows.count() < 200 for _, rows in stored if "start" in rows.columns] == [True]
+
+
+def test_a_window_that_a_cut_creates_is_cut_too(spark):
+    docs = documents(spark, [(1, "An Élan Élan vital vital end"), (2, "Élan vital")], n_chars=0)
+    cut = cut_benchmark_spans(docs, benchmark(spark), percent=50, length_column="n_chars")
+    assert cut.collect() == [(1, "An end", 6)]
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark))) == []
     assert drop_contaminated(documents(spark, [(1, "one")]), benchmark(spark, [])).collect() == [(1, "one")]

@@ -3,22 +3,26 @@
 Every stored record is hashed. A leaf hashes, in order, the records that start in one fixed range of offsets,
 and a parent hashes its children in order, up to one root per archive and replica. Since the shape of the tree
 depends on offsets alone, damage changes only the nodes above it. Replicas are compared at their roots, and
-only the children of nodes that disagree are compared further. Archive bytes are read once and never shuffled.
+only the children of nodes that disagree are compared further. Archives are streamed and never shuffled.
 """
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from colshield.llm.warc import SUFFIX, StoredRecord, scan_archive
+from colshield.functions.columns import any_of
+from colshield.llm.warc import PLAIN_SUFFIX, SUFFIX, ArchiveFile, StoredRecord, scan_archive
 from colshield.operators.layout import union_all
 from colshield.sources.storage import Location, materialize
 
+_NODES_AT_ONCE = 4_096
 _NODES = (
     "replica string, archive string, level int, node long, parent long, digest binary, intact boolean,"
     " length long, n_records long, record_id string, target_uri string"
@@ -28,7 +32,7 @@ _NODES = (
 def audit_replicas(
     spark: SparkSession, replicas: Mapping[str, str], range_bytes: int = 1 << 16, fanout: int = 16
 ) -> DataFrame:
-    """Compare the ``.warc.gz`` files in the named replica folders, and say where each is damaged.
+    """Compare the files in the named replica folders, and say where each is damaged.
 
     Returns ``archive``, ``replica``, ``status``, ``offset``, ``length``, ``n_records``, ``record_id``, ``target_uri``,
     ``repair_from`` and ``root``, the replica's root hash. A sound copy of an archive has one row, ``intact``. Any
@@ -36,19 +40,23 @@ def audit_replicas(
     ``altered``; or one that has ``moved`` to another offset. Among valid versions of a record the majority is
     right, and on a tie the replica named first; ``repair_from`` names a replica that has that version.
 
-    An archive that a replica lacks, or has as an empty file, has all its records missing. Damage that all
-    replicas share is found too, and has no ``repair_from``. Records that repeat an id or lack one are told apart
-    by their order. Empty folders give no rows. A task holds one archive at a time.
+    An archive that a replica lacks has all its records missing. So has an ``empty`` file, which gets a row of its own.
+    Damage that all replicas share is found too, and has no ``repair_from``. Records that repeat an id or lack one are
+    told apart by their order. A file that is named neither ``.warc.gz`` nor ``.warc`` is compared range by range, and a
+    copy without findings is ``unknown``. Only names that Spark hides, beginning with ``_`` or ``.``, are passed over.
+    Empty folders give no rows. Tasks open the files with PyArrow and hold a few megabytes of one at a time.
     """
     trees = materialize(merkle_trees(spark, replicas, range_bytes, fanout))
     roots = trees.where(F.col("parent").isNull())
     findings = materialize(_findings(suspect_records(trees, len(replicas)), list(replicas)))
 
     copy = ["archive", "replica"]
-    whole = [F.lit("intact").alias("status"), F.lit(0).cast("long").alias("offset"), "length", "n_records"]
-    sound = roots.join(findings, copy, "left_anti").select(*copy, *whole)
+    is_empty, is_archive = F.col("length") == 0, any_of(map(F.col("archive").endswith, (SUFFIX, PLAIN_SUFFIX)))
+    status = F.when(is_empty, "empty").when(is_archive, "intact").otherwise("unknown").alias("status")
+    without_findings = roots.where(~is_empty).join(findings, copy, "left_anti").unionByName(roots.where(is_empty))
+    whole = without_findings.select(*copy, status, F.lit(0).cast("long").alias("offset"), "length", "n_records")
     root_hashes = roots.select(*copy, F.lower(F.hex("digest")).alias("root"))
-    return sound.unionByName(findings, allowMissingColumns=True).join(root_hashes, copy, "left")
+    return whole.unionByName(findings, allowMissingColumns=True).join(root_hashes, copy, "left")
 
 
 def merkle_trees(spark: SparkSession, replicas: Mapping[str, str], range_bytes: int, fanout: int) -> DataFrame:
@@ -60,14 +68,32 @@ def merkle_trees(spark: SparkSession, replicas: Mapping[str, str], range_bytes:
     while range_bytes * fanout ** (len(widths) - 1) < longest:
         widths.append(fanout)
     schema = to_arrow_schema(StructType.fromDDL(_NODES))
+    addresses = {name: Location(spark, folder).uri() for name, folder in replicas.items()}
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for replica, archive, content in zip(*batch.columns):
-                copy = {"replica": replica.as_py(), "archive": archive.as_py()}
-                yield pa.RecordBatch.from_pylist([copy | node for node in _tree(content.as_py(), widths)], schema)
-
-    return files.select("replica", "archive", "content").mapInArrow(grow, _NODES)
+        for copy in (copy for batch in batches for copy in batch.to_pylist()):
+            store, folder = FileSystem.from_uri(addresses[copy["replica"]])
+            with store.open_input_file(f"{folder}/{copy['archive']}") as opened:
+                nodes = tree_nodes(ArchiveFile(opened), copy["archive"], widths)
+                for some in batched(nodes, _NODES_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist([copy | node for node in some], schema)
+
+    return files.select("replica", "archive").mapInArrow(grow, _NODES)
+
+
+def tree_nodes(file: ArchiveFile, name: str, widths: Sequence[int]) -> Iterator[dict]:
+    """The nodes of one file, children first. ``widths`` says how many node numbers of each level share a parent."""
+    if not file.size:
+        return iter([_Parent(len(widths), 0).node()])
+    if name.endswith((SUFFIX, PLAIN_SUFFIX)):
+        records = scan_archive(file, compressed=name.endswith(SUFFIX))
+    else:
+        offsets = range(0, file.size, widths[0])
+        records = (StoredRecord(at, min(widths[0], file.size - at), True, f"bytes from {at}") for at in offsets)
+    nodes = (_record_node(file, record) for record in records)
+    for level, width in enumerate(widths, 1):
+        nodes = _with_parents(nodes, level, width)
+    return nodes
 
 
 def suspect_records(trees: DataFrame, n_replicas: int) -> DataFrame:
@@ -84,35 +110,54 @@ def suspect_records(trees: DataFrame, n_replicas: int) -> DataFrame:
 
 
 def _files(spark: SparkSession, replica: str, folder: str) -> DataFrame:
-    """The archives at any depth below a folder, named by their path from there."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    depth = len([step for step in Location(spark, folder).uri().split("/") if step])
-    steps = F.filter(F.split("path", "/+"), lambda _, place: place >= depth)
-    return files.select(F.lit(replica).alias("replica"), F.array_join(steps, "/").alias("archive"), "length", "content")
-
-
-def _tree(data: bytes, widths: Sequence[int]) -> Iterator[dict]:
-    """The nodes of one archive, bottom up. ``widths`` says how many node numbers of each level share a parent."""
-    nodes = [_record_node(data, record) for record in scan_archive(data)]
-    for level, width in enumerate(widths, 1):
-        families: dict[int, list[dict]] = {}
-        for node in nodes:
-            families.setdefault(node["node"] // width, []).append(node)
-            yield node | {"parent": node["node"] // width}
-        nodes = [_parent_node(level, number, children) for number, children in families.items()]
-    yield from nodes
-
-
-def _record_node(data: bytes, record: StoredRecord) -> dict:
-    digest = hashlib.sha256(memoryview(data)[record.offset : record.offset + record.length]).digest()
-    return record._asdict() | {"level": 0, "node": record.offset, "digest": digest, "n_records": 1}
-
-
-def _parent_node(level: int, number: int, children: Sequence[dict]) -> dict:
-    content = b"".join(child["node"].to_bytes(8) + child["digest"] for child in children)
-    sums = {name: sum(child[name] for child in children) for name in ("length", "n_records")}
-    digest, intact = hashlib.sha256(bytes([level]) + content).digest(), all(child["intact"] for child in children)
-    return {"level": level, "node": number, "digest": digest, "intact": intact, **sums}
+    """The files at any depth below a folder, named by their path from there. Spark deals them out by their length."""
+    place, scan = Location(spark, folder), spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    depth = len([step for step in place.uri().split("/") if step])
+    steps = F.filter(F.split("path", "/+"), lambda _, number: number >= depth)
+    filled = scan.select(F.array_join(steps, "/").alias("archive"), "length")
+    # A scan passes over files without bytes, but its listing has them.
+    listed = spark.createDataFrame(pa.table({"archive": pa.array(place.data_files(), pa.string())}))
+    empty = listed.join(filled, "archive", "left_anti").withColumn("length", F.lit(0))
+    return filled.union(empty).withColumn("replica", F.lit(replica))
+
+
+def _record_node(file: ArchiveFile, record: StoredRecord) -> dict:
+    digest = hashlib.sha256()
+    for piece in file.pieces(record.offset, record.offset + record.length):
+        digest.update(piece)
+    return record._asdict() | {"level": 0, "node": record.offset, "digest": digest.digest(), "n_records": 1}
+
+
+class _Parent:
+    """A node that takes in its children one at a time."""
+
+    def __init__(self, level: int, number: int):
+        self.number, self._digest = number, hashlib.sha256(bytes([level]))
+        self._fields = {"level": level, "node": number, "intact": True, "length": 0, "n_records": 0}
+
+    def add(self, child: dict) -> None:
+        self._digest.update(child["node"].to_bytes(8) + child["digest"])
+        self._fields["intact"] &= child["intact"]
+        self._fields["length"] += child["length"]
+        self._fields["n_records"] += child["n_records"]
+
+    def node(self) -> dict:
+        return self._fields | {"digest": self._digest.digest()}
+
+
+def _with_parents(nodes: Iterable[dict], level: int, width: int) -> Iterator[dict]:
+    """Pass the nodes on, and add those of ``level``, each as soon as its last child has gone by."""
+    parent = None
+    for node in nodes:
+        if node["level"] == level - 1:
+            node["parent"] = node["node"] // width
+            if parent and parent.number != node["parent"]:
+                yield parent.node()
+                parent = None
+            parent = parent or _Parent(level, node["parent"])
+            parent.add(node)
+        yield node
+    yield parent.node()
 
 
 def _named(records: DataFrame) -> DataFrame:

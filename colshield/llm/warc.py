@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import itertools
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 
 from colshield.sources.storage import Location, materialize
 
-SUFFIX = ".warc.gz"
+SUFFIX, PLAIN_SUFFIX = ".warc.gz", ".warc"
 
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
 _BLANK_LINE = b"\r\n\r\n"
-_INFLATE_STEP = 1 << 13
-_LONGEST_HEADER = 1 << 20
+_VERSION = b"WARC/"
+_CHECKED_FIELDS = ("content-length", "warc-block-digest", "warc-record-id", "warc-target-uri")
+_LONGEST_NAME = max(map(len, _CHECKED_FIELDS))
+_STEP_BYTES = 1 << 13
+_WINDOW_BYTES = 1 << 22
 _ROWS_AT_ONCE = 512
 
 
@@ -36,6 +40,35 @@ class StoredRecord(NamedTuple):
     target_uri: str | None = None
 
 
+class ArchiveFile:
+    """The bytes of an open file of any size, read through one window that moves along."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = _WINDOW_BYTES):
+        self.size = file.size()
+        self._file, self._window_bytes = file, max(window_bytes, _STEP_BYTES)
+        self._start, self._window = 0, b""
+
+    def pieces(self, start: int, end: int) -> Iterator[bytes]:
+        """The bytes from ``start`` to ``end``, or to the end of the file, a few thousand at a time."""
+        end = min(end, self.size)
+        for low in range(start, end, _STEP_BYTES):
+            high = min(low + _STEP_BYTES, end)
+            if low < self._start or high > self._start + len(self._window):
+                # Some bytes before stay in the window, because a record that was found is read again to be hashed.
+                self._start = max(low - (self._window_bytes - _STEP_BYTES) // 16, 0)
+                self._window = self._file.read_at(min(self._window_bytes, self.size - self._start), self._start)
+            yield self._window[low - self._start : high - self._start]
+
+    def find(self, pattern: bytes, start: int) -> int:
+        """The first offset of ``pattern`` from ``start`` on, or -1."""
+        seen = b""
+        for piece in self.pieces(start, self.size):
+            seen, start = seen[-len(pattern) :] + piece, start + len(piece)
+            if (found := seen.find(pattern)) >= 0:
+                return start - len(seen) + found
+        return -1
+
+
 def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int = 32 << 20) -> DataFrame:
     """Write rows of ``url`` and ``html`` to a new folder as resource records, each its own gzip member.
 
@@ -68,11 +101,12 @@ def write_archives(pages: DataFrame, folder: str, date: str, archive_bytes: int
     return materialize(content.mapInArrow(write, "archive string, n_records long, n_bytes long"))
 
 
-def scan_archive(data: bytes) -> Iterator[StoredRecord]:
-    """Account for every byte: each readable member is one record, and so is each stretch between such members."""
+def scan_archive(file: ArchiveFile, compressed: bool = True) -> Iterator[StoredRecord]:
+    """Account for every byte: each record that can be delimited is one, and so is each stretch between such records."""
+    opening, read = (_GZIP_MAGIC, _read_member) if compressed else (_VERSION, _read_plain)
     at = accounted = 0
-    while (at := data.find(_GZIP_MAGIC, at)) >= 0:
-        record = _read_member(data, at)
+    while (at := file.find(opening, at)) >= 0:
+        record = read(file, at)
         if record is None:
             at += 1
             continue
@@ -80,8 +114,8 @@ def scan_archive(data: bytes) -> Iterator[StoredRecord]:
             yield StoredRecord(accounted, at - accounted, False)
         yield record
         at = accounted = at + record.length
-    if accounted < len(data):
-        yield StoredRecord(accounted, len(data) - accounted, False)
+    if accounted < file.size:
+        yield StoredRecord(accounted, file.size - accounted, False)
 
 
 def _member(url: bytes | None, page: bytes, date: str, identity: str) -> bytes:
@@ -99,52 +133,92 @@ def _member(url: bytes | None, page: bytes, date: str, identity: str) -> bytes:
     return zlib.compress(_BLANK_LINE.join([header.encode(), page, b""]), zlib.Z_BEST_SPEED, _GZIP_FORMAT)
 
 
-def _read_member(data: bytes, start: int) -> StoredRecord | None:
-    """Inflate the member at ``start`` piece by piece, keeping only its header. None if it is no whole member."""
+def _read_member(file: ArchiveFile, start: int) -> StoredRecord | None:
+    """Inflate the member at ``start`` piece by piece, keeping only a few fields. None if it is no whole member."""
     inflater, check, at = zlib.decompressobj(_GZIP_FORMAT), _RecordCheck(), start
-    while not inflater.eof:
-        piece = data[at : at + _INFLATE_STEP]
-        if not piece:
-            return None
+    for piece in file.pieces(start, file.size):
         try:
             check.feed(inflater.decompress(piece))
         except zlib.error:
             return None
         at += len(piece)
-    length = at - len(inflater.unused_data) - start
-    return StoredRecord(start, length, check.holds(), *map(check.fields.get, ("warc-record-id", "warc-target-uri")))
+        if inflater.eof:
+            return check.record(start, at - len(inflater.unused_data))
+    return None
+
+
+def _read_plain(file: ArchiveFile, start: int) -> StoredRecord | None:
+    """The uncompressed record at ``start``. None unless a blank line stands where its header says that it ends."""
+    check, at = _RecordCheck(), start
+    for piece in file.pieces(start, file.size):
+        check.feed(piece)
+        at += len(piece)
+        if not check.in_header:
+            break
+    if check.left is None:
+        return None
+    block_end = at + check.left
+    if b"".join(file.pieces(block_end, block_end + len(_BLANK_LINE))) != _BLANK_LINE:
+        return None
+    whole = _RecordCheck()
+    for piece in file.pieces(start, block_end + len(_BLANK_LINE)):
+        whole.feed(piece)
+    return whole.record(start, block_end + len(_BLANK_LINE))
 
 
 class _RecordCheck:
-    """Holds a record that streams by against its own ``Content-Length`` and ``WARC-Block-Digest``."""
+    """Holds a record that streams by against its own ``Content-Length`` and ``WARC-Block-Digest``.
+
+    Once a header with a length is read, ``left`` is the number of bytes that the block still lacks.
+    """
 
     def __init__(self):
-        self.fields: dict[str, str] = {}
-        self._head, self._left, self._digest = b"", None, None
+        self.in_header, self.left = True, None
+        self._fields: dict[str, str] = {}
+        self._version, self._line, self._digest = None, bytearray(), None
 
     def feed(self, piece: bytes) -> None:
-        if self._left is None and len(self._head) < _LONGEST_HEADER:
-            self._head, found, piece = (self._head + piece).partition(_BLANK_LINE)
-            if found:
-                self._read_header()
-        if self._digest:
-            self._digest.update(piece[: max(self._left, 0)])
-        if self._left is not None:
-            self._left -= len(piece)
-
-    def holds(self) -> bool:
-        if self._left != -len(_BLANK_LINE) or not self._head.startswith(b"WARC/"):
+        at = 0
+        while self.in_header and at < len(piece):
+            end = piece.find(b"\n", at) + 1 or len(piece)
+            if len(self._line) <= _LONGEST_NAME or self._name() in _CHECKED_FIELDS:
+                self._line += piece[at:end]
+            if piece.endswith(b"\n", at, end):
+                self._end_line()
+            at = end
+        if self.left is not None:
+            if self._digest:
+                self._digest.update(piece[at : at + max(self.left, 0)])
+            self.left -= len(piece) - at
+
+    def record(self, start: int, end: int) -> StoredRecord:
+        names = map(self._fields.get, ("warc-record-id", "warc-target-uri"))
+        return StoredRecord(start, end - start, self._holds(), *names)
+
+    def _holds(self) -> bool:
+        if self.left != -len(_BLANK_LINE) or not self._version.startswith(_VERSION):
             return False
         if not self._digest:
             return True
-        stated = self.fields["warc-block-digest"].partition(":")[2].rstrip("=").lower()
+        stated = self._fields["warc-block-digest"].partition(":")[2].rstrip("=").lower()
         digest = self._digest.digest()
         return stated in (digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower())
 
-    def _read_header(self) -> None:
-        lines = (line.partition(":") for line in self._head.decode(errors="replace").split("\r\n")[1:])
-        self.fields = {name.lower(): value.strip() for name, _, value in lines}
-        length, algorithm = self.fields.get("content-length", ""), self.fields.get("warc-block-digest", "")
-        self._left = int(length) if length.isdecimal() else -_LONGEST_HEADER
+    def _name(self) -> str:
+        return self._line[: _LONGEST_NAME + 1].partition(b":")[0].decode(errors="replace").lower()
+
+    def _end_line(self) -> None:
+        if self._version is None:
+            self._version = self._line
+        elif (name := self._name()) in _CHECKED_FIELDS:
+            self._fields[name] = self._line.partition(b":")[2].decode(errors="replace").strip()
+        elif self._line == b"\r\n":
+            self._end_header()
+        self._line = bytearray()
+
+    def _end_header(self) -> None:
+        self.in_header = False
+        length, algorithm = self._fields.get("content-length", ""), self._fields.get("warc-block-digest", "")
+        self.left = int(length) if re.fullmatch("[0-9]{1,20}", length) else None
         if (algorithm := algorithm.partition(":")[0].lower()) in ("md5", "sha1", "sha256", "sha512"):
             self._digest = hashlib.new(algorithm)

@@ -1,14 +1,18 @@
 """The pages, and the damage done to their archives, are made up for the tests."""
 
 import gzip
+import random
 import re
 import shutil
+import tracemalloc
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 
 from colshield.llm import fixity
-from colshield.llm.fixity import audit_replicas, merkle_trees, suspect_records
-from colshield.llm.warc import scan_archive, write_archives
+from colshield.llm.fixity import audit_replicas, merkle_trees, suspect_records, tree_nodes
+from colshield.llm.warc import ArchiveFile, scan_archive, write_archives
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support.compare import plan_of, records
 
@@ -22,9 +26,17 @@ def pages(spark, texts=PAGES):
     return rows.selectExpr("concat('https://example.org/\r\n', nullif(doc_id, 3)) AS url", "text AS html", "archive")
 
 
-def foreign_record(record_id, block):
-    header = f"WARC/1.0\r\nWARC-Record-ID: {record_id}\r\nContent-Length: {len(block)}\r\n\r\n"
-    return gzip.compress(f"{header}{block}\r\n\r\n".encode(), compresslevel=0, mtime=0)
+def plain_record(record_id, block, note=""):
+    header = f"WARC/1.0\r\nNote: {note}\r\nWARC-Record-ID: {record_id}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return f"{header}{block}\r\n\r\n".encode()
+
+
+def foreign_record(record_id, block, note=""):
+    return gzip.compress(plain_record(record_id, block, note), compresslevel=0, mtime=0)
+
+
+def stored_records(data, compressed=True):
+    return list(scan_archive(ArchiveFile(pa.BufferReader(data), window_bytes=10_000), compressed))
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +90,7 @@ def test_equal_replicas_have_equal_roots_and_no_findings(spark, replicas):
 
 def test_damage_is_located_to_the_record_and_a_sound_copy_is_named(spark, replicas):
     data = (replicas["a"] / ARCHIVE).read_bytes()
-    members = list(scan_archive(data))
+    members = stored_records(data)
     flip(replicas["a"] / ARCHIVE, members[0].offset, members[50].offset + 200)
     # The time stamp of a gzip member is covered by no checksum, so only the other replicas can tell.
     flip(replicas["b"] / ARCHIVE, members[120].offset + 5)
@@ -96,7 +108,7 @@ def test_damage_is_located_to_the_record_and_a_sound_copy_is_named(spark, replic
 
 
 def test_only_the_mismatching_branch_is_descended(spark, replicas):
-    members = list(scan_archive((replicas["a"] / ARCHIVE).read_bytes()))
+    members = stored_records((replicas["a"] / ARCHIVE).read_bytes())
     flip(replicas["b"] / ARCHIVE, members[77].offset + 100)
     trees = merkle_trees(spark, {name: str(folder) for name, folder in replicas.items()}, 2_048, fanout=4)
     assert {row["parent"] for row in records(suspect_records(trees, 3))} == {members[77].offset // 2_048}
@@ -124,6 +136,56 @@ def test_lost_files_dropped_records_repeated_ids_and_shared_damage(spark, replic
     assert findings(report, "archive", "repair_from") == sorted(expected)
 
 
+def test_the_findings_are_the_records_in_which_a_byte_by_byte_comparison_finds_a_difference(spark, tmp_path):
+    chance, folders, expected = random.Random(0), {name: tmp_path / name for name in "abc"}, []
+    for archive, encode in ("x.warc", plain_record), ("x.warc.gz", foreign_record):
+        members = [encode(f"<{number}>", prose(number, chance.randrange(3_000))) for number in range(80)]
+        original, spans = b"".join(members), list(pairwise(accumulate(map(len, members), initial=0)))
+        for turn, (name, folder) in enumerate(folders.items()):
+            folder.mkdir(exist_ok=True)
+            (folder / archive).write_bytes(original)
+            flip(folder / archive, *[chance.randrange(start + 80, end) for start, end in spans[2 * turn :: 9]])
+            copy = (folder / archive).read_bytes()
+            expected += [(name, archive, at, end - at) for at, end in spans if copy[at:end] != original[at:end]]
+    found = findings(audit(spark, folders), "archive", "offset", "length")
+    assert sorted((replica, *place) for replica, _, *place in found) == sorted(expected)
+
+
+def test_empty_and_unknown_files_are_accounted_for(spark, tmp_path):
+    folders, member = {name: tmp_path / name for name in "ab"}, foreign_record("<1>", "x")
+    for name, folder in folders.items():
+        folder.mkdir()
+        (folder / "cut 100%.warc.gz").write_bytes(b"")
+        (folder / "half 50%.warc.gz").write_bytes(member * (name == "a"))
+        (folder / "index.cdx").write_bytes(bytes(5_000) + name.encode())
+    assert findings(audit(spark, folders), "archive", "offset", "length") == [
+        ("a", "empty", "cut 100%.warc.gz", 0, 0),
+        ("a", "unknown", "index.cdx", 0, 5_001),
+        ("b", "altered", "index.cdx", 4_096, 905),
+        ("b", "empty", "cut 100%.warc.gz", 0, 0),
+        ("b", "empty", "half 50%.warc.gz", 0, 0),
+        ("b", "missing", "half 50%.warc.gz", 0, len(member)),
+    ]
+
+
+@pytest.mark.parametrize("encode", [plain_record, foreign_record])
+def test_a_header_may_have_any_length_and_a_block_may_hold_another_record(encode):
+    members = [encode("<1>", "x", note="n" * 3_000_000), b"junk", encode("<2>", plain_record("<3>", "y").decode())]
+    found = stored_records(b"".join(members), compressed=encode is foreign_record)
+    assert [own[1:4] for own in found] == list(zip(map(len, members), [True, False, True], ["<1>", None, "<2>"]))
+
+
+@pytest.mark.parametrize(("name", "encode"), [("big.warc", plain_record), ("big.warc.gz", foreign_record)])
+def test_memory_does_not_grow_with_the_file_or_its_records(tmp_path, name, encode):
+    (tmp_path / name).write_bytes(encode("<1>", "x" * 40_000_000) + encode("<2>", "y" * 10_000) * 2_000)
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / name)) as file:
+        (root,) = (node for node in tree_nodes(ArchiveFile(file), name, [1 << 16, 64, 64]) if "parent" not in node)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (root["n_records"], root["intact"]) == (2_001, True) and peak < 10_000_000
+
+
 def test_an_empty_table_gives_an_empty_folder_and_no_rows(spark, tmp_path):
     assert records(write_archives(pages(spark, []), str(tmp_path / "out"), DATE)) == []
     assert audit(spark, {"only": tmp_path / "out"}) == []

@@ -4,10 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from colshield.llm.arrays import offsets_of, owners_of, ranges
+from colshield.llm.arrays import offsets_of, owners_of, portions, ranges
 
 _PRIOR_TRANSITIONS = 0.1
 _BACK_OFF = 0.1
+_SYMBOLS_AT_ONCE = 1 << 17
+# A product of this many emission and transition probabilities is still far from underflow.
+_STEPS_PER_RESCALING = 8
 
 
 @dataclass(frozen=True)
@@ -47,21 +50,79 @@ class HiddenMarkovModel:
             belief /= scale[:, None]
         return totals[np.argsort(order)]
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The E-step: per state, a row of counts for each symbol, one for each previous state, and one for starts."""
-        _, starts, widths = _lockstep(lengths)
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, span: int = 256) -> np.ndarray:
+        """The E-step: per state, a row of counts for each symbol, one for each previous state, and one for starts.
+
+        Sequences are worked on in pieces of ``span`` symbols, side by side, which bounds the memory. The counts are
+        still those of the whole sequences: each piece is first reduced to a matrix, and the forward and backward
+        vectors are carried from piece to piece through those.
+        """
+        n_pieces = -(-lengths // span)
+        sizes = np.minimum(span, lengths[owners_of(n_pieces)] - span * ranges(0, n_pieces))
+        offsets = offsets_of(sizes)
+        parts = [(own, symbols[offsets[own.start] : offsets[own.stop]]) for own in portions(sizes, _SYMBOLS_AT_ONCE)]
+        matrices = np.concatenate([self._piece_matrices(own, sizes[part]) for part, own in parts])
+        entering, leaving, crossings, starts = self._carried(matrices, n_pieces)
+        inside = sum(self._piece_counts(own, sizes[part], entering[part], leaving[part]) for part, own in parts)
+        inside[len(self.emissions) :] += crossings
+        return np.vstack([inside, starts])
+
+    def _piece_matrices(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to a factor, the probability of each piece's symbols and last state (column), given its first (row)."""
+        order, starts, widths = _lockstep(lengths)
+        n_states = len(self.initial)
+        matrices = np.tile(np.eye(n_states), (len(lengths), 1, 1))
+        for step, width in enumerate(widths.tolist()):
+            running = matrices[:width]
+            moved = (running.reshape(-1, n_states) @ self.transitions).reshape(running.shape) if step else running
+            np.multiply(moved, self.emissions.take(symbols[starts[:width] + step], axis=0)[:, None], out=running)
+            if step % _STEPS_PER_RESCALING == 0:
+                running /= running.sum(axis=(1, 2), keepdims=True)
+        return matrices[np.argsort(order)]
+
+    def _carried(self, matrices: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each piece's first belief and last backward vector, and the expected moves between pieces and starts."""
+        _, firsts, widths = _lockstep(n_pieces)
+        followers = [firsts[:width] + step for step, width in enumerate(widths.tolist())][1:]
+        entering, leaving = np.tile(self.initial, (len(matrices), 1)), np.ones(matrices.shape[:2])
+
+        def at_end(pieces: np.ndarray) -> np.ndarray:
+            return _normalised(np.einsum("pi,pij->pj", entering[pieces], matrices[pieces]))
+
+        def from_start(pieces: np.ndarray) -> np.ndarray:
+            return _normalised(np.einsum("pij,pj->pi", matrices[pieces], leaving[pieces]))
+
+        for pieces in followers:
+            entering[pieces] = at_end(pieces - 1) @ self.transitions
+        moves = np.zeros_like(self.transitions)
+        for pieces in reversed(followers):
+            behind, ahead = at_end(pieces - 1), from_start(pieces)
+            ahead /= (entering[pieces] * ahead).sum(axis=1, keepdims=True)
+            leaving[pieces - 1] = ahead @ self.transitions.T
+            moves += behind.T @ ahead
+        starts = _normalised(self.initial * from_start(firsts)).sum(axis=0)
+        return entering, leaving, moves * self.transitions, starts
+
+    def _piece_counts(
+        self, symbols: np.ndarray, lengths: np.ndarray, entering: np.ndarray, leaving: np.ndarray
+    ) -> np.ndarray:
+        """The expected emissions and moves inside the pieces."""
+        order, starts, widths = _lockstep(lengths)
         by_step = symbols[starts[ranges(0, widths)] + owners_of(widths)].astype(np.intp)
         offsets, ones = offsets_of(widths).tolist(), np.ones(len(self.initial))
         steps = [slice(start, end) for start, end in zip(offsets, offsets[1:])]
 
         # Each token's emission row is divided by its scale, so both recursions stay near 1.
         scaled = self.emissions.take(by_step, axis=0)
-        occupancy, belief = np.empty_like(scaled), np.tile(self.initial, (len(lengths), 1))
+        occupancy, belief = np.empty_like(scaled), entering[order]
         for step in steps:
             belief = belief[: step.stop - step.start]
             scaled[step] /= ((belief * scaled[step]) @ ones)[:, None]
             belief = np.multiply(belief, scaled[step], out=occupancy[step]) @ self.transitions
 
+        lasts = np.take(offsets, lengths[order] - 1) + np.arange(len(lengths))
+        occupancy[lasts] *= leaving[order]
+        scaled[lasts] *= leaving[order]
         moves, ahead = np.zeros_like(self.transitions), np.zeros((0, len(ones)))
         for step in reversed(steps):
             going_on = slice(step.start, step.start + len(ahead))
@@ -71,7 +132,11 @@ class HiddenMarkovModel:
             scaled[going_on] *= backward
             ahead = scaled[step]
         emitted = np.column_stack([np.bincount(by_step, state, len(self.emissions)) for state in occupancy.T])
-        return np.vstack([emitted, moves * self.transitions, occupancy[steps[0]].sum(axis=0)])
+        return np.vstack([emitted, moves * self.transitions])
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
 
 
 def _lockstep(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

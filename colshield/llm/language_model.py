@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.llm.arrays import HashIndex, offsets_of, owners_of, portions, ranges, to_lists, to_numpy
+from colshield.llm.arrays import HashIndex, offsets_of, to_lists, to_numpy
 from colshield.llm.corpus import most_frequent
 from colshield.llm.hmm import HiddenMarkovModel
 from colshield.llm.words import Words, text_chunks
 from colshield.sources.storage import materialize
 
 _END_MARK = 0
-_SYMBOL = np.dtype("<u2")
-_TOKENS_AT_ONCE = 1 << 18
 _COUNTS_AT_ONCE = 1 << 20
 _ENCODED = "doc_id long, held_out boolean, n_tokens long, symbols binary, frequent_score double, rare array<long>"
 
@@ -44,23 +42,23 @@ def score_with_language_model(
     passes: int = 5,
     n_symbols: int = 32_768,
     smoothing: float = 0.1,
-    training_span: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Train on all rows for which ``held_out`` is not true, by ``passes`` of Baum-Welch, and score every row.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (log10 probability under the unigram model with added ``smoothing``), ``score``
-    (log10 probability under the hidden Markov model) and its ``perplexity``. Both models cover the known tokens and
-    one unknown. Training uses every token but restarts the chain every ``training_span`` tokens, which bounds its
-    memory; scoring runs one chain through the whole text, however long. Words are told apart by 64-bit hashes.
+    Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
+    training), ``train_tokens``, ``base_score`` (log10 probability under the unigram model with added ``smoothing``),
+    ``score`` (log10 probability under the hidden Markov model) and its ``perplexity``. Both models cover the known
+    tokens and one unknown. Training and scoring both run one chain through the whole text, however long. Words are
+    told apart by 64-bit hashes. ``n_symbols`` sizes the model that every task holds, at 8 bytes a symbol and state;
+    above the size of the vocabulary, every word has emissions of its own.
 
     A null or empty text is just the end mark. Ids may be null or repeated, and a repeated row counts again.
     Without training rows every token is unknown and has probability 1. Other columns are ignored, and an empty
     table gives no rows.
     """
-    if not 1 <= n_symbols <= np.iinfo(_SYMBOL).max + 1:
-        raise ValueError("n_symbols must lie between 1 and 65,536")
+    if n_symbols < 1:
+        raise ValueError("n_symbols must be positive")
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string")
     )
@@ -72,7 +70,7 @@ def score_with_language_model(
     unigram = vocabulary.masses / vocabulary.masses.sum()
     model = HiddenMarkovModel.random(unigram, n_states, seed)
     for _ in range(passes):
-        expected = _expected_counts(encoded.where(~F.col("held_out")), model, training_span)
+        expected = _expected_counts(encoded.where(~F.col("held_out")), model)
         model = HiddenMarkovModel.from_counts(expected, unigram)
     return _scored(encoded, _rare_scores(encoded, counts, smoothing), vocabulary, model)
 
@@ -112,14 +110,14 @@ def _vocabulary(counts: DataFrame, n_symbols: int, smoothing: float) -> Vocabula
 
 
 def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as symbols of two bytes, with the hashes of its rare tokens and the log10 masses of the others."""
+    """Each text as packed symbols, with the hashes of its rare tokens and the log10 masses of the others."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_masses = np.append(0, np.log10(vocabulary.masses[1:]))
         for chunk in text_chunks(batches):
             tokens, lengths = _tokens(chunk["text"])
-            symbols, offsets = (vocabulary.frequent.find(tokens) + 1).astype(_SYMBOL), offsets_of(lengths)
-            rare = symbols == 0
+            symbols = (vocabulary.frequent.find(tokens) + 1).astype(_symbol_type(len(log_masses)))
+            rare, offsets = symbols == 0, offsets_of(lengths)
             columns = {
                 "doc_id": chunk["doc_id"],
                 "held_out": chunk["held_out"],
@@ -133,13 +131,17 @@ def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(encode, _ENCODED)
 
 
-def _decoded(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _symbol_type(n_symbols: int) -> np.dtype:
+    return np.min_scalar_type(n_symbols - 1).newbyteorder("<")
+
+
+def _decoded(packed: pa.Array, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts, and how many each has."""
-    pieces = packed.to_pylist()
-    return np.frombuffer(b"".join(pieces), _SYMBOL), np.fromiter(map(len, pieces), np.int64) // _SYMBOL.itemsize
+    pieces, symbol = packed.to_pylist(), _symbol_type(len(model.emissions))
+    return np.frombuffer(b"".join(pieces), symbol), np.fromiter(map(len, pieces), np.int64) // symbol.itemsize
 
 
-def _expected_counts(training: DataFrame, model: HiddenMarkovModel, span: int) -> np.ndarray:
+def _expected_counts(training: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     """One E-step over the corpus. Each task sums its own counts, and a shuffle adds them up row by row."""
     n_states = len(model.initial)
     shape, states = (len(model.emissions) + n_states + 1, n_states), [f"state_{state}" for state in range(n_states)]
@@ -147,12 +149,7 @@ def _expected_counts(training: DataFrame, model: HiddenMarkovModel, span: int) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expected = np.zeros(shape)
         for batch in batches:
-            symbols, lengths = _decoded(batch["symbols"])
-            pieces = -(-lengths // span)
-            spans = np.minimum(span, lengths[owners_of(pieces)] - span * ranges(0, pieces))
-            offsets = offsets_of(spans)
-            for part in portions(spans, _TOKENS_AT_ONCE):
-                expected += model.expected_counts(symbols[offsets[part.start] : offsets[part.stop]], spans[part])
+            expected += model.expected_counts(*_decoded(batch["symbols"], model))
         used = np.flatnonzero(expected.any(axis=1))
         yield pa.record_batch([used, *expected[used].T], ["line", *states])
 
@@ -173,7 +170,7 @@ def _rare_scores(encoded: DataFrame, counts: DataFrame, smoothing: float) -> Dat
 
 def _scored(encoded: DataFrame, rare_scores: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
     def forward(packed: pa.Array) -> pa.Array:
-        return pa.array(model.log10_likelihoods(*_decoded(packed)))
+        return pa.array(model.log10_likelihoods(*_decoded(packed, model)))
 
     chain = {"chain_score": F.arrow_udf(forward, "double")("symbols"), "n_rare": F.size("rare")}
     rows = encoded.withColumns(chain).join(materialize(rare_scores), "row", "left")

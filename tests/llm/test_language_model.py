@@ -5,12 +5,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from colshield.llm import jobs
+from colshield.llm import jobs, language_model
 from colshield.llm.hmm import HiddenMarkovModel
 from colshield.llm.language_model import score_with_language_model
+from colshield.llm.words import Words
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lowered, prose, words_of
 from tests.support.compare import records, stored
 
@@ -45,7 +47,42 @@ def test_the_recursions_equal_a_sum_over_all_state_paths():
 
     flat = np.concatenate(sequences), np.array(list(map(len, sequences)))
     assert model.log10_likelihoods(*flat) == pytest.approx(likelihoods)
-    assert model.expected_counts(*flat) == pytest.approx(counts)
+    for span in 1, 2, 3, 256:
+        assert model.expected_counts(*flat, span) == pytest.approx(counts)
+
+
+def test_the_counts_of_long_sequences_do_not_depend_on_the_length_of_the_pieces():
+    unigram = np.array([1e-12, *[0.1] * 10])
+    model, lengths = HiddenMarkovModel.random(unigram, 4, seed=0), np.array([3_000, 1, 257, 256, *[700] * 200])
+    symbols = np.random.default_rng(0).integers(0, len(unigram), lengths.sum())
+    symbols[:600] = 0
+    whole = model.expected_counts(symbols, lengths, span=3_000)
+    for span in 7, 256:
+        assert model.expected_counts(symbols, lengths, span) == pytest.approx(whole, rel=1e-9)
+
+
+@pytest.mark.parametrize(("n_symbols", "n_fillers"), [(30, 10), (100_000, 70_000)])
+def test_the_score_is_a_forward_pass_over_each_words_own_probabilities(spark, monkeypatch, n_symbols, n_fillers):
+    fitted, scored = [], language_model._scored
+    monkeypatch.setattr(language_model, "_scored", lambda *given: fitted.extend(given[2:]) or scored(*given))
+    texts = [" ".join(f"f{number}" for number in range(n_fillers)), *[prose(seed, 300, 200) for seed in range(9)]]
+    held_out = {-1: prose(99, 600, 250), -2: None, -3: "f3 f3 unseen"}
+    docs = documents(spark, [*enumerate(texts), *held_out.items()])
+    found = by_id(score_with_language_model(docs, F.col("doc_id") < 0, n_states=3, passes=2, n_symbols=n_symbols))
+
+    vocabulary, model = fitted
+    counts = Counter(token for text in texts for token in [*words_of(text), None])
+    hashes = np.insert(Words(pa.array(list(counts))).hashes(), list(counts).index(None), 0)
+    symbols = dict(zip(counts, vocabulary.frequent.find(hashes) + 1, strict=True))
+    pooled = 0.1 + sum(counts[token] + 0.1 for token in counts if not symbols[token])
+    assert all(symbols.values()) == (n_symbols > len(counts))
+    for doc_id, text in held_out.items():
+        paths = np.log(model.initial)
+        for token in [*words_of(text), None]:
+            share = 1 if symbols.get(token) else (counts[token] + 0.1) / pooled
+            paths = paths + np.log(share * model.emissions[symbols.get(token, 0)])
+            paths = np.logaddexp.reduce(paths[:, None] + np.log(model.transitions))
+        assert found[doc_id]["score"] == pytest.approx(np.logaddexp.reduce(paths) / math.log(10), rel=1e-9)
 
 
 def test_rare_words_and_odd_rows_are_counted_exactly(spark):

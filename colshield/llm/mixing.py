@@ -6,10 +6,9 @@ document is sampled with the product of its factors, and the factors are raked u
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import mul
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colshield.llm.arrays import HashIndex, to_numpy
-from colshield.llm.corpus import with_fields
-from colshield.llm.words import NON_ALPHANUMERIC, Words, describe_texts
+from colshield.llm.arrays import to_numpy
+from colshield.llm.topics import fit_topics
+from colshield.llm.words import Words, describe_texts
 from colshield.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# Words that hint at a broad topic, for corpora that come without topic labels.
-TOPIC_KEYWORDS = {
-    "commerce": "buy card cart discount order payment price sale shipping shop",
-    "contact": "address call contact email mail phone telephone",
-    "legal": "copyright court law liability license licensed patent reserved rights terms",
-    "science": "analysis experiment hypothesis physics research study theorem theory",
-    "technology": "api code database http https key password server software token",
-}
+CONVERGED, INFEASIBLE, UNFINISHED = "converged", "infeasible", "unfinished"
 
-_LARGEST_FACTOR = 1e12
+_SWEEPS_PER_LEAP = 8
+# The most that one leap adds to the logarithm of a factor.
+_LONGEST_LEAP = 16
+_ROUNDING = 1e-12
 
-Margins = Callable[[Sequence[np.ndarray], int], np.ndarray]
+# One number for each value of each target's column.
+PerValue = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,28 +58,31 @@ class Target:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per column, a table of each ``value``'s ``tokens``, ``wanted_tokens``, ``expected_tokens`` and ``factor``."""
+    """A fit, and its ``outcome``: it ``CONVERGED``, its targets are proven ``INFEASIBLE``, or it is ``UNFINISHED``.
+
+    ``margins`` has a table per column with each ``value``'s ``tokens``, ``wanted_tokens``, ``expected_tokens``, their
+    relative difference ``miss``, and ``log_factor``.
+    """
 
     margins: Mapping[str, pa.Table]
-    converged: bool
+    outcome: str
 
+    @property
+    def converged(self) -> bool:
+        return self.outcome == CONVERGED
 
-def with_tokens_and_topic(docs: DataFrame, keywords: Mapping[str, str] = TOPIC_KEYWORDS) -> DataFrame:
-    """Add or replace ``n_tokens``, the words of the whole text, and ``topic``, the one with most keywords in it.
+    @property
+    def worst_miss(self) -> float:
+        return max(to_numpy(margin["miss"]).max(initial=0) for margin in self.margins.values())
 
-    A tie goes to the topic listed first. A text without keywords, null and empty ones included, is ``general``.
-    """
-    topics = pa.array(["general", *keywords])
-    listed = Words(pa.array(["", *keywords.values()]), NON_ALPHANUMERIC, lower=True)
-    known, topic_of = HashIndex(listed.hashes()), listed.owners()
 
-    def describe(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        words = Words(texts, NON_ALPHANUMERIC, lower=True)
-        found, hits = known.find(words.hashes()), np.zeros((len(texts), len(topics)), np.int64)
-        np.add.at(hits, (words.owners()[found >= 0], topic_of[found[found >= 0]]), 1)
-        return {"n_tokens": Words(texts).counts, "topic": topics.take(hits.argmax(axis=1))}
-
-    return with_fields(docs, describe_texts(describe, "n_tokens long, topic string"), ["n_tokens", "topic"])
+def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
+    """Add or replace ``n_tokens``, the words of the whole text. Unless the rows have a ``topic``, learn and add one."""
+    counted = describe_texts(lambda texts: {"n_tokens": Words(texts).counts}, "n_tokens long")["n_tokens"]
+    if "topic" in docs.columns:
+        return docs.withColumn("n_tokens", counted)
+    language = F.col("lang") if "lang" in docs.columns else F.lit("")
+    return docs.withColumns({"n_tokens": counted, "topic": fit_topics(docs, n_topics, language).topic(language)})
 
 
 def fit_mixture(
@@ -91,15 +90,15 @@ def fit_mixture(
     targets: Sequence[Target],
     token_share: float,
     tolerance: float = 1e-6,
-    max_sweeps: int = 200,
+    max_sweeps: int | None = None,
     max_values: int = 1_000_000,
     fetched_cells: int = 1_000_000,
 ) -> Mixture:
     """Rake factors so that a sample of ``token_share`` of all ``n_tokens`` meets every target in expectation.
 
-    No document is taken more than once, so probabilities stop at 1 and other documents make up the rest. Targets
-    that the corpus cannot meet are logged and leave ``converged`` false; the first target is raked last, so it
-    comes closest. Null and negative token counts are 0.
+    No document is taken more than once, so probabilities stop at 1 and other documents make up the rest. Raking goes
+    on until all margins fit, or until they have settled and it is proven that no sample can meet them. The first target
+    is raked last, so it then comes closest. Null and negative token counts are 0.
 
     Documents are summed once into cells, one per combination of values. Up to ``fetched_cells`` are fetched;
     more stay on the cluster, which then sums each margin, with the same result. The factors are broadcast, so a
@@ -116,28 +115,41 @@ def fit_mixture(
     budget = token_share * tokens[0].sum()
     wanted = [budget * target.shares(listed, own) for target, listed, own in zip(targets, values, tokens)]
 
-    margins = (_fetched_margins if cells.count() <= fetched_cells else _cluster_margins)(cells, names, values)
-    factors, converged = _rake(margins, wanted, tolerance, max_sweeps)
-    if not converged:
-        log.warning("the corpus cannot meet all mixing targets at a token share of %s", token_share)
+    sums = (_FetchedCells if cells.count() <= fetched_cells else _ClusterCells)(cells, dict(zip(names, values)))
+    logs, outcome = _rake(sums, wanted, tolerance, max_sweeps)
 
     def report(place: int) -> pa.Table:
-        fitted = {"wanted_tokens": wanted[place], "expected_tokens": margins(factors, place), "factor": factors[place]}
-        return pa.table({"value": values[place], "tokens": tokens[place], **fitted})
+        own, expected = wanted[place], sums.expected(logs, place)
+        fitted = {"wanted_tokens": own, "expected_tokens": expected, "log_factor": logs[place]}
+        miss = np.abs(expected - own) / np.where(own > 0, own, 1)
+        return pa.table({"value": values[place], "tokens": tokens[place], **fitted, "miss": miss})
 
-    return Mixture({target.column: report(place) for place, target in enumerate(targets)}, converged)
+    mixture = Mixture({target.column: report(place) for place, target in enumerate(targets)}, outcome)
+    if not mixture.converged:
+        reason = "the corpus cannot meet all mixing targets" if outcome == INFEASIBLE else "the raking was stopped"
+        log.warning("%s; a margin is off by %.2g%%", reason, 100 * mixture.worst_miss)
+    return mixture
 
 
 def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add or replace ``probability`` and ``sampled`` on every row of ``docs``, without a shuffle.
+    """Add or replace ``probability``, ``sampled`` and ``margin_miss`` on every row of ``docs``, without a shuffle.
 
-    The draw is a hash of ``doc_id`` and ``seed``, so reruns and repeated tasks agree, and rows that share an id,
-    null included, share their draw. A value that the mixture has not seen has probability 0. A document
-    without tokens is drawn like the others of its cell, and an empty table gives no rows.
+    The last is the largest ``miss`` among the row's own values, and about 0 if the targets were met. The draw is a
+    hash of ``doc_id`` and ``seed``, so reruns and repeated tasks agree, and rows that share an id, null included,
+    share their draw. A value that the mixture has not seen has probability 0. A document without tokens is drawn like
+    the others of its cell, and an empty table gives no rows.
     """
-    factors = {column: margin.select(["value", "factor"]) for column, margin in mixture.margins.items()}
+    return _with_probability(docs, mixture).withColumn("sampled", _is_drawn(seed))
+
+
+def draw_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+    """The rows that :func:`sample_mixture` samples, with ``probability`` and ``margin_miss`` but no further column."""
+    return _with_probability(docs, mixture).where(_is_drawn(seed))
+
+
+def _is_drawn(seed: int) -> Column:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("mixture"), F.lit(seed), F.col("doc_id").cast("long")), 11) / 2.0**53
-    return _with_probability(docs, factors).withColumn("sampled", draw < F.col("probability"))
+    return draw < F.col("probability")
 
 
 def _value(column: str) -> Column:
@@ -152,50 +164,111 @@ def _totals(cells: DataFrame, name: str, max_values: int) -> pa.Table:
     return totals.sort_by("value")
 
 
-def _rake(
-    margins: Margins, wanted: Sequence[np.ndarray], tolerance: float, max_sweeps: int
-) -> tuple[list[np.ndarray], bool]:
-    """Scale each dimension's factors in turn to its margin, until a whole sweep finds nothing to correct."""
-    factors = [np.ones(len(own)) for own in wanted]
-    for _ in range(max_sweeps):
-        fits = True
-        for place in reversed(range(len(wanted))):
-            expected = margins(factors, place)
-            fits &= np.allclose(expected, wanted[place], rtol=tolerance, atol=0)
-            corrected = factors[place] * wanted[place] / np.where(expected > 0, expected, 1)
-            factors[place] = np.where(wanted[place] > 0, corrected.clip(1 / _LARGEST_FACTOR**2, _LARGEST_FACTOR), 0)
-        if fits:
-            return factors, True
-    return factors, False
+class _FetchedCells:
+    """Sums over cells that are few enough for Spark's driver."""
+
+    def __init__(self, cells: DataFrame, values: Mapping[str, pa.Array]):
+        table = cells.toArrow().sort_by([(name, "ascending") for name in values])
+        self._codes = [to_numpy(pc.index_in(table[name], listed)) for name, listed in values.items()]
+        self._tokens = to_numpy(table["tokens"])
 
+    def expected(self, logs: PerValue, place: int) -> np.ndarray:
+        """The tokens that each value of one column gets, given the logarithms of all factors."""
+        probability = np.exp(np.minimum(self._summed(logs), 0))
+        return np.bincount(self._codes[place], probability * self._tokens, len(logs[place]))
 
-def _fetched_margins(cells: DataFrame, names: Sequence[str], values: Sequence[pa.Array]) -> Margins:
-    table = cells.toArrow().sort_by([(name, "ascending") for name in names])
-    codes = [to_numpy(pc.index_in(table[name], listed)) for name, listed in zip(names, values)]
+    def best_worth(self, prices: PerValue) -> float:
+        """The most that any sample is worth, if a token is worth the summed prices of its values."""
+        return np.maximum(self._summed(prices), 0) @ self._tokens
 
-    def margins(factors: Sequence[np.ndarray], place: int) -> np.ndarray:
-        probability = np.minimum(1, reduce(mul, [own[code] for own, code in zip(factors, codes)]))
-        return np.bincount(codes[place], probability * to_numpy(table["tokens"]), len(values[place]))
+    def _summed(self, numbers: PerValue) -> np.ndarray:
+        return sum(own[code] for own, code in zip(numbers, self._codes))
 
-    return margins
 
+class _ClusterCells:
+    """The same sums over cells that stay on the cluster."""
 
-def _cluster_margins(cells: DataFrame, names: Sequence[str], values: Sequence[pa.Array]) -> Margins:
-    def margins(factors: Sequence[np.ndarray], place: int) -> np.ndarray:
-        tables = {name: pa.table({"value": listed, "factor": own}) for name, listed, own in zip(names, values, factors)}
-        by_value = _with_probability(cells, tables).groupBy(F.col(names[place]).alias("value"))
-        expected = by_value.agg(F.sum(F.col("probability") * F.col("tokens")).alias("tokens"))
+    def __init__(self, cells: DataFrame, values: Mapping[str, pa.Array]):
+        self._cells, self._values = cells, values
+
+    def expected(self, logs: PerValue, place: int) -> np.ndarray:
+        by_value = self._summed(logs).groupBy(F.col(list(self._values)[place]).alias("value"))
+        expected = by_value.agg(F.sum(_capped(F.col("sum")) * F.col("tokens")).alias("tokens"))
         return to_numpy(expected.toArrow().sort_by("value")["tokens"])
 
-    return margins
+    def best_worth(self, prices: PerValue) -> float:
+        return self._summed(prices).agg(F.sum(F.greatest("sum", F.lit(0.0)) * F.col("tokens"))).first()[0]
+
+    def _summed(self, numbers: PerValue) -> DataFrame:
+        named = zip(self._values.items(), numbers)
+        tables = {name: pa.table({"value": listed, "number": own}) for (name, listed), own in named}
+        joined, entries = _with_entries(self._cells, tables)
+        return joined.select(*self._cells.columns, sum(entry["number"] for entry in entries).alias("sum"))
 
 
-def _with_probability(rows: DataFrame, factors: Mapping[str, pa.Table]) -> DataFrame:
-    """Multiply up the factors of each row. They pass through ``sampled``, a name that the caller gives up anyway."""
-    rows, entry = rows.drop("sampled").withColumn("probability", F.lit(1.0)), F.col("sampled")
-    for column, table in factors.items():
-        listed = rows.sparkSession.createDataFrame(table).select(F.struct("value", "factor").alias("sampled"))
-        rows = rows.join(F.broadcast(listed), _value(column).eqNullSafe(entry["value"]), "left")
-        factor = F.coalesce(entry["factor"], F.lit(0))
-        rows = rows.withColumn("probability", F.col("probability") * factor).drop("sampled")
-    return rows.withColumn("probability", F.least("probability", F.lit(1.0)))
+def _rake(
+    cells: _FetchedCells | _ClusterCells, wanted: PerValue, tolerance: float, max_sweeps: int | None
+) -> tuple[PerValue, str]:
+    """Scale each dimension's factors in turn to its margin, until a whole sweep finds nothing to correct.
+
+    Now and then the corrections of a sweep are taken as prices. If the targets are worth more at those than any sample
+    can be, they are infeasible (Farkas' lemma). Otherwise the factors leap ahead, which speeds up a slow fit.
+    """
+    logs, infeasible, earlier = [np.where(own > 0, 0.0, -np.inf) for own in wanted], False, None
+    for sweep in count(1):
+        steps = [np.zeros(0)] * len(wanted)
+        for place in reversed(range(len(wanted))):
+            steps[place] = _correction(wanted[place], cells.expected(logs, place))
+            logs[place] = logs[place] + steps[place]
+        corrections = np.concatenate(steps)
+        if np.abs(corrections).max(initial=0) <= max(tolerance, _ROUNDING):
+            return logs, CONVERGED
+        if infeasible and np.allclose(corrections, earlier, rtol=0, atol=max(tolerance, _ROUNDING)):
+            return logs, INFEASIBLE
+        if sweep == max_sweeps:
+            return logs, INFEASIBLE if infeasible else UNFINISHED
+        earlier = corrections
+        if sweep % _SWEEPS_PER_LEAP == 0 and not infeasible:
+            prices = [np.where(own > 0, step, -np.inf) for own, step in zip(wanted, steps)]
+            worth, scale = (np.concatenate(wanted) @ own for own in (corrections, np.abs(corrections)))
+            infeasible = worth > cells.best_worth(prices) + _ROUNDING * scale
+            logs = logs if infeasible else _leap(cells, wanted, logs, steps)
+
+
+def _correction(wanted: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The logarithm of wanted over expected tokens: 0 if none are wanted, and 1 if none are expected."""
+    both = (wanted > 0) & (expected > 0)
+    return np.where(both, np.log(np.where(both, wanted, 1)) - np.log(np.where(both, expected, 1)), wanted > 0)
+
+
+def _leap(cells: _FetchedCells | _ClusterCells, wanted: PerValue, logs: PerValue, steps: PerValue) -> PerValue:
+    """Repeat a sweep's corrections, twice as often each time, for as long as the margins still ask for more."""
+    times, largest = 1, np.abs(np.concatenate(steps)).max()
+    while times * largest <= _LONGEST_LEAP:
+        ahead = [own + times * step for own, step in zip(logs, steps)]
+        if sum(step @ (wanted[place] - cells.expected(ahead, place)) for place, step in enumerate(steps)) <= 0:
+            break
+        logs, times = ahead, 2 * times
+    return logs
+
+
+def _capped(log_probability: Column) -> Column:
+    return F.exp(F.least(log_probability, F.lit(0.0)))
+
+
+def _with_probability(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    tables = {column: margin.select(["value", "log_factor", "miss"]) for column, margin in mixture.margins.items()}
+    joined, entries = _with_entries(rows, tables)
+    probability = _capped(sum(F.coalesce(entry["log_factor"], F.lit(-np.inf)) for entry in entries))
+    miss = F.greatest(F.lit(0.0), *[entry["miss"] for entry in entries])
+    return joined.withColumns({"probability": probability, "margin_miss": miss}).drop(*entries)
+
+
+def _with_entries(rows: DataFrame, tables: Mapping[str, pa.Table]) -> tuple[DataFrame, list[Column]]:
+    """Look up each column's value in its table. The entries are known by reference, so no name can clash."""
+    entries = []
+    for column, table in tables.items():
+        listed = rows.sparkSession.createDataFrame(table).select(F.struct("*").alias(f"entry of {len(entries)}"))
+        rows = rows.join(F.broadcast(listed), _value(column).eqNullSafe(listed[0]["value"]), "left")
+        entries.append(listed[0])
+    return rows, entries

@@ -2,8 +2,16 @@ import numpy as np
 import pytest
 
 from colshield.llm import jobs
-from colshield.llm.mixing import Target, fit_mixture, sample_mixture, with_tokens_and_topic
-from tests.llm.texts import ODD_TEXTS, documents, words_of
+from colshield.llm.mixing import (
+    CONVERGED,
+    INFEASIBLE,
+    UNFINISHED,
+    Target,
+    fit_mixture,
+    sample_mixture,
+    with_tokens_and_topic,
+)
+from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
 from tests.support.compare import records
 
 TARGETS = [Target("source", {"web": 2, "books": 1, None: 1}), Target("lang", exponent=0), Target("topic")]
@@ -48,14 +56,46 @@ def test_the_sample_meets_all_margins_at_once(corpus):
 def test_cells_that_stay_on_the_cluster_give_the_same_factors(corpus):
     fetched, remote = (fit_mixture(corpus, TARGETS, 0.25, max_sweeps=2, fetched_cells=cells) for cells in (100, 0))
     for column, margin in fetched.margins.items():
-        assert np.allclose(margin["factor"], remote.margins[column]["factor"])
-
-
-def test_a_target_beyond_the_corpus_takes_all_there_is_and_says_so(corpus, caplog):
-    mixture = fit_mixture(corpus, [Target("source", {"books": 9, "web": 1})], token_share=0.5)
+        assert np.allclose(margin["log_factor"], remote.margins[column]["log_factor"])
+    assert fetched.outcome == remote.outcome == UNFINISHED
+
+
+def test_the_probabilities_are_those_of_raking_each_document(corpus):
+    targets = [TARGETS[0], Target("lang", {"en": 45, "de": 55}), TARGETS[2]]
+    rows = sample_mixture(corpus, fit_mixture(corpus, targets, token_share=0.38, tolerance=1e-10)).toPandas()
+    tokens, groups = rows["n_tokens"].fillna(0), {own.column: rows[own.column].fillna("none") for own in TARGETS}
+    wanted = {
+        "source": groups["source"].map({"web": 0.5, "books": 0.25, "none": 0.25, "spam": 0}),
+        "lang": groups["lang"].map({"en": 0.45, "de": 0.55}),
+        "topic": tokens.groupby(groups["topic"]).transform("sum") / tokens.sum(),
+    }
+    weights = np.ones(len(rows))
+    for column in [*groups] * 150:
+        expected = (tokens * np.minimum(weights, 1)).groupby(groups[column]).transform("sum")
+        weights = weights * 0.38 * tokens.sum() * wanted[column] / expected.where(expected > 0, 1)
+    assert weights.max() > 1
+    assert np.allclose(rows["probability"], np.minimum(weights, 1))
+
+
+@pytest.mark.parametrize(("german", "outcome"), [(0.501, CONVERGED), (0.502, CONVERGED), (0.503, INFEASIBLE)])
+def test_slow_but_feasible_targets_are_told_from_infeasible_ones(spark, german, outcome):
+    # Source and language nearly coincide, so only the two small cells can move one margin against the other.
+    cells = [(1, "a", "en", 999), (2, "a", "de", 1), (3, "b", "en", 1), (4, "b", "de", 999)]
+    docs = spark.createDataFrame(cells, "doc_id long, source string, lang string, n_tokens long")
+    targets = [Target("source"), Target("lang", {"de": german, "en": 1 - german})]
+    mixture = fit_mixture(docs, targets, token_share=0.25)
+    assert mixture.outcome == outcome
+    assert (mixture.worst_miss < 1e-5) == mixture.converged
+
+
+@pytest.mark.parametrize("fetched_cells", [100, 0])
+def test_a_target_beyond_the_corpus_takes_all_there_is_and_says_so(corpus, caplog, fetched_cells):
+    mixture = fit_mixture(corpus, [Target("source", {"books": 9, "web": 1})], 0.5, fetched_cells=fetched_cells)
     rows = sample_mixture(corpus, mixture).toPandas()
     assert not mixture.converged and "cannot meet" in caplog.text
     assert rows["sampled"][rows["source"] == "books"].all() and rows["probability"].between(0, 1).all()
+    misses = rows.groupby("source")["margin_miss"].max().to_dict()
+    assert misses == pytest.approx({"books": 1 - 0.1 / 0.45, "web": 0, "spam": 0}, abs=1e-3)
 
 
 def test_a_column_with_too_many_values_to_broadcast_is_refused(corpus):
@@ -63,11 +103,25 @@ def test_a_column_with_too_many_values_to_broadcast_is_refused(corpus):
         fit_mixture(corpus, [Target("doc_id")], 0.5, max_values=100)
 
 
-def test_tokens_and_topics_come_from_the_whole_text(spark):
-    texts = [*ODD_TEXTS, "filler " * 50_000 + "Copyright.", "price, LICENSE", "api token; law"]
-    found = records(with_tokens_and_topic(documents(spark, list(enumerate(texts)), topic="mine")))
-    assert [row["n_tokens"] for row in found] == [len(words_of(text)) for text in texts]
-    assert [row["topic"] for row in found] == ["general"] * len(ODD_TEXTS) + ["legal", "commerce", "technology"]
+def test_topics_are_learned_from_whole_texts_and_across_languages(spark):
+    def text(one):
+        # The made-up subject words come only after many words of the language.
+        return f"{prose(one, 300, 10).replace('w', 'xy'[one % 2])} {prose(one, 40, 20).replace('w', 'abc'[one % 3])}"
+
+    rows = [*[(one, text(one)) for one in range(240)], *[(None, odd) for odd in ODD_TEXTS]]
+    docs = documents(spark, rows, slot="mine", vector="mine").selectExpr("*", "doc_id % 2 AS lang")
+    found = records(with_tokens_and_topic(docs))
+    assert [row["n_tokens"] for row in found] == [len(words_of(text)) for _, text in rows]
+    assert {row["topic"] for row in found} <= set(range(8))
+    assert len({(row["topic"], row["doc_id"] % 3) for row in found[:240]}) == len({row["topic"] for row in found[:240]})
+
+    three = records(with_tokens_and_topic(docs.where("doc_id IS NOT NULL"), n_topics=3))
+    assert len({(row["topic"], row["doc_id"] % 3) for row in three}) == len({row["topic"] for row in three}) == 3
+
+
+def test_a_given_topic_is_kept(spark):
+    found = records(with_tokens_and_topic(documents(spark, [(1, "two words")], topic="mine")))
+    assert [(row["topic"], row["n_tokens"]) for row in found] == [("mine", 2)]
 
 
 def test_the_job_halves_the_tokens_and_evens_out_the_sources(spark, larger_sample_dir):
@@ -75,6 +129,7 @@ def test_the_job_halves_the_tokens_and_evens_out_the_sources(spark, larger_sampl
     tempered = rows.groupby("source")["n_tokens"].sum() ** 0.3
     assert shares(rows, "source", "probability") == pytest.approx((tempered / tempered.sum()).to_dict(), rel=1e-4)
     assert (rows["n_tokens"] * rows["probability"]).sum() == pytest.approx(rows["n_tokens"].sum() / 2, rel=1e-4)
+    assert rows["margin_miss"].max() < 1e-5 and rows["topic"].value_counts(normalize=True).max() < 0.5
 
 
 def test_an_empty_table_gives_no_rows(corpus):

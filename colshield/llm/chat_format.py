@@ -25,16 +25,18 @@ def format_chats(
     each text of a trained role. There is one shuffle. An example is one value, so it must fit in a task; where
     a conversation may have no end, ``positions_per_part`` cuts it into examples by position and spreads them.
 
-    Records follow their ``position``, with nulls last and ties in the order of their content. Repeated rows
-    are all rendered, and rows with a null ``conv_id`` form one conversation. Records without turns add nothing,
-    an empty text has an empty span, other columns are ignored, and an empty table gives no rows.
+    Records follow their ``position``, with nulls last and ties in the order of their content. Repeated rows are all
+    rendered, and rows with a null ``conv_id`` form one conversation. A record that fitted no layout has null
+    ``turns`` and leaves a gap; ``n_unrecognised`` counts those, so that such examples can be set aside. An empty text
+    has an empty span, other columns are ignored, and an empty table gives no rows.
     """
     part = F.floor(F.col("position") / positions_per_part) if positions_per_part else F.lit(0).cast("long")
     shuffled = records.select("conv_id", part.alias("part"), "position", "turns")
     example = Window.partitionBy("conv_id", "part")
     by_position = example.orderBy(F.asc_nulls_last("position"), "turns")
     numbered = shuffled.withColumn("record", F.row_number().over(by_position))
-    turns = numbered.select("conv_id", "part", "record", F.posexplode("turns").alias("place", "turn"))
+    unrecognised, each = F.col("turns").isNull().alias("unrecognised"), F.posexplode_outer("turns")
+    turns = numbered.select("conv_id", "part", "record", unrecognised, each.alias("place", "turn"))
 
     opening = F.concat(F.lit(TURN_START), _replaced(F.col("turn.role"), _ROLE_ESCAPES), F.lit("\n"))
     pieces = turns.withColumns({"opening": opening, "body": _replaced(F.col("turn.text"), _TEXT_ESCAPES)})
@@ -45,10 +47,11 @@ def format_chats(
     piece = F.struct(start.alias("start"), length.alias("length"), trained.alias("trained"), rendered.alias("text"))
 
     in_order = F.sort_array(F.collect_list("piece")).alias("pieces")
-    whole = pieces.withColumn("piece", piece).groupBy("conv_id", "part").agg(in_order)
+    examples = pieces.withColumn("piece", F.when(F.col("turn").isNotNull(), piece)).groupBy("conv_id", "part")
+    whole = examples.agg(in_order, F.count_if("unrecognised").alias("n_unrecognised"))
     spans = F.transform(F.filter("pieces", lambda own: own["trained"]), lambda own: own.dropFields("trained", "text"))
     formatted = F.array_join("pieces.text", "")
-    return whole.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"))
+    return whole.select("conv_id", "part", formatted.alias("formatted"), spans.alias("loss_spans"), "n_unrecognised")
 
 
 def read_back(examples: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ that says where its turns are. A new layout is a new declaration, not new code.
 """
 
 import hashlib
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
@@ -13,6 +14,8 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colshield.functions.columns import column
+
 
 @dataclass(frozen=True)
 class Said:
@@ -93,9 +96,16 @@ LAYOUTS = (
 ROLE_ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def record_of_columns() -> Column:
-    """A whole row of a typed table as a record. For JSON text, use ``try_parse_json``."""
-    return F.to_variant_object(F.struct("*"))
+def record_of_columns(table: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Column:
+    """Those columns of a typed table that a layout reads, as a record. For JSON text, use ``try_parse_json``."""
+    read = {re.split(r"[.\[]", path)[0] for layout in layouts for path in layout.paths()}
+
+    def as_field(name: str, kind: str) -> Column:
+        # A variant takes only maps whose keys are strings, which JSON makes of any.
+        through_json = F.try_parse_json(F.to_json(column(name), {"ignoreNullFields": "false"}))
+        return (through_json if "map<" in kind else column(name)).alias(name)
+
+    return F.to_variant_object(F.struct([as_field(name, kind) for name, kind in table.dtypes if name in read]))
 
 
 def canonical_turns(

@@ -167,7 +167,10 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its probability in a mix raked to source, language and topic, and draw the sample."""
+    """Give every document its probability in a mix raked to source, language and topic, and draw the sample.
+
+    Where the corpus cannot meet the targets, ``margin_miss`` says by how much the document's own margins are off.
+    """
     docs = with_tokens_and_topic(read_table(spark, data_dir, "documents"))
     described = materialize(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
     return sample_mixture(described, fit_mixture(described, MIX_TARGETS, MIX_TOKEN_SHARE))
@@ -175,7 +178,8 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_records(conversations: DataFrame) -> DataFrame:
     """Rows with a ``conv_id`` and a ``turn`` number as records, whatever layout their other columns have."""
-    return conversations.select("conv_id", F.col("turn").alias("position"), record_of_columns().alias("record"))
+    record = record_of_columns(conversations)
+    return conversations.select("conv_id", F.col("turn").alias("position"), record.alias("record"))
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +199,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
         F.length(trained).cast("long").alias("loss_chars"),
         F.sha2(trained, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_unrecognised",
     )
 
 

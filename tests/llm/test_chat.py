@@ -98,6 +98,21 @@ def test_ties_repeats_and_nulls_have_one_order(spark):
     assert [turn["text"] for turn in example["turns"]] == ["z", "a", "b", "b", "last"]
 
 
+def test_a_record_that_fits_no_layout_is_counted_with_its_conversation(spark):
+    said = [{"role": "user", "text": "Q"}, {"role": "assistant"}, {"role": "user", "text": "Q again"}]
+    rows = [*[(1, turn, json.dumps(record)) for turn, record in enumerate(said)], (2, 0, "{broken")]
+    table = spark.createDataFrame(rows, "conv_id long, position long, json string")
+    digests = chat_digests(table.withColumn("record", F.try_parse_json("json")))
+    assert sorted(digests.select("conv_id", "n_turns", "n_unrecognised").collect()) == [(1, 2, 1), (2, 0, 1)]
+
+
+def test_extra_columns_of_any_type_are_tolerated(spark):
+    extras = "map(1, 'x') AS tags", "map(2, 'y') AS context", "INTERVAL 1 DAY AS age", "NULL AS nothing"
+    table = spark.range(1).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", "'Q' AS text", *extras)
+    assert pairs(canonical_turns(turn_records(table)).select("turns").first()["turns"]) == EXCHANGE[:1]
+    assert chat_digests(turn_records(table.select("conv_id", "turn"))).first()["n_unrecognised"] == 1
+
+
 def test_an_endless_conversation_can_be_cut_into_parts(spark):
     table = canonical_turns(turn_table(spark, [(1, turn, "assistant", str(turn)) for turn in range(250)]))
     parts = by_id(read_back(format_chats(table, positions_per_part=100)), "part")

@@ -74,10 +74,17 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     Of rows that share an id, one with the text that stood for them stays. Rows without an id or without
     words belong to no group and stay.
     """
-    keepers = jaccard_join(docs, n, threshold).where("kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
+    losers = jaccard_join(docs, n, threshold).where("NOT kept").select("doc_id")
+    counted = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.count("doc_id").alias("rows"))
+    repeated = materialize(counted.where("rows > 1").select("doc_id"))
+    listed = materialize(losers.union(repeated))
+    single = docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
+    if repeated.isEmpty():
+        return single
+    staying = repeated.join(losers, "doc_id", "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(staying, "doc_id", "left_semi")
     one_each = rows.groupBy("doc_id").agg(F.max_by("row", F.xxhash64(F.col("row.text").cast("string"))).alias("row"))
-    return one_each.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    return single.union(one_each.select("row.*"))
 
 
 def _profiles(texts: DataFrame, shingler: Shingler, rule: Jaccard) -> DataFrame:

@@ -6,15 +6,14 @@ Further columns pass through unchanged, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from colshield.llm import jobs
-from colshield.llm.decontamination import drop_contaminated
+from colshield.llm.decontamination import cut_benchmark_spans
 from colshield.llm.jaccard_join import drop_near_duplicates
-from colshield.llm.mixing import fit_mixture, sample_mixture, with_tokens_and_topic
+from colshield.llm.mixing import draw_mixture, fit_mixture, with_tokens_and_topic
 from colshield.llm.substring_dedup import cut_repeated_passages
 from colshield.llm.toxicity import drop_toxic
-from colshield.sources.storage import materialize
+from colshield.sources.storage import materialize_step
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +35,21 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is text of the benchmark in ``sf_dir``."""
+    """Drop the documents of which a twentieth or more is text of the benchmark in ``sf_dir``.
+
+    From those that stay, every word of benchmark text is cut, and ``n_chars`` follows.
+    """
     benchmark = jobs.read_table(spark, sf_dir, "benchmark")
-    return drop_contaminated(docs, benchmark, jobs.BENCHMARK_WORDS, jobs.CONTAMINATED_PERCENT)
+    return cut_benchmark_spans(docs, benchmark, jobs.BENCHMARK_WORDS, jobs.CONTAMINATED_PERCENT, "n_chars")
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix, adding or replacing ``n_tokens``, ``topic`` and ``probability``. Null is a source too."""
+    """Draw the training mix, adding or replacing ``n_tokens``, ``probability`` and ``margin_miss``.
+
+    A ``topic`` is learned from the texts unless they have one. Null is a source too.
+    """
     described = with_tokens_and_topic(docs)
-    mixture = fit_mixture(described, jobs.MIX_TARGETS, jobs.MIX_TOKEN_SHARE)
-    return sample_mixture(described, mixture).where(F.col("sampled")).drop("sampled")
+    return draw_mixture(described, fit_mixture(described, jobs.MIX_TARGETS, jobs.MIX_TOKEN_SHARE))
 
 
 STAGES = [
@@ -61,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``, and return the stored result of the last."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(stage, spark, docs, sf_dir)
     return docs

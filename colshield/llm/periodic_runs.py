@@ -2,7 +2,8 @@
 
 In a run of period ``q`` and length ``n``, ``n - q`` consecutive words equal the word ``q`` further on. So a grid with
 that spacing meets every such run, and the grids of all periods add up to a harmonic sum. At each grid point, two
-extension queries on the text's grammar give the exact ends of the run. Words are compared by their bytes, not by hashes.
+extension queries on the text's grammar give the exact ends of the run. Words are compared by their bytes, not by
+hashes.
 """
 
 from collections.abc import Iterator
@@ -42,12 +43,13 @@ def find_periodic_runs(docs: DataFrame, least_repeats: int = 4, least_words: int
     """Add each text's ``n_words``, its ``runs`` by start and period, ``n_dropped`` and its ``collapsed_text``.
 
     Words are separated by ASCII white space and numbered from 0. A run has a ``start``, a ``length`` of at least
-    ``least_words`` and ``least_repeats`` periods, and its smallest ``period``; no neighbouring word extends it. Runs may
-    overlap and nest. A word that some run holds after its first period is dropped, with the white space before it.
+    ``least_words`` and ``least_repeats`` periods, and its smallest ``period``; no neighbouring word extends it. Runs
+    may overlap and nest. A word that some run holds after its first period is dropped, with the white space before
+    it.
 
     This is one pass without a shuffle, and a row's result depends on its whole text alone: ids may be null or
-    repeated. A text without a run, a null or empty one included, is its own collapsed text. A task needs about 200 bytes
-    for each word of its longest text. Columns of the same names are replaced, and an empty table gives no rows.
+    repeated. A text without a run, a null or empty one included, is its own collapsed text. A task needs about 200
+    bytes for each word of its longest text. Columns of the same names are replaced, and an empty table gives no rows.
     """
     if least_repeats < 2:
         raise ValueError("a run repeats at least twice")

@@ -20,6 +20,9 @@ class Level:
     bounds: np.ndarray
     of_blocks: bool
 
+    def mirrored(self) -> "Level":
+        return Level(self.symbols[::-1], self.bounds[-1] - self.bounds[::-1], self.of_blocks)
+
     def parents(self, places: np.ndarray) -> np.ndarray:
         return self.bounds.searchsorted(places, "right") - 1
 
@@ -51,7 +54,7 @@ class Grammar:
 
     def mirrored(self) -> "Grammar":
         """The grammar of the sequence read backwards."""
-        return Grammar([Level(own.symbols[::-1], own.bounds[-1] - own.bounds[::-1], own.of_blocks) for own in self.levels])
+        return Grammar([level.mirrored() for level in self.levels])
 
     def extension(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For pairs of different places, how many terminals agree from there on.

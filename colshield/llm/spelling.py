@@ -55,8 +55,9 @@ class PartEnum:
         if self.parts <= ignored:
             raise ValueError(f"{self.partitions} partitions need more than {ignored} parts each")
         parts = [sum(1 << bit for bit in range(part, _DIMENSIONS, n_parts)) for part in range(n_parts)]
-        choices = (combinations(parts[first :: self.partitions], self.parts - ignored) for first in range(self.partitions))
-        return np.array([sum(kept) for choice in choices for kept in choice], np.uint64).view(np.int64).tolist()
+        partitions = [parts[first :: self.partitions] for first in range(self.partitions)]
+        masks = [sum(kept) for partition in partitions for kept in combinations(partition, self.parts - ignored)]
+        return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def word_occurrences(docs: DataFrame, shortest: int = 7, letters: str = LATIN_LETTERS) -> DataFrame:
@@ -164,8 +165,8 @@ def _near_words(blocks: DataFrame, scheme: PartEnum) -> DataFrame:
 
     one, other = signed.alias("one"), signed.alias("other")
     pairs = one.hint("merge").join(other, ["signature", "block"]).where(_is_near_and_met_first(masks))
-    ends = [F.struct(F.col(f"{a}.rank"), F.col(f"{b}.rank").alias("near")) for a, b in (("one", "other"), ("other", "one"))]
-    tallies = pairs.select(F.inline(F.array(*ends))).groupBy("rank")
+    from_each_end = F.stack(F.lit(2), "one.rank", "other.rank", "other.rank", "one.rank")
+    tallies = pairs.select(from_each_end.alias("rank", "near")).groupBy("rank")
     with default_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
         return materialize(tallies.agg(F.count("*").alias("n_near"), F.min("near").alias("commonest")))
 

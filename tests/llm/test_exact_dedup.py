@@ -59,8 +59,8 @@ def test_a_third_of_all_rows_may_be_one_text(spark):
     text = F.when(F.col("id") % 3 == 0, "the same notice").otherwise(F.col("id").cast("string"))
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     found = group_exact_copies(docs, F.length("text").alias("n_chars"), copies_per_task=100)
-    hot = found.where("group_size > 1").groupBy("keep_id", "group_size", "n_chars").agg(F.count("*"), F.count_if("kept"))
-    assert_rows(hot, [(29_997, 10_000, 15, 10_000, 1)])
+    hot = found.where("group_size > 1").groupBy("keep_id", "group_size", "n_chars")
+    assert_rows(hot.agg(F.count("*"), F.count_if("kept")), [(29_997, 10_000, 15, 10_000, 1)])
 
 
 def test_an_empty_table_gives_no_rows(spark):

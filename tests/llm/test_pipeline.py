@@ -1,6 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from colshield.llm.decontamination import find_contamination
+from colshield.llm.jobs import read_table
 from colshield.sources.storage import materialize
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 from tests.support.compare import records, stored
@@ -15,16 +19,16 @@ def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_s
     toxic = (10, f"{prose(5, 50)} you stupid idiot {prose(6, 50)}")
     copies = [(11, prose(2, 300)), (12, edited(prose(2, 300), 0, 3)), clean[4]]
     repeating = (13, f"{prose(7, 200)} {passage}")
-    leaking = (14, f"{prose(8, 40)} {leak}")
+    leaking = [(14, f"{prose(8, 40)} {leak}"), (15, f"{prose(9, 3_000)} {leak} end")]
     extra = {"lang": "en", "source": "web", "n_chars": 0, "score": "mine", "n_words": "mine", "kept": "mine"}
-    docs = documents(spark, [*clean, toxic, *copies, repeating, leaking], **extra)
+    docs = documents(spark, [*clean, toxic, *copies, repeating, *leaking], **extra)
 
-    cut = (13, f"{prose(7, 200)} ")
-    expected = [[*copies, repeating, leaking], [repeating, leaking], [cut, leaking], [cut]]
+    cut = [(13, f"{prose(7, 200)} "), (15, f"{prose(9, 3_000)} end")]
+    expected = [[*copies, repeating, *leaking], [repeating, *leaking], [cut[0], *leaking], cut]
     for (_, stage), others in zip(corpus_pipeline.STAGES, expected):
         before, docs = docs.dtypes, materialize(stage(spark, docs, larger_sample_dir))
         wanted = [
-            {"doc_id": one, "text": text, **extra} | ({"n_chars": len(text)} if (one, text) == cut else {})
+            {"doc_id": one, "text": text, **extra} | ({"n_chars": len(text)} if (one, text) in cut else {})
             for one, text in clean + others
         ]
         assert docs.dtypes == before
@@ -34,7 +38,8 @@ def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_s
 def test_mixing_takes_null_sources_and_odd_texts(spark, sample_dir):
     docs = documents(spark, list(enumerate(ODD_TEXTS * 20)), lang="en", sampled="mine")
     docs = docs.selectExpr("*", "nullif(string(doc_id % 3), '0') AS source")
-    assert {row["source"] for row in records(corpus_pipeline.mixing(spark, docs, sample_dir))} == {None, "1", "2"}
+    mixed = records(corpus_pipeline.mixing(spark, docs, sample_dir))
+    assert {(row["source"], row["sampled"]) for row in mixed} == {(None, "mine"), ("1", "mine"), ("2", "mine")}
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -43,6 +48,11 @@ def test_an_empty_table_stays_empty(spark, sample_dir, name, stage):
 
 
 def test_a_whole_run_keeps_about_half_of_the_clean_documents(spark, larger_sample_dir):
-    mixed = records(corpus_pipeline.run(spark, larger_sample_dir))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, result = set(shared.glob("*")), corpus_pipeline.run(spark, larger_sample_dir)
+    assert len(set(shared.glob("*")) - before) == len(corpus_pipeline.STAGES)
+    assert find_contamination(result, read_table(spark, larger_sample_dir, "benchmark")).where("n_hit > 0").isEmpty()
+
+    mixed = records(result)
     assert 250 < len({row["doc_id"] for row in mixed}) == len(mixed) < 500
     assert all(row["n_chars"] == len(row["text"]) and 0 < row["probability"] <= 1 for row in mixed)

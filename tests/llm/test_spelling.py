@@ -15,7 +15,7 @@ SCHEMES = [PartEnum(), PartEnum(partitions=2, parts=3), PartEnum(partitions=3, p
 
 def edits(word, alphabet):
     cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
-    return {head + letter + tail[skip:] for head, tail in cuts for letter in ("", *alphabet) for skip in (0, 1)} - {word}
+    return {head + new + tail[skip:] for head, tail in cuts for new in ("", *alphabet) for skip in (0, 1)} - {word}
 
 
 def groups_by_brute_force(counts, ratio=10):
@@ -78,6 +78,6 @@ def test_long_chains_long_words_ties_and_odd_rows(spark):
 
 def test_words_are_whole_runs_of_letters_with_only_ascii_lowered(spark):
     row = (None, "Élégance, élégance; ELEGANCE-elegance3elegance short short łelegance uniquely")
-    occurrences = word_occurrences(documents(spark, [row, (1, None), (2, ""), (3, "Élégance"), (3, "Élégance")], word="mine"))
-    assert_rows(count_words(occurrences), [("Élégance", 3), ("elegance", 4)])
+    docs = documents(spark, [row, (1, None), (2, ""), (3, "Élégance"), (3, "Élégance")], word="mine")
+    assert_rows(count_words(word_occurrences(docs)), [("Élégance", 3), ("elegance", 4)])
     assert records(group_spellings(count_words(word_occurrences(documents(spark, []))))) == []

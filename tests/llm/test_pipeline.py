@@ -11,7 +11,7 @@ from tests.support.compare import records, stored
 
 
 def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_sample_dir):
-    passage, leak = prose(1, 60), stored(larger_sample_dir, "benchmark")[0]["text"]
+    passage, (leak, slight_leak) = prose(1, 60), (row["text"] for row in stored(larger_sample_dir, "benchmark")[:2])
     clean = [
         *enumerate([None, "", " \n", prose(2, 300), f"{prose(3, 100)} {passage}", prose(4, 30_000)]), (None, "no id")
     ]
@@ -19,7 +19,7 @@ def test_each_stage_removes_what_was_planted_and_leaves_the_rest(spark, larger_s
     toxic = (10, f"{prose(5, 50)} you stupid idiot {prose(6, 50)}")
     copies = [(11, prose(2, 300)), (12, edited(prose(2, 300), 0, 3)), clean[4]]
     repeating = (13, f"{prose(7, 200)} {passage}")
-    leaking = [(14, f"{prose(8, 40)} {leak}"), (15, f"{prose(9, 3_000)} {leak} end")]
+    leaking = [(14, f"{prose(8, 40)} {leak}"), (15, f"{prose(9, 3_000)} {slight_leak} end")]
     extra = {"lang": "en", "source": "web", "n_chars": 0, "score": "mine", "n_words": "mine", "kept": "mine"}
     docs = documents(spark, [*clean, toxic, *copies, repeating, *leaking], **extra)
 

@@ -92,7 +92,9 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
-    ciphers = [_cipher(args), *aes_ciphers(_earlier_keys(args))] if args.cipher else []
+    ciphers = [_cipher(args)] if args.cipher else []
+    if args.cipher in _KEYED_CIPHERS:
+        ciphers += map(_KEYED_CIPHERS[args.cipher], _earlier_keys(args))
     if not ciphers and not args.from_backups:
         raise UsageError("a rollback needs --cipher, --from-backups or both")
     warehouse, undo = Warehouse(spark, args.data, args.work), Undo(ciphers, args.from_backups, args.again)

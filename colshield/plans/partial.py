@@ -31,8 +31,7 @@ def lay_out(table: Table, keys: Sequence[str], parts: int) -> Version:
     """
     rows = table.read()
     keys = resolve(keys, rows.columns)
-    numbers = table.spark.range(1, parts + 1).select(F.col("id").alias(GROUP), F.col("id").cast("int").alias("part_no"))
-    return table.publish_files(with_part_number(rows, GROUP, keys, parts), keys, numbers, shuffled=True)
+    return table.publish_files(with_part_number(rows, GROUP, keys, parts).repartition(GROUP), keys)
 
 
 def migrate_ranges(
@@ -52,14 +51,22 @@ def migrate_ranges(
 
 
 class PartialRun:
-    """One run over the files of a table that overlap some key ranges. A guard judges all cells of those files."""
+    """One run over the files of a table, or of one ``part``, that overlap some key ranges.
 
-    def __init__(self, table: Table, spec: TableSpec, protection: Protection, ranges: DataFrame):
+    A guard judges all cells of those files.
+    """
+
+    def __init__(
+        self, table: Table, spec: TableSpec, protection: Protection, ranges: DataFrame, part: int | None = None
+    ):
         self._table, self._protection, self._blank = table, protection, table.blank()
         self.spec = protect.resolve_spec(self._blank, spec)
         self._ranges = KeyRanges(ranges, self._blank.select(*map(column, self.spec.keys)).schema)
         self._files = table.manifest(self.spec.keys)
-        self._entries = fetched(self._ranges.flag_overlaps(self._files.entries, "_overlaps"))
+        flagged = self._ranges.flag_overlaps(self._files.entries, "_overlaps")
+        if part is not None:
+            flagged = flagged.withColumn("_overlaps", F.col("_overlaps") & (F.col("part_no") == part))
+        self._entries = fetched(flagged)
         self._overlapping = self._read(self._entries.where("_overlaps"))
         self._findings = protection.judge(self._overlapping, self.spec)
         self.inside = F.col("_inside")

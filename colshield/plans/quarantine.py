@@ -1,7 +1,8 @@
 """Migrating around the rows whose ciphertext would not fit, and coming back for them later.
 
 Such a row stays whole and plain. The quarantine table lists the key, column and needed width of each cell
-that overflows, and no value. Rows are noted with their ``outcome`` and ``overflow_columns``.
+that overflows, and no value. Rows are noted with their ``outcome`` and ``overflow_columns``. Quarantined rows are
+strewn all over a table, so they are stored in files of their own, and coming back rewrites nothing else.
 """
 
 from collections.abc import Mapping
@@ -13,6 +14,7 @@ from colshield.functions.columns import any_null, column, names_where, require_f
 from colshield.operators.layout import per_column
 from colshield.plans.partial import PartialRun
 from colshield.plans.table import Protection, checked_rows, kept_partitions, spread_for, verify_if_asked
+from colshield.sources.manifest import GROUP
 from colshield.sources.table import Version
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
@@ -20,6 +22,8 @@ from colshield.spec import TableSpec
 Widths = Mapping[str, int | None]
 
 _NOTES = ("outcome", "overflow_columns")
+_OUTCOMES = ("WRITTEN", "FILTERED", "QUARANTINED")
+_MIGRATED_PART, _QUARANTINED_PART = 1, 2
 
 
 def quarantine_name(table: str) -> str:
@@ -40,13 +44,15 @@ def migrate_what_fits(warehouse: Warehouse, spec: TableSpec, protection: Protect
         verify_if_asked(rows, written.rows, spec, protection)
         held = written.rows.where(F.col("outcome") == "QUARANTINED")
         warehouse.table(quarantine_name(spec.name)).publish(_overflowing_cells(held, spec, protection, widths))
-        written.counts.update(findings)
+        outcomes = written.rows.agg(*[F.count_if(F.col("outcome") == own).alias(own.lower()) for own in _OUTCOMES])
+        written.counts.update(outcomes.first().asDict() | findings)
 
     checked = spread_for(protection.cipher, rows).withColumn("overflow_columns", _overflows(spec, protection, widths))
     fits = F.size("overflow_columns") == 0
-    return table.publish(
-        protection.encrypt_where(checked, spec.targets, fits).withColumn("outcome", _outcome(fits, "WRITTEN")),
-        counts={o.lower(): F.count_if(F.col("outcome") == o) for o in ("WRITTEN", "FILTERED", "QUARANTINED")},
+    judged = {"outcome": _outcome(fits, "WRITTEN"), GROUP: F.when(fits, _MIGRATED_PART).otherwise(_QUARANTINED_PART)}
+    return table.publish_files(
+        protection.encrypt_where(checked, spec.targets, fits).withColumns(judged),
+        spec.keys,
         notes=_NOTES,
         omit=["cells_encrypted"],
         partition_by=kept_partitions(table, spec),
@@ -57,13 +63,17 @@ def migrate_what_fits(warehouse: Warehouse, spec: TableSpec, protection: Protect
 def reprocess(warehouse: Warehouse, spec: TableSpec, protection: Protection, widths: Widths) -> Version:
     """Migrate the quarantined rows that fit the new ``widths``, which makes them ``REPROCESSED``.
 
-    Each listed key is a range of a partial run, so files without such a row are shared with the version before.
-    Rows leave the quarantine only after the table is published, so an interrupted run can be repeated.
+    Each listed key is a range of a partial run. That opens only the files set aside for these rows, or, if another
+    job has moved them since, the files that overlap their keys. Rows leave the quarantine only after the table is
+    published, so an interrupted run can be repeated.
     """
     quarantine = warehouse.table(quarantine_name(spec.name))
     listed = quarantine.read()
-    points = listed.select(*[column(key).alias(f"{end}_{key}") for end in ("first", "last") for key in spec.keys])
-    run = PartialRun(warehouse.table(spec.name), spec, protection, points.distinct())
+    keys = listed.where(~any_null(spec.keys)).select(*map(column, spec.keys)).distinct()
+    points = keys.select(*[column(key).alias(f"{end}_{key}") for end in ("first", "last") for key in spec.keys])
+    run = PartialRun(warehouse.table(spec.name), spec, protection, points, _QUARANTINED_PART)
+    if not keys.join(run.rows_inside(), list(spec.keys), "left_anti").isEmpty():
+        run = PartialRun(warehouse.table(spec.name), spec, protection, points)
 
     overflows, earlier = _overflows(run.spec, protection, widths), run.note("outcome", "string")
     fits = F.size(overflows) == 0

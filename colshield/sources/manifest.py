@@ -5,6 +5,7 @@ path ``file`` from there, ``n_bytes``, ``row_count``, and ``first_<key>`` and ``
 about as large as the file listing that Spark's driver holds for any scan, so it may be fetched.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from colshield.functions.columns import column
 from colshield.operators.layout import union_all
+from colshield.session import default_setting
 from colshield.sources.storage import Location
 
 # The home of the files that came as the table's input.
@@ -25,6 +27,7 @@ FILE = "_colshield_file"
 GROUP = "colshield_group"
 
 _FILE_FIELDS = "struct<home: string, file: string, n_bytes: bigint>"
+_WILDCARD = re.compile(r"([*?\[\]{}\\])")
 
 
 @dataclass(frozen=True)
@@ -52,11 +55,10 @@ class Manifest:
             listed[home].append(file)
 
         def scan_of(home: str, files: Sequence[str]) -> DataFrame:
-            folder, reader = self.locate(home), spark.read.schema(self.schema)
-            if folder.is_file():
-                rows = reader.parquet(folder.path)
+            if (folder := self.locate(home)).is_file():
+                rows = spark.read.schema(self.schema).parquet(folder.path)
             else:
-                rows = reader.option("basePath", folder.path).parquet(*[(folder / file).path for file in files])
+                rows = read_paths(folder, self.schema, [(folder / _WILDCARD.sub(r"\\\1", own)).path for own in files])
             rows = rows if condition is None else rows.where(condition)
             return rows.select(*map(column, self.schema.names), file_of(home, files[0].count("/")))
 
@@ -66,6 +68,13 @@ class Manifest:
         return spark.range(0).select(*blanks, F.lit(None).cast(_FILE_FIELDS).alias(FILE))
 
 
+def read_paths(home: Location, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Scan paths below a home, with its partition columns. They are listed by one task a core, not one a path."""
+    cores = str(home.spark.sparkContext.defaultParallelism)
+    with default_setting(home.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return home.spark.read.schema(schema).option("basePath", home.path).parquet(*paths)
+
+
 def file_of(home: str, depth: int) -> Column:
     """The ``FILE`` of each row of a scan whose files lie ``depth`` folders below ``home``."""
     path = F.substring_index("_metadata.file_path", "/", -depth - 1)

@@ -18,6 +18,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from itertools import count
 from urllib.parse import unquote
 
@@ -28,7 +29,17 @@ from pyspark.sql.types import StructType
 from colshield.errors import ConcurrentWriteError, NoDataError
 from colshield.functions.columns import column
 from colshield.operators.layout import union_all
-from colshield.sources.manifest import FILE, GROUP, INPUT, Manifest, as_parts, bound_names, describe_files, file_of
+from colshield.sources.manifest import (
+    FILE,
+    GROUP,
+    INPUT,
+    Manifest,
+    as_parts,
+    bound_names,
+    describe_files,
+    file_of,
+    read_paths,
+)
 from colshield.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -41,12 +52,17 @@ _PARTITIONS = "*=*"
 
 @dataclass(frozen=True)
 class Version:
-    """A written version: its rows as read back from storage, and the counts taken while writing."""
+    """A written version, and the counts taken while writing."""
 
     number: int
-    rows: DataFrame
+    read: Callable[[], DataFrame]
     counts: dict[str, int]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows with their notes, as read back from storage. No file is listed until they are asked for."""
+        return reveal_notes(self.read())
+
 
 BeforeCommit = Callable[[Version], None]
 
@@ -160,12 +176,11 @@ class Table:
             stored = self._manifest_of(receipt)
             if [name for name in stored.entries.columns if name.startswith(("first_", "last_"))] == bound_names(keys):
                 return stored
-            rows = stored.scan()
-        else:
-            depth = len(receipt.partition_by if receipt else self.partition_columns())
-            reader, homes = self.spark.read.schema(self._schema(receipt)), receipt.folders if receipt else [INPUT]
-            rows = union_all(reader.parquet(self._home(own).path).select("*", file_of(own, depth)) for own in homes)
-        return Manifest(as_parts(describe_files(rows, keys), keys), self._schema(receipt), self._home)
+            return stored.only(as_parts(describe_files(stored.scan(), keys), keys))
+        schema, depth = self._schema(receipt), len(receipt.partition_by if receipt else self.partition_columns())
+        reader, homes = self.spark.read.schema(schema), receipt.folders if receipt else [INPUT]
+        rows = union_all(reader.parquet(self._home(own).path).select("*", file_of(own, depth)) for own in homes)
+        return Manifest(as_parts(describe_files(rows, keys), keys), schema, self._home)
 
     def read_version(self, number: int) -> DataFrame:
         """The rows that a published version wrote, without notes."""
@@ -215,7 +230,7 @@ class Table:
         self,
         rows: DataFrame,
         keys: Sequence[str],
-        parts: DataFrame,
+        parts: DataFrame | None = None,
         shared: DataFrame | None = None,
         *,
         counts: Mapping[str, int] | None = None,
@@ -227,27 +242,28 @@ class Table:
     ) -> Version:
         """Like ``publish``, but the version is ``rows`` together with the ``shared`` entries of the current manifest.
 
-        Each ``GROUP`` of the rows gets files of its own, sorted by ``keys``, and ``parts`` gives its ``part_no``. The
-        shared files are neither read nor copied, and ``before_commit`` sees only the rows that were written.
+        Each ``GROUP`` of the rows gets files of its own, sorted by ``keys``. It is their ``part_no``, unless ``parts``
+        gives one. The shared files are neither read nor copied, and ``before_commit`` sees only the rows written.
         """
         base = self.version() if self._version_read is None else self._version_read
         partition_by = self.partition_columns() if partition_by is None else list(partition_by)
         folders = [GROUP, *partition_by]
-        grouped = rows.repartition(*map(column, folders)) if shuffled else rows
+        grouped = rows.hint("rebalance", *folders) if shuffled else rows
         stored = _as_stored(grouped.sortWithinPartitions(*map(column, (*folders, *keys))), notes, omit)
 
         number = self.reserve()
         files = self._entry(number)
         stored.write.parquet(files.path, partitionBy=folders)
-        written = self.spark.read.schema(stored.schema).parquet(files.path)
+        written = read_paths(files, stored.schema, [files.path])
         added = describe_files(written.select("*", file_of(files.name, len(folders))), keys, GROUP)
-        entries = parts.join(added, GROUP).drop(GROUP)
+        numbered = added.withColumnRenamed(GROUP, "part_no") if parts is None else added.join(parts, GROUP)
+        entries = numbered.select(F.col("part_no").cast("int"), *map(column, added.drop(GROUP).columns))
         entries = entries if shared is None else entries.unionByName(shared)
         entries.repartition(1).write.parquet(self._entry(number, ".manifest").path)
 
         schema, counts = stored.drop(GROUP).schema.jsonValue(), dict(counts or {})
         if before_commit:
-            before_commit(Version(number, reveal_notes(written.drop(GROUP)), counts))
+            before_commit(Version(number, lambda: written.drop(GROUP), counts))
         listed = entries.schema.jsonValue()
         return self._commit(base, _Receipt(number, [files.name], partition_by, counts, schema, manifest=listed))
 
@@ -336,7 +352,7 @@ class Table:
         return version
 
     def _version(self, receipt: _Receipt) -> Version:
-        return Version(receipt.number, reveal_notes(union_all(self._scans_of(receipt))), receipt.counts)
+        return Version(receipt.number, lambda: union_all(self._scans_of(receipt)), receipt.counts)
 
     def _kept(self, snapshot: int | None) -> int:
         matching = [number for number in self.snapshots() if snapshot in (None, number)]

@@ -38,7 +38,7 @@ def store(warehouse, files):
     """Write each list of ``(id, note)`` rows as an input file, and return their paths."""
     folder = Path(warehouse.origin("notes").path)
     folder.mkdir(parents=True)
-    paths = [folder / f"file {number:03}.parquet" for number in range(len(files))]
+    paths = [folder / f"file [{number:03}].parquet" for number in range(len(files))]
     for path, rows in zip(paths, files, strict=True):
         columns = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
         pq.write_table(pa.table(columns, ["id", "note"]), path)
@@ -174,17 +174,21 @@ def test_laying_out_a_shuffled_table_lets_a_run_touch_one_part(spark, warehouse)
     assert_rows(measure_parts(table, version.number, NOTES), expected)
 
 
-def test_reprocessing_rewrites_only_the_files_of_rows_that_fit_now(warehouse):
+@pytest.mark.parametrize(("moved_since", "rows_read"), [(False, 2), (True, 20)])
+def test_reprocessing_reads_and_writes_only_the_files_of_quarantined_rows(warehouse, moved_since, rows_read):
     files = in_tens(8)
     files[2][3], files[6][0] = (23, "x" * 20), (60, "x" * 40)
     store(warehouse, files)
     before, table = migrate_what_fits(warehouse, NOTES, MARKING, {"note": 20}), warehouse.table("notes")
-    home = before.rows.where("id = 23").select(F.input_file_name()).first()[0]
+    assert before.counts == {"written": 78, "filtered": 0, "quarantined": 2}
+    before = lay_out(table, NOTES.keys, 8) if moved_since else before
 
     after = reprocess(warehouse, NOTES, MARKING, {"note": 40})
-    assert files_of(before.rows) - files_of(after.rows) == {Path(unquote(urlparse(home).path))}
+    (added,) = files_of(after.rows) - files_of(before.rows)
+    assert sum(row["read_count"] for row in records(run_record(table, after.number))) == rows_read
+    assert len(pq.read_table(added)) <= rows_read
     assert after.counts == {"rows_reprocessed": 1, "rows_left": 1}
-    held = [(23, MARKER + "x" * 20, "REPROCESSED", []), (60, "x" * 40, "QUARANTINED", ["note"])]
-    assert_rows(after.rows.where("outcome <> 'WRITTEN'").select("id", "note", "outcome", "overflow_columns"), held)
+    assert_rows(table.read(), [(key, MARKER * (key != 60) + note) for file in files for key, note in file])
+    held = after.rows.where("outcome <> 'WRITTEN'").select("id", "outcome", "overflow_columns")
+    assert_rows(held, [(23, "REPROCESSED", []), (60, "QUARANTINED", ["note"])])
     assert_rows(warehouse.read(quarantine_name("notes")), [(60, "note", 40, 51)])
-    assert sum(row["action"] != "UNREAD" for row in records(run_record(table, after.number))) <= 2

@@ -184,9 +184,9 @@ def test_reprocessing_reads_and_writes_only_the_files_of_quarantined_rows(wareho
     before = lay_out(table, NOTES.keys, 8) if moved_since else before
 
     after = reprocess(warehouse, NOTES, MARKING, {"note": 40})
-    (added,) = files_of(after.rows) - files_of(before.rows)
+    added = files_of(after.rows) - files_of(before.rows)
     assert sum(row["read_count"] for row in records(run_record(table, after.number))) == rows_read
-    assert len(pq.read_table(added)) <= rows_read
+    assert 0 < sum(len(pq.read_table(path)) for path in added) <= rows_read
     assert after.counts == {"rows_reprocessed": 1, "rows_left": 1}
     assert_rows(table.read(), [(key, MARKER * (key != 60) + note) for file in files for key, note in file])
     held = after.rows.where("outcome <> 'WRITTEN'").select("id", "outcome", "overflow_columns")

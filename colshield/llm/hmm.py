@@ -36,6 +36,11 @@ class HiddenMarkovModel:
         emitted /= emitted.sum(axis=0)
         return cls(moved[-1], moved[:-1], (1 - _BACK_OFF) * emitted + _BACK_OFF * unigram[:, None])
 
+    def unpacked(self, sequences: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of sequences that were packed as :func:`symbol_type`, and how many each has."""
+        symbol = symbol_type(len(self.emissions))
+        return np.frombuffer(b"".join(sequences), symbol), np.fromiter(map(len, sequences), np.int64) // symbol.itemsize
+
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all state paths, by the scaled forward recursion."""
         order, starts, widths = _lockstep(lengths)
@@ -135,6 +140,11 @@ class HiddenMarkovModel:
         return np.vstack([emitted, moves * self.transitions])
 
 
+def symbol_type(n_symbols: int) -> np.dtype:
+    """The smallest type that holds every symbol."""
+    return np.min_scalar_type(n_symbols - 1).newbyteorder("<")
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 

@@ -3,7 +3,7 @@
 Tokens are the words of a text, split at ASCII white space with A-Z lowered, and one end mark. The most frequent
 tokens are the model's symbols. All others share one symbol and divide its probability by their exact counts,
 which stay in a table. So the model that tasks receive is bounded, while every word of the corpus still has a
-probability of its own.
+probability of its own. Further passes can let each state divide that symbol in its own way.
 """
 
 import math
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from colshield.llm.arrays import HashIndex, offsets_of, to_lists, to_numpy
 from colshield.llm.corpus import most_frequent
-from colshield.llm.hmm import HiddenMarkovModel
+from colshield.llm.hmm import HiddenMarkovModel, symbol_type
+from colshield.llm.word_emissions import fit_word_emissions, with_scores
 from colshield.llm.words import Words, text_chunks
 from colshield.sources.storage import materialize
 
@@ -43,6 +44,7 @@ def score_with_language_model(
     n_symbols: int = 32_768,
     smoothing: float = 0.1,
     seed: int = 0,
+    word_passes: int = 0,
 ) -> DataFrame:
     """Train on all rows for which ``held_out`` is not true, by ``passes`` of Baum-Welch, and score every row.
 
@@ -51,14 +53,15 @@ def score_with_language_model(
     ``score`` (log10 probability under the hidden Markov model) and its ``perplexity``. Both models cover the known
     tokens and one unknown. Training and scoring both run one chain through the whole text, however long. Words are
     told apart by 64-bit hashes. ``n_symbols`` sizes the model that every task holds, at 8 bytes a symbol and state;
-    above the size of the vocabulary, every word has emissions of its own.
+    above the size of the vocabulary, every word has emissions of its own. For a vocabulary too large for that,
+    ``word_passes`` further passes learn the emissions of all other words in a table that is joined to the texts.
 
     A null or empty text is just the end mark. Ids may be null or repeated, and a repeated row counts again.
     Without training rows every token is unknown and has probability 1. Other columns are ignored, and an empty
     table gives no rows.
     """
-    if n_symbols < 1:
-        raise ValueError("n_symbols must be positive")
+    if n_symbols < 1 or word_passes < 0:
+        raise ValueError("n_symbols must be positive, and word_passes must not be negative")
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string")
     )
@@ -72,7 +75,11 @@ def score_with_language_model(
     for _ in range(passes):
         expected = _expected_counts(encoded.where(~F.col("held_out")), model)
         model = HiddenMarkovModel.from_counts(expected, unigram)
-    return _scored(encoded, _rare_scores(encoded, counts, smoothing), vocabulary, model)
+    rare_scores = materialize(_rare_scores(encoded, counts, smoothing))
+    if not word_passes:
+        return _scored(encoded, rare_scores, vocabulary, model)
+    words = fit_word_emissions(encoded.where(~F.col("held_out")), model, word_passes, smoothing)
+    return _report(with_scores(encoded, model, words).join(rare_scores, "row", "left"), vocabulary)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,7 +123,7 @@ def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         log_masses = np.append(0, np.log10(vocabulary.masses[1:]))
         for chunk in text_chunks(batches):
             tokens, lengths = _tokens(chunk["text"])
-            symbols = (vocabulary.frequent.find(tokens) + 1).astype(_symbol_type(len(log_masses)))
+            symbols = (vocabulary.frequent.find(tokens) + 1).astype(symbol_type(len(log_masses)))
             rare, offsets = symbols == 0, offsets_of(lengths)
             columns = {
                 "doc_id": chunk["doc_id"],
@@ -131,16 +138,6 @@ def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(encode, _ENCODED)
 
 
-def _symbol_type(n_symbols: int) -> np.dtype:
-    return np.min_scalar_type(n_symbols - 1).newbyteorder("<")
-
-
-def _decoded(packed: pa.Array, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, and how many each has."""
-    pieces, symbol = packed.to_pylist(), _symbol_type(len(model.emissions))
-    return np.frombuffer(b"".join(pieces), symbol), np.fromiter(map(len, pieces), np.int64) // symbol.itemsize
-
-
 def _expected_counts(training: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     """One E-step over the corpus. Each task sums its own counts, and a shuffle adds them up row by row."""
     n_states = len(model.initial)
@@ -149,7 +146,7 @@ def _expected_counts(training: DataFrame, model: HiddenMarkovModel) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expected = np.zeros(shape)
         for batch in batches:
-            expected += model.expected_counts(*_decoded(batch["symbols"], model))
+            expected += model.expected_counts(*model.unpacked(batch["symbols"].to_pylist()))
         used = np.flatnonzero(expected.any(axis=1))
         yield pa.record_batch([used, *expected[used].T], ["line", *states])
 
@@ -170,12 +167,16 @@ def _rare_scores(encoded: DataFrame, counts: DataFrame, smoothing: float) -> Dat
 
 def _scored(encoded: DataFrame, rare_scores: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
     def forward(packed: pa.Array) -> pa.Array:
-        return pa.array(model.log10_likelihoods(*_decoded(packed, model)))
+        return pa.array(model.log10_likelihoods(*model.unpacked(packed.to_pylist())))
 
     chain = {"chain_score": F.arrow_udf(forward, "double")("symbols"), "n_rare": F.size("rare")}
-    rows = encoded.withColumns(chain).join(materialize(rare_scores), "row", "left")
-    n_tokens, rare_score = F.col("n_tokens"), F.coalesce("rare_score", F.lit(0.0))
-    score = F.col("chain_score") + rare_score - F.col("n_rare") * math.log10(vocabulary.masses[0])
+    rows = encoded.withColumns(chain).join(rare_scores, "row", "left")
+    shares = F.coalesce("rare_score", F.lit(0.0)) - F.col("n_rare") * math.log10(vocabulary.masses[0])
+    return _report(rows.withColumn("score", F.col("chain_score") + shares), vocabulary)
+
+
+def _report(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    n_tokens, score, rare_score = F.col("n_tokens"), F.col("score"), F.coalesce("rare_score", F.lit(0.0))
     return rows.select(
         "doc_id",
         "held_out",

@@ -12,20 +12,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colshield.errors import MigrationError, NoKeyError
+from colshield.errors import MigrationError
 from colshield.functions.cells import looks_protected
 from colshield.functions.ciphers import KEY_SIZES, AesEcb, AesGcm, Cipher, MarkerCipher, aes_ciphers
 from colshield.functions.plugin import PluginCipher
 from colshield.jobs.registry import all_jobs
-from colshield.operators.catalog import DEFAULT_SCHEMA, KEY_CATALOG, in_schema, primary_key_of
+from colshield.operators.catalog import DEFAULT_SCHEMA
 from colshield.operators.control import ACTIVE, COMPLETE, INACTIVE, SetStatus
 from colshield.operators.guard import KeyGuard
+from colshield.operators.keyring import Keyring
 from colshield.operators.undo import Undo
 from colshield.plans.database import StopRule
 from colshield.plans.partial import lay_out
-from colshield.plans.rollback import roll_back_database, roll_back_files
+from colshield.plans.rollback import roll_back_database, roll_back_files, roll_back_key_ranges
+from colshield.plans.rotation import rotate_files
 from colshield.plans.run import RunReport, preview_migration, rerun_tables, run_key_ranges, run_migration
-from colshield.plans.sites import DatabaseSite, FileSite, save_statuses, update_status
+from colshield.plans.sites import DatabaseSite, FileSite, primary_key, save_statuses, update_status
 from colshield.plans.table import Protection
 from colshield.session import build_session
 from colshield.sources.database import Database
@@ -66,10 +68,9 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
         raise UsageError("--rerun needs --table, and cannot be a --dry-run")
     if (args.live or args.atomic) and not args.database:
         raise UsageError("--live and --atomic need --database")
-    if (args.ranges or args.where) and (args.database or args.rerun or args.dry_run or len(args.table or []) != 1):
-        raise UsageError("--ranges needs --data and one --table, and cannot be a --rerun or a --dry-run")
-    if args.where and not args.ranges:
-        raise UsageError("--where needs --ranges")
+    if args.ranges and (args.rerun or args.dry_run):
+        raise UsageError("--ranges cannot be a --rerun or a --dry-run")
+    _check_ranges(args)
     warehouse = Warehouse(spark, args.data, args.work)
     cipher = _cipher(args)
     protected = (lambda cell: looks_protected(cell) | cipher.protects(cell)) if args.trust_shape else None
@@ -92,6 +93,7 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    _check_ranges(args)
     ciphers = [_cipher(args)] if args.cipher else []
     if args.cipher in _KEYED_CIPHERS:
         ciphers += map(_KEYED_CIPHERS[args.cipher], _earlier_keys(args))
@@ -100,16 +102,28 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, undo = Warehouse(spark, args.data, args.work), Undo(ciphers, args.from_backups, args.again)
     if args.database:
         report = roll_back_database(_database(spark, args), Ledger(warehouse), undo, args.table, dict(args.parameter))
+    elif args.ranges:
+        chosen = _ranges(spark, args.ranges), F.expr(args.where or "true")
+        report = roll_back_key_ranges(warehouse, undo, *args.table, *chosen, dict(args.parameter), args.schema)
     else:
         report = roll_back_files(warehouse, undo, args.table, dict(args.parameter))
     _conclude(spark, report, "cells_undone")
 
 
+def _rotate(spark: SparkSession, args: argparse.Namespace) -> None:
+    _check_ranges(args)
+    keys = [_key(args, "key"), *_earlier_keys(args)]
+    if not 1 < len(set(keys)) == len(keys):
+        raise UsageError("a rotation needs an --earlier-key-file, and all keys must differ")
+    warehouse, parameters = Warehouse(spark, args.data, args.work), dict(args.parameter)
+    ranges = _ranges(spark, args.ranges) if args.ranges else None
+    report = rotate_files(warehouse, Keyring(keys), args.table, ranges, parameters, args.schema, args.verify)
+    _conclude(spark, report, "cells_rotated")
+
+
 def _lay_out(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.data, args.work)
-    if not (keys := primary_key_of(in_schema(warehouse.read(KEY_CATALOG), args.schema), args.table)):
-        raise NoKeyError(f"{args.table} has no primary key")
-    lay_out(warehouse.table(args.table), keys, args.parts)
+    lay_out(warehouse.table(args.table), primary_key(warehouse, args.table, args.schema), args.parts)
 
 
 def _conclude(spark: SparkSession, report: RunReport, changed_cells: str) -> None:
@@ -182,6 +196,13 @@ def _guard(args: argparse.Namespace) -> KeyGuard | None:
     return KeyGuard(aes_ciphers([_key(args, "key"), *_earlier_keys(args)]), args.tolerate_unopened)
 
 
+def _check_ranges(args: argparse.Namespace) -> None:
+    if args.ranges and (args.database or len(args.table or []) != 1):
+        raise UsageError("--ranges needs --data and one --table")
+    if args.where and not args.ranges:
+        raise UsageError("--where needs --ranges")
+
+
 def _ranges(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
 
@@ -239,15 +260,17 @@ def _parser() -> argparse.ArgumentParser:
     cipher.add_argument("--plugin-pattern", help="a regular expression that recognises the plug-in's ciphertext")
     pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    run = argparse.ArgumentParser(add_help=False, parents=[site, cipher])
-    run.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
-    run.add_argument("--earlier-key-file", type=Path, action="append", default=[], help="a further key of the table")
+    launch = argparse.ArgumentParser(add_help=False)
+    launch.add_argument("--parameter", help="a launch parameter for the ledger", **pairs)
+    launch.add_argument("--earlier-key-file", type=Path, action="append", default=[], help="a further key of the table")
+    launch.add_argument("--ranges", help="only these keys: a Parquet or .csv table of first_<key> and last_<key>")
+
+    run = argparse.ArgumentParser(add_help=False, parents=[site, cipher, launch])
+    run.add_argument("--where", help="within --ranges, only the rows that meet this SQL condition")
 
     migrate = commands.add_parser("migrate", parents=[run], help="migrate every active table")
     migrate.add_argument("--table", action="append", help="only this table; may be repeated")
     migrate.add_argument("--rerun", action="store_true", help="first reactivate the tables if they are complete")
-    migrate.add_argument("--ranges", help="only these keys: a Parquet or .csv table of first_<key> and last_<key>")
-    migrate.add_argument("--where", help="within --ranges, only the rows that meet this SQL condition")
     migrate.add_argument("--dry-run", action="store_true", help="only count what would be encrypted")
     migrate.add_argument("--trust-shape", action="store_true", help="also skip cells that merely look encrypted")
     migrate.add_argument("--tolerate-unopened", type=float, default=0, help="a column's share that no key need open")
@@ -269,6 +292,15 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("--again", action="store_true", help="take a further layer off what was rolled back before")
     rollback.set_defaults(handle=_roll_back)
 
+    rotate = commands.add_parser("rotate", parents=[launch], help="move the ciphertext of stored tables to a new key")
+    rotate.add_argument("--data", required=True, help="the folder of the input tables")
+    rotate.add_argument("--work", required=True, help="the folder for table versions and the ledger")
+    rotate.add_argument("--schema", default=DEFAULT_SCHEMA)
+    rotate.add_argument("--key-file", type=Path, help="the new key, a file of exactly 16, 24 or 32 bytes")
+    rotate.add_argument("--table", action="append", help="only this table; may be repeated")
+    rotate.add_argument("--verify", action="store_true", help="prove that no content has changed before it counts")
+    rotate.set_defaults(handle=_rotate, database=None, where=None)
+
     layout = commands.add_parser("lay-out", help="store a table in key order, so that --ranges touches few files")
     layout.add_argument("table")
     layout.add_argument("--parts", type=int, required=True, help="the number of parts; about one for each gigabyte")

@@ -30,9 +30,10 @@ from colshield.operators.layout import per_column, per_table, spread, union_all
 from colshield.operators.ordering import with_position
 from colshield.plans.csv_import import import_dump
 from colshield.plans.nightly import NightlyRuns
-from colshield.plans.partial import lay_out, measure_parts, migrate_ranges, run_record
+from colshield.plans.partial import lay_out, measure_parts, migrate_ranges
 from colshield.plans.parts import BYTES_PER_PART, migrate_in_parts
 from colshield.plans.quarantine import migrate_what_fits, quarantine_name, reprocess
+from colshield.plans.rewrite import run_record
 from colshield.plans.run import run_migration
 from colshield.plans.sites import FileSite
 from colshield.plans.table import Protection, migrate

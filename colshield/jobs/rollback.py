@@ -4,6 +4,7 @@ Each of these is entered in the ledger, and makes the complete tables among thos
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,18 @@ from pyspark.sql import functions as F
 from colshield.functions.ciphers import PLACEHOLDER, Cipher, aes_ciphers
 from colshield.jobs import sql
 from colshield.jobs.shop import ORDERS, SAMPLE_KEYS, TABLE_NAMES
-from colshield.operators.undo import Undo
-from colshield.plans.rollback import roll_back_files, roll_back_to_snapshot, undone_targets
+from colshield.operators.keys import range_of_share
+from colshield.operators.undo import Undo, undone_by_name
+from colshield.plans.partial import lay_out
+from colshield.plans.rollback import (
+    roll_back_files,
+    roll_back_table,
+    roll_back_to_snapshot,
+    undo_ranges,
+    undone_targets,
+)
 from colshield.plans.table import Protection, migrate
+from colshield.sources.table import BeforeCommit, Table, Version
 from colshield.sources.warehouse import Warehouse
 
 
@@ -44,6 +54,44 @@ def restore_all_tables(
     return undone_targets(spark, report.raise_for_failure(allow_idle=True))
 
 
+def rollback_key_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cipher: Cipher = PLACEHOLDER,
+    parts: int = 20,
+    shares: Sequence[tuple[float, float]] = ((0.4, 0.5), (0, 1)),
+) -> DataFrame:
+    """Roll the orders back in runs over stretches of the key order, each rewriting only the files that it changes.
+
+    By default the ``shares`` are a trial on a tenth, then everything. A table without key bounds is first stored as
+    ``parts``. Returns each order's recipients, one layer short however many runs took them, and what opened each.
+    """
+    warehouse = Warehouse(spark, data_dir, work_dir)
+    orders = warehouse.table(ORDERS.name)
+    keys = orders.read().select(*ORDERS.keys)
+    if not orders.has_manifest():
+        lay_out(orders, ORDERS.keys, parts)
+    for start, end in shares:
+        ranges = range_of_share(keys, ORDERS.keys, start, end)
+        roll_back_table(warehouse, ORDERS.name, partial(_undo_orders, cipher, ranges))
+    return orders.read(notes=True).select(*ORDERS.keys, *ORDERS.targets, *map(undone_by_name, ORDERS.targets))
+
+
+ROLLBACK_KEY_RANGES_SQL = rf"""
+SELECT order_id,
+       regexp_replace(recipient_name, '^\[ENCRYPTED\]', '') AS recipient_name,
+       regexp_replace(recipient_phone, '^\[ENCRYPTED\]', '') AS recipient_phone,
+       CASE WHEN {sql.marked("o.recipient_name")} THEN 'MARKER' END AS recipient_name_undone_by,
+       CASE WHEN {sql.marked("o.recipient_phone")} THEN 'MARKER' END AS recipient_phone_undone_by
+FROM tb_order o"""
+
+
+def _undo_orders(cipher: Cipher, ranges: DataFrame, orders: Table, before_commit: BeforeCommit) -> Version:
+    return undo_ranges(orders, ORDERS, Undo([cipher]), ranges, before_commit=before_commit)
+
+
 def restore_snapshot(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, table: str, version: int | None = None
 ) -> DataFrame:

@@ -57,7 +57,7 @@ def upgrade_markers(rows: DataFrame, targets: Sequence[str], cipher: Cipher) ->
     """
     targets = resolve_targets(rows, targets)
     bare = {target: f"_bare_{place}" for place, target in enumerate(targets)}
-    stripped = rows.withColumns({bare[t]: F.when(is_marked(column(t)), _unmarked(column(t))) for t in targets})
+    stripped = rows.withColumns({bare[t]: F.when(is_marked(column(t)), unmarked(column(t))) for t in targets})
 
     changes = {t: F.coalesce(new_value(F.col(bare[t]), cipher), bare[t], column(t)) for t in targets}
     removed = sum(F.coalesce(_markers_between(column(t), F.col(bare[t])), F.lit(0)) for t in targets)
@@ -123,7 +123,7 @@ def _peel(cell: Column, ciphers: Sequence[Aes]) -> Column:
         return F.struct(inner.alias("inner"), core.alias("core"), *layers)
 
     def turn(before: Column, _: Column) -> Column:
-        bare = _unmarked(before["inner"])
+        bare = unmarked(before["inner"])
         markers = before["marker_layers"] + _markers_between(before["inner"], bare)
         after = state(open_any(bare, *ciphers), bare, markers, before["aes_layers"] + 1)
         return F.when(before["inner"].isNull(), before).otherwise(after)
@@ -134,7 +134,8 @@ def _peel(cell: Column, ciphers: Sequence[Aes]) -> Column:
     return F.when(is_marked(cell) | any_of(cipher.resembles(cell) for cipher in ciphers), peeled)
 
 
-def _unmarked(cell: Column) -> Column:
+def unmarked(cell: Column) -> Column:
+    """The cell without its leading placeholder prefixes."""
     return F.when(is_marked(cell), F.regexp_replace(cell, _LEADING_MARKERS, "")).otherwise(cell)
 
 

@@ -10,10 +10,12 @@ from colshield.functions.columns import any_null, names_where
 from colshield.operators.ordering import with_position, with_running_total
 from colshield.operators.skew import lookup
 
-# A table's step is named by a prefix and the table's name: for its encryption, that of some key ranges, its rollback.
+# A table's step is named by a prefix and the table's name: for its encryption, that of some key ranges, a rollback of
+# all or part of it, and a change of its key.
 STEP_PREFIX = "encryptionStep_"
 RANGE_STEP_PREFIX = "rangeStep_"
 ROLLBACK_STEP_PREFIX = "rollbackStep_"
+ROTATION_STEP_PREFIX = "rotationStep_"
 
 
 def encryption_steps(steps: DataFrame, prefix: str = STEP_PREFIX) -> DataFrame:

@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from colshield.functions.columns import any_of, column, count_true, require_free, resolve
 from colshield.operators import protect
-from colshield.operators.keys import KeyRanges, with_part_number
-from colshield.plans.table import Protection, kept_partitions, spread_for, verify_if_asked
-from colshield.sources.manifest import FILE, GROUP, bound_names
-from colshield.sources.storage import fetched
-from colshield.sources.table import Table, Version, reveal_notes
+from colshield.operators.keys import with_part_number
+from colshield.operators.undo import undone_by_name
+from colshield.plans.rewrite import RUN_NO, FileSelection, with_group
+from colshield.plans.table import Protection, verify_if_asked
+from colshield.sources.manifest import GROUP, bound_names
+from colshield.sources.table import Table, Version
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 
-# What a run did with a file, from the least to the most.
-_ACTIONS = ("UNREAD", "REUSED", "REWRITTEN")
-
 
 def lay_out(table: Table, keys: Sequence[str], parts: int) -> Version:
     """Publish a table in key order, as ``parts`` parts of equally many rows. The rows are shuffled once.
@@ -44,7 +42,7 @@ def migrate_ranges(
     ``written_in_run``.
     """
     table = warehouse.table(spec.name)
-    run, run_no = PartialRun(table, spec, protection, ranges), table.counts().get("run_no", 0) + 1
+    run, run_no = PartialRun(table, spec, protection, ranges), table.counts().get(RUN_NO, 0) + 1
     written_in = F.when(F.col("cells_encrypted") > 0, run_no).otherwise(run.note("written_in_run", "int"))
     chosen = run.inside if condition is None else run.inside & condition
     return run.publish(chosen, {"written_in_run": written_in}, protect.step_counts(), run_no=run_no)
@@ -61,19 +59,13 @@ class PartialRun:
     ):
         self._table, self._protection, self._blank = table, protection, table.blank()
         self.spec = protect.resolve_spec(self._blank, spec)
-        self._ranges = KeyRanges(ranges, self._blank.select(*map(column, self.spec.keys)).schema)
-        self._files = table.manifest(self.spec.keys)
-        flagged = self._ranges.flag_overlaps(self._files.entries, "_overlaps")
-        if part is not None:
-            flagged = flagged.withColumn("_overlaps", F.col("_overlaps") & (F.col("part_no") == part))
-        self._entries = fetched(flagged)
-        self._overlapping = self._read(self._entries.where("_overlaps"))
-        self._findings = protection.judge(self._overlapping, self.spec)
+        self._selection = FileSelection(table, self.spec, ranges, part)
+        self._findings = protection.judge(self._selection.rows, self.spec)
         self.inside = F.col("_inside")
 
     def rows_inside(self) -> DataFrame:
         """The rows inside the ranges, as they were before the run."""
-        return self._ranges.flag_rows(self._overlapping, "_inside").where(self.inside)
+        return self._selection.flag_inside(self._selection.rows, "_inside").where(self.inside)
 
     def note(self, name: str, kind: str) -> Column:
         """What earlier runs have noted under ``name`` about a row; null if nothing."""
@@ -88,68 +80,43 @@ class PartialRun:
         ``notes`` and ``counts`` can use a row's ``cells_encrypted``. The counts must add up over files, and are
         recorded together with the ``constants``.
         """
-        counted = self._count_by_file(chosen, notes, counts)
-        action = F.when(F.col("_changes"), "REWRITTEN").when(F.col("_overlaps"), "REUSED").otherwise("UNREAD")
-        decided = self._entries.withColumn(GROUP, F.xxhash64("home", "file")).join(counted, GROUP, "left")
-        decided = fetched(decided.withColumn("action", action))
-        replaced, shared = (decided.where(f"action {sign} 'REWRITTEN'") for sign in ("=", "<>"))
-        totals = decided.agg(*[F.coalesce(F.sum(f"_total_{name}"), F.lit(0)).alias(name) for name in counts])
-
-        source, noted = self._read(replaced), list({*self._table.notes(), *notes})
-        spread = spread_for(self._protection.cipher, source)
-        judged = self._judged(spread, chosen).withColumns(notes).drop("cells_encrypted")
-
-        def check_and_record(written: Version) -> None:
-            verify_if_asked(source, written.rows, self.spec, self._protection)
-            _by_part(decided).write.parquet(_record_path(self._table, written.number))
-
-        return self._table.publish_files(
-            self._protection.encrypt_where(judged, self.spec.targets, F.col("_chosen")),
-            self.spec.keys,
-            replaced.select(GROUP, "part_no"),
-            shared.select(*map(column, self._files.entries.columns)),
-            counts={**totals.first().asDict(), **self._findings, **constants},
-            notes=noted,
+        judged = self._judged(self._selection.rows, chosen)
+        earlier = {name: column(name) for name in notes if name in judged.columns}
+        renoted = any_of(~new.eqNullSafe(earlier.get(name)) for name, new in notes.items())
+        protection, spec = self._protection, self.spec
+        written = F.col("cells_encrypted") > 0
+        rewrite = self._selection.decide(judged, written, renoted, counts, protection.cipher.is_costly)
+
+        noted = self._judged(rewrite.rows, chosen).withColumns({**notes, **self._undo_notes()}).drop("cells_encrypted")
+        return rewrite.publish(
+            protection.encrypt_where(noted, spec.targets, F.col("_chosen")),
             omit=["_inside", "_chosen", "cells_encrypted"],
-            partition_by=kept_partitions(self._table, self.spec),
-            shuffled=spread is not source or not self._ranges.searchable,
-            before_commit=check_and_record,
+            notes=list(notes),
+            constants=self._findings | constants,
+            before_commit=lambda version: verify_if_asked(rewrite.source, version.rows, spec, protection),
         )
 
-    def _read(self, entries: DataFrame) -> DataFrame:
-        return _with_group(self._files.only(entries).scan())
-
     def _judged(self, rows: DataFrame, chosen: Column) -> DataFrame:
         """Add ``_chosen`` and the ``cells_encrypted`` that follow from it, without encrypting any."""
         pending = count_true(self._protection.is_pending(column(target)) for target in self.spec.targets)
-        flagged = self._ranges.flag_rows(rows, "_inside").withColumn("_chosen", chosen)
+        flagged = self._selection.flag_inside(rows, "_inside").withColumn("_chosen", chosen)
         return flagged.withColumn("cells_encrypted", F.when(F.col("_chosen"), pending).otherwise(0))
 
-    def _count_by_file(self, chosen: Column, notes: Mapping[str, Column], counts: Mapping[str, Column]) -> DataFrame:
-        judged, written = self._judged(self._overlapping, chosen), F.col("cells_encrypted") > 0
-        earlier = {name: column(name) for name in notes if name in judged.columns}
-        renoted = any_of(~new.eqNullSafe(earlier.get(name)) for name, new in notes.items())
-        return judged.groupBy(GROUP).agg(
-            F.bool_or(written | renoted).alias("_changes"),
-            F.count("*").alias("read_count"),
-            F.count_if(written).alias("write_count"),
-            *[value.alias(f"_total_{name}") for name, value in counts.items()],
-        )
-
-
-def run_record(table: Table, number: int) -> DataFrame:
-    """What the partial run that published a version did with each part: ``action``, ``read_count``, ``write_count``.
-
-    A part is ``REWRITTEN``, ``REUSED`` after being read, or ``UNREAD``; one of several files counts by the busiest.
-    """
-    return table.spark.read.parquet(_record_path(table, number))
+    def _undo_notes(self) -> dict[str, Column]:
+        """A cell that is encrypted again no longer counts as rolled back, or the next rollback would pass over it."""
+        noted = self._table.notes()
+        return {
+            way: F.when(F.col("_chosen") & self._protection.is_pending(column(target)), None).otherwise(column(way))
+            for target in self.spec.targets
+            if (way := undone_by_name(target)) in noted
+        }
 
 
 def measure_parts(table: Table, number: int, spec: TableSpec) -> DataFrame:
     """Each part of a version: its key bounds, its ``row_count``, and the ``total_chars`` of its targets as stored."""
     files = table.manifest(spec.keys, number)
     chars = sum(F.coalesce(F.length(column(target)), F.lit(0)).cast("bigint") for target in spec.targets)
-    measured = _with_group(files.scan()).groupBy(GROUP).agg(F.sum(chars).alias("total_chars"))
+    measured = with_group(files.scan()).groupBy(GROUP).agg(F.sum(chars).alias("total_chars"))
     firsts, lasts = bound_names(spec.keys)[: len(spec.keys)], bound_names(spec.keys)[len(spec.keys) :]
     return (
         files.entries.join(measured, F.xxhash64("home", "file") == F.col(GROUP))
@@ -160,18 +127,3 @@ def measure_parts(table: Table, number: int, spec: TableSpec) -> DataFrame:
             *[F.sum(name).alias(name) for name in ("row_count", "total_chars")],
         )
     )
-
-
-def _record_path(table: Table, number: int) -> str:
-    return f"{table.location(number).path}.record"
-
-
-def _with_group(stored: DataFrame) -> DataFrame:
-    """Rows with their notes, in one ``GROUP`` per file."""
-    return reveal_notes(stored.withColumn(GROUP, F.xxhash64(f"{FILE}.home", f"{FILE}.file")).drop(FILE))
-
-
-def _by_part(files: DataFrame) -> DataFrame:
-    busiest = F.max_by("action", F.array_position(F.lit(list(_ACTIONS)), F.col("action"))).alias("action")
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("read_count", "write_count")]
-    return files.coalesce(1).groupBy("part_no").agg(busiest, *counts)

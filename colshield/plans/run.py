@@ -14,7 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.errors import MigrationError, NothingToMigrateError
-from colshield.operators.control import ACTIVE, COMPLETE, CONTROL_TABLE, SetStatus, active_rows, target_names
+from colshield.functions.columns import text_columns
+from colshield.operators.control import (
+    ACTIVE,
+    COMPLETE,
+    CONTROL_TABLE,
+    SetStatus,
+    active_rows,
+    status_report,
+    target_names,
+)
 from colshield.operators.layout import per_table
 from colshield.operators.profiling import dry_run, target_totals
 from colshield.operators.protect import resolve_spec
@@ -193,6 +202,30 @@ def run_steps(job: Job, ledger: Ledger, steps: list[Step], parameters: Mapping[s
     return report
 
 
+def listed_steps(control: DataFrame, tables: Collection[str]) -> list[Step]:
+    """A step for each of ``tables`` that has a control row, whatever its status, in priority order."""
+    chosen = status_report(control.where(F.col("target_table_name").isin(list(tables))))
+    listed = chosen.select("target_table_name", "list_position", target_names(), "status")
+    return sorted((Step(*row) for row in listed.collect()), key=lambda step: step.run_order)
+
+
+def stored_steps(warehouse: Warehouse, tables: Collection[str] | None) -> list[Step]:
+    """The ``listed_steps`` of those ``tables`` that have data, by default of all, with targets spelled as stored.
+
+    Listed names that are not text columns are passed over with a warning, and so is a table that has no others.
+    """
+    stored = [name for name in warehouse.table_names() if tables is None or name in tables]
+    steps = listed_steps(warehouse.read(CONTROL_TABLE), stored)
+    if unknown := sorted({*(tables or [])} - {step.table_name for step in steps}):
+        log.warning("these tables have no data or no control row: %s", ", ".join(unknown))
+    for step in steps:
+        listed, columns = step.targets, text_columns(warehouse.table(step.table_name).blank())
+        step.targets = [own for own in columns if own.lower() in listed]
+        if len(step.targets) < len(listed):
+            log.warning("%d names listed for %s are not text columns", len(listed) - len(step.targets), step.table_name)
+    return [step for step in steps if step.targets]
+
+
 def _planned_steps(control: DataFrame, tables: Collection[str] | None) -> list[Step]:
     if tables is not None:
         control = control.where(F.col("target_table_name").isin(list(tables)))

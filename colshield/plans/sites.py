@@ -116,6 +116,13 @@ class DatabaseSite:
         return in_place.migrate(self.database, spec, self.protection, self.atomic)
 
 
+def primary_key(warehouse: Warehouse, table: str, schema: str = catalog.DEFAULT_SCHEMA) -> tuple[str, ...]:
+    """A stored table's primary key by the key catalog, which must list one."""
+    if not (keys := catalog.primary_key_of(catalog.in_schema(warehouse.read(catalog.KEY_CATALOG), schema), table)):
+        raise NoKeyError(f"{table} has no primary key")
+    return keys
+
+
 def update_status(database: Database, command: SetStatus) -> int:
     """Apply a command to a database's control table, and return the number of rows it hit."""
     return database.execute(*status_statement(database, command))

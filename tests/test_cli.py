@@ -152,6 +152,9 @@ def test_a_plug_in_is_named_by_its_factory(run, tmp_path, capsys):
         "migrate --cipher marker --table tb_order --where true",
         "rollback --table tb_order",
         "rollback --cipher marker",
+        "rollback --cipher marker --table tb_order --table tb_customer --ranges ranges.csv",
+        "rollback --cipher marker --table tb_order --where true",
+        "rotate --table tb_order",
     ],
 )
 def test_a_missing_key_or_cipher_is_never_guessed(run, warehouse, words):

@@ -2,9 +2,7 @@
 
 import random
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +11,11 @@ from colshield.errors import ConcurrentWriteError, VerificationError, WrongKeyEr
 from colshield.functions.ciphers import PLACEHOLDER, AesEcb, AesGcm, MarkerCipher
 from colshield.operators.guard import KeyGuard
 from colshield.operators.keys import KeyRanges, with_part_number
-from colshield.plans import partial
-from colshield.plans.partial import lay_out, measure_parts, migrate_ranges, run_record
+from colshield.plans import partial, rewrite
+from colshield.plans.partial import lay_out, measure_parts, migrate_ranges
 from colshield.plans.parts import migrate_in_parts
 from colshield.plans.quarantine import migrate_what_fits, quarantine_name, reprocess
+from colshield.plans.rewrite import run_record
 from colshield.plans.table import Protection
 from colshield.sources.storage import small_table
 from colshield.sources.warehouse import Warehouse
@@ -24,8 +23,8 @@ from colshield.spec import TableSpec
 from tests.support import model
 from tests.support.compare import assert_rows, records
 from tests.support.model import KEY, MARKER, OTHER_KEY
+from tests.support.notes import NOTES, files_of, in_tens, ranges, store
 
-NOTES = TableSpec("notes", ("id",), ("note",))
 MARKING = Protection(PLACEHOLDER)
 
 
@@ -34,29 +33,6 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "in put", tmp_path / "work 100%")
 
 
-def store(warehouse, files):
-    """Write each list of ``(id, note)`` rows as an input file, and return their paths."""
-    folder = Path(warehouse.origin("notes").path)
-    folder.mkdir(parents=True)
-    paths = [folder / f"file [{number:03}].parquet" for number in range(len(files))]
-    for path, rows in zip(paths, files, strict=True):
-        columns = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
-        pq.write_table(pa.table(columns, ["id", "note"]), path)
-    return paths
-
-
-def in_tens(n_files):
-    return [[(key, f"n{key}") for key in range(10 * number, 10 * number + 10)] for number in range(n_files)]
-
-
-def ranges(spark, *pairs):
-    return small_table(spark, [{"first_id": a, "last_id": b} for a, b in pairs], "first_id bigint, last_id bigint")
-
-
-def files_of(rows):
-    return {Path(unquote(urlparse(address).path)) for address in rows.inputFiles()}
-
-
 def test_a_run_over_a_hundredth_of_the_keys_reads_and_writes_only_the_files_that_overlap(spark, warehouse):
     paths, table = store(warehouse, in_tens(100)), warehouse.table("notes")
     first = migrate_ranges(warehouse, NOTES, MARKING, ranges(spark, (415, 424)))
@@ -128,7 +104,7 @@ def test_a_refused_or_overtaken_run_leaves_the_table_as_it_was(spark, warehouse)
 
 @pytest.mark.parametrize("searched_ranges", [0, 100])
 def test_a_partitioned_table_with_a_two_column_key_keeps_its_folders(spark, warehouse, monkeypatch, searched_ranges):
-    monkeypatch.setattr(partial, "KeyRanges", lambda given, key: KeyRanges(given, key, searched_ranges))
+    monkeypatch.setattr(rewrite, "KeyRanges", lambda given, key: KeyRanges(given, key, searched_ranges))
     shops = ["a/b [1]*", "서울 %", "z"]
     rows = spark.range(30, numPartitions=1).withColumns({"note": F.lit("x"), "shop": F.explode(F.lit(shops))})
     rows.write.parquet(warehouse.origin("notes").path, partitionBy="shop")

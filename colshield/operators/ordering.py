@@ -96,7 +96,9 @@ def with_rank(rows: DataFrame, name: str, order_by: Sequence[str], cuts: pa.Tabl
         listed = pa.ListArray.from_arrays([0, len(midpoints)], midpoints)
         midpoint = rows.sparkSession.createDataFrame(pa.table({"midpoints": listed}), schema).scalar()[found]
         ranked = ranked.withColumn(name, 2 * found + (key > midpoint if strictly else key >= midpoint).cast("int"))
-    return ranked.withColumn(name, F.least(found, F.lit(cuts.num_rows))).drop("_key")
+    # Each level uses the one before twice, so a filter that Spark pushed down through them would double in size at
+    # every level. No filter on what a generator yields is pushed below it.
+    return ranked.withColumn(name, F.explode(F.array(F.least(found, F.lit(cuts.num_rows))))).drop("_key")
 
 
 def _with_slice(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from colshield.jobs import exposure, history, profiles, updates
 from colshield.operators.changes import merge
 from colshield.operators.components import connected_components
 from colshield.operators.layout import spread
-from colshield.operators.ordering import top, with_position, with_running_total
+from colshield.operators.ordering import top, with_position, with_rank, with_running_total
 from colshield.operators.skew import hot_keys, lookup
 from colshield.sources.storage import small_table
 from tests.support.compare import assert_rows, plan_of, records
@@ -58,6 +59,14 @@ def test_positions_follow_code_points_with_null_first(spark, words):
     assert_rows(with_position(rows, "place", ["word"]), [(word, place) for place, word in enumerate(ordered, 1)])
 
 
+def test_a_filter_on_a_rank_does_not_repeat_the_search_in_the_plan(spark):
+    ranked = with_rank(spark.range(1_000), "rank", ["id"], pa.table({"id": range(0, 1_000, 2)}))
+    filtered = ranked.where(F.col("rank") == 7)
+    assert_rows(filtered, [(12, 7), (13, 7)])
+    searches = [str(rows._jdf.queryExecution().optimizedPlan()).count("scalar-subquery") for rows in (filtered, ranked)]
+    assert 0 < searches[0] <= searches[1]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_equals_a_plain_join_but_splits_hot_and_null_keys(spark, as_if_large, skewed, how):
     table = spark.range(400).select(F.nullif("id", F.lit(3)).alias("key"), (F.col("id") * 2).alias("double"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from colshield.functions.columns import column
 from colshield.operators.keys import KeyRanges
 from colshield.operators.layout import spread
+from colshield.operators.row_set import RowSet
 from colshield.plans.table import kept_partitions
-from colshield.sources.manifest import FILE, GROUP
+from colshield.sources.manifest import FILE, GROUP, ROW
 from colshield.sources.storage import fetched
 from colshield.sources.table import BeforeCommit, Table, Version, reveal_notes
 from colshield.spec import TableSpec
@@ -29,7 +30,8 @@ _ACTIONS = ("UNREAD", "REUSED", "REWRITTEN")
 class FileSelection:
     """The files of a table, or of one ``part``, that overlap some key ranges; without ranges, all of them.
 
-    ``rows`` are theirs, with the notes of earlier runs.
+    ``rows`` are theirs, with the notes of earlier runs. Ranges that are too many to search are sorted in among the keys
+    alone, once. Every scan then looks up which rows that found inside.
     """
 
     def __init__(self, table: Table, spec: TableSpec, ranges: DataFrame | None = None, part: int | None = None):
@@ -42,10 +44,14 @@ class FileSelection:
         if part is not None:
             flagged = flagged.withColumn("_overlaps", F.col("_overlaps") & (F.col("part_no") == part))
         self._entries = fetched(flagged)
+        self._swept = self._ranges is not None and not self._ranges.searchable
         self.rows = self._read(self._entries.where("_overlaps"))
+        self._members = self._sweep() if self._swept else None
 
     def flag_inside(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add whether a row's key lies in the ranges."""
+        """Add whether a row's key lies in the ranges. The rows must be this selection's, or its rewrite's."""
+        if self._members:
+            return self._members.flag(rows, name).drop(ROW)
         return self._ranges.flag_rows(rows, name) if self._ranges else rows.withColumn(name, F.lit(True))
 
     def decide(
@@ -69,11 +75,15 @@ class FileSelection:
 
         source = self._read(decided.where("action = 'REWRITTEN'"))
         rows = spread(source) if costly else source
-        shuffled = rows is not source or bool(self._ranges and not self._ranges.searchable)
+        shuffled = rows is not source or bool(self._members and not self._members.is_broadcast)
         return Rewrite(self, decided, totals.first().asDict(), source, rows, shuffled)
 
     def _read(self, entries: DataFrame) -> DataFrame:
-        return with_group(self.files.only(entries).scan())
+        return with_group(self.files.only(entries).scan(numbered=self._swept))
+
+    def _sweep(self) -> RowSet:
+        flagged = self._ranges.flag_rows(self.rows.select(*map(column, self.spec.keys), GROUP, ROW), "_inside")
+        return RowSet(flagged.where("_inside"), GROUP, ROW)
 
 
 @dataclass(frozen=True)

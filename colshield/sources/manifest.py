@@ -25,6 +25,8 @@ INPUT = ""
 # The column that says which file a row was read from, and the one by which rows are written to separate files.
 FILE = "_colshield_file"
 GROUP = "colshield_group"
+# The column that numbers the rows of each file from 0.
+ROW = "colshield_row"
 
 _FILE_FIELDS = "struct<home: string, file: string, n_bytes: bigint>"
 _WILDCARD = re.compile(r"([*?\[\]{}\\])")
@@ -45,10 +47,10 @@ class Manifest:
         """Each file's home, and its path from there."""
         return sorted((home, unquote(file)) for home, file in self.entries.select("home", "file").collect())
 
-    def scan(self, condition: Column | None = None) -> DataFrame:
+    def scan(self, condition: Column | None = None, numbered: bool = False) -> DataFrame:
         """The stored columns of exactly these files, and ``FILE``. A column that a file lacks is null.
 
-        ``condition`` narrows the files further by Spark's ``_metadata`` column.
+        ``condition`` narrows the files further by Spark's ``_metadata`` column. ``numbered`` adds ``ROW``.
         """
         spark, listed = self.entries.sparkSession, defaultdict(list)
         for home, file in self.paths():
@@ -60,11 +62,13 @@ class Manifest:
             else:
                 rows = read_paths(folder, self.schema, [(folder / _WILDCARD.sub(r"\\\1", own)).path for own in files])
             rows = rows if condition is None else rows.where(condition)
-            return rows.select(*map(column, self.schema.names), file_of(home, files[0].count("/")))
+            place = [F.col("_metadata.row_index").alias(ROW)] if numbered else []
+            return rows.select(*map(column, self.schema.names), *place, file_of(home, files[0].count("/")))
 
         if listed:
             return union_all(scan_of(home, files) for home, files in listed.items())
         blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        blanks += [F.col("id").alias(ROW)] if numbered else []
         return spark.range(0).select(*blanks, F.lit(None).cast(_FILE_FIELDS).alias(FILE))
 
 

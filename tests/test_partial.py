@@ -18,10 +18,11 @@ from colshield.plans.quarantine import migrate_what_fits, quarantine_name, repro
 from colshield.plans.rewrite import run_record
 from colshield.plans.table import Protection
 from colshield.sources.storage import small_table
+from colshield.sources.table import Table
 from colshield.sources.warehouse import Warehouse
 from colshield.spec import TableSpec
 from tests.support import model
-from tests.support.compare import assert_rows, records
+from tests.support.compare import assert_rows, plan_of, records
 from tests.support.model import KEY, MARKER, OTHER_KEY
 from tests.support.notes import NOTES, files_of, in_tens, ranges, store
 
@@ -119,6 +120,29 @@ def test_a_partitioned_table_with_a_two_column_key_keeps_its_folders(spark, ware
     assert (version.counts["read_count"], table.partition_columns(), len(files_of(table.read()))) == (60, ["shop"], 3)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_ranges_too_many_to_search_shuffle_no_whole_rows_while_their_bits_fit(spark, warehouse, monkeypatch, broadcast):
+    publish_files, shuffles = Table.publish_files, []
+
+    def watched(table, rows, *arguments, **options):
+        shuffles.append(options["shuffled"] or "Exchange hashpartitioning" in plan_of(rows))
+        return publish_files(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "publish_files", watched)
+    monkeypatch.setattr(rewrite, "KeyRanges", lambda given, key: KeyRanges(given, key, 0))
+    if not broadcast:
+        monkeypatch.setattr("colshield.operators.row_set.BROADCAST_BLOCKS", 0)
+    files = [[(key * 7 % 9_000, "a") for key in range(9_000)], [(0, "b"), (None, "c"), (0, "d"), (3, "e")], [(-1, "f")]]
+    paths = store(warehouse, files)
+
+    version = migrate_ranges(warehouse, NOTES, MARKING, ranges(spark, *[(key, key + 1) for key in range(0, 9_000, 5)]))
+    runs = {key: 1 for key in range(9_000) if key % 5 < 2}
+    expected = [(key, MARKER * (key in runs) + note, runs.get(key)) for file in files for key, note in file]
+    assert_rows(version.rows, expected)
+    assert (len(files_of(version.rows)), files_of(version.rows) & set(paths)) == (3, {paths[2]})
+    assert shuffles == [not broadcast]
+
+
 @pytest.mark.parametrize("searched_ranges", [0, 100])
 def test_overlaps_are_found_as_by_trying_every_range(spark, searched_ranges):
     chance = random.Random(0)

@@ -2,9 +2,10 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colshield.functions.cells import BASE64_ALPHABET, MARKER, SHORTEST_CIPHERTEXT, is_blank, is_marked, looks_protected
@@ -24,6 +25,10 @@ _WHOLE_BLOCKS = (
 # The end of unbroken Base64 whose last character has no stray bits before its padding.
 _CANONICAL_BASE64 = rf"[{BASE64_ALPHABET}]++(?:(?<=[AQgw])==|(?<=[AEIMQUYcgkosw048])=)?\z"
 
+# A text, then its PKCS#7 padding: n bytes of the value n. None is looked for before the first such byte.
+_PADDINGS = "|".join(rf"\x{size:02x}{{{size}}}" for size in range(1, _BLOCK_BYTES + 1))
+_PADDED_TEXT = rf"(?s)\A([^\x01-\x10]*+.*?)(?:{_PADDINGS})\z"
+
 
 class Cipher(ABC):
     """A way to protect text cells and to recognise its own output."""
@@ -86,9 +91,10 @@ class Aes(Cipher):
 
     def __init__(self, key: bytes | Column):
         if isinstance(key, Column):
-            self.key = key
+            self._secret, self.key = None, key
         elif isinstance(key, bytes) and len(key) in KEY_SIZES:
-            self.key = _secret(key)
+            self._secret = _secret(key)
+            self.key = self._secret.scalar()
         else:
             raise ValueError("an AES key must be 16, 24 or 32 bytes")
 
@@ -112,7 +118,7 @@ class AesEcb(Aes):
         return self._seal(cell, "ECB")
 
     def open(self, cell: Column) -> Column:
-        return F.when(self.resembles(cell), self._unseal(F.unbase64(cell), "ECB"))
+        return F.when(self.resembles(cell), self._open_blocks(F.unbase64(cell)))
 
     @staticmethod
     def resembles(cell: Column) -> Column:
@@ -131,6 +137,22 @@ class AesEcb(Aes):
         digest = F.sha2(F.concat(self.key, self.decrypt(cell).cast("binary")), 256)
         return F.when(~is_blank(cell), F.unhex(digest))
 
+    def _open_blocks(self, blocks: Column) -> Column:
+        """The text of whole blocks; null if its padding or its UTF-8 is wrong, as it is under another key.
+
+        Spark reports bad padding by an exception, which costs several times as much as decrypting. With a block of
+        sound padding appended there is none, and the cell's own padding is left on the text to be checked here. A key
+        in a column would need that block computed for every cell, which would double the cost of those that open.
+        """
+        if self._secret is None:
+            return self._unseal(blocks, "ECB")
+        padded = self._unseal(F.concat(blocks, self._padding_block), "ECB")
+        return F.get(F.regexp_extract_all(padded, F.lit(_PADDED_TEXT), 1), 0)
+
+    @cached_property
+    def _padding_block(self) -> Column:
+        return self._secret.select(F.aes_encrypt(F.lit(b""), "secret", F.lit("ECB")).alias("padding")).scalar()
+
 
 class AesGcm(Aes):
     """Randomised, authenticated AES: a version prefix, then Base64 of nonce, ciphertext and tag.
@@ -167,13 +189,13 @@ def open_any(cell: Column, *ciphers: Cipher) -> Column:
     return F.coalesce(*[cipher.open(cell) for cipher in ciphers])
 
 
-def _secret(key: bytes) -> Column:
-    """A column holding ``key`` that does not print it.
+def _secret(key: bytes) -> DataFrame:
+    """A row holding ``key`` that does not print it.
 
     A literal would show in query plans, event logs and analysis errors. A one-row subquery shows only
     its column name, and costs no Spark job.
     """
-    return SparkSession.active().createDataFrame(pa.table({"secret": [key]})).scalar()
+    return SparkSession.active().createDataFrame(pa.table({"secret": [key]}))
 
 
 def _after(prefix: str, cell: Column) -> Column:

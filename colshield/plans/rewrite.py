@@ -4,8 +4,8 @@ A job selects the files that can matter by their key bounds, and judges their ro
 Only the files with a changing row are then read whole and written anew. The new version shares all others with the old.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,12 @@ from colshield.spec import TableSpec
 # The count that numbers consecutive migrations of key ranges. Other rewrites hand it on.
 RUN_NO = "run_no"
 
+# How many rows of an average file are tried for a quick proof that it changes.
+SAMPLED_ROWS_PER_FILE = 500
+
 # What a run did with a file, from the least to the most.
 _ACTIONS = ("UNREAD", "REUSED", "REWRITTEN")
+_TOTAL = "_total_"
 
 
 class FileSelection:
@@ -62,21 +66,40 @@ class FileSelection:
         ``judged`` is ``rows`` with the columns that these tests and the ``counts`` need. The counts must add up over
         files. If the change is ``costly``, the rows of a few files are spread over the cores.
         """
-        counted = judged.groupBy(GROUP).agg(
-            F.bool_or(written | renoted).alias("_changes"),
-            F.count("*").alias("read_count"),
-            F.count_if(written).alias("write_count"),
-            *[value.alias(f"_total_{name}") for name, value in counts.items()],
-        )
+        return self._rewrite(_by_file(judged, written, renoted, counts), costly)
+
+    def decide_sparingly(
+        self,
+        judge: Callable[[DataFrame], DataFrame],
+        written: Column,
+        counts: Mapping[str, Column],
+        tallies: Sequence[str],
+    ) -> "Rewrite":
+        """Like ``decide``, with the same outcome, where it costs about as much to ``judge`` a row as to change it.
+
+        One changing row in a sample proves that its file is rewritten, so only the other files are judged in full.
+        Rewritten files are counted from the ``tallies`` stored with them: the columns that the tests and counts need.
+        """
+
+        def count(judged: DataFrame) -> DataFrame:
+            return _by_file(judged, written, F.lit(False), counts)
+
+        selected = self._entries.where("_overlaps").withColumn(GROUP, F.xxhash64("home", "file"))
+        share = min(1.0, SAMPLED_ROWS_PER_FILE / (selected.agg(F.avg("row_count")).first()[0] or 1))
+        proven = fetched(count(judge(self.rows.sample(share, seed=0))).where("_changes"))
+        others = self._read(selected.join(proven, GROUP, "left_anti"))
+        counted = proven.unionByName(count(judge(spread(others)))) if others.inputFiles() else proven
+        return replace(self._rewrite(counted, costly=True), tallies=tallies, recount=count)
+
+    def _rewrite(self, counted: DataFrame, costly: bool) -> "Rewrite":
         action = F.when(F.col("_changes"), "REWRITTEN").when(F.col("_overlaps"), "REUSED").otherwise("UNREAD")
         decided = self._entries.withColumn(GROUP, F.xxhash64("home", "file")).join(counted, GROUP, "left")
         decided = fetched(decided.withColumn("action", action))
-        totals = decided.agg(*[F.coalesce(F.sum(f"_total_{name}"), F.lit(0)).alias(name) for name in counts])
 
         source = self._read(decided.where("action = 'REWRITTEN'"))
         rows = spread(source) if costly else source
         shuffled = rows is not source or bool(self._members and not self._members.is_broadcast)
-        return Rewrite(self, decided, totals.first().asDict(), source, rows, shuffled)
+        return Rewrite(self, decided, source, rows, shuffled)
 
     def _read(self, entries: DataFrame) -> DataFrame:
         return with_group(self.files.only(entries).scan(numbered=self._swept))
@@ -88,14 +111,18 @@ class FileSelection:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """The files that a job is to replace. ``source`` scans them, and ``rows`` are the same rows, ready to change."""
+    """The files that a job is to replace. ``source`` scans them, and ``rows`` are the same rows, ready to change.
+
+    If there is a ``recount``, it takes these files' counts from the ``tallies`` of the rows as written.
+    """
 
     selection: FileSelection
     decided: DataFrame
-    totals: dict[str, int]
     source: DataFrame
     rows: DataFrame
     shuffled: bool
+    tallies: Sequence[str] = ()
+    recount: Callable[[DataFrame], DataFrame] | None = None
 
     def publish(
         self,
@@ -112,17 +139,23 @@ class Rewrite:
         handed_on = {name: count for name, count in table.counts().items() if name == RUN_NO}
 
         def check_and_record(written: Version) -> None:
+            files = self.decided
+            if self.recount:
+                recounted = replaced.select(GROUP, "part_no", "action").join(self.recount(written.rows), GROUP)
+                files = fetched(recounted.unionByName(shared.select(recounted.columns)))
+            written.counts.update({**_totals(files), **(constants or {})})
             if before_commit:
                 before_commit(written)
-            _by_part(self.decided).write.parquet(_record_path(table, written.number))
+            _by_part(files).write.parquet(_record_path(table, written.number))
 
         return table.publish_files(
             changed,
             spec.keys,
             replaced.select(GROUP, "part_no"),
             shared.select(*map(column, self.selection.files.entries.columns)),
-            counts={**handed_on, **self.totals, **(constants or {})},
+            counts=handed_on,
             notes=list({*table.notes(), *notes}),
+            tallies=self.tallies,
             omit=omit,
             partition_by=kept_partitions(table, spec),
             shuffled=self.shuffled,
@@ -147,6 +180,20 @@ def _record_path(table: Table, number: int) -> str:
     return f"{table.location(number).path}.record"
 
 
+def _by_file(judged: DataFrame, written: Column, renoted: Column, counts: Mapping[str, Column]) -> DataFrame:
+    return judged.groupBy(GROUP).agg(
+        F.bool_or(written | renoted).alias("_changes"),
+        F.count("*").alias("read_count"),
+        F.count_if(written).alias("write_count"),
+        *[value.alias(_TOTAL + name) for name, value in counts.items()],
+    )
+
+
+def _totals(files: DataFrame) -> dict[str, int]:
+    names = [name.removeprefix(_TOTAL) for name in files.columns if name.startswith(_TOTAL)]
+    return files.agg(*[F.coalesce(F.sum(_TOTAL + name), F.lit(0)).alias(name) for name in names]).first().asDict()
+
+
 def _by_part(files: DataFrame) -> DataFrame:
     busiest = F.max_by("action", F.array_position(F.lit(list(_ACTIONS)), F.col("action"))).alias("action")
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("read_count", "write_count")]

@@ -22,6 +22,7 @@ from colshield.operators.steps import ROTATION_STEP_PREFIX
 from colshield.plans.rewrite import FileSelection
 from colshield.plans.run import Job, RunReport, Step, run_steps, stored_steps
 from colshield.plans.table import kept_partitions
+from colshield.session import default_setting
 from colshield.sources.ledger import Ledger
 from colshield.sources.table import BeforeCommit, Table, Version
 from colshield.sources.warehouse import Warehouse
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 JOB_NAME = "rotationJob"
 
 _UNSETTLED = ("cells_ambiguous", "cells_unopened", "cells_layered")
+# A split full of ciphertext takes several times as long as a plain one. With one split a core, all would wait for it.
+_SPLITS_PER_CORE = 8
 
 
 def rotate_files(
@@ -64,10 +67,12 @@ def rotate_table(
     bounds for its files, so it is rewritten whole.
     """
     spec = with_backups(table.blank(), spec)
-    if spec.keys or ranges is not None:
-        version = _rotate_changed_files(table, resolve_spec(table.blank(), spec), ring, ranges, verify)
-    else:
-        version = _rotate_whole(table, spec, ring, verify)
+    splits = _SPLITS_PER_CORE * table.spark.sparkContext.defaultParallelism
+    with default_setting(table.spark, "spark.sql.files.minPartitionNum", str(splits)):
+        if spec.keys or ranges is not None:
+            version = _rotate_changed_files(table, resolve_spec(table.blank(), spec), ring, ranges, verify)
+        else:
+            version = _rotate_whole(table, spec, ring, verify)
     if unsettled := {name: version.counts[name] for name in _UNSETTLED if version.counts[name]}:
         log.warning("some cells of %s may need another key than the new one: %s", spec.name, unsettled)
     return version
@@ -92,9 +97,9 @@ def _rotate_changed_files(
         return moved.withColumns({own: F.coalesce(copy, column(own)) for copy, own in copies.items()}).drop(*copies)
 
     selection, written = FileSelection(table, spec, ranges), F.col("cells_rotated") > 0
-    rewrite = selection.decide(rotated(spread(selection.rows)), written, F.lit(False), _counts(), costly=True)
+    rewrite = selection.decide_sparingly(rotated, written, _counts(), ROTATION_COUNTS)
     check = _same_content(rewrite.source, spec, ring) if verify else None
-    return rewrite.publish(rotated(rewrite.rows), omit=["_inside", *ROTATION_COUNTS], before_commit=check)
+    return rewrite.publish(rotated(rewrite.rows), omit=["_inside"], before_commit=check)
 
 
 def _rotate_whole(table: Table, spec: TableSpec, ring: Keyring, verify: bool) -> Version:

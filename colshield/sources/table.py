@@ -235,6 +235,7 @@ class Table:
         *,
         counts: Mapping[str, int] | None = None,
         notes: Sequence[str] = (),
+        tallies: Sequence[str] = (),
         omit: Sequence[str] = (),
         partition_by: Sequence[str] | None = None,
         shuffled: bool = False,
@@ -243,13 +244,14 @@ class Table:
         """Like ``publish``, but the version is ``rows`` together with the ``shared`` entries of the current manifest.
 
         Each ``GROUP`` of the rows gets files of its own, sorted by ``keys``. It is their ``part_no``, unless ``parts``
-        gives one. The shared files are neither read nor copied, and ``before_commit`` sees only the rows written.
+        gives one. The shared files are neither read nor copied, and ``before_commit`` sees only the rows written,
+        with their ``GROUP``. ``tallies`` are notes for it alone to count from; they are no part of the version.
         """
         base = self.version() if self._version_read is None else self._version_read
         partition_by = self.partition_columns() if partition_by is None else list(partition_by)
         folders = [GROUP, *partition_by]
         grouped = rows.hint("rebalance", *folders) if shuffled else rows
-        stored = _as_stored(grouped.sortWithinPartitions(*map(column, (*folders, *keys))), notes, omit)
+        stored = _as_stored(grouped.sortWithinPartitions(*map(column, (*folders, *keys))), [*notes, *tallies], omit)
 
         number = self.reserve()
         files = self._entry(number)
@@ -261,9 +263,10 @@ class Table:
         entries = entries if shared is None else entries.unionByName(shared)
         entries.repartition(1).write.parquet(self._entry(number, ".manifest").path)
 
-        schema, counts = stored.drop(GROUP).schema.jsonValue(), dict(counts or {})
+        lasting = stored.drop(GROUP, *[_NOTE_PREFIX + name for name in tallies])
+        schema, counts = lasting.schema.jsonValue(), dict(counts or {})
         if before_commit:
-            before_commit(Version(number, lambda: written.drop(GROUP), counts))
+            before_commit(Version(number, lambda: written, counts))
         listed = entries.schema.jsonValue()
         return self._commit(base, _Receipt(number, [files.name], partition_by, counts, schema, manifest=listed))
 

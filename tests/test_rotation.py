@@ -13,6 +13,7 @@ from colshield.jobs.rotation import key_usage, rotate_all_tables
 from colshield.jobs.shop import CONTACTS, ORDERS, TABLES
 from colshield.operators.control import CONTROL_TABLE
 from colshield.operators.keyring import Keyring
+from colshield.plans.rewrite import run_record
 from colshield.plans.rotation import rotate_table
 from colshield.sources.ledger import STEPS, Ledger
 from colshield.sources.storage import small_table
@@ -37,6 +38,19 @@ def notes(spark, tmp_path):
     return Warehouse(spark, tmp_path / "input", tmp_path / "work")
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The numbers of rows and of tasks of each scan on which keys are tried."""
+    rotate, seen = Keyring.rotate, []
+
+    def watched(ring, rows, targets):
+        seen.append({"rows": rows.count(), "tasks": rows.rdd.getNumPartitions()})
+        return rotate(ring, rows, targets)
+
+    monkeypatch.setattr(Keyring, "rotate", watched)
+    return seen
+
+
 def opened(cell, key):
     return model.or_else(model.unseal(cell, key), model.unseal_gcm(cell, key))
 
@@ -115,6 +129,30 @@ def test_a_rotation_in_pieces_rewrites_only_the_files_with_an_earlier_key(spark,
     assert (third.counts["cells_rotated"], third.counts["cells_current"]) == (0, 4)
 
 
+def test_a_file_that_plainly_changes_is_decrypted_once_and_no_rare_cell_is_missed(notes, ring, passes):
+    old, new = seal("a"), seal("a", OTHER_KEY)
+    cells = [[old, new, "plain"] * 10_000, [new] * 1_999 + [old], [new] * 1_999 + [OPEN_TO_BOTH]]
+    files = [list(enumerate(own, 100_000 * number)) for number, own in enumerate(cells)]
+    store(notes, files)
+    table = notes.table("notes")
+    version = rotate_table(table, NOTES, ring)
+
+    assert_rows(table.read(notes=True), [(key, new if cell == old else cell) for file in files for key, cell in file])
+    names = "read_count", "write_count", "filter_count", "cells_rotated", "cells_current", "cells_ambiguous"
+    assert [version.counts[name] for name in names] == [34_000, 10_001, 23_999, 10_001, 13_998, 1]
+    done = [(1, "REWRITTEN", 30_000, 10_000), (2, "REWRITTEN", 2_000, 1), (3, "REUSED", 2_000, 0)]
+    assert_rows(run_record(table, version.number), done)
+    assert sum(own["rows"] for own in passes) < 40_000
+
+
+def test_a_stretch_of_ciphertext_is_not_left_to_one_task(spark, notes, ring, passes):
+    n_files = 3 * spark.sparkContext.defaultParallelism
+    store(notes, [[(key, seal("a") if key < 3 else "plain")] for key in range(n_files)])
+    assert rotate_table(notes.table("notes"), replace(NOTES, keys=()), ring).counts["cells_rotated"] == 3
+    assert passes == [{"rows": n_files, "tasks": n_files}]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_table_without_a_key_is_rotated_whole_but_not_by_ranges(spark, notes, ring):
     store(notes, [[(1, seal("a"))] * 2, [(None, "plain")]])
     table, keyless = notes.table("notes"), replace(NOTES, keys=())

Read the token shuffle of ciphertext_frequency only once

Symptom: ciphertext_frequency read 135 MB of shuffle for 87 MB written, on 0.07 GB of input.
Evidence: Two stages each read and summed the same 49 MB of token counts, one to rank them and one only to get six column totals.
Fix: Count each column's filled cells in a scan of the target columns, and join those totals, one row per column, to the ranked tokens.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 503 s, shuffle 0.77 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1726 -> 1552 s, shuffle 4.29 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.78 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 469 -> 501 s, shuffle 0.77 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -74,8 +74,9 @@ def ciphertext_frequency(
     """Show what deterministic encryption would still reveal: each column's most repeated ciphertexts."""
     cipher = AesEcb(key)
     tables = Warehouse(spark, data_dir, work_dir).read_each(TABLES)
+    sizes = per_table(tables, exposure.target_sizes)
     counts = per_table(tables, lambda rows, spec: exposure.token_counts(rows, spec, cipher))
-    return exposure.commonest_tokens(counts, ["table_name", "column_name"], limit)
+    return exposure.commonest_tokens(counts, ["table_name", "column_name"], limit, sizes)
 
 
 def ciphertext_linkage_groups(

@@ -34,6 +34,11 @@ def readable_personal_data(rows: DataFrame) -> DataFrame:
     return summarise_columns(rows, text_columns(rows), measures)
 
 
+def target_sizes(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per target, with its number of ``filled_cells``."""
+    return summarise_columns(rows, spec.targets, lambda cell: {"filled_cells": F.count_if(~is_blank(cell))})
+
+
 def token_counts(rows: DataFrame, spec: TableSpec, cipher: AesEcb) -> DataFrame:
     """How many cells of each target will have each ciphertext. Equal cells are encrypted only once."""
     filled = cells(rows, spec.targets).where(~is_blank(F.col("cell")))
@@ -42,16 +47,18 @@ def token_counts(rows: DataFrame, spec: TableSpec, cipher: AesEcb) -> DataFrame:
     return tokens.agg(F.sum("count").alias("cell_count"))
 
 
-def commonest_tokens(counts: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+def commonest_tokens(counts: DataFrame, group: Sequence[str], limit: int, sizes: DataFrame | None = None) -> DataFrame:
     """The most repeated tokens of each group, with their share of its cells.
 
-    Spark applies the limit before the window's shuffle too, so no task receives a whole column.
+    Spark applies the limit before the window's shuffle too, so no task receives a whole column. ``sizes`` has one
+    row per group with its ``filled_cells``. Without it, all of ``counts`` is read a second time to add them up.
     """
+    if sizes is None:
+        sizes = counts.groupBy(*group).agg(F.sum("cell_count").alias("filled_cells"))
     by_frequency = Window.partitionBy(*group).orderBy(F.desc("cell_count"), "token")
     ranked = counts.withColumn("token_rank", F.row_number().over(by_frequency)).where(F.col("token_rank") <= limit)
-    totals = counts.groupBy(*group).agg(F.sum("cell_count").alias("total"))
-    share = (F.col("cell_count") / F.col("total")).alias("cell_share")
-    return ranked.join(totals, list(group)).select(*group, "token_rank", "token", "cell_count", share)
+    share = (F.col("cell_count") / F.col("filled_cells")).alias("cell_share")
+    return ranked.join(sizes, list(group)).select(*group, "token_rank", "token", "cell_count", share)
 
 
 def match_by_token(probes: DataFrame, owners: DataFrame, cipher: AesEcb) -> DataFrame:

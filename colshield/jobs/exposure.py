Shuffle mostly distinct columns once in ciphertext_frequency

Symptom: ciphertext_frequency wrote 87 MB of shuffle for 0.07 GB of input.
Evidence: Every column was shuffled by cell, to encrypt equal cells once, and then again by token. For customers the first shuffle moved 18 MB, and 625,631 rows became 604,866 on the way to the second.
Fix: The scan for the column totals also estimates distinct values. Columns with few repeats are encrypted as they are read and shuffled by token only; the counts are exact either way, and no decrypted value is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 503 s, shuffle 0.77 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1726 -> 1552 s, shuffle 4.29 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.78 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 469 -> 501 s, shuffle 0.77 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,6 +9,7 @@ from colshield.jobs.shop import CUSTOMERS, ORDERS, SAMPLE_KEY, TABLE_NAMES, TABL
 from colshield.operators import exposure
 from colshield.operators.control import CONTROL_TABLE, with_configured
 from colshield.operators.layout import per_table
+from colshield.sources.storage import fetched
 from colshield.sources.warehouse import Warehouse
 
 
@@ -74,9 +75,11 @@ def ciphertext_frequency(
     """Show what deterministic encryption would still reveal: each column's most repeated ciphertexts."""
     cipher = AesEcb(key)
     tables = Warehouse(spark, data_dir, work_dir).read_each(TABLES)
-    sizes = per_table(tables, exposure.target_sizes)
-    counts = per_table(tables, lambda rows, spec: exposure.token_counts(rows, spec, cipher))
-    return exposure.commonest_tokens(counts, ["table_name", "column_name"], limit, sizes)
+    sizes = {spec: fetched(exposure.target_sizes(rows, spec)) for spec, rows in tables.items()}
+    in_scan = {spec: exposure.mostly_distinct(sizes[spec]) for spec in tables}
+    counts = per_table(tables, lambda rows, spec: exposure.token_counts(rows, spec, cipher, in_scan[spec]))
+    totals = per_table(tables, lambda _, spec: sizes[spec])
+    return exposure.commonest_tokens(counts, ["table_name", "column_name"], limit, totals)
 
 
 def ciphertext_linkage_groups(

@@ -9,7 +9,7 @@ from colshield.functions.cells import is_blank
 from colshield.functions.ciphers import AesEcb
 from colshield.functions.columns import any_of, column, text_columns
 from colshield.operators.components import connected_components
-from colshield.operators.layout import cells, summarise_columns
+from colshield.operators.layout import cells, summarise_columns, union_all
 from colshield.operators.skew import lookup
 from colshield.sources.storage import materialize
 from colshield.spec import TableSpec
@@ -20,6 +20,9 @@ PERSONAL_DATA_PATTERNS = {
     "email": (r"[A-Za-z0-9]@[A-Za-z0-9-]+[.][A-Za-z]", "@"),
 }
 
+# With fewer distinct values per cell than this, encrypting the repeats costs more than a shuffle that merges them.
+DISTINCT_SHARE = 0.6
+
 
 def readable_personal_data(rows: DataFrame) -> DataFrame:
     """For every text column, count its filled cells and those that hold each kind of personal data."""
@@ -35,15 +38,34 @@ def readable_personal_data(rows: DataFrame) -> DataFrame:
 
 
 def target_sizes(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per target, with its number of ``filled_cells``."""
-    return summarise_columns(rows, spec.targets, lambda cell: {"filled_cells": F.count_if(~is_blank(cell))})
+    """One row per target, with its exact number of ``filled_cells`` and an estimate of its ``distinct_cells``."""
+
+    def measures(cell: Column) -> dict[str, Column]:
+        return {"filled_cells": F.count_if(~is_blank(cell)), "distinct_cells": F.approx_count_distinct(cell)}
+
+    return summarise_columns(rows, spec.targets, measures)
+
+
+def mostly_distinct(sizes: DataFrame) -> list[str]:
+    """The targets in which few cells repeat, by a table's :func:`target_sizes`."""
+    found = sizes.where(F.col("distinct_cells") > DISTINCT_SHARE * F.col("filled_cells"))
+    return [size["column_name"] for size in found.collect()]
+
+
+def token_counts(rows: DataFrame, spec: TableSpec, cipher: AesEcb, in_scan: Sequence[str] = ()) -> DataFrame:
+    """How many cells of each target will have each ciphertext.
+
+    Equal cells are counted first and encrypted only once. That takes a shuffle of its own, which is wasted where few
+    cells repeat, so the targets named in ``in_scan`` are encrypted as they are read. Both ways give the same counts.
+    """
 
+    def filled(names: Sequence[str]) -> DataFrame:
+        return cells(rows, names).where(~is_blank(F.col("cell")))
 
-def token_counts(rows: DataFrame, spec: TableSpec, cipher: AesEcb) -> DataFrame:
-    """How many cells of each target will have each ciphertext. Equal cells are encrypted only once."""
-    filled = cells(rows, spec.targets).where(~is_blank(F.col("cell")))
-    distinct = filled.groupBy("column_name", "cell").count()
-    tokens = distinct.groupBy("column_name", cipher.token(F.col("cell")).alias("token"))
+    parts = [filled(in_scan).withColumn("count", F.lit(1))] if in_scan else []
+    if repetitive := [name for name in spec.targets if name not in in_scan]:
+        parts.append(filled(repetitive).groupBy("column_name", "cell").count())
+    tokens = union_all(parts).groupBy("column_name", cipher.token(F.col("cell")).alias("token"))
     return tokens.agg(F.sum("count").alias("cell_count"))
 
 

@@ -1,8 +1,10 @@
 """Counting repeated ciphertexts: exact on odd cells, and with no more shuffling than it takes."""
 
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from colshield.functions.ciphers import AesEcb
 from colshield.jobs.exposure import ciphertext_frequency
@@ -31,10 +33,11 @@ def commonest(name, cells, limit):
     return [(name, rank, token, n, n / tokens.total()) for rank, (token, n) in enumerate(ranked, 1)]
 
 
+@pytest.mark.parametrize("in_scan", [(), ("second",), SPEC.targets])
 @pytest.mark.parametrize("cells", [ODD_CELLS * 2, [None, " "], []])
-def test_odd_cells_and_repeated_rows_are_counted_exactly(spark, cells):
+def test_odd_cells_and_repeated_rows_are_counted_exactly(spark, cells, in_scan):
     rows = people(spark, zip(cells, reversed(cells)))
-    counts = token_counts(rows, SPEC, AesEcb(SAMPLE_KEY))
+    counts = token_counts(rows, SPEC, AesEcb(SAMPLE_KEY), in_scan)
     expected = commonest("first", cells, 5) + commonest("second", cells, 5)
     assert_rows(commonest_tokens(counts, ["column_name"], 5, target_sizes(rows, SPEC)), expected)
     assert_rows(commonest_tokens(counts, ["column_name"], 5), expected)
@@ -42,3 +45,16 @@ def test_odd_cells_and_repeated_rows_are_counted_exactly(spark, cells):
 
 def test_the_tokens_of_each_table_are_summed_once(spark, odd_dir):
     assert plan_of(ciphertext_frequency(spark, odd_dir)).count("functions=[sum(") == len(TABLES)
+
+
+@pytest.mark.parametrize(("n_values", "shuffles_of_cells"), [(90, 0), (10, len(TABLES))])
+def test_cells_are_shuffled_before_encryption_only_where_they_repeat(spark, tmp_path, n_values, shuffles_of_cells):
+    for spec in TABLES:
+        targets = dict.fromkeys(spec.targets, (F.col("id") % n_values).cast("string"))
+        spark.range(100).withColumns(targets).write.parquet(str(tmp_path / f"{spec.name}.parquet"))
+    found = ciphertext_frequency(spark, str(tmp_path))
+    assert len(re.findall(r"Exchange hashpartitioning\(column_name#\d+, cell#", plan_of(found))) == shuffles_of_cells
+
+    cells = [str(number % n_values) for number in range(100)]
+    expected = [(spec.name, *row) for spec in TABLES for name in spec.targets for row in commonest(name, cells, 20)]
+    assert_rows(found, expected)

Shuffle the text of copies once in exact_dedup

Symptom: The shuffle of exact_dedup rose from 23 to 217 MB when the input grew five times, from 0.10 to 0.51 GB.
Evidence: Once the nominees outgrew a broadcast, their chunks were shuffled to learn their leader (74 MB), stored, and shuffled again for the comparison (94 MB, the leaders' chunks twice).
Fix: Chunks meet their leader's by the text hash that each row already carries, and merge if their bytes are equal. The join that names differing rows gets only the groups where something is left over.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 387 -> 364 s, shuffle 0.16 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 884 -> 696 s, shuffle 2.92 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 13.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 170 -> 102 MB; with hot keys, at 0.6 GB of input CPU 292 -> 309 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -68,8 +68,9 @@ def group_exact_copies(
     id counts as the smallest. Rows that repeat both id and text each count, and are kept or not together. Other
     columns of ``docs`` play no part, and an empty table gives no rows.
 
-    ``carried`` is worked out in the scan, so only texts that share a fingerprint are shuffled. A large group is
-    compared ``copies_per_task`` rows at a time, each portion against its own copy of the representative.
+    ``carried`` is worked out in the scan, so only texts that share a fingerprint are shuffled, and equal chunks merge
+    on the way. A large group whose chunks do not all merge with its representative's is sorted out ``copies_per_task``
+    rows at a time, each portion against its own copy of the representative.
     """
     rows = docs.select(F.col("doc_id").cast("long"), _identity(), *carried)
     found = rows.join(_verified_copies(docs, polynomial, copies_per_task), "identity", "left")
@@ -152,12 +153,18 @@ def _verified_copies(docs: DataFrame, polynomial: Polynomial, copies_per_task: i
 def _differing(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, copies_per_task: int) -> DataFrame:
     """The nominees of which some chunk is not their leader's.
 
-    In the merge join a task holds one chunk of the leader, while the others' chunks of that number stream past.
+    All chunks are compared in one shuffle, which shows where they disagree. A merge join then names the rows that do.
+    In that join a task holds one chunk of the leader, while the others' chunks of that number stream past.
     """
     key = F.xxhash64("identity")
-    likely = BloomFilter(nominees.select(key)).screen(_encoded(docs), key)
+    likely = _chunks(BloomFilter(nominees.select(key)).screen(_encoded(docs), key), chunk_bytes)
+    disputed = materialize(_disputed_keys(likely, nominees))
+    if disputed.isEmpty():
+        return nominees.select("identity").limit(0)
+
     portions = F.ceil(F.col("nominees") / copies_per_task).alias("portions")
-    chunks = materialize(_chunks(likely, chunk_bytes).join(nominees.select("identity", "leader", portions), "identity"))
+    involved = nominees.join(disputed, F.col("identity.key") == disputed["key"], "left_semi")
+    chunks = materialize(likely.join(materialize(involved.select("identity", "leader", portions)), "identity"))
 
     leads = F.col("identity") == F.col("leader")
     originals = chunks.where(leads).select("leader", "chunk_no", "portions", F.col("chunk").alias("original"))
@@ -165,3 +172,15 @@ def _differing(docs: DataFrame, nominees: DataFrame, chunk_bytes: int, copies_pe
     others = chunks.where(~leads).withColumn("portion", F.pmod(key, "portions"))
     compared = others.hint("merge").join(originals, ["leader", "chunk_no", "portion"])
     return compared.where(F.col("chunk") != F.col("original")).select("identity").distinct()
+
+
+def _disputed_keys(chunks: DataFrame, nominees: DataFrame) -> DataFrame:
+    """Text hashes, among them those of every nominee that differs from its leader, and of that leader.
+
+    A copy has its leader's hash, so their chunks meet without a join. Those with the same bytes merge, first within
+    each task, so a large group is no hot spot. A chunk that is not the leader's is left over as a second version.
+    """
+    versions = chunks.select("identity.key", "chunk_no", "chunk").distinct()
+    left_over = versions.groupBy("key", "chunk_no").count().where(F.col("count") > 1)
+    unmet = nominees.where(F.col("identity.key") != F.col("leader.key"))
+    return union_all([left_over.select("key"), unmet.select("identity.key"), unmet.select("leader.key")]).distinct()

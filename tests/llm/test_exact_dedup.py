@@ -1,10 +1,14 @@
 """Exact deduplication against grouping by the texts themselves."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from colshield.llm.bloom import BloomFilter
 from colshield.llm.exact_dedup import Polynomial, drop_exact_copies, fingerprints, group_exact_copies
+from colshield.session import default_setting
+from colshield.sources.storage import materialize
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support.compare import assert_rows, plan_of, records
 
@@ -13,6 +17,20 @@ LONG = prose(1, 30_000)
 LOOKALIKES = ["a", "a\x00", "\x00", "\x00" * 8, LONG, LONG[:-1] + "!", "12345678abcdefgh", "abcdefgh12345678", "é", "é"]
 
 
+@pytest.fixture
+def stored_steps(spark, monkeypatch):
+    """The tables that are stored on the way, planned as if none were small enough to broadcast."""
+    steps = []
+
+    def watched(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr("colshield.llm.exact_dedup.materialize", watched)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield steps
+
+
 def by_brute_force(rows):
     def group(text):
         return [one for one, other in rows if (other or "") == (text or "")]
@@ -55,6 +73,25 @@ def test_different_texts_with_one_fingerprint_are_told_apart(spark):
     assert_rows(group_exact_copies(docs, polynomial=weak, copies_per_task=2), by_brute_force(rows))
 
 
+@pytest.mark.parametrize("polynomial", [Polynomial(chunk_bytes=8), Polynomial(point=0, prime=1, chunk_bytes=8)])
+def test_different_texts_with_one_hash_are_told_apart(spark, polynomial):
+    # Made up for the test, to have the same xxhash64. Modulo 1 they have the same fingerprint too.
+    colliding = ["the same hashing", "00021607W8s78vYd", "00069332KkoKz2YK"]
+    rows = [*enumerate([*colliding, *colliding[:2], None, ""]), (0, colliding[0]), (None, colliding[1])]
+    docs = documents(spark, rows)
+    assert docs.where("text != ''").select(F.xxhash64("text")).distinct().count() == 1
+    assert_rows(group_exact_copies(docs, polynomial=polynomial, copies_per_task=2), by_brute_force(rows))
+
+
+def test_the_text_of_copies_is_shuffled_once_and_not_stored(spark, stored_steps):
+    docs = documents(spark, [(number, prose(number % 10, 50)) for number in range(30)])
+    plans = [plan_of(step, "formatted") for step in (group_exact_copies(docs), *stored_steps)]
+    shuffled = [columns for plan in plans for columns in re.findall(r"\) Exchange\nInput .*", plan)]
+    # The chunks of huge texts are also dealt out to be fingerprinted, which these texts are too short for.
+    assert sum(bool(re.search(r"\b(chunk|original|bytes|text)#", columns)) for columns in shuffled) == 2
+    assert not any("chunk" in step.columns and "term" not in step.columns for step in stored_steps)
+
+
 def test_a_third_of_all_rows_may_be_one_text(spark):
     text = F.when(F.col("id") % 3 == 0, "the same notice").otherwise(F.col("id").cast("string"))
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))

Read the documents twice, not three times, in exact_dedup

Symptom: exact_dedup read and hashed every text in three full scans.
Evidence: At 0.51 GB the third scan was the second costliest stage, with 6 task seconds, and gave only each row's id and digest.
Fix: The scan that fingerprints the texts also stores the carried columns, and the result is built from those stored rows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 387 -> 364 s, shuffle 0.16 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 884 -> 696 s, shuffle 2.92 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 13.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 170 -> 102 MB; with hot keys, at 0.6 GB of input CPU 292 -> 309 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -68,20 +68,22 @@ def group_exact_copies(
     id counts as the smallest. Rows that repeat both id and text each count, and are kept or not together. Other
     columns of ``docs`` play no part, and an empty table gives no rows.
 
-    ``carried`` is worked out in the scan, so only texts that share a fingerprint are shuffled, and equal chunks merge
-    on the way. A large group whose chunks do not all merge with its representative's is sorted out ``copies_per_task``
-    rows at a time, each portion against its own copy of the representative.
+    ``carried`` has one value per row, and is stored by the scan that fingerprints the texts. Only texts that share a
+    fingerprint are shuffled, and equal chunks merge on the way. A large group whose chunks do not all merge with its
+    representative's is sorted out ``copies_per_task`` rows at a time, each portion against its own copy of those.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), _identity(), *carried)
-    found = rows.join(_verified_copies(docs, polynomial, copies_per_task), "identity", "left")
+    packed = {f"carried_{place}": F.struct(column) for place, column in enumerate(carried)}
+    scanned = _scanned(docs, polynomial, **packed)
+    rows = scanned.where(F.col("chunk_no") == 0).select("identity", "identity.doc_id", *packed)
+    found = rows.join(_verified_copies(docs, polynomial, copies_per_task, scanned), "identity", "left")
     keep_id = F.coalesce("leader.doc_id", "doc_id")
     return found.select(
         "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-        *[rows[place] for place in range(2, len(rows.columns))],
-    )
+        keep_id,
+        F.coalesce("group_size", F.lit(1)),
+        keep_id.eqNullSafe(F.col("doc_id")),
+        *[f"{name}.*" for name in packed],
+    ).toDF("doc_id", "keep_id", "group_size", "kept", *docs.select(*carried).columns)
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -91,19 +93,16 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return docs.join(losers, _identity() == losers["identity"], "left_anti")
 
 
-def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:
-    """``n_bytes``, ``fingerprint`` and ``n_rows`` of each ``identity``, a struct of an id and a hash of its text."""
+def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial(), scanned: DataFrame | None = None) -> DataFrame:
+    """``n_bytes``, ``fingerprint`` and ``n_rows`` of each ``identity``, a struct of an id and a hash of its text.
 
-    @F.arrow_udf("long")
-    def term_of(chunks: pa.Array, numbers: pa.Array) -> pa.Array:
-        given = zip(chunks, numbers.to_pylist(), strict=True)
-        return pa.array([polynomial.term(own.as_py(), at) if own.is_valid else None for own, at in given], pa.int64())
-
-    chunk, huge = F.col("chunk"), F.col("n_bytes") > polynomial.huge_bytes
-    in_place = {"term": term_of(F.when(~huge, chunk), "chunk_no"), "chunk": F.when(huge, chunk)}
-    scanned = materialize(_chunks(_encoded(docs), polynomial.chunk_bytes).withColumns(in_place))
+    ``docs`` is not read again if it has been ``scanned`` with this polynomial.
+    """
+    if scanned is None:
+        scanned = _scanned(docs, polynomial)
+    huge = F.col("n_bytes") > polynomial.huge_bytes
     dealt = scanned.where(huge).repartition(shuffle_partitions(docs.sparkSession), "identity", "chunk_no")
-    terms = scanned.where(~huge).unionByName(dealt.withColumn("term", term_of(chunk, "chunk_no")))
+    terms = scanned.where(~huge).unionByName(dealt.withColumn("term", _term(F.col("chunk"), polynomial)))
 
     n_rows = F.count_if(F.col("chunk_no") == 0)
     total = (F.sum(F.col("term").cast("decimal(19,0)")) / n_rows).cast("decimal(29,0)")
@@ -111,6 +110,22 @@ def fingerprints(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> Data
     return terms.groupBy("identity", "n_bytes").agg(fingerprint.alias("fingerprint"), n_rows.alias("n_rows"))
 
 
+def _scanned(docs: DataFrame, polynomial: Polynomial, **carried: Column) -> DataFrame:
+    """A stored row for each chunk, with its ``term``, or with the ``chunk`` itself if its text is huge."""
+    chunk, huge = F.col("chunk"), F.col("n_bytes") > polynomial.huge_bytes
+    in_place = {"term": _term(F.when(~huge, chunk), polynomial), "chunk": F.when(huge, chunk)}
+    return materialize(_chunks(_encoded(docs, **carried), polynomial.chunk_bytes, *carried).withColumns(in_place))
+
+
+def _term(chunk: Column, polynomial: Polynomial) -> Column:
+    @F.arrow_udf("long")
+    def term_of(chunks: pa.Array, numbers: pa.Array) -> pa.Array:
+        given = zip(chunks, numbers.to_pylist(), strict=True)
+        return pa.array([polynomial.term(own.as_py(), at) if own.is_valid else None for own, at in given], pa.int64())
+
+    return term_of(chunk, "chunk_no")
+
+
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -120,24 +135,29 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(_text()).alias("key")).alias("identity")
 
 
-def _encoded(docs: DataFrame) -> DataFrame:
-    return docs.select(_identity(), _text().cast("binary").alias("bytes"))
+def _encoded(docs: DataFrame, **carried: Column) -> DataFrame:
+    named = [column.alias(name) for name, column in carried.items()]
+    return docs.select(_identity(), _text().cast("binary").alias("bytes"), *named)
 
 
-def _chunks(encoded: DataFrame, size: int) -> DataFrame:
-    """Every text as numbered chunks. An empty text is one empty chunk."""
+def _chunks(encoded: DataFrame, size: int, *carried: str) -> DataFrame:
+    """Every text as numbered chunks, of which the first has its ``carried`` columns. An empty text is one chunk."""
     n_bytes = F.length("bytes")
     offsets = F.sequence(F.lit(0), F.greatest(n_bytes - 1, F.lit(0)), F.lit(size))
     cut = encoded.select("*", n_bytes.alias("n_bytes"), F.posexplode(offsets).alias("chunk_no", "offset"))
-    return cut.select("identity", "n_bytes", "chunk_no", F.substring("bytes", F.col("offset") + 1, size).alias("chunk"))
+    chunk = F.substring("bytes", F.col("offset") + 1, size).alias("chunk")
+    once = [F.when(F.col("chunk_no") == 0, F.col(name)).alias(name) for name in carried]
+    return cut.select("identity", "n_bytes", "chunk_no", chunk, *once)
 
 
-def _verified_copies(docs: DataFrame, polynomial: Polynomial, copies_per_task: int) -> DataFrame:
+def _verified_copies(
+    docs: DataFrame, polynomial: Polynomial, copies_per_task: int, scanned: DataFrame | None = None
+) -> DataFrame:
     """The ``leader`` and ``group_size`` of every ``identity`` whose text has copies.
 
     Those that turn out to differ from their leader are grouped and compared again among themselves.
     """
-    unsettled, settled = materialize(fingerprints(docs, polynomial)), []
+    unsettled, settled = materialize(fingerprints(docs, polynomial, scanned)), []
     while not settled or not unsettled.isEmpty():
         groups = unsettled.groupBy(*_PRINT).agg(F.max("identity").alias("leader"), F.sum("n_rows").alias("nominees"))
         nominees = materialize(unsettled.join(materialize(groups.where(F.col("nominees") > 1)), _PRINT))

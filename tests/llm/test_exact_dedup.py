@@ -1,6 +1,7 @@
 """Exact deduplication against grouping by the texts themselves."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,24 @@ def test_the_text_of_copies_is_shuffled_once_and_not_stored(spark, stored_steps)
     assert not any("chunk" in step.columns and "term" not in step.columns for step in stored_steps)
 
 
+def test_the_texts_are_read_twice(spark, stored_steps):
+    docs = materialize(documents(spark, [(1, "one"), (2, "one"), (3, "two")]))
+    found = group_exact_copies(docs, F.sha2("text", 256))
+    assert sum("text:string" in plan_of(step, "formatted") for step in (found, *stored_steps)) == 2
+
+
+def test_carried_columns_stay_with_their_own_rows(spark):
+    rows = [(1, "one", "a"), (1, "one", "b"), (None, None, None), (2, "", "c"), (3, LONG, "d"), (4, LONG, None)]
+    docs = spark.createDataFrame([*rows, (5, "alone", "e")], "doc_id int, text string, identity string")
+    carried = [F.col("*"), F.length("text"), F.lit(None).alias("chunk")]
+    found = group_exact_copies(docs, *carried, polynomial=Polynomial(huge_bytes=1 << 16))
+    assert found.dtypes[4:] == docs.select(*carried).dtypes
+
+    groups = by_brute_force(docs.select("doc_id", "text").collect())
+    expected = [(*group, *own) for group, own in zip(groups, docs.select(*carried).collect())]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_a_third_of_all_rows_may_be_one_text(spark):
     text = F.when(F.col("id") % 3 == 0, "the same notice").otherwise(F.col("id").cast("string"))
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))

Keep documents without copies out of the joins of exact_dedup

Symptom: The shuffle of exact_dedup still rose from 15 to 116 MB when the input grew five times.
Evidence: Once the groups outgrew a broadcast, two joins shuffled all 256,410 documents (32 MB), although only 32,468 have a copy.
Fix: Screen both joins with the library's Bloom filter, whose size is capped. Rows that it rules out go straight to the result.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 387 -> 364 s, shuffle 0.16 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 884 -> 696 s, shuffle 2.92 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 13.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 170 -> 102 MB; with hot keys, at 0.6 GB of input CPU 292 -> 309 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.44 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -30,11 +30,19 @@ class BloomFilter:
 
     def screen(self, rows: DataFrame, key: Column) -> DataFrame:
         """The ``rows`` whose ``key`` may be among the hashes, without a shuffle."""
+        return self._probe(rows, key, passing=True)
+
+    def rule_out(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The ``rows`` whose ``key`` is certainly none of the hashes, without a shuffle."""
+        return self._probe(rows, key, passing=False)
+
+    def _probe(self, rows: DataFrame, key: Column, passing: bool) -> DataFrame:
         word, wanted = self._word_of(F.col("_key")), _bits_of(F.col("_key"))
         stored = F.col("_words")[(word % _WORDS_PER_ROW).cast("int")]
-        known = (_row_of(word) == F.col("_row")) & (F.bitwise_not(stored).bitwiseAND(wanted) == 0)
+        known = F.bitwise_not(stored).bitwiseAND(wanted) == 0
+        chosen = (_row_of(word) == F.col("_row")) & (known if passing else ~known)
         # A semi join would be pushed below the projection, and work the key out again for each of its bits.
-        return rows.withColumn("_key", key).join(F.broadcast(self._rows), known).drop("_key", "_row", "_words")
+        return rows.withColumn("_key", key).join(F.broadcast(self._rows), chosen).drop("_key", "_row", "_words")
 
     def _word_of(self, key: Column) -> Column:
         return F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % self._n_words

@@ -75,7 +75,7 @@ def group_exact_copies(
     packed = {f"carried_{place}": F.struct(column) for place, column in enumerate(carried)}
     scanned = _scanned(docs, polynomial, **packed)
     rows = scanned.where(F.col("chunk_no") == 0).select("identity", "identity.doc_id", *packed)
-    found = rows.join(_verified_copies(docs, polynomial, copies_per_task, scanned), "identity", "left")
+    found = _with_copies(rows, _verified_copies(docs, polynomial, copies_per_task, scanned))
     keep_id = F.coalesce("leader.doc_id", "doc_id")
     return found.select(
         "doc_id",
@@ -150,6 +150,14 @@ def _chunks(encoded: DataFrame, size: int, *carried: str) -> DataFrame:
     return cut.select("identity", "n_bytes", "chunk_no", chunk, *once)
 
 
+def _with_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """A left join on ``identity``, in which the rows that certainly have no copy go past the shuffle."""
+    key = F.xxhash64("identity")
+    known = BloomFilter(copies.select(key))
+    joined = known.screen(rows, key).join(copies, "identity", "left")
+    return joined.unionByName(known.rule_out(rows, key), allowMissingColumns=True)
+
+
 def _verified_copies(
     docs: DataFrame, polynomial: Polynomial, copies_per_task: int, scanned: DataFrame | None = None
 ) -> DataFrame:
@@ -160,7 +168,8 @@ def _verified_copies(
     unsettled, settled = materialize(fingerprints(docs, polynomial, scanned)), []
     while not settled or not unsettled.isEmpty():
         groups = unsettled.groupBy(*_PRINT).agg(F.max("identity").alias("leader"), F.sum("n_rows").alias("nominees"))
-        nominees = materialize(unsettled.join(materialize(groups.where(F.col("nominees") > 1)), _PRINT))
+        shared, key = materialize(groups.where(F.col("nominees") > 1)), F.xxhash64(*_PRINT)
+        nominees = materialize(BloomFilter(shared.select(key)).screen(unsettled, key).join(shared, _PRINT))
         differing = materialize(_differing(docs, nominees, polynomial.chunk_bytes, copies_per_task))
         settled.append(nominees.join(differing, "identity", "left_anti"))
         unsettled = nominees.join(differing, "identity", "left_semi").select(*unsettled.columns)

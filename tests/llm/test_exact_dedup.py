@@ -99,6 +99,14 @@ def test_the_texts_are_read_twice(spark, stored_steps):
     assert sum("text:string" in plan_of(step, "formatted") for step in (found, *stored_steps)) == 2
 
 
+def test_rows_without_copies_go_past_the_last_join(spark, stored_steps):
+    rows = [(number, str(number % 990)) for number in range(1_000)] + [(None, None), (5, "5"), (6, "an id again")]
+    found = group_exact_copies(documents(spark, rows))
+    joined, passed = re.split(r"^ {3}\+- ", plan_of(found), flags=re.MULTILINE)
+    assert "Exchange hashpartitioning" in joined and "Exchange hashpartitioning" not in passed
+    assert_rows(found, by_brute_force(rows))
+
+
 def test_carried_columns_stay_with_their_own_rows(spark):
     rows = [(1, "one", "a"), (1, "one", "b"), (None, None, None), (2, "", "c"), (3, LONG, "d"), (4, LONG, None)]
     docs = spark.createDataFrame([*rows, (5, "alone", "e")], "doc_id int, text string, identity string")
@@ -129,3 +137,10 @@ def test_a_bloom_filter_misses_no_key_even_when_overfull(spark, capacity, most_p
     passing = BloomFilter(spark.range(10_000).select(key), capacity).screen(spark.range(100_000), key)
     assert passing.where("id < 10000").count() == 10_000 <= passing.count() <= most_passing
     assert "Exchange hashpartitioning" not in plan_of(passing)
+
+
+@pytest.mark.parametrize(("n_keys", "capacity"), [(0, 1_000), (1_000, 1_000), (1_000, 10)])
+def test_a_bloom_filter_rules_out_just_the_rows_that_do_not_pass(spark, n_keys, capacity):
+    key, rows = F.xxhash64("id"), spark.range(5_000)
+    known = BloomFilter(spark.range(n_keys).select(key), capacity)
+    assert_rows(known.screen(rows, key).union(known.rule_out(rows, key)), [(number,) for number in range(5_000)])
